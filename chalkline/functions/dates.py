@@ -86,3 +86,18 @@ def truncate_to_second(ts) -> Column:
 def iso_date_part(text) -> Column:
     """The part of an ISO date-time text before the first 'T'."""
     return F.substring_index(_col(text), "T", 1)
+
+
+def ntz_from_epoch_millis(ms) -> Column:
+    """Wall-clock timestamp (no zone) of an epoch-ms instant read at UTC, keeping milliseconds."""
+    m = _col(ms).cast("long")
+    days = F.floor(m / MS_PER_DAY).cast("int")
+    rest = m - days.cast("long") * MS_PER_DAY
+    return F.date_from_unix_date(days).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (rest / 1000).cast("decimal(18,6)")
+    )
+
+
+def iso_utc_text_of_ms(ms) -> Column:
+    """``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'`` text of an epoch-ms instant in UTC, whatever the session zone."""
+    return F.date_format(ntz_from_epoch_millis(ms), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")

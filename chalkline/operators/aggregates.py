@@ -67,6 +67,21 @@ def conditional_counts(
     return per_entity.groupBy(*keys).agg(*[F.sum(m.name).cast("long").alias(m.name) for m in metrics])
 
 
+def distinct_count(df: DataFrame, keys: list, col: str, out: str) -> DataFrame:
+    """Exact ``count(distinct col)`` per group in two hash aggregates.
+
+    Grouping by (keys, col) first spreads a hot key over many tasks by the
+    hash of ``col``; the second aggregate counts with map-side partial
+    aggregation. Spark's single-distinct plan would instead send every
+    distinct value of a hot key to one task.
+    """
+    return (
+        df.filter(F.col(col).isNotNull())
+        .groupBy(*keys, col).agg(F.lit(1).alias("__one"))
+        .groupBy(*keys).agg(F.count("*").alias(out))
+    )
+
+
 def long_metrics(wide: DataFrame, keys: list[str], names: list[str], name_col: str = "metric", value_col: str = "value") -> DataFrame:
     """Wide metric columns to (keys, metric, value) rows."""
     return wide.unpivot(keys, names, name_col, value_col)

@@ -20,7 +20,7 @@ from chalkline.functions.dates import (
     ntz_from_epoch_seconds,
     utc_date_of_ts,
 )
-from chalkline.operators.aggregates import merge_sketches, sketch
+from chalkline.operators.aggregates import distinct_count, merge_sketches, sketch
 from chalkline.plans.telemetry import load_telemetry
 
 ROLLUP_KEYS = ["hour", "eid", "producer", "env", "edata_type", "edata_pageid", "object_type"]
@@ -108,7 +108,7 @@ def enrolment_series(spark: SparkSession, root: str, period: str = "hour", start
     width = 3600 if period == "hour" else 86400
     t = load_telemetry(spark, root).filter(F.col("edata.type") == "enrol").select("mid", "ets")
     e = local_bucket_counts(t, width, start, end, offset)
-    counts = e.groupBy("bucket").agg(F.count_distinct("mid").alias("enrolments"))
+    counts = distinct_count(e, ["bucket"], "mid", "enrolments")
     grid = bucket_grid(spark, width, start, end, offset)
     return (
         grid.join(counts, on="bucket", how="left")
@@ -208,10 +208,11 @@ def training_dashboard(spark: SparkSession, root: str, start=config.DEFAULT_STAR
     regs = e.filter((F.col("eid") == "IMPRESSION") & (F.col("pageid") == "splash") & (F.col("env") == "onboarding")).select(
         "bucket", F.lit("Registration_Count").alias("metric"), "mid"
     )
-    counts = otp.unionByName(plays).unionByName(regs).groupBy("bucket", "metric").agg(F.count_distinct("mid").alias("value"))
-    users = e.filter(F.col("actor_id").isNotNull()).groupBy(
-        "bucket", F.concat(F.lit("Users_"), F.coalesce("actor_type", F.lit("Not_Available_Signin_Type"))).alias("metric")
-    ).agg(F.count_distinct("actor_id").alias("value"))
+    counts = distinct_count(otp.unionByName(plays).unionByName(regs), ["bucket", "metric"], "mid", "value")
+    users = distinct_count(
+        e.withColumn("metric", F.concat(F.lit("Users_"), F.coalesce("actor_type", F.lit("Not_Available_Signin_Type")))),
+        ["bucket", "metric"], "actor_id", "value",
+    )
     grid = bucket_grid(spark, width, start, end, offset).select(
         "bucket", F.explode(F.array(F.lit("Course_Play"), F.lit("Registration_Count"))).alias("metric")
     )
