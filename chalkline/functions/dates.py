@@ -15,7 +15,6 @@ from chalkline.config import as_date
 
 MS_PER_DAY = 86_400_000
 US_PER_DAY = 86_400_000_000
-EPOCH_NTZ = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def _col(c) -> Column:

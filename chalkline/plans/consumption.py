@@ -305,3 +305,159 @@ def top_contents_by_period(spark: SparkSession, root: str, n: int = 10) -> DataF
         "day", "rank", "object_id", "plays"
     ).orderBy("day", "rank")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# reports above return; the tests compare each report with its SQL.
+
+PLAY_ROWS_SQL = """
+  dimensions_type = 'content' AND dimensions_mode = 'play'
+  AND dimensions_pdata_id IN ('org.demo.app', 'org.demo.portal', 'org.demo.desktop')
+"""
+
+DAILY_PLAYS_BY_TYPE_SQL = f"""
+SELECT CAST(make_timestamp(epoch_us(__time)) AS DATE) AS day,
+  CAST(SUM(CASE WHEN collection_type = 'Course' THEN total_count ELSE 0 END) AS BIGINT) AS Course_plays,
+  CAST(SUM(CASE WHEN collection_type IN ('TextBook', 'TextBookUnit') THEN total_count ELSE 0 END) AS BIGINT) AS Textbook_plays,
+  CAST(SUM(CASE WHEN collection_type IN ('Course', 'TextBook', 'TextBookUnit') THEN 0 ELSE total_count END) AS BIGINT) AS Other_plays,
+  CAST(SUM(total_count) AS BIGINT) AS Total_plays
+FROM summary_rollup WHERE {PLAY_ROWS_SQL}
+GROUP BY 1 ORDER BY 1
+"""
+
+PLAYS_BY_ORG_SEGMENT_SQL = f"""
+WITH p AS (
+  SELECT CAST(make_timestamp(epoch_us(__time)) AS DATE) AS day,
+         (content_created_for IS NOT DISTINCT FROM '01269878389000000000000') AS is_org,
+         total_count,
+         CASE WHEN total_time_spent IS NULL OR isnan(total_time_spent) THEN 0 ELSE total_time_spent END AS t
+  FROM summary_rollup WHERE {PLAY_ROWS_SQL}),
+days AS (SELECT DISTINCT day FROM p),
+segs AS (SELECT * FROM (VALUES ('org'), ('rest')) s(segment))
+SELECT d.day, s.segment,
+  CAST(COALESCE(SUM(p.total_count), 0) AS BIGINT) AS plays,
+  round_even(COALESCE(SUM(p.t), 0) / 3600, 2) AS hours
+FROM days d CROSS JOIN segs s LEFT JOIN p ON p.day = d.day AND p.is_org = (s.segment = 'org')
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+TOP_CONTENTS_BY_PERIOD_SQL = f"""
+WITH per AS (
+  SELECT CAST(make_timestamp(epoch_us(__time)) AS DATE) AS day, object_id, CAST(SUM(total_count) AS BIGINT) AS plays
+  FROM summary_rollup WHERE {PLAY_ROWS_SQL} GROUP BY 1, 2),
+r AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY plays DESC, object_id ASC NULLS FIRST) AS INTEGER) AS rank,
+         object_id, plays
+  FROM per)
+SELECT * FROM r WHERE rank <= 10 ORDER BY day, rank
+"""
+
+TOP_CONTENT_BY_DIMS_SQL = f"""
+WITH g AS (
+  SELECT object_id, dimensions_pdata_id AS producer, collection_type, content_created_for AS tenant_id,
+         CAST(SUM(total_count) AS BIGINT) AS plays,
+         SUM(CASE WHEN total_time_spent IS NULL OR isnan(total_time_spent) THEN 0 ELSE total_time_spent END) / 3600 AS hours
+  FROM summary_rollup WHERE {PLAY_ROWS_SQL} GROUP BY 1, 2, 3, 4),
+r AS (
+  SELECT CAST(row_number() OVER (ORDER BY plays DESC, object_id ASC NULLS FIRST, producer ASC NULLS FIRST,
+                                 collection_type ASC NULLS FIRST, tenant_id ASC NULLS FIRST) AS INTEGER) AS rank, *
+  FROM g)
+SELECT rank, object_id, producer, collection_type, tenant_id, plays, hours FROM r WHERE rank <= 100 ORDER BY rank
+"""
+
+TRAILING_PLAYS_DASHBOARD_SQL = f"""
+WITH p AS (
+  SELECT CAST(make_timestamp(epoch_us(__time)) AS DATE) AS d, content_created_for AS id, total_count
+  FROM summary_rollup WHERE {PLAY_ROWS_SQL}),
+slugs AS (
+  SELECT slug, id FROM organisation WHERE istenant AND slug IS NOT NULL
+  UNION ALL SELECT 'overall', NULL),
+dates AS (SELECT CAST(x AS DATE) AS "Date" FROM generate_series(DATE '2024-01-05', DATE '2024-02-04', INTERVAL 1 DAY) g(x))
+SELECT s.slug, dt."Date",
+  CAST(COALESCE((SELECT SUM(total_count) FROM p WHERE p.d = dt."Date" AND (s.slug = 'overall' OR p.id = s.id)), 0) AS BIGINT)
+    AS total_content_plays
+FROM slugs s CROSS JOIN dates dt ORDER BY 1, 2
+"""
+
+COURSE_PLAYS_BY_TENANT_SQL = f"""
+WITH t AS (SELECT id AS tenant_id, trim(orgname) AS tenant_name FROM organisation WHERE istenant),
+p AS (
+  SELECT CAST(make_timestamp(epoch_us(__time)) AS DATE) AS day, collection_created_for AS tenant_id, total_count
+  FROM summary_rollup WHERE {PLAY_ROWS_SQL} AND collection_type = 'Course'),
+m AS (SELECT p.* FROM p JOIN t USING (tenant_id)),
+days AS (SELECT DISTINCT day FROM m)
+SELECT d.day, t.tenant_name, t.tenant_id, CAST(COALESCE(SUM(m.total_count), 0) AS BIGINT) AS plays
+FROM days d CROSS JOIN t LEFT JOIN m ON m.day = d.day AND m.tenant_id = t.tenant_id
+GROUP BY 1, 2, 3 ORDER BY 1, 3
+"""
+
+CONTENT_CONSUMPTION_REPORT_SQL = f"""
+WITH items AS (
+  SELECT c.*, o.slug FROM catalogue c JOIN organisation o ON c.channel = o.id
+  WHERE c.status = 'Live' AND o.slug IS NOT NULL),
+r AS (
+  SELECT *, CASE WHEN total_time_spent IS NULL OR isnan(total_time_spent) THEN 0 ELSE total_time_spent END AS t
+  FROM summary_rollup
+  WHERE {PLAY_ROWS_SQL} AND epoch_us(__time) >= 1559347200000000 AND epoch_us(__time) < 1707091200000000),
+p AS (
+  SELECT object_id,
+    SUM(CASE WHEN dimensions_pdata_id = 'org.demo.app' THEN total_count ELSE 0 END) AS app_plays,
+    SUM(CASE WHEN dimensions_pdata_id = 'org.demo.portal' THEN total_count ELSE 0 END) AS portal_plays,
+    SUM(total_count) AS total_plays,
+    SUM(CASE WHEN dimensions_pdata_id = 'org.demo.app' THEN t ELSE 0 END) AS app_time,
+    SUM(CASE WHEN dimensions_pdata_id = 'org.demo.portal' THEN t ELSE 0 END) AS portal_time,
+    SUM(t) AS total_time
+  FROM r GROUP BY object_id)
+SELECT COALESCE(slug, 'Unknown') AS slug, COALESCE(identifier, 'Unknown') AS identifier, COALESCE(name, 'Unknown') AS name,
+  COALESCE(board, 'Unknown') AS board, COALESCE(medium, 'Unknown') AS medium, COALESCE(gradeLevel, 'Unknown') AS gradeLevel,
+  COALESCE(subject, 'Unknown') AS subject, COALESCE(contentType, 'Unknown') AS contentType,
+  COALESCE(creator, 'Unknown') AS creator, COALESCE(createdOn, 'Unknown') AS createdOn,
+  COALESCE(lastPublishedOn, 'Unknown') AS lastPublishedOn, COALESCE(verticals, 'Unknown') AS verticals,
+  COALESCE(programs, 'Unknown') AS programs, COALESCE(tb_id, 'Unknown') AS tb_id, COALESCE(tb_name, 'Unknown') AS tb_name,
+  me_totalRatings, me_averageRating,
+  CAST(COALESCE(app_plays, 0) AS BIGINT) AS app_plays,
+  CAST(COALESCE(portal_plays, 0) AS BIGINT) AS portal_plays,
+  CAST(COALESCE(total_plays, 0) AS BIGINT) AS total_plays,
+  CASE WHEN COALESCE(app_plays, 0) > 0 THEN round_even(app_time / (app_plays * 60), 2) ELSE 0 END AS avg_app_minutes,
+  CASE WHEN COALESCE(portal_plays, 0) > 0 THEN round_even(portal_time / (portal_plays * 60), 2) ELSE 0 END AS avg_portal_minutes,
+  CASE WHEN COALESCE(total_plays, 0) > 0 THEN round_even(total_time / (total_plays * 60), 2) ELSE 0 END AS avg_total_minutes
+FROM items LEFT JOIN p ON p.object_id = items.identifier
+ORDER BY 1, 4, 5, 6, 7, total_plays DESC
+"""
+
+ACADEMIC_YEAR_TOTALS_SQL = f"""
+WITH t AS (SELECT id, slug FROM organisation WHERE istenant AND slug IS NOT NULL),
+periods AS (SELECT * FROM (VALUES ('before_2019_06'), ('2019_06_to_2020_05'), ('from_2020_06')) v(period)),
+p AS (
+  SELECT content_created_for AS id,
+    CASE WHEN CAST(make_timestamp(epoch_us(__time)) AS DATE) < DATE '2019-06-01' THEN 'before_2019_06'
+         WHEN CAST(make_timestamp(epoch_us(__time)) AS DATE) < DATE '2020-06-01' THEN '2019_06_to_2020_05'
+         ELSE 'from_2020_06' END AS period,
+    total_count,
+    CASE WHEN total_time_spent IS NULL OR isnan(total_time_spent) THEN 0 ELSE total_time_spent END AS tt
+  FROM summary_rollup WHERE {PLAY_ROWS_SQL}),
+ps AS (SELECT id, period, SUM(total_count) AS plays, SUM(tt) AS tt FROM p GROUP BY 1, 2),
+e AS (
+  SELECT context.channel AS id, mid,
+    CASE WHEN CAST(make_timestamp(ets * 1000) AS DATE) < DATE '2019-06-01' THEN 'before_2019_06'
+         WHEN CAST(make_timestamp(ets * 1000) AS DATE) < DATE '2020-06-01' THEN '2019_06_to_2020_05'
+         ELSE 'from_2020_06' END AS period,
+    (eid = 'SEARCH' AND COALESCE(list_contains(map_keys(edata.filters), 'dialcodes'), false)) AS is_scan,
+    (eid = 'SHARE' AND edata.type = 'CONTENT' AND edata.dir = 'In') AS is_download
+  FROM telemetry),
+es AS (
+  SELECT id, period,
+    COUNT(DISTINCT CASE WHEN is_scan THEN mid END) AS qr_scans,
+    COUNT(DISTINCT CASE WHEN is_download THEN mid END) AS downloads
+  FROM e GROUP BY 1, 2)
+SELECT t.slug, periods.period,
+  CAST(COALESCE(es.qr_scans, 0) AS BIGINT) AS qr_scans,
+  CAST(COALESCE(es.downloads, 0) AS BIGINT) AS downloads,
+  CAST(COALESCE(ps.plays, 0) AS BIGINT) AS plays,
+  round_even(COALESCE(ps.tt, 0) / 3600, 2) AS play_hours
+FROM t CROSS JOIN periods
+LEFT JOIN ps ON ps.id = t.id AND ps.period = periods.period
+LEFT JOIN es ON es.id = t.id AND es.period = periods.period
+ORDER BY 1, 2
+"""

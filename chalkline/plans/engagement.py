@@ -18,11 +18,21 @@ from chalkline.operators.filters import ets_between
 from chalkline.plans.telemetry import cond, flat_telemetry
 from chalkline.sources.sinks import append_history
 
-APP = cond(context_pdata_id=config.APP, context_pdata_pid=config.APP_PID)
-APP_ID = cond(context_pdata_id=config.APP)
-PORTAL = cond(context_pdata_id=config.PORTAL)
+def APP():
+    return cond(context_pdata_id=config.APP, context_pdata_pid=config.APP_PID)
+
+
+def APP_ID():
+    return cond(context_pdata_id=config.APP)
+
+
+def PORTAL():
+    return cond(context_pdata_id=config.PORTAL)
+
 
 TEXTBOOK_TYPES = ("TextBook", "Digital Textbook")
+
+
 CONTENT_TYPES = (
     "Resource",
     "Explanation Content",
@@ -42,100 +52,151 @@ def _t(name, pred):
     return Metric(name, pred, distinct=False)
 
 
-NEW_USERS = APP & cond(eid="IMPRESSION", edata_type="view", edata_pageid="onboarding-language-setting", context_env="onboarding")
-SAW_USER_TYPE = APP & cond(eid="IMPRESSION", edata_type="view", edata_pageid="user-type-selection", context_env="onboarding")
-SAW_ONBOARDING = APP & cond(eid="IMPRESSION", edata_type="view", edata_pageid="profile-settings", context_env="onboarding")
-ONBOARDING_FINISHED = APP & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="profile-attribute-population")
-LANDED_ON_LIBRARY = APP & cond(eid="IMPRESSION", edata_type="view", edata_pageid=("library", "resources"), context_env="home")
-TAPPED_TEXTBOOK = APP & cond(eid="INTERACT", context_env="home", edata_pageid="library", edata_type="TOUCH",
-                             edata_subtype="content-clicked", object_type=TEXTBOOK_TYPES)
-TAPPED_CONTENT = APP & cond(eid="INTERACT", context_env="home", edata_pageid="collection-detail", edata_type="TOUCH",
-                            edata_subtype="content-clicked", object_type=CONTENT_TYPES)
-TAPPED_QR = APP & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype="tab-clicked", edata_pageid="qr-code-scanner")
-SEARCH_CLICKED = APP_ID & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype=("search-button-clicked", "search-buttonclicked"))
-OVERALL_PLAY = APP_ID & cond(eid="START", edata_type="content", context_env=("contentplayer", "ContentPlayer"))
-
-# Daily app metrics in report order: onboarding, taps, scans, plays.
-ONBOARDING_METRICS = [
-    _u("DAU", APP),
-    _u("Launched", APP & cond(eid="INTERACT", edata_type="OTHER", edata_pageid="splash", context_env="home")),
-    _u("New_Users", NEW_USERS),
-    _u("Saw_User_Type", SAW_USER_TYPE),
-    _u("Saw_Permission_Screen", APP & cond(eid="IMPRESSION", edata_type="view", edata_pageid="permission")),
-    _u("Saw_Onboarding", SAW_ONBOARDING),
-    _u("Onboarding_Finished", ONBOARDING_FINISHED),
-    _u("Finished_Manual_Onboarding", ONBOARDING_FINISHED & cond(edata_pageid="profile-settings", context_env="onboarding")),
-    _u("Saw_Location_Ask", APP & cond(eid="IMPRESSION", edata_type="view", edata_pageid="district-mapping")),
-    _u("Submitted_Location_Ask", APP & cond(eid="INTERACT", edata_type="location-changed", edata_pageid="district-mapping",
-                                           edata_id="submit-clicked")),
-    _u("Landed_On_Library", LANDED_ON_LIBRARY),
-]
-# Session metrics count the session id, not the device.
-SESSION_METRICS = [_u("Unique_Device_Session", APP), _t("Total_Device_Session", APP)]
+def NEW_USERS():
+    return APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="onboarding-language-setting", context_env="onboarding")
+
+
+def SAW_USER_TYPE():
+    return APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="user-type-selection", context_env="onboarding")
+
+
+def SAW_ONBOARDING():
+    return APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="profile-settings", context_env="onboarding")
+
+
+def ONBOARDING_FINISHED():
+    return APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="profile-attribute-population")
+
+
+def LANDED_ON_LIBRARY():
+    return APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid=("library", "resources"), context_env="home")
+
+
+def TAPPED_TEXTBOOK():
+    return APP() & cond(eid="INTERACT", context_env="home", edata_pageid="library", edata_type="TOUCH",
+                                 edata_subtype="content-clicked", object_type=TEXTBOOK_TYPES)
+
+
+def TAPPED_CONTENT():
+    return APP() & cond(eid="INTERACT", context_env="home", edata_pageid="collection-detail", edata_type="TOUCH",
+                                edata_subtype="content-clicked", object_type=CONTENT_TYPES)
+
+
+def TAPPED_QR():
+    return APP() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype="tab-clicked", edata_pageid="qr-code-scanner")
+
+
+def SEARCH_CLICKED():
+    return APP_ID() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype=("search-button-clicked", "search-buttonclicked"))
+
+
+def OVERALL_PLAY():
+    return APP_ID() & cond(eid="START", edata_type="content", context_env=("contentplayer", "ContentPlayer"))
+
+
+def ONBOARDING_METRICS():
+    """Daily app metrics in report order: onboarding, then taps, scans and plays below."""
+    return [
+        _u("DAU", APP()),
+        _u("Launched", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_pageid="splash", context_env="home")),
+        _u("New_Users", NEW_USERS()),
+        _u("Saw_User_Type", SAW_USER_TYPE()),
+        _u("Saw_Permission_Screen", APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="permission")),
+        _u("Saw_Onboarding", SAW_ONBOARDING()),
+        _u("Onboarding_Finished", ONBOARDING_FINISHED()),
+        _u("Finished_Manual_Onboarding", ONBOARDING_FINISHED() & cond(edata_pageid="profile-settings", context_env="onboarding")),
+        _u("Saw_Location_Ask", APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="district-mapping")),
+        _u("Submitted_Location_Ask", APP() & cond(eid="INTERACT", edata_type="location-changed", edata_pageid="district-mapping",
+                                               edata_id="submit-clicked")),
+        _u("Landed_On_Library", LANDED_ON_LIBRARY()),
+    ]
+
+
+def SESSION_METRICS():
+    """Session metrics count the session id, not the device."""
+    return [_u("Unique_Device_Session", APP()), _t("Total_Device_Session", APP())]
+
+
 ONBOARDING_ORDER = [
     "DAU", "Launched", "New_Users", "Unique_Device_Session", "Total_Device_Session", "Saw_User_Type",
     "Saw_Permission_Screen", "Saw_Onboarding", "Onboarding_Finished", "Finished_Manual_Onboarding",
     "Saw_Location_Ask", "Submitted_Location_Ask", "Landed_On_Library",
 ]
 
-TAP_METRICS = [
-    _u("Unique_Tapped_On_Textbook", TAPPED_TEXTBOOK),
-    _t("Total_Tapped_On_Textbook", TAPPED_TEXTBOOK),
-    _u("Unique_Tapped_Content", TAPPED_CONTENT),
-    _t("Total_Tapped_Content", TAPPED_CONTENT),
-    _u("Unique_Tapped_Qr", TAPPED_QR),
-    _t("Total_Tapped_Qr", TAPPED_QR),
-    _u("search_button_clicked_unique_did", SEARCH_CLICKED),
-    _t("search_button_clicked_total_did", SEARCH_CLICKED),
-]
 
-SCAN_METRICS = [
-    _u("Saw_Result", APP & cond(eid="IMPRESSION", edata_type="view", edata_pageid="dial-code-scan-result")),
-    _u("Scan_UTM_Info", APP & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="utm-info", edata_pageid="qr-code-scanner")),
-    _u("Scan_Initiate", APP & cond(eid="IMPRESSION", edata_type="view", edata_subtype="qr-code-scan-initiate")),
-    _u("Scan_Success", APP & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-scan-success")),
-    _u("Scan_Cancelled", APP & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-scan-cancelled")),
-    _u("Scan_Comming_Soon", APP & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-comingsoon")),
-    _u("Scan_Invalid", APP & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-invalid")),
-]
+def TAP_METRICS():
+    return [
+        _u("Unique_Tapped_On_Textbook", TAPPED_TEXTBOOK()),
+        _t("Total_Tapped_On_Textbook", TAPPED_TEXTBOOK()),
+        _u("Unique_Tapped_Content", TAPPED_CONTENT()),
+        _t("Total_Tapped_Content", TAPPED_CONTENT()),
+        _u("Unique_Tapped_Qr", TAPPED_QR()),
+        _t("Total_Tapped_Qr", TAPPED_QR()),
+        _u("search_button_clicked_unique_did", SEARCH_CLICKED()),
+        _t("search_button_clicked_total_did", SEARCH_CLICKED()),
+    ]
+
+
+def SCAN_METRICS():
+    return [
+        _u("Saw_Result", APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="dial-code-scan-result")),
+        _u("Scan_UTM_Info", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="utm-info", edata_pageid="qr-code-scanner")),
+        _u("Scan_Initiate", APP() & cond(eid="IMPRESSION", edata_type="view", edata_subtype="qr-code-scan-initiate")),
+        _u("Scan_Success", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-scan-success")),
+        _u("Scan_Cancelled", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-scan-cancelled")),
+        _u("Scan_Comming_Soon", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-comingsoon")),
+        _u("Scan_Invalid", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-invalid")),
+    ]
+
+
+def PLAY_METRICS():
+    return [
+        _u("Tapped_On_Play", APP_ID() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype=("play-online", "play-from-device"))),
+        _u("Unique_Overall_Play", OVERALL_PLAY()),
+        _t("Total_Overall_Play", OVERALL_PLAY()),
+        _u("Content_Play_End", APP_ID() & cond(eid="END", edata_pageid="player-Endpage")
+           & F.coalesce(F.array_contains("context_cdata_type", "PlayerLaunch"), F.lit(False))),
+        _u("Content_Play_Cancel", APP_ID() & cond(eid="INTERRUPT", edata_type="OTHER", context_env="contentplayer")
+           & F.col("edata_pageid").isNotNull()),
+        _u("Download_Initiate", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Initiate")),
+        _u("Download_Cancelled", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Cancel")),
+        _u("Download_Success", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Success")),
+    ]
+
+
+def TAP_NEW():
+    return APP() & cond(eid="INTERACT", context_env=("home", "search"), edata_type=("TOUCH", "select-content")) & (
+        (F.col("edata_subtype") == "content-clicked") | F.col("edata_subtype").isNull()
+    )
 
-PLAY_METRICS = [
-    _u("Tapped_On_Play", APP_ID & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype=("play-online", "play-from-device"))),
-    _u("Unique_Overall_Play", OVERALL_PLAY),
-    _t("Total_Overall_Play", OVERALL_PLAY),
-    _u("Content_Play_End", APP_ID & cond(eid="END", edata_pageid="player-Endpage")
-       & F.coalesce(F.array_contains("context_cdata_type", "PlayerLaunch"), F.lit(False))),
-    _u("Content_Play_Cancel", APP_ID & cond(eid="INTERRUPT", edata_type="OTHER", context_env="contentplayer")
-       & F.col("edata_pageid").isNotNull()),
-    _u("Download_Initiate", APP & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Initiate")),
-    _u("Download_Cancelled", APP & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Cancel")),
-    _u("Download_Success", APP & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Success")),
-]
 
-TAP_NEW = APP & cond(eid="INTERACT", context_env=("home", "search"), edata_type=("TOUCH", "select-content")) & (
-    (F.col("edata_subtype") == "content-clicked") | F.col("edata_subtype").isNull()
-)
-CONTENT_TAP_METRICS = [
-    _u("Unique_Tapped_On_Textbook_New", TAP_NEW & cond(edata_pageid=("library", "category-results"), object_type=TEXTBOOK_TYPES)),
-    _t("Total_Tapped_On_Textbook_New", TAP_NEW & cond(edata_pageid=("library", "category-results"), object_type=TEXTBOOK_TYPES)),
-    _u("Unique_Tapped_Content_New", TAP_NEW & cond(edata_pageid=("collection-detail", "category-results"), object_type=CONTENT_TYPES)),
-    _t("Total_Tapped_Content_New", TAP_NEW & cond(edata_pageid=("collection-detail", "category-results"), object_type=CONTENT_TYPES)),
-]
+def CONTENT_TAP_METRICS():
+    return [
+        _u("Unique_Tapped_On_Textbook_New", TAP_NEW() & cond(edata_pageid=("library", "category-results"), object_type=TEXTBOOK_TYPES)),
+        _t("Total_Tapped_On_Textbook_New", TAP_NEW() & cond(edata_pageid=("library", "category-results"), object_type=TEXTBOOK_TYPES)),
+        _u("Unique_Tapped_Content_New", TAP_NEW() & cond(edata_pageid=("collection-detail", "category-results"), object_type=CONTENT_TYPES)),
+        _t("Total_Tapped_Content_New", TAP_NEW() & cond(edata_pageid=("collection-detail", "category-results"), object_type=CONTENT_TYPES)),
+    ]
 
-PORTAL_PLAY = PORTAL & cond(eid="START", edata_type="content", edata_mode="play")
-PORTAL_METRICS = [
-    _u("Unique_Devices_Portal", PORTAL),
-    _u("Unique_Device_Scan_Web", PORTAL & cond(eid="IMPRESSION", edata_pageid="get-dial")),
-    _u("Unique_Device_Play_Via_Scan", PORTAL_PLAY & F.coalesce(F.array_contains("context_cdata_type", "DialCode"), F.lit(False))),
-    _u("Unique_Device_Play_Content", PORTAL_PLAY),
-    _t("Total_Device_Play_Content", PORTAL_PLAY),
-    _u("Unique_Mobile_Device", PORTAL
-       & F.arrays_overlap("context_cdata_id", F.array(*[F.lit(v) for v in ("Mobile", "mobile", "tab", "Tab")]))
-       & F.arrays_overlap("context_cdata_type", F.array(F.lit("Device"), F.lit("DeviceType")))),
-    _u("Unique_Desktop_Device", PORTAL
-       & F.arrays_overlap("context_cdata_id", F.array(*[F.lit(v) for v in ("Desktop", "pc", "Pc", "PC")]))
-       & F.arrays_overlap("context_cdata_type", F.array(F.lit("Device"), F.lit("DeviceType")))),
-]
+
+def PORTAL_PLAY():
+    return PORTAL() & cond(eid="START", edata_type="content", edata_mode="play")
+
+
+def PORTAL_METRICS():
+    return [
+        _u("Unique_Devices_Portal", PORTAL()),
+        _u("Unique_Device_Scan_Web", PORTAL() & cond(eid="IMPRESSION", edata_pageid="get-dial")),
+        _u("Unique_Device_Play_Via_Scan", PORTAL_PLAY() & F.coalesce(F.array_contains("context_cdata_type", "DialCode"), F.lit(False))),
+        _u("Unique_Device_Play_Content", PORTAL_PLAY()),
+        _t("Total_Device_Play_Content", PORTAL_PLAY()),
+        _u("Unique_Mobile_Device", PORTAL()
+           & F.arrays_overlap("context_cdata_id", F.array(*[F.lit(v) for v in ("Mobile", "mobile", "tab", "Tab")]))
+           & F.arrays_overlap("context_cdata_type", F.array(F.lit("Device"), F.lit("DeviceType")))),
+        _u("Unique_Desktop_Device", PORTAL()
+           & F.arrays_overlap("context_cdata_id", F.array(*[F.lit(v) for v in ("Desktop", "pc", "Pc", "PC")]))
+           & F.arrays_overlap("context_cdata_type", F.array(F.lit("Device"), F.lit("DeviceType")))),
+    ]
 
 
 def daily_metric_rows(events: DataFrame, spark: SparkSession, metrics: list[Metric], start, end,
@@ -158,8 +219,8 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def onboarding_metrics(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
-    by_device = daily_metric_rows(events, spark, ONBOARDING_METRICS, start, end, order=ONBOARDING_ORDER)
-    by_session = daily_metric_rows(events, spark, SESSION_METRICS, start, end, entity="context_sid", order=ONBOARDING_ORDER)
+    by_device = daily_metric_rows(events, spark, ONBOARDING_METRICS(), start, end, order=ONBOARDING_ORDER)
+    by_session = daily_metric_rows(events, spark, SESSION_METRICS(), start, end, entity="context_sid", order=ONBOARDING_ORDER)
     return by_device.unionByName(by_session)
 
 
@@ -170,27 +231,41 @@ def engagement_onboarding_metrics(spark: SparkSession, root: str, start=config.D
 
 def engagement_tap_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily app tap metrics for textbooks, content, the QR tab and the search button."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, TAP_METRICS, start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, TAP_METRICS(), start, end))
 
 
 def engagement_scan_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily counts of app devices at each QR-scan outcome."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, SCAN_METRICS, start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, SCAN_METRICS(), start, end))
 
 
 def engagement_play_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily app play, play-end, cancel and download counts."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, PLAY_METRICS, start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, PLAY_METRICS(), start, end))
+
+
+TAP_ORDER = [
+    "Unique_Tapped_On_Textbook", "Total_Tapped_On_Textbook", "Unique_Tapped_Content", "Total_Tapped_Content",
+    "Unique_Tapped_Qr", "Total_Tapped_Qr", "search_button_clicked_unique_did", "search_button_clicked_total_did",
+]
+
+
+SCAN_ORDER = ["Saw_Result", "Scan_UTM_Info", "Scan_Initiate", "Scan_Success", "Scan_Cancelled", "Scan_Comming_Soon",
+              "Scan_Invalid"]
 
 
-DAILY_ORDER = ONBOARDING_ORDER + [m.name for m in TAP_METRICS + SCAN_METRICS + PLAY_METRICS]
+PLAY_ORDER = ["Tapped_On_Play", "Unique_Overall_Play", "Total_Overall_Play", "Content_Play_End", "Content_Play_Cancel",
+              "Download_Initiate", "Download_Cancelled", "Download_Success"]
+
+
+DAILY_ORDER = ONBOARDING_ORDER + TAP_ORDER + SCAN_ORDER + PLAY_ORDER
 
 
 def daily_report(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
     """All 36 daily app metrics, one scan of the device metrics and one of the session metrics."""
-    device_metrics = ONBOARDING_METRICS + TAP_METRICS + SCAN_METRICS + PLAY_METRICS
+    device_metrics = ONBOARDING_METRICS() + TAP_METRICS() + SCAN_METRICS() + PLAY_METRICS()
     by_device = daily_metric_rows(events, spark, device_metrics, start, end, order=DAILY_ORDER)
-    by_session = daily_metric_rows(events, spark, SESSION_METRICS, start, end, entity="context_sid", order=DAILY_ORDER)
+    by_session = daily_metric_rows(events, spark, SESSION_METRICS(), start, end, entity="context_sid", order=DAILY_ORDER)
     return by_device.unionByName(by_session)
 
 
@@ -223,37 +298,45 @@ def engagement_consolidated(spark: SparkSession, root: str, start=config.DEFAULT
 
 def content_tap_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Revised daily tap metrics that also count the search pages and a missing subtype."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, CONTENT_TAP_METRICS, start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, CONTENT_TAP_METRICS(), start, end))
 
 
 def portal_funnel(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily portal funnel: devices by kind, QR landing, plays via QR, and plays."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, PORTAL_METRICS, start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, PORTAL_METRICS(), start, end))
+
+
+def ELIGIBLE():
+    return APP_ID() & cond(eid=("INTERACT", "START", "END", "IMPRESSION"))
+
+
+FUNNEL_STEP_NAMES = ["New_Users", "Saw_User_Type", "Saw_Onboarding", "Onboarding_Complete", "Landed_On_Library",
+                     "Tapped_QR_Icon", "Tapped_Textbook", "Overall_Play_new"]
 
 
-ELIGIBLE = APP_ID & cond(eid=("INTERACT", "START", "END", "IMPRESSION"))
-FUNNEL_STEPS = {
-    "New_Users": NEW_USERS,
-    "Saw_User_Type": SAW_USER_TYPE,
-    "Saw_Onboarding": SAW_ONBOARDING,
-    "Onboarding_Complete": ONBOARDING_FINISHED,
-    "Landed_On_Library": LANDED_ON_LIBRARY,
-    "Tapped_QR_Icon": TAPPED_QR,
-    "Tapped_Textbook": TAPPED_TEXTBOOK & cond(object_type="Digital Textbook"),
-    "Overall_Play_new": OVERALL_PLAY,
-}
+def FUNNEL_STEPS():
+    return {
+        "New_Users": NEW_USERS(),
+        "Saw_User_Type": SAW_USER_TYPE(),
+        "Saw_Onboarding": SAW_ONBOARDING(),
+        "Onboarding_Complete": ONBOARDING_FINISHED(),
+        "Landed_On_Library": LANDED_ON_LIBRARY(),
+        "Tapped_QR_Icon": TAPPED_QR(),
+        "Tapped_Textbook": TAPPED_TEXTBOOK() & cond(object_type="Digital Textbook"),
+        "Overall_Play_new": OVERALL_PLAY(),
+    }
 
 
 def first_time_user_funnel_rows(spark: SparkSession, events: DataFrame, start, end, version: str) -> DataFrame:
-    e = events.filter(ets_between(start, end) & ELIGIBLE & (F.col("context_pdata_ver") == version)
+    e = events.filter(ets_between(start, end) & ELIGIBLE() & (F.col("context_pdata_ver") == version)
                       & F.col("context_did").isNotNull())
     per_device = e.groupBy("date", "context_did").agg(
-        *[F.max(F.when(p, 1).otherwise(0)).alias(n) for n, p in FUNNEL_STEPS.items()]
+        *[F.max(F.when(p, 1).otherwise(0)).alias(n) for n, p in FUNNEL_STEPS().items()]
     )
     cohort = per_device.filter(F.col("New_Users") == 1)
-    daily = cohort.groupBy("date").agg(*[F.sum(n).cast("long").alias(n) for n in FUNNEL_STEPS])
+    daily = cohort.groupBy("date").agg(*[F.sum(n).cast("long").alias(n) for n in FUNNEL_STEP_NAMES])
     grid = date_grid(spark, config.as_date(start), config.as_date(end))
-    return grid.join(daily, on="date", how="left").fillna(0, subset=list(FUNNEL_STEPS)).orderBy("date")
+    return grid.join(daily, on="date", how="left").fillna(0, subset=FUNNEL_STEP_NAMES).orderBy("date")
 
 
 def first_time_user_funnel(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END,

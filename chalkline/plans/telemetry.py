@@ -65,19 +65,21 @@ def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     return first_arrivals(t)
 
 
-DEVICE_FLAGS = {
-    "saw_language_screen": cond(eid="IMPRESSION", edata_pageid="onboarding-language-setting"),
-    "saw_location_prompt": cond(eid="IMPRESSION", edata_pageid="district-mapping"),
-    "submitted_location": cond(eid="INTERACT", edata_pageid="district-mapping", edata_subtype="submit-clicked"),
-    "played": cond(eid="START", edata_type="content", edata_mode="play"),
-    "scanned": cond(eid="SEARCH", object_type=QR_OBJECT_TYPES),
-}
+def device_flag_predicates() -> dict[str, Column]:
+    """The "did this ever happen" tests of the device flags."""
+    return {
+        "saw_language_screen": cond(eid="IMPRESSION", edata_pageid="onboarding-language-setting"),
+        "saw_location_prompt": cond(eid="IMPRESSION", edata_pageid="district-mapping"),
+        "submitted_location": cond(eid="INTERACT", edata_pageid="district-mapping", edata_subtype="submit-clicked"),
+        "played": cond(eid="START", edata_type="content", edata_mode="play"),
+        "scanned": cond(eid="SEARCH", object_type=QR_OBJECT_TYPES),
+    }
 
 
 def device_flags(spark: SparkSession, root: str) -> DataFrame:
     """One row per device with 0/1 flags for key onboarding and usage actions."""
     flat = flat_events(spark, root).withColumnRenamed("context_did", "did")
-    return entity_flags(flat, "did", DEVICE_FLAGS)
+    return entity_flags(flat, "did", device_flag_predicates())
 
 
 def distinct_devices_by_channel(spark: SparkSession, root: str) -> DataFrame:

@@ -9,14 +9,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_name: str = "chalkline") -> SparkSession:
+def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_name: str = "chalkline",
+                  checkpoint: str | None = None) -> SparkSession:
     """A session with AQE on, UTC as session zone and no web UI.
 
     Jobs never rely on the session zone: every date is computed from epoch
     values. The zone is pinned only to make printed values readable.
     """
+    builder = SparkSession.builder
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -32,17 +36,17 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    ``spark.checkpoint.dir`` is read from the session. Only when it is unset
-    (a local session) is a fresh folder made and registered.
+    ``spark.checkpoint.dir`` is read from the session's configuration. Only
+    when it is unset (a local session) is a fresh folder made and registered.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
-    folder = tempfile.mkdtemp(prefix="chalkline-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    folder = configured or tempfile.mkdtemp(prefix="chalkline-ckpt-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
