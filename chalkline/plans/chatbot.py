@@ -176,3 +176,64 @@ def bot_event_totals(spark: SparkSession, root: str, start=config.DEFAULT_START,
         F.struct(F.lit("Whatsapp").alias("source"), F.col("wa_all").alias("all_events"), F.col("wa_opens").alias("opens")),
     )
     return daily.select("date", F.inline(rows)).orderBy("date", "source")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# funnels above return; the tests compare each funnel with its SQL.
+
+BOT_EVENTS_SQL = """
+  SELECT CAST(make_timestamp(syncts * 1000) AS DATE) AS date, mid, eid, context.did AS did, context.env AS env,
+         context.pdata.id AS producer, context.pdata.pid AS pid, edata.type AS etype, edata.id AS step,
+         edata.subtype AS subtype,
+         (eid = 'INTERACT' AND context.pdata.pid = 'learner.bot') AS bot
+  FROM telemetry WHERE syncts >= 1704067200000 AND syncts < 1707091200000
+"""
+
+BOT_EVENT_TOTALS_SQL = f"""
+WITH e AS ({BOT_EVENTS_SQL}),
+c AS (
+  SELECT date,
+    COUNT(DISTINCT mid) FILTER (WHERE bot AND env = 'Portal') AS portal_all,
+    COUNT(DISTINCT mid) FILTER (WHERE bot AND etype = 'START' AND step = 'step1') AS portal_opens,
+    COUNT(DISTINCT mid) FILTER (WHERE bot AND env = 'Whatsapp') AS wa_all,
+    COUNT(DISTINCT mid) FILTER (WHERE bot AND env = 'Whatsapp' AND etype = 'START' AND step = 'step1') AS wa_opens
+  FROM e GROUP BY date),
+grid AS (SELECT CAST(g AS DATE) AS date FROM generate_series(DATE '2024-01-01', DATE '2024-02-04', INTERVAL 1 DAY) t(g))
+SELECT grid.date, 'Portal' AS source, CAST(COALESCE(portal_all, 0) AS BIGINT) AS all_events,
+       CAST(COALESCE(portal_opens, 0) AS BIGINT) AS opens
+FROM grid LEFT JOIN c USING (date)
+UNION ALL
+SELECT grid.date, 'Whatsapp', CAST(COALESCE(wa_all, 0) AS BIGINT), CAST(COALESCE(wa_opens, 0) AS BIGINT)
+FROM grid LEFT JOIN c USING (date)
+ORDER BY 1, 2
+"""
+
+BOT_MENU_FUNNEL_SQL = f"""
+WITH e AS ({BOT_EVENTS_SQL}),
+src AS (SELECT * FROM (VALUES ('Portal'), ('Whatsapp')) v(source)),
+grid AS (
+  SELECT CAST(g AS DATE) AS date, source
+  FROM generate_series(DATE '2024-01-01', DATE '2024-02-04', INTERVAL 1 DAY) t(g), src),
+portal AS (SELECT date, COUNT(DISTINCT did) AS n FROM e WHERE producer = 'org.demo.portal' GROUP BY date),
+per AS (
+  SELECT date, env AS source,
+    COUNT(DISTINCT did) FILTER (WHERE etype = 'START' AND step = 'step1') AS opens,
+    COUNT(DISTINCT did) FILTER (WHERE etype = 'CHOOSE_DIGITAL_CONTENT' AND step = 'step1_1') AS option_1,
+    COUNT(DISTINCT did) FILTER (WHERE etype = 'TRAINING_OPTIONS' AND step = 'step1_2') AS option_2,
+    COUNT(DISTINCT did) FILTER (WHERE etype = 'PLAYSTORE' AND step = 'step1_3') AS option_3,
+    COUNT(DISTINCT did) FILTER (WHERE etype = 'CONTRIBUTE_CONTENT' AND step = 'step1_4') AS option_4,
+    COUNT(DISTINCT did) FILTER (WHERE etype = 'OTHER_OPTIONS' AND step = 'step1_5') AS option_5,
+    COUNT(DISTINCT did) FILTER (WHERE etype = 'COMIC_BOOKS' AND step = 'step1_6') AS option_6
+  FROM e WHERE bot AND env IN ('Portal', 'Whatsapp') GROUP BY 1, 2)
+SELECT grid.date, grid.source,
+  CAST(CASE WHEN grid.source = 'Portal' THEN COALESCE(portal.n, 0) ELSE COALESCE(per.opens, 0) END AS BIGINT) AS devices,
+  CAST(COALESCE(per.opens, 0) AS BIGINT) AS opens,
+  CAST(COALESCE(option_1, 0) AS BIGINT) AS option_1, CAST(COALESCE(option_2, 0) AS BIGINT) AS option_2,
+  CAST(COALESCE(option_3, 0) AS BIGINT) AS option_3, CAST(0 AS BIGINT) AS quiz,
+  CAST(COALESCE(option_4, 0) AS BIGINT) AS option_4, CAST(COALESCE(option_5, 0) AS BIGINT) AS option_5,
+  CAST(COALESCE(option_6, 0) AS BIGINT) AS option_6
+FROM grid LEFT JOIN per ON per.date = grid.date AND per.source = grid.source
+LEFT JOIN portal ON portal.date = grid.date
+ORDER BY 1, 2
+"""

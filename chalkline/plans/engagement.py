@@ -344,3 +344,165 @@ def first_time_user_funnel(spark: SparkSession, root: str, start=config.DEFAULT_
     """Per day, the cohort of devices that saw the language screen on one app
     version, and how many of them reached each onboarding and usage step that day."""
     return first_time_user_funnel_rows(spark, flat_telemetry(spark, root), start, end, version)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# daily reports above return; the tests compare each report with its SQL.
+# Predicates are written out again in SQL, independently of the Spark ones.
+
+EVENT_COLUMNS_SQL = """
+  SELECT CAST(make_timestamp(ets * 1000) AS DATE) AS date, mid, eid,
+         context.did AS did, context.sid AS sid, context.env AS env,
+         context.pdata.id AS pdata_id, context.pdata.pid AS pid, context.pdata.ver AS ver,
+         edata.type AS etype, edata.subtype AS subtype, edata.pageid AS pageid, edata.id AS edata_id,
+         edata.mode AS mode, object.type AS otype,
+         list_transform(COALESCE(context.cdata, []), lambda x: x.id) AS cdata_ids,
+         list_transform(COALESCE(context.cdata, []), lambda x: x.type) AS cdata_types
+  FROM telemetry
+  WHERE ets >= 1704067200000 AND ets < 1707091200000
+"""
+
+APP_SQL = "pdata_id = 'org.demo.app' AND pid = 'learner.app'"
+APP_ID_SQL = "pdata_id = 'org.demo.app'"
+TEXTBOOK_SQL = "otype IN ('TextBook', 'Digital Textbook')"
+CONTENT_SQL = ("otype IN ('Resource', 'Explanation Content', 'Learning Resource', 'Practice Question Set', "
+               "'eTextbook', 'Teacher Resource', 'Course Assessment')")
+
+
+def _daily_metric_sql(metrics: list[tuple[str, str, str]]) -> str:
+    """SQL for (date, metric, value) rows; each metric is (name, count, predicate) where count is
+    'did' (distinct devices), 'mid' (distinct messages with a device), 'sid' or 'sid_mid' (sessions)."""
+    counts = []
+    for name, kind, pred in metrics:
+        entity = "sid" if kind.startswith("sid") else "did"
+        counted = "mid" if kind.endswith("mid") else entity
+        counts.append(f'COUNT(DISTINCT {counted}) FILTER (WHERE {entity} IS NOT NULL AND {pred}) AS "{name}"')
+    names = ", ".join(f"('{n}', {i})" for i, (n, _, _) in enumerate(metrics))
+    return f"""
+WITH e AS ({EVENT_COLUMNS_SQL}),
+m AS (SELECT date, {", ".join(counts)} FROM e GROUP BY date),
+l AS (UNPIVOT m ON COLUMNS(* EXCLUDE (date)) INTO NAME metric VALUE value),
+grid AS (
+  SELECT CAST(d AS DATE) AS date, metric, pos
+  FROM generate_series(DATE '2024-01-01', DATE '2024-02-04', INTERVAL 1 DAY) g(d), (VALUES {names}) v(metric, pos))
+SELECT grid.date, grid.metric, CAST(COALESCE(l.value, 0) AS BIGINT) AS value
+FROM grid LEFT JOIN l ON l.date = grid.date AND l.metric = grid.metric
+ORDER BY grid.date, grid.pos
+"""
+
+
+ENGAGEMENT_ONBOARDING_METRICS_SQL = _daily_metric_sql([
+    ("DAU", "did", APP_SQL),
+    ("Launched", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND pageid = 'splash' AND env = 'home'"),
+    ("New_Users", "did", f"{APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'onboarding-language-setting' AND env = 'onboarding'"),
+    ("Unique_Device_Session", "sid", APP_SQL),
+    ("Total_Device_Session", "sid_mid", APP_SQL),
+    ("Saw_User_Type", "did", f"{APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'user-type-selection' AND env = 'onboarding'"),
+    ("Saw_Permission_Screen", "did", f"{APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'permission'"),
+    ("Saw_Onboarding", "did", f"{APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'profile-settings' AND env = 'onboarding'"),
+    ("Onboarding_Finished", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND subtype = 'profile-attribute-population'"),
+    ("Finished_Manual_Onboarding", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND subtype = 'profile-attribute-population' AND pageid = 'profile-settings' AND env = 'onboarding'"),
+    ("Saw_Location_Ask", "did", f"{APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'district-mapping'"),
+    ("Submitted_Location_Ask", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'location-changed' AND pageid = 'district-mapping' AND edata_id = 'submit-clicked'"),
+    ("Landed_On_Library", "did", f"{APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid IN ('library', 'resources') AND env = 'home'"),
+])
+
+_TEXTBOOK_TAP_SQL = f"{APP_SQL} AND eid = 'INTERACT' AND env = 'home' AND pageid = 'library' AND etype = 'TOUCH' AND subtype = 'content-clicked' AND {TEXTBOOK_SQL}"
+_CONTENT_TAP_SQL = f"{APP_SQL} AND eid = 'INTERACT' AND env = 'home' AND pageid = 'collection-detail' AND etype = 'TOUCH' AND subtype = 'content-clicked' AND {CONTENT_SQL}"
+_QR_TAP_SQL = f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'TOUCH' AND subtype = 'tab-clicked' AND pageid = 'qr-code-scanner'"
+_SEARCH_SQL = f"{APP_ID_SQL} AND eid = 'INTERACT' AND etype = 'TOUCH' AND subtype IN ('search-button-clicked', 'search-buttonclicked')"
+
+ENGAGEMENT_TAP_METRICS_SQL = _daily_metric_sql([
+    ("Unique_Tapped_On_Textbook", "did", _TEXTBOOK_TAP_SQL),
+    ("Total_Tapped_On_Textbook", "mid", _TEXTBOOK_TAP_SQL),
+    ("Unique_Tapped_Content", "did", _CONTENT_TAP_SQL),
+    ("Total_Tapped_Content", "mid", _CONTENT_TAP_SQL),
+    ("Unique_Tapped_Qr", "did", _QR_TAP_SQL),
+    ("Total_Tapped_Qr", "mid", _QR_TAP_SQL),
+    ("search_button_clicked_unique_did", "did", _SEARCH_SQL),
+    ("search_button_clicked_total_did", "mid", _SEARCH_SQL),
+])
+
+ENGAGEMENT_SCAN_METRICS_SQL = _daily_metric_sql([
+    ("Saw_Result", "did", f"{APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'dial-code-scan-result'"),
+    ("Scan_UTM_Info", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND subtype = 'utm-info' AND pageid = 'qr-code-scanner'"),
+    ("Scan_Initiate", "did", f"{APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND subtype = 'qr-code-scan-initiate'"),
+    ("Scan_Success", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND subtype = 'qr-code-scan-success'"),
+    ("Scan_Cancelled", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND subtype = 'qr-code-scan-cancelled'"),
+    ("Scan_Comming_Soon", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND subtype = 'qr-code-comingsoon'"),
+    ("Scan_Invalid", "did", f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND subtype = 'qr-code-invalid'"),
+])
+
+_PLAY_SQL = f"{APP_ID_SQL} AND eid = 'START' AND etype = 'content' AND env IN ('contentplayer', 'ContentPlayer')"
+_DOWNLOAD_SQL = f"{APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND env = 'sdk'"
+
+ENGAGEMENT_PLAY_METRICS_SQL = _daily_metric_sql([
+    ("Tapped_On_Play", "did", f"{APP_ID_SQL} AND eid = 'INTERACT' AND etype = 'TOUCH' AND subtype IN ('play-online', 'play-from-device')"),
+    ("Unique_Overall_Play", "did", _PLAY_SQL),
+    ("Total_Overall_Play", "mid", _PLAY_SQL),
+    ("Content_Play_End", "did", f"{APP_ID_SQL} AND eid = 'END' AND pageid = 'player-Endpage' AND list_contains(cdata_types, 'PlayerLaunch')"),
+    ("Content_Play_Cancel", "did", f"{APP_ID_SQL} AND eid = 'INTERRUPT' AND etype = 'OTHER' AND env = 'contentplayer' AND pageid IS NOT NULL"),
+    ("Download_Initiate", "did", f"{_DOWNLOAD_SQL} AND subtype = 'ContentDownload-Initiate'"),
+    ("Download_Cancelled", "did", f"{_DOWNLOAD_SQL} AND subtype = 'ContentDownload-Cancel'"),
+    ("Download_Success", "did", f"{_DOWNLOAD_SQL} AND subtype = 'ContentDownload-Success'"),
+])
+
+_TAP_NEW_SQL = (f"{APP_SQL} AND eid = 'INTERACT' AND env IN ('home', 'search') AND etype IN ('TOUCH', 'select-content') "
+                "AND (subtype = 'content-clicked' OR subtype IS NULL)")
+
+CONTENT_TAP_METRICS_SQL = _daily_metric_sql([
+    ("Unique_Tapped_On_Textbook_New", "did", f"{_TAP_NEW_SQL} AND pageid IN ('library', 'category-results') AND {TEXTBOOK_SQL}"),
+    ("Total_Tapped_On_Textbook_New", "mid", f"{_TAP_NEW_SQL} AND pageid IN ('library', 'category-results') AND {TEXTBOOK_SQL}"),
+    ("Unique_Tapped_Content_New", "did", f"{_TAP_NEW_SQL} AND pageid IN ('collection-detail', 'category-results') AND {CONTENT_SQL}"),
+    ("Total_Tapped_Content_New", "mid", f"{_TAP_NEW_SQL} AND pageid IN ('collection-detail', 'category-results') AND {CONTENT_SQL}"),
+])
+
+_PORTAL_SQL = "pdata_id = 'org.demo.portal'"
+_PORTAL_PLAY_SQL = f"{_PORTAL_SQL} AND eid = 'START' AND etype = 'content' AND mode = 'play'"
+
+PORTAL_FUNNEL_SQL = _daily_metric_sql([
+    ("Unique_Devices_Portal", "did", _PORTAL_SQL),
+    ("Unique_Device_Scan_Web", "did", f"{_PORTAL_SQL} AND eid = 'IMPRESSION' AND pageid = 'get-dial'"),
+    ("Unique_Device_Play_Via_Scan", "did", f"{_PORTAL_PLAY_SQL} AND list_contains(cdata_types, 'DialCode')"),
+    ("Unique_Device_Play_Content", "did", _PORTAL_PLAY_SQL),
+    ("Total_Device_Play_Content", "mid", _PORTAL_PLAY_SQL),
+    ("Unique_Mobile_Device", "did", f"{_PORTAL_SQL} AND list_has_any(cdata_ids, ['Mobile', 'mobile', 'tab', 'Tab']) "
+                                    "AND list_has_any(cdata_types, ['Device', 'DeviceType'])"),
+    ("Unique_Desktop_Device", "did", f"{_PORTAL_SQL} AND list_has_any(cdata_ids, ['Desktop', 'pc', 'Pc', 'PC']) "
+                                     "AND list_has_any(cdata_types, ['Device', 'DeviceType'])"),
+])
+
+FIRST_TIME_USER_FUNNEL_SQL = f"""
+WITH e AS ({EVENT_COLUMNS_SQL}),
+x AS (SELECT * FROM e WHERE {APP_ID_SQL} AND ver = '4.2.1' AND eid IN ('INTERACT', 'START', 'END', 'IMPRESSION')
+      AND did IS NOT NULL),
+d AS (
+  SELECT date, did,
+    bool_or({APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'onboarding-language-setting' AND env = 'onboarding') AS nu,
+    bool_or({APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'user-type-selection' AND env = 'onboarding') AS s1,
+    bool_or({APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid = 'profile-settings' AND env = 'onboarding') AS s2,
+    bool_or({APP_SQL} AND eid = 'INTERACT' AND etype = 'OTHER' AND subtype = 'profile-attribute-population') AS s3,
+    bool_or({APP_SQL} AND eid = 'IMPRESSION' AND etype = 'view' AND pageid IN ('library', 'resources') AND env = 'home') AS s4,
+    bool_or({_QR_TAP_SQL}) AS s5,
+    bool_or({APP_SQL} AND eid = 'INTERACT' AND env = 'home' AND pageid = 'library' AND etype = 'TOUCH'
+            AND subtype = 'content-clicked' AND otype = 'Digital Textbook') AS s6,
+    bool_or({_PLAY_SQL}) AS s7
+  FROM x GROUP BY date, did),
+c AS (
+  SELECT date, COUNT(*) FILTER (WHERE nu) AS New_Users,
+    COUNT(*) FILTER (WHERE nu AND s1) AS Saw_User_Type, COUNT(*) FILTER (WHERE nu AND s2) AS Saw_Onboarding,
+    COUNT(*) FILTER (WHERE nu AND s3) AS Onboarding_Complete, COUNT(*) FILTER (WHERE nu AND s4) AS Landed_On_Library,
+    COUNT(*) FILTER (WHERE nu AND s5) AS Tapped_QR_Icon, COUNT(*) FILTER (WHERE nu AND s6) AS Tapped_Textbook,
+    COUNT(*) FILTER (WHERE nu AND s7) AS Overall_Play_new
+  FROM d GROUP BY date),
+grid AS (SELECT CAST(g AS DATE) AS date FROM generate_series(DATE '2024-01-01', DATE '2024-02-04', INTERVAL 1 DAY) t(g))
+SELECT grid.date,
+  CAST(COALESCE(New_Users, 0) AS BIGINT) AS New_Users, CAST(COALESCE(Saw_User_Type, 0) AS BIGINT) AS Saw_User_Type,
+  CAST(COALESCE(Saw_Onboarding, 0) AS BIGINT) AS Saw_Onboarding,
+  CAST(COALESCE(Onboarding_Complete, 0) AS BIGINT) AS Onboarding_Complete,
+  CAST(COALESCE(Landed_On_Library, 0) AS BIGINT) AS Landed_On_Library,
+  CAST(COALESCE(Tapped_QR_Icon, 0) AS BIGINT) AS Tapped_QR_Icon, CAST(COALESCE(Tapped_Textbook, 0) AS BIGINT) AS Tapped_Textbook,
+  CAST(COALESCE(Overall_Play_new, 0) AS BIGINT) AS Overall_Play_new
+FROM grid LEFT JOIN c USING (date) ORDER BY grid.date
+"""

@@ -222,3 +222,43 @@ def training_dashboard(spark: SparkSession, root: str, start=config.DEFAULT_STAR
         ntz_from_epoch_seconds("bucket").alias("bucket_start"), "metric", F.col("value").cast("long").alias("value")
     ).orderBy("bucket_start", "metric")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# series above return; the tests compare each series with its SQL.
+
+ENROLMENT_SERIES_SQL = """
+WITH e AS (
+  SELECT mid, (ets // 1000 + 19800) AS local_s FROM telemetry
+  WHERE edata.type = 'enrol' AND ets >= 1704047400000 AND ets < 1707071400000),
+c AS (SELECT local_s - local_s % 3600 AS b, COUNT(DISTINCT mid) AS n FROM e GROUP BY 1),
+grid AS (SELECT g AS b FROM generate_series(1704067200, 1707091200 - 3600, 3600) t(g))
+SELECT make_timestamp(grid.b * 1000000) AS bucket_start, CAST(COALESCE(c.n, 0) AS BIGINT) AS enrolments
+FROM grid LEFT JOIN c USING (b) ORDER BY 1
+"""
+
+EVENT_SERIES_2H_SQL = """
+WITH e AS (
+  SELECT mid, context.did AS did, context.pdata.id AS producer, (ets // 1000 + 19800) AS local_s FROM telemetry
+  WHERE ets >= 1704047400000 AND ets < 1707071400000
+    AND context.pdata.id IN ('org.demo.app', 'org.demo.portal', 'org.demo.desktop', 'org.demo.bot', 'org.demo.lms')),
+c AS (
+  SELECT local_s - local_s % 7200 AS b, producer, COUNT(DISTINCT mid) AS events, COUNT(DISTINCT did) AS devices
+  FROM e GROUP BY 1, 2),
+grid AS (
+  SELECT g AS b, p AS producer
+  FROM generate_series(1704067200, 1707091200 - 7200, 7200) t(g),
+       (VALUES ('org.demo.app'), ('org.demo.portal'), ('org.demo.desktop'), ('org.demo.bot'), ('org.demo.lms')) v(p))
+SELECT make_timestamp(grid.b * 1000000) AS bucket_start, grid.producer,
+  CAST(COALESCE(c.events, 0) AS BIGINT) AS events, CAST(COALESCE(c.devices, 0) AS BIGINT) AS devices
+FROM grid LEFT JOIN c USING (b, producer) ORDER BY 1, 2
+"""
+
+REQUEST_RATE_SERIES_SQL = """
+WITH b AS (SELECT (syncts // 900000) * 900 AS s, COUNT(*) AS n FROM telemetry GROUP BY 1)
+SELECT make_timestamp((s + 19800) * 1000000) AS time_local, CAST(ceil(n / 900.0) AS BIGINT) AS tps
+FROM b
+WHERE s + 19800 >= 1706486400 AND s + 19800 < 1707091200
+ORDER BY 1
+"""

@@ -161,3 +161,55 @@ def platform_load_report(spark: SparkSession, root: str, day=config.DEFAULT_END,
         F.col("edata.filters").alias("edata_filters"),
     )
     return platform_load(events, config.as_date(day), excluded_channel)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# reports above return; the tests compare each report with its SQL.
+
+DEVICE_FLAGS_SQL = """
+SELECT context.did AS did,
+  CAST(COALESCE(bool_or(eid = 'IMPRESSION' AND edata.pageid = 'onboarding-language-setting'), false) AS INTEGER) AS saw_language_screen,
+  CAST(COALESCE(bool_or(eid = 'IMPRESSION' AND edata.pageid = 'district-mapping'), false) AS INTEGER) AS saw_location_prompt,
+  CAST(COALESCE(bool_or(eid = 'INTERACT' AND edata.pageid = 'district-mapping' AND edata.subtype = 'submit-clicked'), false)
+       AS INTEGER) AS submitted_location,
+  CAST(COALESCE(bool_or(eid = 'START' AND edata.type = 'content' AND edata.mode = 'play'), false) AS INTEGER) AS played,
+  CAST(COALESCE(bool_or(eid = 'SEARCH' AND object.type IN ('DialCode', 'dialcode', 'qr', 'Qr')), false) AS INTEGER) AS scanned
+FROM telemetry WHERE context.did IS NOT NULL GROUP BY 1
+"""
+
+DISTINCT_DEVICES_BY_CHANNEL_SQL = """
+SELECT context.channel AS channel,
+  COUNT(DISTINCT context.did) AS devices,
+  COUNT(DISTINCT CASE WHEN context.did IS NOT NULL THEN mid END) AS device_events,
+  COUNT(DISTINCT mid) AS events
+FROM telemetry GROUP BY 1
+"""
+
+DEDUPE_EVENTS_SQL = """
+SELECT mid, MIN(syncts) AS syncts, arg_min(eid, syncts) AS eid, arg_min(ets, syncts) AS ets,
+  arg_min(context.did, syncts) AS did
+FROM telemetry GROUP BY mid
+"""
+
+PLATFORM_LOAD_REPORT_SQL = """
+WITH e AS (
+  SELECT * FROM telemetry
+  WHERE ets >= 1707004800000 AND ets < 1707091200000 AND eid IS DISTINCT FROM 'LOG')
+SELECT DATE '2024-02-04' AS day,
+  COUNT(DISTINCT mid) AS total_events,
+  COUNT(DISTINCT mid) FILTER (WHERE context.pdata.id = 'org.demo.app' AND eid = 'SHARE' AND edata.type = 'CONTENT'
+                              AND edata.dir = 'In') AS downloads,
+  COUNT(DISTINCT actor.id) FILTER (WHERE context.pdata.id = 'org.demo.app') AS app_users,
+  COUNT(DISTINCT actor.id) FILTER (WHERE context.pdata.id = 'org.demo.portal') AS portal_users,
+  COUNT(DISTINCT context.did) FILTER (WHERE context.pdata.id = 'org.demo.app') AS app_devices,
+  COUNT(DISTINCT COALESCE(context.did, 'unknown')) FILTER (WHERE context.pdata.id = 'org.demo.portal') AS portal_devices,
+  COUNT(DISTINCT mid) FILTER (WHERE context.pdata.id = 'org.demo.app' AND eid = 'START' AND edata.type = 'qr') AS in_app_scans,
+  COUNT(DISTINCT mid) FILTER (WHERE eid = 'AUDIT' AND edata.state = 'Draft'
+                              AND context.channel IS DISTINCT FROM '01269878389000000000000') AS content_created,
+  COUNT(DISTINCT mid) FILTER (WHERE eid = 'SEARCH' AND list_contains(map_keys(edata.filters), 'dialcodes')) AS scans,
+  COUNT(DISTINCT mid) FILTER (WHERE eid = 'SEARCH' AND list_contains(map_keys(edata.filters), 'dialcodes')
+                              AND edata.size > 0) AS successful_scans,
+  COUNT(DISTINCT mid) FILTER (WHERE eid = 'AUDIT' AND list_contains(edata.props, 'dialcodes')) AS codes_linked
+FROM e
+"""

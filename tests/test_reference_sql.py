@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from chalkline.plans import consumption as c
+from chalkline.plans import chatbot as cb
+from chalkline.plans import engagement as eg
+from chalkline.plans import series as se
+from chalkline.plans import telemetry as tm
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -22,3 +26,37 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_reference_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+ENGAGEMENT_CASES = [
+    (eg.engagement_onboarding_metrics, eg.ENGAGEMENT_ONBOARDING_METRICS_SQL),
+    (eg.engagement_tap_metrics, eg.ENGAGEMENT_TAP_METRICS_SQL),
+    (eg.engagement_scan_metrics, eg.ENGAGEMENT_SCAN_METRICS_SQL),
+    (eg.engagement_play_metrics, eg.ENGAGEMENT_PLAY_METRICS_SQL),
+    (eg.content_tap_metrics, eg.CONTENT_TAP_METRICS_SQL),
+    (eg.portal_funnel, eg.PORTAL_FUNNEL_SQL),
+    (eg.first_time_user_funnel, eg.FIRST_TIME_USER_FUNNEL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ENGAGEMENT_CASES, ids=[j.__name__ for j, _ in ENGAGEMENT_CASES])
+def test_engagement_matches_reference_sql(spark, sf001, duck_sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+MORE_CASES = [
+    (tm.device_flags, tm.DEVICE_FLAGS_SQL),
+    (tm.distinct_devices_by_channel, tm.DISTINCT_DEVICES_BY_CHANNEL_SQL),
+    (tm.dedupe_events, tm.DEDUPE_EVENTS_SQL),
+    (tm.platform_load_report, tm.PLATFORM_LOAD_REPORT_SQL),
+    (cb.bot_event_totals, cb.BOT_EVENT_TOTALS_SQL),
+    (cb.bot_menu_funnel, cb.BOT_MENU_FUNNEL_SQL),
+    (se.enrolment_series, se.ENROLMENT_SERIES_SQL),
+    (se.event_series_2h, se.EVENT_SERIES_2H_SQL),
+    (se.request_rate_series, se.REQUEST_RATE_SERIES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[j.__name__ for j, _ in MORE_CASES])
+def test_telemetry_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck_sf001, sql)
