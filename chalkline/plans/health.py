@@ -338,3 +338,93 @@ def store_audit(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "summary_rollup").select("__time", "total_count"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# jobs above return; the tests compare each job with its SQL.
+
+JSON_OBJECT_SQL = "json_valid(value) AND json_type(value) = 'OBJECT'"
+
+FAILURE_SUMMARY_SQL = f"""
+SELECT json_extract_string(value, '$.context.pdata.pid') AS pid, json_extract_string(value, '$.eid') AS eid,
+  json_extract_string(value, '$.context.pdata.ver') AS ver,
+  json_extract_string(value, '$.metadata.validation_error') AS validation_error, COUNT(*) AS failures
+FROM backup_lines
+WHERE folder = 'failed' AND {JSON_OBJECT_SQL}
+  AND json_extract_string(value, '$.metadata.src') = 'PipelinePreprocessor'
+GROUP BY 1, 2, 3, 4
+ORDER BY failures DESC, 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
+"""
+
+TOP_FAILURE_GROUPS_SQL = f"""
+WITH g AS ({FAILURE_SUMMARY_SQL}),
+r AS (
+  SELECT CAST(row_number() OVER (ORDER BY failures DESC, pid NULLS FIRST, eid NULLS FIRST, ver NULLS FIRST,
+                                 validation_error NULLS FIRST) AS INTEGER) AS rank, *
+  FROM g)
+SELECT * FROM r WHERE rank <= 20 ORDER BY rank
+"""
+
+SELECT_UNFLAGGED_BATCHES_SQL = f"""
+SELECT file_name, line_no, value FROM backup_lines
+WHERE folder = 'extractor_failed' AND {JSON_OBJECT_SQL} AND json_extract_string(value, '$.flags') IS NULL
+"""
+
+STORE_AUDIT_SQL = f"""
+WITH b AS (
+  SELECT CAST(try_strptime(substr(file_name, 1, 10), '%Y-%m-%d') AS DATE) AS day, folder, value
+  FROM backup_lines WHERE folder IN ('denorm', 'summary_denorm')),
+days AS (SELECT DISTINCT day FROM b WHERE day IS NOT NULL),
+m AS (
+  SELECT day,
+    COUNT(DISTINCT json_extract_string(value, '$.mid')) FILTER (WHERE folder = 'denorm') AS denorm_mids,
+    COUNT(DISTINCT json_extract_string(value, '$.mid')) FILTER (WHERE folder = 'summary_denorm') AS summary_mids
+  FROM b WHERE {JSON_OBJECT_SQL} GROUP BY day),
+s AS (SELECT CAST(make_timestamp(syncts * 1000) AS DATE) AS day, COUNT(*) AS stored_rows FROM telemetry GROUP BY 1),
+r AS (SELECT CAST(make_timestamp(epoch_us(__time)) AS DATE) AS day, SUM(total_count) AS rollup_total FROM summary_rollup GROUP BY 1),
+z AS (
+  SELECT days.day, COALESCE(denorm_mids, 0) AS denorm_mids, COALESCE(stored_rows, 0) AS stored_rows,
+    COALESCE(summary_mids, 0) AS summary_mids, COALESCE(rollup_total, 0) AS rollup_total
+  FROM days LEFT JOIN m USING (day) LEFT JOIN s USING (day) LEFT JOIN r USING (day))
+SELECT day, CAST(denorm_mids AS BIGINT) AS denorm_mids, CAST(stored_rows AS BIGINT) AS stored_rows,
+  CAST(denorm_mids - stored_rows AS BIGINT) AS raw_gap, CAST(summary_mids AS BIGINT) AS summary_mids,
+  CAST(rollup_total AS BIGINT) AS rollup_total, CAST(summary_mids - rollup_total AS BIGINT) AS summary_gap
+FROM z ORDER BY day
+"""
+
+STAGE_AUDIT_SQL = f"""
+WITH b AS (
+  SELECT CAST(try_strptime(substr(file_name, 1, 10), '%Y-%m-%d') AS DATE) AS day, folder, value,
+    ({JSON_OBJECT_SQL}) AS ok
+  FROM backup_lines WHERE folder IN ('ingest', 'raw', 'unique', 'denorm', 'summary', 'summary_denorm')),
+days AS (SELECT DISTINCT day FROM b WHERE day IS NOT NULL),
+s AS (
+  SELECT day, folder, json_extract_string(value, '$.mid') AS mid, json_extract_string(value, '$.eid') AS eid
+  FROM b WHERE ok AND folder <> 'ingest'),
+c AS (
+  SELECT day,
+    COUNT(DISTINCT mid) FILTER (WHERE folder = 'raw' AND eid NOT IN ('LOG', 'SEARCH', 'METRICS')) AS extractor_out,
+    COUNT(DISTINCT mid) FILTER (WHERE folder = 'raw' AND eid NOT IN ('LOG', 'ERROR')) AS preprocessor_in,
+    COUNT(DISTINCT mid) FILTER (WHERE folder = 'unique' AND eid NOT IN ('SHARE_ITEM')) AS preprocessor_out,
+    COUNT(DISTINCT mid) FILTER (WHERE folder = 'unique' AND eid NOT IN ('INTERRUPT')) AS denorm_in,
+    COUNT(DISTINCT mid) FILTER (WHERE folder = 'denorm') AS denorm_out,
+    COUNT(DISTINCT mid) FILTER (WHERE folder = 'summary') AS summary_in,
+    COUNT(DISTINCT mid) FILTER (WHERE folder = 'summary_denorm') AS summary_out
+  FROM s WHERE mid IS NOT NULL GROUP BY day),
+ing AS (
+  SELECT DISTINCT ON (day, msgid) day, msgid, events FROM (
+    SELECT day, json_extract_string(value, '$.params.msgid') AS msgid, json_extract(value, '$.events') AS events
+    FROM b WHERE ok AND folder = 'ingest') WHERE msgid IS NOT NULL),
+ie AS (
+  SELECT day, COUNT(*) AS extractor_in FROM (
+    SELECT day, unnest(from_json(events, '[{{"mid": "VARCHAR", "eid": "VARCHAR"}}]')) AS e FROM ing)
+  WHERE e.mid IS NOT NULL AND e.eid IS NOT NULL AND e.eid <> 'LOG' GROUP BY day)
+SELECT days.day,
+  CAST(COALESCE(extractor_in, 0) AS BIGINT) AS extractor_in, CAST(COALESCE(extractor_out, 0) AS BIGINT) AS extractor_out,
+  CAST(COALESCE(preprocessor_in, 0) AS BIGINT) AS preprocessor_in,
+  CAST(COALESCE(preprocessor_out, 0) AS BIGINT) AS preprocessor_out,
+  CAST(COALESCE(denorm_in, 0) AS BIGINT) AS denorm_in, CAST(COALESCE(denorm_out, 0) AS BIGINT) AS denorm_out,
+  CAST(COALESCE(summary_in, 0) AS BIGINT) AS summary_in, CAST(COALESCE(summary_out, 0) AS BIGINT) AS summary_out
+FROM days LEFT JOIN c USING (day) LEFT JOIN ie USING (day) ORDER BY 1
+"""

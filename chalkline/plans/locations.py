@@ -164,3 +164,92 @@ def keep_known_districts(spark: SparkSession, root: str) -> DataFrame:
     """Keep the rows of a per-district play report whose district is listed for its state, matching case."""
     report = district_play_report(read_table(spark, root, "telemetry"), read_table(spark, root, "device_profile"))
     return keep_known(report, location_master(spark, root)).orderBy("state", "district")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# jobs above return; the tests compare each job with its SQL.
+
+LOCATION_MASTER_SQL = """
+SELECT DISTINCT s.name AS state, d.name AS district
+FROM locations d JOIN locations s ON d.parentid = s.id
+WHERE lower(d.type) = 'district' AND lower(s.type) = 'state'
+"""
+
+MISMATCHED_DEVICES_SQL = f"""
+WITH m AS ({LOCATION_MASTER_SQL})
+SELECT device_id, user_declared_state, user_declared_district FROM device_profile p
+WHERE user_declared_state IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM m WHERE lower(m.state) = lower(p.user_declared_state)
+    AND lower(m.district) IS NOT DISTINCT FROM lower(p.user_declared_district))
+"""
+
+CLEAR_BAD_LOCATIONS_SQL = f"""
+SELECT device_id, CAST(NULL AS VARCHAR) AS user_declared_state, CAST(NULL AS VARCHAR) AS user_declared_district
+FROM ({MISMATCHED_DEVICES_SQL})
+"""
+
+UNKNOWN_LOCATION_COUNTS_SQL = f"""
+WITH m AS ({LOCATION_MASTER_SQL}),
+ks AS (SELECT DISTINCT lower(state) AS s FROM m),
+kd AS (SELECT DISTINCT lower(district) AS d FROM m)
+SELECT CAST(COUNT(*) AS BIGINT) AS devices FROM device_profile p
+WHERE user_declared_state IS NOT NULL AND trim(user_declared_state) <> ''
+  AND COALESCE(NOT (lower(user_declared_state) IN (SELECT s FROM ks)
+                    AND CASE WHEN user_declared_district IS NULL THEN NULL
+                             ELSE lower(user_declared_district) IN (SELECT d FROM kd) END), false)
+"""
+
+KEEP_KNOWN_DISTRICTS_SQL = f"""
+WITH m AS ({LOCATION_MASTER_SQL}),
+plays AS (
+  SELECT context.did AS device_id, COUNT(DISTINCT mid) AS n FROM telemetry
+  WHERE eid = 'START' AND edata.type = 'content' AND edata.mode = 'play' GROUP BY 1),
+r AS (
+  SELECT p.user_declared_state AS state, p.user_declared_district AS district, SUM(COALESCE(plays.n, 0)) AS plays
+  FROM device_profile p LEFT JOIN plays USING (device_id)
+  WHERE p.user_declared_state IS NOT NULL AND p.user_declared_district IS NOT NULL GROUP BY 1, 2)
+SELECT state, district, CAST(plays AS BIGINT) AS plays FROM r
+WHERE EXISTS (SELECT 1 FROM m WHERE m.state = r.state AND m.district = r.district)
+ORDER BY 1, 2
+"""
+
+LOCATION_PROMPT_REPORT_SQL = """
+WITH e AS (
+  SELECT context.did AS device_id, eid, edata.pageid AS pageid, edata.subtype AS subtype FROM telemetry
+  WHERE ets >= 1707004800000 AND ets < 1707091200000 AND context.pdata.pid = 'learner.app' AND context.did IS NOT NULL),
+f AS (
+  SELECT device_id,
+    COALESCE(bool_or(eid = 'IMPRESSION' AND pageid = 'onboarding-language-setting'), false) AS is_new,
+    COALESCE(bool_or(eid = 'IMPRESSION' AND pageid = 'district-mapping'), false) AS shown,
+    COALESCE(bool_or(eid = 'INTERACT' AND pageid = 'district-mapping' AND subtype = 'submit-clicked'), false) AS submitted
+  FROM e GROUP BY 1),
+j AS (
+  SELECT CASE WHEN is_new THEN 'New' ELSE 'Updated' END AS type, shown, submitted,
+    (p.device_id IS NOT NULL AND p.user_declared_state IS NOT NULL) AS declared,
+    (p.device_id IS NOT NULL AND p.user_declared_state IS NOT NULL
+     AND lower(COALESCE(p.user_declared_state, '')) <> lower(COALESCE(p.state_custom, ''))) AS cs,
+    (p.device_id IS NOT NULL AND p.user_declared_state IS NOT NULL
+     AND lower(COALESCE(p.user_declared_district, '')) <> lower(COALESCE(p.district_custom, ''))) AS cd
+  FROM f LEFT JOIN device_profile p USING (device_id)),
+c AS (
+  SELECT type, COUNT(*) AS devices, COUNT(*) FILTER (WHERE shown) AS shown, COUNT(*) FILTER (WHERE submitted) AS submitted,
+    COUNT(*) FILTER (WHERE declared) AS declared, COUNT(*) FILTER (WHERE cs OR cd) AS changed,
+    COUNT(*) FILTER (WHERE cs) AS changed_state, COUNT(*) FILTER (WHERE cd) AS changed_district
+  FROM j GROUP BY type),
+t AS (SELECT * FROM (VALUES ('New'), ('Updated')) v(type)),
+z AS (
+  SELECT t.type, COALESCE(devices, 0) AS devices, COALESCE(shown, 0) AS shown, COALESCE(submitted, 0) AS submitted,
+    COALESCE(declared, 0) AS declared, COALESCE(changed, 0) AS changed, COALESCE(changed_state, 0) AS changed_state,
+    COALESCE(changed_district, 0) AS changed_district
+  FROM t LEFT JOIN c USING (type))
+SELECT type, DATE '2024-02-04' AS day, CAST(devices AS BIGINT) AS devices, CAST(shown AS BIGINT) AS shown,
+  CAST(submitted AS BIGINT) AS submitted,
+  CAST(CASE WHEN shown > 0 THEN round_even((shown - submitted) * 100.0 / shown, 0) END AS INTEGER) AS drop_pct,
+  CAST(declared AS BIGINT) AS declared, CAST(changed AS BIGINT) AS changed, CAST(changed_state AS BIGINT) AS changed_state,
+  CAST(changed_district AS BIGINT) AS changed_district,
+  CAST(CASE WHEN declared > 0 THEN round_even(changed * 100.0 / declared, 0) END AS INTEGER) AS pct_changed,
+  CAST(CASE WHEN declared > 0 THEN round_even(changed_state * 100.0 / declared, 0) END AS INTEGER) AS pct_changed_state,
+  CAST(CASE WHEN declared > 0 THEN round_even(changed_district * 100.0 / declared, 0) END AS INTEGER) AS pct_changed_district
+FROM z ORDER BY type
+"""

@@ -7,6 +7,8 @@ import pytest
 from chalkline.plans import consumption as c
 from chalkline.plans import chatbot as cb
 from chalkline.plans import engagement as eg
+from chalkline.plans import health as hl
+from chalkline.plans import locations as lc
 from chalkline.plans import series as se
 from chalkline.plans import telemetry as tm
 from tests.compare import assert_same_rows
@@ -60,3 +62,23 @@ MORE_CASES = [
 @pytest.mark.parametrize("job,sql", MORE_CASES, ids=[j.__name__ for j, _ in MORE_CASES])
 def test_telemetry_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+QUALITY_CASES = [
+    (lc.location_master, lc.LOCATION_MASTER_SQL),
+    (lc.mismatched_devices, lc.MISMATCHED_DEVICES_SQL),
+    (lc.clear_bad_locations, lc.CLEAR_BAD_LOCATIONS_SQL),
+    (lc.unknown_location_counts, lc.UNKNOWN_LOCATION_COUNTS_SQL),
+    (lc.keep_known_districts, lc.KEEP_KNOWN_DISTRICTS_SQL),
+    (lc.location_prompt_report, lc.LOCATION_PROMPT_REPORT_SQL),
+    (hl.failure_summary, hl.FAILURE_SUMMARY_SQL),
+    (hl.top_failure_groups, hl.TOP_FAILURE_GROUPS_SQL),
+    (hl.select_unflagged_batches, hl.SELECT_UNFLAGGED_BATCHES_SQL),
+    (hl.store_audit, hl.STORE_AUDIT_SQL),
+    (hl.stage_audit, hl.STAGE_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", QUALITY_CASES, ids=[j.__name__ for j, _ in QUALITY_CASES])
+def test_quality_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck_sf001, sql)
