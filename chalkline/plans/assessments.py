@@ -342,3 +342,55 @@ def migrate_scores(spark: SparkSession, root: str, batch_ids=None, force_merge:
     acts = course_activities(read_table(spark, root, "user_enrolments"))
     best = best_score_rows(read_table(spark, root, "assessment_aggregator"), batch_ids)
     return merge_scores(acts, best, force_merge)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# correction jobs above return; the tests compare each job with its SQL.
+
+INVALID_ATTEMPTS_SQL = """
+WITH a AS (
+  SELECT course_id, batch_id, content_id, attempt_id, user_id,
+    SUM(COALESCE(len(list_filter(question, lambda q: q.id IS NOT NULL)), 0)) AS total_question
+  FROM assessment_aggregator GROUP BY 1, 2, 3, 4, 5)
+SELECT a.course_id, a.batch_id, a.content_id, a.attempt_id, a.user_id, CAST(a.total_question AS BIGINT) AS total_question,
+  CAST(COALESCE(c.totalQuestions, 0) AS INTEGER) AS expected
+FROM a JOIN catalogue c ON c.identifier = a.content_id
+WHERE c.contentType = 'SelfAssess' AND a.total_question <> COALESCE(c.totalQuestions, 0)
+"""
+
+RESCORE_REQUESTS_SQL = f"""
+SELECT DISTINCT CAST(1707091200000 AS BIGINT) AS assessmentTs, batch_id AS batchId, course_id AS courseId,
+  user_id AS userId, content_id AS contentId
+FROM ({INVALID_ATTEMPTS_SQL})
+"""
+
+PURGE_INVALID_ATTEMPTS_SQL = f"""
+SELECT user_id, course_id, batch_id, content_id, attempt_id, last_attempted_on, total_score, total_max_score
+FROM assessment_aggregator a
+WHERE NOT EXISTS (
+  SELECT 1 FROM ({INVALID_ATTEMPTS_SQL}) i
+  WHERE i.course_id = a.course_id AND i.batch_id = a.batch_id AND i.content_id = a.content_id
+    AND i.attempt_id = a.attempt_id AND i.user_id = a.user_id)
+"""
+
+CERTIFICATES_TO_REVOKE_SQL = f"""
+WITH i AS (SELECT DISTINCT content_id, course_id, batch_id, user_id FROM ({INVALID_ATTEMPTS_SQL})),
+c AS (
+  SELECT i.content_id, e.courseid, e.batchid, e.userid, unnest(e.issued_certificates)['identifier'] AS certificate_id
+  FROM i JOIN user_enrolments e ON e.userid = i.user_id AND e.courseid = i.course_id AND e.batchid = i.batch_id)
+SELECT DISTINCT content_id, courseid, batchid, userid, certificate_id FROM c
+WHERE certificate_id IS NOT NULL AND certificate_id <> ''
+"""
+
+ASSESSMENT_CORRECTION_SUMMARY_SQL = f"""
+WITH p AS (SELECT DISTINCT batch_id, content_id FROM assessment_aggregator),
+i AS (
+  SELECT batch_id, content_id, COUNT(*) AS n, COUNT(DISTINCT user_id) AS u
+  FROM ({INVALID_ATTEMPTS_SQL}) GROUP BY 1, 2)
+SELECT p.batch_id AS batchId, p.content_id AS contentId,
+  CAST(CASE WHEN c.contentType = 'SelfAssess' THEN COALESCE(i.n, 0) ELSE 0 END AS BIGINT) AS invalidRecords,
+  CAST(CASE WHEN c.contentType = 'SelfAssess' THEN COALESCE(i.u, 0) ELSE 0 END AS BIGINT) AS totalAffectedUsers,
+  CAST(COALESCE(c.totalQuestions, 0) AS INTEGER) AS contentTotalQuestions
+FROM p LEFT JOIN i USING (batch_id, content_id) LEFT JOIN catalogue c ON c.identifier = p.content_id
+"""

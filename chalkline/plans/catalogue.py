@@ -124,3 +124,59 @@ def clean_catalogue(cat: DataFrame) -> DataFrame:
 def catalogue_clean(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue with normalised identifiers, list fields and dates, ready for matching and reporting."""
     return clean_catalogue(read_table(spark, root, "catalogue"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# reports above return; the tests compare each report with its SQL.
+
+TENANT_RESOURCES_SQL = """
+SELECT c.*, COALESCE(o.slug, 'Unknown') AS slug
+FROM catalogue c JOIN organisation o ON o.id = c.createdFor
+WHERE o.istenant AND c.contentType NOT IN ('TextBook', 'Course')
+"""
+
+CONTENT_PROGRESS_REPORT_SQL = f"""
+WITH r AS ({TENANT_RESOURCES_SQL}),
+g AS (
+  SELECT slug, board, medium, gradeLevel, subject, resourceType,
+    COUNT(*) FILTER (WHERE status = 'Live') AS live, COUNT(*) FILTER (WHERE status = 'Review') AS review,
+    COUNT(*) FILTER (WHERE status = 'Draft') AS draft, COUNT(*) FILTER (WHERE status = 'Unlisted') AS unlisted,
+    COUNT(*) FILTER (WHERE mimeType = 'application/vnd.demo.ecml-archive') AS application_ecml,
+    COUNT(*) FILTER (WHERE mimeType = 'video/x-youtube') AS video_youtube,
+    COUNT(*) FILTER (WHERE mimeType IN ('video/mp4', 'video/webm')) AS video_mp4,
+    COUNT(*) FILTER (WHERE mimeType IN ('application/pdf', 'application/epub')) AS application_pdf,
+    COUNT(*) FILTER (WHERE mimeType IN ('application/vnd.demo.html-archive', 'application/vnd.demo.h5p-archive'))
+      AS application_html
+  FROM r
+  WHERE NOT (board IS NULL AND medium IS NULL AND gradeLevel IS NULL AND subject IS NULL)
+  GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT slug, COALESCE(board, 'Missing Metadata') AS board, COALESCE(medium, 'Missing Metadata') AS medium,
+  COALESCE(gradeLevel, 'Missing Metadata') AS gradeLevel, COALESCE(subject, 'Missing Metadata') AS subject,
+  COALESCE(resourceType, 'Missing Metadata') AS resourceType,
+  CAST(live + review + draft AS BIGINT) AS totalContent, live, review, draft, unlisted,
+  application_ecml, video_youtube, video_mp4, application_pdf, application_html
+FROM g
+"""
+
+LIVE_CONTENT_REPORT_SQL = f"""
+SELECT slug, COALESCE(board, 'Missing Metadata') AS board, COALESCE(medium, 'Missing Metadata') AS medium,
+  COALESCE(gradeLevel, 'Missing Metadata') AS gradeLevel, COALESCE(subject, 'Missing Metadata') AS subject,
+  identifier, COALESCE(resourceType, 'Missing Metadata') AS resourceType,
+  COALESCE(split_part(createdOn, 'T', 1), 'Missing Metadata') AS createdOn,
+  COALESCE(pkgVersion, 'Missing Metadata') AS pkgVersion, COALESCE(creator, 'Missing Metadata') AS creator,
+  COALESCE(split_part(lastPublishedOn, 'T', 1), 'Missing Metadata') AS lastPublishDate
+FROM ({TENANT_RESOURCES_SQL}) WHERE status = 'Live'
+"""
+
+PENDING_CONTENT_REPORT_SQL = f"""
+SELECT slug, COALESCE(board, 'Missing Metadata') AS board, COALESCE(medium, 'Missing Metadata') AS medium,
+  COALESCE(gradeLevel, 'Missing Metadata') AS gradeLevel, COALESCE(subject, 'Missing Metadata') AS subject,
+  identifier, COALESCE(resourceType, 'Missing Metadata') AS resourceType,
+  COALESCE(split_part(createdOn, 'T', 1), 'Missing Metadata') AS createdOn,
+  COALESCE(creator, 'Missing Metadata') AS creator, status,
+  COALESCE(split_part(CASE status WHEN 'Review' THEN lastSubmittedOn WHEN 'Unlisted' THEN lastPublishedOn
+                                  ELSE COALESCE(lastPublishedOn, createdOn) END, 'T', 1), 'Missing Metadata')
+    AS pendingInCurrentStatus
+FROM ({TENANT_RESOURCES_SQL}) WHERE status IN ('Review', 'Unlisted', 'Draft')
+"""

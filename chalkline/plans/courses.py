@@ -139,3 +139,67 @@ def training_overall(spark: SparkSession, root: str, since=TRAINING_SINCE) -> Da
         F.count("*").alias("batches"),
         *[F.sum(c).cast("long").alias(c) for c in ("total_enrolment", "total_completion", "total_certificates")],
     ).orderBy("slug")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# reports above return; the tests compare each report with its SQL.
+
+BATCH_DATES_NORMALISED_SQL = """
+WITH b AS (
+  SELECT courseid, batchid, status,
+    COALESCE(make_timestamp(epoch_us(start_date)), CAST(try_strptime(startdate, '%Y-%m-%d') AS TIMESTAMP)) AS start_at,
+    COALESCE(make_timestamp(epoch_us(end_date)), CAST(try_strptime(enddate, '%Y-%m-%d') AS TIMESTAMP)) AS end_at
+  FROM course_batch)
+SELECT courseid, batchid, start_at, end_at, end_at + INTERVAL 1 DAY AS end_grace,
+  CAST(epoch(start_at) AS BIGINT) AS start_epoch,
+  CASE status WHEN 0 THEN 'Upcoming' WHEN 1 THEN 'Ongoing' WHEN 2 THEN 'Expired' END AS status_text
+FROM b
+"""
+
+BATCH_ROWS_SQL = """
+WITH b AS (SELECT DISTINCT ON (courseid, batchid) * FROM course_batch),
+t AS (
+  SELECT courseid, batchid, COUNT(*) AS n, COUNT(*) FILTER (WHERE status = 2) AS c,
+    COUNT(*) FILTER (WHERE COALESCE(list_bool_or(list_transform(issued_certificates,
+      lambda m: COALESCE(length(m['identifier']) > 0, false))), false)) AS certs
+  FROM user_enrolments GROUP BY 1, 2)
+SELECT trim(o.orgname) AS tenant_name, o.slug, o.istenant, b.status,
+  b.courseid AS course_id, cat.name AS course_name, b.batchid AS batch_id,
+  COALESCE(CAST(make_timestamp(epoch_us(b.start_date)) AS DATE), CAST(try_strptime(b.startdate, '%Y-%m-%d') AS DATE)) AS start_date,
+  COALESCE(CAST(make_timestamp(epoch_us(b.end_date)) AS DATE), CAST(try_strptime(b.enddate, '%Y-%m-%d') AS DATE)) AS end_date,
+  CAST(COALESCE(t.n, 0) AS BIGINT) AS Total_Enrollment,
+  CAST(COALESCE(t.c, 0) AS BIGINT) AS Total_Completion,
+  CASE WHEN cardinality(b.cert_templates) > 0 THEN 'Y' ELSE 'N' END AS has_certificate,
+  CAST(COALESCE(t.certs, 0) AS BIGINT) AS Total_Certifications,
+  CAST(CASE WHEN cardinality(b.cert_templates) > 0 THEN COALESCE(t.c, 0) - COALESCE(t.certs, 0) ELSE 0 END AS BIGINT) AS Cert_Lag
+FROM b LEFT JOIN t USING (courseid, batchid)
+LEFT JOIN catalogue cat ON cat.identifier = b.courseid
+LEFT JOIN organisation o ON o.id = cat.channel
+"""
+
+COURSE_BATCH_REPORT_SQL = f"""
+SELECT tenant_name, course_id, course_name, batch_id, start_date, end_date, Total_Enrollment, Total_Completion,
+  has_certificate, Total_Certifications, Cert_Lag
+FROM ({BATCH_ROWS_SQL}) WHERE status = 1
+"""
+
+COURSE_TENANT_REPORT_SQL = f"""
+SELECT tenant_name, COUNT(*) AS batches, CAST(SUM(Total_Enrollment) AS BIGINT) AS Total_Enrollment,
+  CAST(SUM(Total_Completion) AS BIGINT) AS Total_Completion, CAST(SUM(Total_Certifications) AS BIGINT) AS Total_Certifications,
+  CAST(SUM(Cert_Lag) AS BIGINT) AS Cert_Lag
+FROM ({BATCH_ROWS_SQL}) WHERE tenant_name IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+TRAINING_COURSES_BY_BATCH_SQL = f"""
+SELECT slug, course_id, course_name, batch_id, start_date, Total_Enrollment AS total_enrolment,
+  Total_Completion AS total_completion, Total_Certifications AS total_certificates
+FROM ({BATCH_ROWS_SQL}) WHERE start_date >= DATE '2020-04-01' AND istenant AND slug IS NOT NULL
+"""
+
+TRAINING_OVERALL_SQL = f"""
+SELECT slug, COUNT(DISTINCT course_id) AS courses, COUNT(*) AS batches,
+  CAST(SUM(total_enrolment) AS BIGINT) AS total_enrolment, CAST(SUM(total_completion) AS BIGINT) AS total_completion,
+  CAST(SUM(total_certificates) AS BIGINT) AS total_certificates
+FROM ({TRAINING_COURSES_BY_BATCH_SQL}) GROUP BY slug ORDER BY slug
+"""

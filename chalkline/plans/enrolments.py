@@ -253,3 +253,53 @@ def run_enrolment_reconciliation(spark: SparkSession, root: str, out_path: str,
     else:
         publish_events(requests, F.col("message"), fmt="kafka", options=publish_options)
     return metrics
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# audit jobs above return; the tests compare each job with its SQL.
+
+ENROLMENTS_MISSING_DATES_SQL = """
+SELECT DISTINCT ON (userid, courseid, batchid) userid, courseid, batchid, status FROM user_enrolments
+WHERE enrolled_date IS NULL AND (enrolleddate IS NULL OR trim(enrolleddate) = '')
+"""
+
+COURSE_LEAF_NODES_SQL = """
+WITH h AS (SELECT identifier, CAST(hierarchy AS JSON) AS j FROM content_hierarchy WHERE json_valid(hierarchy))
+SELECT identifier AS course_id,
+  COALESCE(CAST(json_extract(j, '$.leafNodes') AS VARCHAR[]), CAST([] AS VARCHAR[])) AS leaf_nodes,
+  COALESCE(TRY_CAST(TRY_CAST(json_extract_string(j, '$.leafNodesCount') AS DOUBLE) AS INTEGER), 0) AS leaf_nodes_count
+FROM h WHERE json_extract_string(j, '$.contentType') = 'Course'
+"""
+
+ENROLMENT_AUDIT_SQL = f"""
+WITH b AS (
+  SELECT batchid,
+    COALESCE(make_timestamp(epoch_us(start_date)), CAST(try_strptime(startdate, '%Y-%m-%d') AS TIMESTAMP)) AS start_at,
+    COALESCE(make_timestamp(epoch_us(end_date)), CAST(try_strptime(enddate, '%Y-%m-%d') AS TIMESTAMP)) AS end_at
+  FROM course_batch),
+lv AS ({COURSE_LEAF_NODES_SQL}),
+e AS (
+  SELECT courseid, batchid, contentstatus, make_timestamp(epoch_us(completedon)) AS completedon,
+    COALESCE(make_timestamp(epoch_us(enrolled_date)),
+             make_timestamp(epoch_us(try_strptime(enrolleddate, '%Y-%m-%d %H:%M:%S:%g%z')))) AS enrol_time
+  FROM user_enrolments),
+j AS (
+  SELECT e.*, b.start_at, b.end_at, lv.leaf_nodes, lv.leaf_nodes_count
+  FROM e JOIN b USING (batchid) LEFT JOIN lv ON lv.course_id = e.courseid),
+p AS (
+  SELECT *,
+    CASE WHEN contentstatus IS NULL OR leaf_nodes IS NULL THEN contentstatus
+         ELSE map_from_entries(list_filter(map_entries(contentstatus), lambda x: list_contains(leaf_nodes, x.key)))
+    END AS pruned
+  FROM j)
+SELECT
+  COUNT(*) FILTER (WHERE enrol_time IS NULL) AS missingEnrolmentDate,
+  COUNT(*) FILTER (WHERE completedon IS NULL) AS missingCompletionDate,
+  COUNT(*) FILTER (WHERE floor(epoch(start_at)) > floor(epoch(enrol_time))) AS batchStartDtGTEnrolmentDt,
+  COUNT(*) FILTER (WHERE completedon > CAST(CAST(end_at AS DATE) + INTERVAL 1 DAY AS TIMESTAMP)) AS completionDtGTBatchEndDt,
+  COUNT(*) FILTER (WHERE completedon IS NULL AND leaf_nodes_count IS NOT NULL AND cardinality(pruned) > 0
+                   AND len(list_filter(map_values(pruned), lambda v: v = 2)) = leaf_nodes_count)
+    AS missingCompletionDateCount
+FROM p
+"""

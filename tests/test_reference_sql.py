@@ -5,8 +5,12 @@ from __future__ import annotations
 import pytest
 
 from chalkline.plans import consumption as c
+from chalkline.plans import assessments as asm
+from chalkline.plans import catalogue as ct
 from chalkline.plans import chatbot as cb
+from chalkline.plans import courses as cs
 from chalkline.plans import engagement as eg
+from chalkline.plans import enrolments as en
 from chalkline.plans import health as hl
 from chalkline.plans import locations as lc
 from chalkline.plans import series as se
@@ -82,3 +86,37 @@ QUALITY_CASES = [
 @pytest.mark.parametrize("job,sql", QUALITY_CASES, ids=[j.__name__ for j, _ in QUALITY_CASES])
 def test_quality_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+COURSE_CASES = [
+    (cs.batch_dates_normalised, cs.BATCH_DATES_NORMALISED_SQL),
+    (cs.course_batch_report, cs.COURSE_BATCH_REPORT_SQL),
+    (cs.course_tenant_report, cs.COURSE_TENANT_REPORT_SQL),
+    (cs.training_courses_by_batch, cs.TRAINING_COURSES_BY_BATCH_SQL),
+    (cs.training_overall, cs.TRAINING_OVERALL_SQL),
+    (ct.content_progress_report, ct.CONTENT_PROGRESS_REPORT_SQL),
+    (ct.live_content_report, ct.LIVE_CONTENT_REPORT_SQL),
+    (ct.pending_content_report, ct.PENDING_CONTENT_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", COURSE_CASES, ids=[j.__name__ for j, _ in COURSE_CASES])
+def test_course_and_catalogue_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+REPAIR_CASES = [
+    (asm.invalid_attempts, asm.INVALID_ATTEMPTS_SQL),
+    (asm.rescore_requests, asm.RESCORE_REQUESTS_SQL),
+    (asm.purge_invalid_attempts, asm.PURGE_INVALID_ATTEMPTS_SQL),
+    (asm.certificates_to_revoke, asm.CERTIFICATES_TO_REVOKE_SQL),
+    (asm.assessment_correction_summary, asm.ASSESSMENT_CORRECTION_SUMMARY_SQL),
+    (en.enrolments_missing_dates, en.ENROLMENTS_MISSING_DATES_SQL),
+    (en.course_leaf_nodes, en.COURSE_LEAF_NODES_SQL),
+    (en.enrolment_audit, en.ENROLMENT_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPAIR_CASES, ids=[j.__name__ for j, _ in REPAIR_CASES])
+def test_repair_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck_sf001, sql)
