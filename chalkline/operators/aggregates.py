@@ -26,14 +26,18 @@ def count_unique(df: DataFrame, keys: list[str], col: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Metric:
-    """A named count: rows meeting ``predicate``, counted as distinct
-    entities (``distinct=True``) or as distinct messages (``distinct=False``)."""
+    """A named count: rows meeting ``predicate`` (Spark SQL text), counted as
+    distinct entities (``distinct=True``) or as distinct messages (``distinct=False``)."""
 
     name: str
-    predicate: Column
+    predicate: str
     distinct: bool = True
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def conditional_counts(
     events: DataFrame,
     keys: list[str],
@@ -47,38 +51,38 @@ def conditional_counts(
     rows; total metrics count matching rows with a non-null entity, where rows
     sharing a ``message`` id count once.
 
-    Plan: (1) per (keys, entity, message) the row flags are OR-ed, which
-    removes re-delivered copies of a message (hash-partitioned by message id,
-    so even a hot entity spreads evenly); (2) per (keys, entity) flags are
-    OR-ed for distinct metrics and summed for totals, with map-side partial
-    aggregation absorbing hot entities; (3) per keys the entity rows are
-    summed. Spark's own multi-distinct expansion (one row copy per distinct
-    aggregate) never happens.
+    Plan: the predicates become 0/1 flag columns in one projection; (1) per
+    (keys, entity, message) the flags are OR-ed, which removes re-delivered
+    copies of a message (hash-partitioned by message id, so even a hot entity
+    spreads evenly); (2) per (keys, entity) flags are OR-ed for distinct
+    metrics and summed for totals, with map-side partial aggregation absorbing
+    hot entities; (3) per keys the entity rows are summed. Spark's own
+    multi-distinct expansion (one row copy per distinct aggregate) never
+    happens. The catalogue is handed to Spark as SQL text, so a plan of dozens
+    of metrics is built with a handful of calls.
     """
-    flags = [F.when(m.predicate, 1).otherwise(0).cast("int").alias(m.name) for m in metrics]
-    any_metric = reduce(lambda a, b: a | b, [F.coalesce(m.predicate, F.lit(False)) for m in metrics])
-    base = events.filter(F.col(entity).isNotNull() & any_metric).select(*keys, entity, *([message] if message else []), *flags)
-    needs_message = message is not None and any(not m.distinct for m in metrics)
-    if needs_message:
-        base = base.groupBy(*keys, entity, message).agg(*[F.max(m.name).alias(m.name) for m in metrics])
-    per_entity = base.groupBy(*keys, entity).agg(
-        *[(F.max(m.name) if m.distinct else F.sum(m.name)).alias(m.name) for m in metrics]
+    spark = events.sparkSession
+    names = [m.name for m in metrics]
+    flags = [f"CAST(coalesce({m.predicate}, false) AS INT) AS {_q(m.name)}" for m in metrics]
+    ids = [*keys, entity] + ([message] if message else [])
+    base = events.where(f"{_q(entity)} IS NOT NULL").selectExpr(*[_q(c) for c in ids], *flags)
+    base = base.where(" OR ".join(f"{_q(n)} = 1" for n in names))
+    k = ", ".join(_q(c) for c in keys)
+    if message is not None and any(not m.distinct for m in metrics):
+        cols = ", ".join(_q(c) for c in ids)
+        base = spark.sql(
+            f"SELECT {cols}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in names)} FROM {{base}} GROUP BY {cols}",
+            base=base,
+        )
+    per_entity_aggs = ", ".join(
+        f"{'max' if m.distinct else 'sum'}({_q(m.name)}) AS {_q(m.name)}" for m in metrics
     )
-    return per_entity.groupBy(*keys).agg(*[F.sum(m.name).cast("long").alias(m.name) for m in metrics])
-
-
-def distinct_count(df: DataFrame, keys: list, col: str, out: str) -> DataFrame:
-    """Exact ``count(distinct col)`` per group in two hash aggregates.
-
-    Grouping by (keys, col) first spreads a hot key over many tasks by the
-    hash of ``col``; the second aggregate counts with map-side partial
-    aggregation. Spark's single-distinct plan would instead send every
-    distinct value of a hot key to one task.
-    """
-    return (
-        df.filter(F.col(col).isNotNull())
-        .groupBy(*keys, col).agg(F.lit(1).alias("__one"))
-        .groupBy(*keys).agg(F.count("*").alias(out))
+    per_entity = spark.sql(
+        f"SELECT {k}, {_q(entity)}, {per_entity_aggs} FROM {{base}} GROUP BY {k}, {_q(entity)}", base=base
+    )
+    return spark.sql(
+        f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in names)} FROM {{t}} GROUP BY {k}",
+        t=per_entity,
     )
 
 
@@ -94,9 +98,8 @@ def fill_grid(values: DataFrame, grid: DataFrame, keys: list[str], fill: dict) -
 
 def date_grid(spark, start, end, name: str = "date") -> DataFrame:
     """One row per date from start to end, both included (generated, never collected)."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias(name)
-    )
+    s, e = str(start)[:10], str(end)[:10]
+    return spark.range(1).selectExpr(f"explode(sequence(DATE'{s}', DATE'{e}')) AS {_q(name)}")
 
 
 def metric_grid(spark, start, end, names: list[str], positions: list[int] | None = None,
@@ -104,9 +107,23 @@ def metric_grid(spark, start, end, names: list[str], positions: list[int] | None
     """One row per (date, metric name) with the name's report position,
     generated with two ``explode`` steps (no join)."""
     positions = positions if positions is not None else list(range(len(names)))
-    dates = date_grid(spark, start, end, date_col)
-    pairs = F.array(*[F.struct(F.lit(n).alias("metric"), F.lit(p).alias("metric_order")) for n, p in zip(names, positions)])
-    return dates.select(date_col, F.inline(pairs))
+    pairs = ", ".join(f"named_struct('metric', '{n}', 'metric_order', {p})" for n, p in zip(names, positions))
+    return date_grid(spark, start, end, date_col).selectExpr(_q(date_col), f"inline(array({pairs}))")
+
+
+def distinct_count(df: DataFrame, keys: list, col: str, out: str) -> DataFrame:
+    """Exact ``count(distinct col)`` per group in two hash aggregates.
+
+    Grouping by (keys, col) first spreads a hot key over many tasks by the
+    hash of ``col``; the second aggregate counts with map-side partial
+    aggregation. Spark's single-distinct plan would instead send every
+    distinct value of a hot key to one task.
+    """
+    return (
+        df.filter(F.col(col).isNotNull())
+        .groupBy(*keys, col).agg(F.lit(1).alias("__one"))
+        .groupBy(*keys).agg(F.count("*").alias(out))
+    )
 
 
 def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:

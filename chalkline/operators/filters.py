@@ -41,12 +41,11 @@ def flatten_events(events: DataFrame) -> DataFrame:
     the list is null), and ``__time`` is ``ets`` as a timestamp. Only the
     selected nested fields are read from Parquet.
     """
-    cdata = F.coalesce(F.col("context.cdata"), F.array())
-    cols = [F.col(src).alias(dst) for src, dst in FLAT_FIELDS]
-    cols.insert(3, F.timestamp_millis(F.col("ets")).alias("__time"))
-    cols.insert(13, F.transform(cdata, lambda e: e["id"]).alias("context_cdata_id"))
-    cols.insert(14, F.transform(cdata, lambda e: e["type"]).alias("context_cdata_type"))
-    return events.select(*cols)
+    cols = [f"{src} AS {dst}" for src, dst in FLAT_FIELDS]
+    cols.insert(3, "timestamp_millis(ets) AS __time")
+    cols.insert(13, "coalesce(transform(context.cdata, e -> e.id), array()) AS context_cdata_id")
+    cols.insert(14, "coalesce(transform(context.cdata, e -> e.type), array()) AS context_cdata_type")
+    return events.selectExpr(*cols)
 
 
 def eq(col: str | Column, value) -> Column:
@@ -86,6 +85,13 @@ def ets_between(start, end, ts: str = "ets") -> Column:
     return (F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi))
 
 
+def ets_between_sql(start, end, ts: str = "ets") -> str:
+    """``ets_between`` as SQL text."""
+    lo = epoch_ms_of_date(start)
+    hi = epoch_ms_of_date(end) + 86_400_000
+    return f"`{ts}` >= {lo} AND `{ts}` < {hi}"
+
+
 def in_interval(df: DataFrame, ts: str, start, end) -> DataFrame:
     """Keep ``start <= ts < end``; bounds are literals so the range reaches the scan."""
     return df.filter((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))

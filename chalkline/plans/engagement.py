@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.operators.aggregates import Metric, conditional_counts, date_grid, metric_grid
-from chalkline.operators.filters import ets_between
-from chalkline.plans.telemetry import cond, flat_telemetry
+from chalkline.operators.filters import ets_between_sql
+from chalkline.plans.telemetry import Pred, cond, flat_telemetry, sql_literal
 from chalkline.sources.sinks import append_history
 
 def APP():
@@ -155,9 +155,9 @@ def PLAY_METRICS():
         _u("Unique_Overall_Play", OVERALL_PLAY()),
         _t("Total_Overall_Play", OVERALL_PLAY()),
         _u("Content_Play_End", APP_ID() & cond(eid="END", edata_pageid="player-Endpage")
-           & F.coalesce(F.array_contains("context_cdata_type", "PlayerLaunch"), F.lit(False))),
+           & Pred("coalesce(array_contains(context_cdata_type, 'PlayerLaunch'), false)")),
         _u("Content_Play_Cancel", APP_ID() & cond(eid="INTERRUPT", edata_type="OTHER", context_env="contentplayer")
-           & F.col("edata_pageid").isNotNull()),
+           & Pred("edata_pageid IS NOT NULL")),
         _u("Download_Initiate", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Initiate")),
         _u("Download_Cancelled", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Cancel")),
         _u("Download_Success", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Success")),
@@ -165,8 +165,8 @@ def PLAY_METRICS():
 
 
 def TAP_NEW():
-    return APP() & cond(eid="INTERACT", context_env=("home", "search"), edata_type=("TOUCH", "select-content")) & (
-        (F.col("edata_subtype") == "content-clicked") | F.col("edata_subtype").isNull()
+    return APP() & cond(eid="INTERACT", context_env=("home", "search"), edata_type=("TOUCH", "select-content")) & Pred(
+        "edata_subtype = 'content-clicked' OR edata_subtype IS NULL"
     )
 
 
@@ -184,33 +184,31 @@ def PORTAL_PLAY():
 
 
 def PORTAL_METRICS():
+    mobile = Pred("arrays_overlap(context_cdata_id, array('Mobile', 'mobile', 'tab', 'Tab'))")
+    desktop = Pred("arrays_overlap(context_cdata_id, array('Desktop', 'pc', 'Pc', 'PC'))")
+    device = Pred("arrays_overlap(context_cdata_type, array('Device', 'DeviceType'))")
     return [
         _u("Unique_Devices_Portal", PORTAL()),
         _u("Unique_Device_Scan_Web", PORTAL() & cond(eid="IMPRESSION", edata_pageid="get-dial")),
-        _u("Unique_Device_Play_Via_Scan", PORTAL_PLAY() & F.coalesce(F.array_contains("context_cdata_type", "DialCode"), F.lit(False))),
+        _u("Unique_Device_Play_Via_Scan", PORTAL_PLAY() & Pred("coalesce(array_contains(context_cdata_type, 'DialCode'), false)")),
         _u("Unique_Device_Play_Content", PORTAL_PLAY()),
         _t("Total_Device_Play_Content", PORTAL_PLAY()),
-        _u("Unique_Mobile_Device", PORTAL()
-           & F.arrays_overlap("context_cdata_id", F.array(*[F.lit(v) for v in ("Mobile", "mobile", "tab", "Tab")]))
-           & F.arrays_overlap("context_cdata_type", F.array(F.lit("Device"), F.lit("DeviceType")))),
-        _u("Unique_Desktop_Device", PORTAL()
-           & F.arrays_overlap("context_cdata_id", F.array(*[F.lit(v) for v in ("Desktop", "pc", "Pc", "PC")]))
-           & F.arrays_overlap("context_cdata_type", F.array(F.lit("Device"), F.lit("DeviceType")))),
+        _u("Unique_Mobile_Device", PORTAL() & mobile & device),
+        _u("Unique_Desktop_Device", PORTAL() & desktop & device),
     ]
 
 
 def daily_metric_rows(events: DataFrame, spark: SparkSession, metrics: list[Metric], start, end,
                       entity: str = "context_did", order: list[str] | None = None) -> DataFrame:
     """(date, metric, value) for every date in range and metric, 0 where nothing matched."""
-    e = events.filter(ets_between(start, end))
+    e = events.where(ets_between_sql(start, end))
     wide = conditional_counts(e, ["date"], metrics, entity=entity, message="mid")
     names = [m.name for m in metrics]
     positions = [order.index(n) for n in names] if order else list(range(len(names)))
     long = wide.unpivot(["date"], names, "metric", "value")
     grid = metric_grid(spark, start, end, names, positions)
-    return (
-        grid.join(long, on=["date", "metric"], how="left")
-        .select("date", "metric", F.coalesce("value", F.lit(0)).cast("long").alias("value"), "metric_order")
+    return grid.join(long, on=["date", "metric"], how="left").selectExpr(
+        "date", "metric", "CAST(coalesce(value, 0) AS BIGINT) AS value", "metric_order"
     )
 
 
@@ -293,7 +291,7 @@ def engagement_consolidated(spark: SparkSession, root: str, start=config.DEFAULT
     """Wide daily engagement table: one row per date, 35 metric columns in report order, gaps zero."""
     rows = daily_report(spark, flat_telemetry(spark, root), start, end).drop("metric_order")
     wide = rows.groupBy("date").pivot("metric", CONSOLIDATED_ORDER).agg(F.sum("value"))
-    return wide.select("date", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in CONSOLIDATED_ORDER]).orderBy("date")
+    return wide.selectExpr("date", *[f"CAST(coalesce({n}, 0) AS BIGINT) AS {n}" for n in CONSOLIDATED_ORDER]).orderBy("date")
 
 
 def content_tap_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
@@ -328,13 +326,20 @@ def FUNNEL_STEPS():
 
 
 def first_time_user_funnel_rows(spark: SparkSession, events: DataFrame, start, end, version: str) -> DataFrame:
-    e = events.filter(ets_between(start, end) & ELIGIBLE() & (F.col("context_pdata_ver") == version)
-                      & F.col("context_did").isNotNull())
-    per_device = e.groupBy("date", "context_did").agg(
-        *[F.max(F.when(p, 1).otherwise(0)).alias(n) for n, p in FUNNEL_STEPS().items()]
+    eligible = ELIGIBLE() & Pred(f"context_pdata_ver = {sql_literal(version)} AND context_did IS NOT NULL")
+    e = events.where(ets_between_sql(start, end)).where(str(eligible))
+    steps = FUNNEL_STEPS()
+    per_device = spark.sql(
+        "SELECT date, context_did, "
+        + ", ".join(f"max(CASE WHEN {p} THEN 1 ELSE 0 END) AS {n}" for n, p in steps.items())
+        + " FROM {e} GROUP BY date, context_did",
+        e=e,
+    )
+    daily = spark.sql(
+        "SELECT date, " + ", ".join(f"CAST(sum({n}) AS BIGINT) AS {n}" for n in FUNNEL_STEP_NAMES)
+        + " FROM {d} WHERE New_Users = 1 GROUP BY date",
+        d=per_device,
     )
-    cohort = per_device.filter(F.col("New_Users") == 1)
-    daily = cohort.groupBy("date").agg(*[F.sum(n).cast("long").alias(n) for n in FUNNEL_STEP_NAMES])
     grid = date_grid(spark, config.as_date(start), config.as_date(end))
     return grid.join(daily, on="date", how="left").fillna(0, subset=FUNNEL_STEP_NAMES).orderBy("date")
 

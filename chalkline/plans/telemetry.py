@@ -22,25 +22,53 @@ def load_telemetry(spark: SparkSession, root: str) -> DataFrame:
 def flat_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """Telemetry with flat column names and a UTC ``date`` of ``ets``."""
     flat = flatten_events(load_telemetry(spark, root))
-    return flat.withColumn("date", utc_date_of_ms("ets"))
+    return flat.selectExpr("*", "date_from_unix_date(CAST(floor(ets / 86400000) AS INT)) AS date")
 
 
-def cond(**fields) -> Column:
+class Pred(str):
+    """A predicate written as Spark SQL text over flat event columns.
+
+    ``&``, ``|`` and ``~`` compose predicates as text, so a metric catalogue
+    of many tests costs one parse per projection instead of one JVM call per
+    column operator; ``column()`` gives the ``Column``.
+    """
+
+    def __and__(self, other):
+        return Pred(f"({self}) AND ({other})")
+
+    def __or__(self, other):
+        return Pred(f"({self}) OR ({other})")
+
+    def __invert__(self):
+        return Pred(f"NOT ({self})")
+
+    def column(self) -> Column:
+        return F.expr(str(self))
+
+
+def sql_literal(value) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def cond(**fields) -> Pred:
     """Conjunction of exact, case-sensitive tests on flat event columns.
 
     ``cond(eid="IMPRESSION", edata_pageid=("library", "resources"))`` - a
     tuple means "one of"; ``None`` means "is null".
     """
-    out = F.lit(True)
+    parts = []
     for name, value in fields.items():
-        c = F.col(name)
         if value is None:
-            out = out & c.isNull()
+            parts.append(f"`{name}` IS NULL")
         elif isinstance(value, (tuple, list, set, frozenset)):
-            out = out & c.isin(list(value))
+            parts.append(f"`{name}` IN ({', '.join(sql_literal(v) for v in value)})")
         else:
-            out = out & (c == F.lit(value))
-    return out
+            parts.append(f"`{name}` = {sql_literal(value)}")
+    return Pred(" AND ".join(parts) if parts else "true")
 
 
 def flat_events(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +93,7 @@ def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     return first_arrivals(t)
 
 
-def device_flag_predicates() -> dict[str, Column]:
+def device_flag_predicates() -> dict[str, Pred]:
     """The "did this ever happen" tests of the device flags."""
     return {
         "saw_language_screen": cond(eid="IMPRESSION", edata_pageid="onboarding-language-setting"),
@@ -79,7 +107,7 @@ def device_flag_predicates() -> dict[str, Column]:
 def device_flags(spark: SparkSession, root: str) -> DataFrame:
     """One row per device with 0/1 flags for key onboarding and usage actions."""
     flat = flat_events(spark, root).withColumnRenamed("context_did", "did")
-    return entity_flags(flat, "did", device_flag_predicates())
+    return entity_flags(flat, "did", {n: p.column() for n, p in device_flag_predicates().items()})
 
 
 def distinct_devices_by_channel(spark: SparkSession, root: str) -> DataFrame:
@@ -109,23 +137,25 @@ def platform_load(events: DataFrame, day, excluded_channel: str = config.DEFAULT
     lo = epoch_ms_of_date(day)
     e = events.filter((F.col("ets") >= lo) & (F.col("ets") < lo + 86_400_000))
     e = e.filter(~F.col("eid").eqNullSafe("LOG"))
-    app = F.col("context_pdata_id") == config.APP
-    portal = F.col("context_pdata_id") == config.PORTAL
+    app = cond(context_pdata_id=config.APP)
+    portal = cond(context_pdata_id=config.PORTAL)
+    scans = cond(eid="SEARCH") & Pred("coalesce(map_contains_key(edata_filters, 'dialcodes'), false)")
     flags = {
         "downloads": app & cond(eid="SHARE", edata_type="CONTENT", edata_dir="In"),
         "in_app_scans": app & cond(eid="START", edata_type="qr"),
-        "content_created": cond(eid="AUDIT", edata_state="Draft") & ~F.col("context_channel").eqNullSafe(excluded_channel),
-        "scans": cond(eid="SEARCH") & F.coalesce(F.map_contains_key("edata_filters", "dialcodes"), F.lit(False)),
-        "codes_linked": cond(eid="AUDIT") & F.coalesce(F.array_contains("edata_props", "dialcodes"), F.lit(False)),
+        "content_created": cond(eid="AUDIT", edata_state="Draft")
+        & Pred(f"NOT (context_channel <=> {sql_literal(excluded_channel)})"),
+        "scans": scans,
+        "successful_scans": scans & Pred("edata_size > 0"),
+        "codes_linked": cond(eid="AUDIT") & Pred("coalesce(array_contains(edata_props, 'dialcodes'), false)"),
     }
-    flags["successful_scans"] = flags["scans"] & (F.col("edata_size") > 0)
     # one row per message; a message counts if any copy matches
     per_msg = e.groupBy("mid").agg(
-        *[F.max(F.coalesce(c, F.lit(False))).alias(n) for n, c in flags.items()],
-        F.max(F.when(app, F.col("actor_id"))).alias("app_user"),
-        F.max(F.when(portal, F.col("actor_id"))).alias("portal_user"),
-        F.max(F.when(app, F.col("context_did"))).alias("app_device"),
-        F.max(F.when(portal, F.coalesce(F.col("context_did"), F.lit("unknown")))).alias("portal_device"),
+        *[F.expr(f"max(coalesce({c}, false)) AS {n}") for n, c in flags.items()],
+        F.expr(f"max(CASE WHEN {app} THEN actor_id END) AS app_user"),
+        F.expr(f"max(CASE WHEN {portal} THEN actor_id END) AS portal_user"),
+        F.expr(f"max(CASE WHEN {app} THEN context_did END) AS app_device"),
+        F.expr(f"max(CASE WHEN {portal} THEN coalesce(context_did, 'unknown') END) AS portal_device"),
     )
     return per_msg.agg(
         F.lit(day).cast("date").alias("day"),
