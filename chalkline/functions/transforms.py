@@ -1,0 +1,77 @@
+"""Table-level column transforms: identifiers, list fields, dates, rates and
+exploded fields. Each takes a DataFrame and returns it with columns
+replaced or added; all are built-in expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions import dates, text
+
+
+def clean_identifiers(df: DataFrame, draft_ids: list[str] = (), match_keys: list[str] = (),
+                      app_names: list[str] = ()) -> DataFrame:
+    """Cut the ``.img`` draft suffix, make trimmed lower-case match keys, and turn dotted
+    producer ids into a title-case last part (``x.y.app`` -> ``App``)."""
+    out = {c: text.draft_base_id(c) for c in draft_ids}
+    out.update({c: text.match_key(c) for c in match_keys})
+    out.update({c: text.last_part_title(c) for c in app_names})
+    return df.withColumns(out) if out else df
+
+
+def normalize_lists(df: DataFrame, cols: list[str]) -> DataFrame:
+    """A string-or-list field (raw JSON text) becomes comma-joined text; null becomes ''."""
+    return df.withColumns({c: text.list_or_text(c) for c in cols})
+
+
+def parse_dates(df: DataFrame, formats: dict[str, str], add_days: dict[str, int] | None = None,
+                epoch_seconds: list[str] = ()) -> DataFrame:
+    """Parse text columns with explicit patterns (unparsable gives null), optionally add days,
+    and add ``<col>_epoch`` seconds for the named timestamp columns."""
+    out = {c: F.try_to_timestamp(F.col(c), F.lit(fmt)) for c, fmt in formats.items()}
+    df = df.withColumns(out)
+    if add_days:
+        df = df.withColumns({c: F.col(c) + F.make_dt_interval(F.lit(n)) for c, n in add_days.items()})
+    if epoch_seconds:
+        df = df.withColumns({f"{c}_epoch": F.unix_seconds(F.col(c)) for c in epoch_seconds})
+    return df
+
+
+def format_dates(df: DataFrame, date_part: list[str] = (), day_first: dict[str, str] | None = None,
+                 epoch_ms_local: dict[str, int] | None = None) -> DataFrame:
+    """ISO text to its date part; dates as ``dd/MM/yyyy``-style text (null becomes ''); epoch ms to
+    local wall-clock text at a fixed offset in seconds."""
+    out = {c: dates.iso_date_part(c) for c in date_part}
+    for c, pattern in (day_first or {}).items():
+        out[c] = F.coalesce(F.date_format(F.to_date(dates.iso_date_part(c)), pattern), F.lit(""))
+    for c, offset in (epoch_ms_local or {}).items():
+        out[c] = F.date_format(dates.ntz_from_epoch_millis(F.col(c) + F.lit(offset * 1000)), "yyyy-MM-dd HH:mm:ss")
+    return df.withColumns(out) if out else df
+
+
+def rate(num: str | Column, den: str | Column, scale: float = 1.0, places: int | None = 2) -> Column:
+    """``num * scale / den`` rounded half-even; a zero or null divisor gives null."""
+    n = F.col(num) if isinstance(num, str) else num
+    d = F.col(den) if isinstance(den, str) else den
+    value = F.try_divide(n * F.lit(scale), d)
+    return F.bround(value, places) if places is not None else value
+
+
+def derive_rates(df: DataFrame, specs: dict[str, tuple]) -> DataFrame:
+    """Add rate columns: ``{name: (num, den, scale, places)}``; e.g. seconds to hours is
+    ``(secs, lit(1), 1/3600, 2)`` and a whole-number percent is ``(part, whole, 100, 0)``."""
+    return df.withColumns({name: rate(*spec) for name, spec in specs.items()})
+
+
+def percent_drop(before: str, after: str) -> Column:
+    """Whole-number percent drop from ``before`` to ``after``; null when ``before`` is 0."""
+    return F.bround(F.try_divide((F.col(before) - F.col(after)) * F.lit(100.0), F.col(before)), 0).cast("int")
+
+
+def explode_field(df: DataFrame, array_col: str, field: str | None = None, out: str = "value") -> DataFrame:
+    """One row per element, keeping rows with an empty or null list; reads a struct field or map key."""
+    e = F.explode_outer(F.col(array_col)).alias("__e")
+    exploded = df.select("*", e)
+    value = F.col("__e") if field is None else F.col("__e")[field]
+    return exploded.withColumn(out, value).drop("__e")

@@ -4,7 +4,6 @@ buckets, top-n, sketches, pivots and flags."""
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.functions.dates import utc_date_of_ms, utc_date_of_ts, utc_midnight
+from chalkline.operators.aggregates import top_n
+from chalkline.operators.windows import top_k
 from chalkline.sources.sinks import write_report
 from chalkline.sources.tables import read_table
 
@@ -187,9 +189,9 @@ def plays_by_org_segment(spark: SparkSession, root: str, org_id: str = config.DE
 def course_plays_by_tenant(spark: SparkSession, root: str) -> DataFrame:
     """Daily course plays per tenant the course was made for; every tenant appears on every day with plays.
 
-    The day list is gathered into one array (one entry per day, so bounded by
-    the calendar) and exploded beside each tenant, which keeps the grid a
-    generator rather than a join of data.
+    The day list is one scalar subquery result (one entry per day, so bounded
+    by the calendar) exploded beside each tenant row: the grid is a
+    generator, not a join.
     """
     plays = play_rows(spark, root).filter(F.col("collection_type") == "Course")
     tenant_rows = tenants(spark, root, require_slug=False).select(
@@ -199,9 +201,9 @@ def course_plays_by_tenant(spark: SparkSession, root: str) -> DataFrame:
     daily = mapped.groupBy(utc_date_of_ts("__time").alias("day"), F.col("collection_created_for").alias("tenant_id")).agg(
         F.sum("total_count").cast("long").alias("plays")
     )
-    days = daily.agg(F.collect_set("day").alias("days"))
-    grid = tenant_rows.join(F.broadcast(days), how="cross").select(
-        "tenant_id", "tenant_name", F.explode("days").alias("day")
+    grid = spark.sql(
+        "SELECT tenant_id, tenant_name, explode((SELECT collect_set(day) FROM {daily})) AS day FROM {tenants}",
+        daily=daily, tenants=tenant_rows,
     )
     return (
         grid.join(daily, on=["day", "tenant_id"], how="left")
@@ -290,9 +292,7 @@ def top_content_by_dims(spark: SparkSession, root: str, n: int = 100) -> DataFra
     ).agg(F.sum("total_count").cast("long").alias("plays"), (F.sum(seconds()) / 3600).alias("hours"))
     order = [F.col("plays").desc(), F.col("object_id").asc_nulls_first(), F.col("producer").asc_nulls_first(),
              F.col("collection_type").asc_nulls_first(), F.col("tenant_id").asc_nulls_first()]
-    top = g.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "object_id", "producer",
-                      "collection_type", "tenant_id", "plays", "hours")
+    return top_k(g, order, n).select("rank", "object_id", "producer", "collection_type", "tenant_id", "plays", "hours")
 
 
 def top_contents_by_period(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -300,10 +300,8 @@ def top_contents_by_period(spark: SparkSession, root: str, n: int = 10) -> DataF
     per = play_rows(spark, root).groupBy(utc_date_of_ts("__time").alias("day"), "object_id").agg(
         F.sum("total_count").cast("long").alias("plays")
     )
-    w = Window.partitionBy("day").orderBy(F.col("plays").desc(), F.col("object_id").asc_nulls_first())
-    return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
-        "day", "rank", "object_id", "plays"
-    ).orderBy("day", "rank")
+    ranked = top_n(per, ["day"], [F.col("plays").desc(), F.col("object_id").asc_nulls_first()], n)
+    return ranked.select("day", "rank", "object_id", "plays").orderBy("day", "rank")
 
 
 

@@ -290,8 +290,17 @@ CONSOLIDATED_ORDER = [n for n in DAILY_ORDER if n != "Saw_Permission_Screen"]
 def engagement_consolidated(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Wide daily engagement table: one row per date, 35 metric columns in report order, gaps zero."""
     rows = daily_report(spark, flat_telemetry(spark, root), start, end).drop("metric_order")
-    wide = rows.groupBy("date").pivot("metric", CONSOLIDATED_ORDER).agg(F.sum("value"))
-    return wide.selectExpr("date", *[f"CAST(coalesce({n}, 0) AS BIGINT) AS {n}" for n in CONSOLIDATED_ORDER]).orderBy("date")
+    return consolidate_metrics(rows, CONSOLIDATED_ORDER).orderBy("date")
+
+
+def consolidate_metrics(metric_rows: DataFrame, names: list[str]) -> DataFrame:
+    """Per-metric (date, metric, value) rows as one row per date with one column per name, in order; gaps 0.
+
+    The pivot takes the explicit name list, so a metric with no rows still
+    gets its column and Spark skips the pass that would collect the values.
+    """
+    wide = metric_rows.groupBy("date").pivot("metric", names).agg(F.sum("value"))
+    return wide.selectExpr("date", *[f"CAST(coalesce(`{n}`, 0) AS BIGINT) AS `{n}`" for n in names])
 
 
 def content_tap_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:

@@ -9,11 +9,12 @@ know about survive unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.functions.dates import iso_utc_text_of_ms, utc_date_of_ts
+from chalkline.operators.windows import top_k
 from chalkline.sources.sinks import append_history, publish_events
 from chalkline.sources.tables import read_table
 
@@ -98,8 +99,7 @@ def write_failure_samples(spark: SparkSession, root: str, path: str, top: int |
 def top_failure_groups(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` largest preprocessor failure groups, ranked."""
     g = failure_groups(backup_lines(spark, root, ["failed"])).select(*FAILURE_KEYS, "failures")
-    top = g.orderBy(*_ranked_order()).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*_ranked_order())).alias("rank"), *FAILURE_KEYS, "failures")
+    return top_k(g, _ranked_order(), k).select("rank", *FAILURE_KEYS, "failures")
 
 
 # -------------------------------------------------------------- repairs ----

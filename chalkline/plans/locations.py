@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chalkline import config
 from chalkline.functions.dates import epoch_ms_of_date
 from chalkline.operators.aggregates import distinct_count
+from chalkline.operators.joins import not_in_master, restrict_to
 from chalkline.sources.sinks import upsert
 from chalkline.sources.tables import read_table
 
@@ -33,12 +34,10 @@ def location_master(spark: SparkSession, root: str) -> DataFrame:
 
 def find_mismatched(devices: DataFrame, master: DataFrame) -> DataFrame:
     """Devices with a declared state whose (state, district) pair, ignoring case, is not in the master."""
-    m = master.select(F.lower("state").alias("ls"), F.lower("district").alias("ld")).distinct()
     d = devices.filter(F.col("user_declared_state").isNotNull()).select(
         "device_id", "user_declared_state", "user_declared_district"
     )
-    cond = (F.lower(d["user_declared_state"]) == m["ls"]) & F.lower(d["user_declared_district"]).eqNullSafe(m["ld"])
-    return d.join(m, cond, "left_anti")
+    return not_in_master(d, master, [("user_declared_state", "state"), ("user_declared_district", "district")])
 
 
 def mismatched_devices(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +156,7 @@ def district_play_report(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
 
 def keep_known(report: DataFrame, master: DataFrame) -> DataFrame:
     """Keep report rows whose (state, district) is a master pair exactly (case and blanks included)."""
-    return report.join(master.select("state", "district").distinct(), on=["state", "district"], how="left_semi")
+    return restrict_to(report, master.select("state", "district").distinct(), ["state", "district"])
 
 
 def keep_known_districts(spark: SparkSession, root: str) -> DataFrame:

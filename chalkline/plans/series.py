@@ -11,16 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline import config
-from chalkline.functions.dates import (
-    bucket_start_seconds,
-    ntz_from_epoch_seconds,
-    utc_date_of_ts,
-)
+from chalkline.functions.dates import ntz_from_epoch_seconds, utc_date_of_ts
 from chalkline.operators.aggregates import distinct_count, merge_sketches, sketch
+from chalkline.operators.timeseries import bucket_grid as local_bucket_grid
+from chalkline.operators.timeseries import with_local_bucket
+from chalkline.operators.windows import keep_best
 from chalkline.plans.telemetry import load_telemetry
 
 ROLLUP_KEYS = ["hour", "eid", "producer", "env", "edata_type", "edata_pageid", "object_type"]
@@ -79,27 +78,12 @@ def daily_login_devices(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy("day")
 
 
-def _local_range_seconds(start, end, offset: int) -> tuple[int, int]:
-    """Local wall-clock seconds of the start of ``start`` and the end of ``end``."""
-    epoch = dt.date(1970, 1, 1)
-    lo = (config.as_date(start) - epoch).days * 86400
-    hi = ((config.as_date(end) - epoch).days + 1) * 86400
-    return lo, hi
-
-
 def local_bucket_counts(events: DataFrame, width: int, start, end, offset: int) -> DataFrame:
-    """Adds ``local_s`` (local wall-clock epoch seconds) and ``bucket`` (its bucket start), limited to the range."""
-    lo, hi = _local_range_seconds(start, end, offset)
-    # the range on raw ets (ms), so it reaches the scan
-    ets_lo, ets_hi = (lo - offset) * 1000, (hi - offset) * 1000
-    e = events.filter((F.col("ets") >= ets_lo) & (F.col("ets") < ets_hi))
-    local_s = F.floor(F.col("ets") / 1000) + offset
-    return e.withColumn("bucket", bucket_start_seconds(local_s, width))
+    return with_local_bucket(events, "ets", width, start, end, offset)
 
 
 def bucket_grid(spark: SparkSession, width: int, start, end, offset: int) -> DataFrame:
-    lo, hi = _local_range_seconds(start, end, offset)
-    return spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi - width), F.lit(width))).alias("bucket"))
+    return local_bucket_grid(spark, width, start, end)
 
 
 def enrolment_series(spark: SparkSession, root: str, period: str = "hour", start=config.DEFAULT_START,
@@ -162,11 +146,7 @@ def rolling_series(samples: DataFrame, as_of, days: int = 7, history: DataFrame
     in_window = merged.filter(
         (F.col("time_local") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("time_local") < F.lit(hi).cast("timestamp_ntz"))
     )
-    w = Window.partitionBy("time_local").orderBy("__rank")
-    return (
-        in_window.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1)
-        .select("time_local", "tps").orderBy("time_local")
-    )
+    return keep_best(in_window, ["time_local"], [F.col("__rank")]).select("time_local", "tps").orderBy("time_local")
 
 
 def request_rate_series(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, days: int = 7,
