@@ -15,6 +15,7 @@ from chalkline.plans import health as hl
 from chalkline.plans import locations as lc
 from chalkline.plans import series as se
 from chalkline.plans import telemetry as tm
+from chalkline.plans import textbooks as tb
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -120,3 +121,22 @@ REPAIR_CASES = [
 @pytest.mark.parametrize("job,sql", REPAIR_CASES, ids=[j.__name__ for j, _ in REPAIR_CASES])
 def test_repair_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+TREE_CASES = [
+    (tb.textbook_nodes, tb.TEXTBOOK_NODES_SQL),
+    (tb.textbook_coverage_report, tb.TEXTBOOK_COVERAGE_REPORT_SQL),
+    (tb.chapter_terms, tb.CHAPTER_TERMS_SQL),
+    (tb.textbook_qr_gap_report, tb.TEXTBOOK_QR_GAP_REPORT_SQL),
+    (tb.total_qr_scans, tb.TOTAL_QR_SCANS_SQL),
+    (tb.weekly_qr_scans, tb.WEEKLY_QR_SCANS_SQL),
+    (tb.qr_presence, tb.QR_PRESENCE_SQL),
+    (tb.textbook_status_summaries, tb.TEXTBOOK_STATUS_SUMMARIES_SQL),
+    (tb.qr_status_summaries, tb.QR_STATUS_SUMMARIES_SQL),
+    (tb.grade_sorted_books, tb.GRADE_SORTED_BOOKS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TREE_CASES, ids=[j.__name__ for j, _ in TREE_CASES])
+def test_tree_reports_match_reference_sql(spark, sf001, duck_sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck_sf001, sql)
