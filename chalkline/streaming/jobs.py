@@ -1,8 +1,8 @@
 """Structured Streaming versions of the incremental jobs.
 
 * ``enrolment_series_stream`` - hourly local enrolment counts kept current
-  as telemetry arrives; a watermark bounds the message-id de-duplication
-  state and late events within the lateness are absorbed.
+  as telemetry arrives; a watermark on arrival time bounds the message-id
+  de-duplication state, and events arriving late for their hour are absorbed.
 * ``request_rate_stream`` - the seven-day request-rate series, rewritten
   each micro-batch from the running per-bucket counts.
 * ``replay_failed_stream`` - validator failures repaired as backup files
@@ -72,15 +72,24 @@ def _latest_per_key(updates: DataFrame, key: str) -> DataFrame:
 
 def run_enrolment_series_stream(spark: SparkSession, source: DataFrame, work_dir: str,
                                 lateness_days: int = 40, offset: int = config.LOCAL_OFFSET_SECONDS) -> DataFrame:
-    """Run (or resume) the hourly enrolment stream and return the current output table."""
+    """Run (or resume) the hourly enrolment stream and return the current output table.
+
+    Copies of a message are dropped with state kept for ``lateness_days`` of
+    arrival time (``syncts``): the watermark follows arrivals, so an event
+    stamped far in the future cannot push it ahead and drop later events.
+    Counts are kept per local hour (state bounded by the calendar) and every
+    micro-batch upserts the hours it changed.
+    """
+    local_s = F.floor(F.col("ets") / 1000) + F.lit(offset)
     e = source.filter(F.col("edata.type") == "enrol").select(
-        "mid", F.timestamp_seconds(F.floor(F.col("ets") / 1000) + offset).alias("local_time")
+        "mid",
+        F.timestamp_millis("syncts").alias("arrived"),
+        (local_s - F.pmod(local_s, F.lit(3600))).alias("bucket"),
     )
-    deduped = e.withWatermark("local_time", f"{lateness_days} days").dropDuplicatesWithinWatermark(["mid"])
-    counts = deduped.groupBy(F.window("local_time", "1 hour").alias("w")).agg(F.count("*").alias("enrolments"))
+    deduped = e.withWatermark("arrived", f"{lateness_days} days").dropDuplicatesWithinWatermark(["mid"])
+    counts = deduped.groupBy("bucket").agg(F.count("*").alias("enrolments"))
     rows = counts.select(
-        ntz_from_epoch_seconds(F.unix_seconds(F.col("w.start"))).alias("bucket_start"),
-        F.col("enrolments").cast("long").alias("enrolments"),
+        ntz_from_epoch_seconds("bucket").alias("bucket_start"), F.col("enrolments").cast("long").alias("enrolments")
     )
     out = os.path.join(work_dir, "updates")
     _run(rows.writeStream.outputMode("update"), os.path.join(work_dir, "checkpoint"), _batch_writer(out))
