@@ -237,3 +237,39 @@ FROM grid LEFT JOIN per ON per.date = grid.date AND per.source = grid.source
 LEFT JOIN portal ON portal.date = grid.date
 ORDER BY 1, 2
 """
+
+BOT_BRANCH_FUNNEL_SQL = f"""
+WITH e AS ({BOT_EVENTS_SQL}),
+steps AS (SELECT * FROM (VALUES
+  ('content', 'CHOOSE_BOARD', 'step1_1_1'), ('content', 'CENTRAL_BOARD_MESSAGE', 'step1_1_1_1'),
+  ('content', 'CHOOSE_STATE_BOARD', 'step1_1_1_2'), ('content', 'WEEKLY_CRITICAL_THINKING', 'step1_1_2'),
+  ('course', 'TRAINING', 'step1_2_1'), ('course', 'CHOOSE_STATE_TRAINING_BOARD', 'step1_2_1_1'),
+  ('course', 'CIVIL_TRAINING', 'step1_2_1_2'), ('course', 'TEACHER_TRAINING', 'step1_2_1_3'),
+  ('help', 'SCAN_QRCODE', 'step1_5_1'), ('help', 'REGISTER_ACCOUNT', 'step1_5_2'), ('help', 'UNABLE_LOGIN', 'step1_5_3'),
+  ('help', 'RESET_PASSWORD', 'step1_5_4'), ('help', 'OTHERS', 'step1_5_5')) v(branch, etype, step_id)),
+labels AS (
+  SELECT branch, etype AS step FROM steps
+  UNION ALL SELECT DISTINCT branch, 'devices' FROM steps
+  UNION ALL SELECT DISTINCT branch, 'opens' FROM steps),
+grid AS (
+  SELECT CAST(g AS DATE) AS date, s.source, l.branch, l.step
+  FROM generate_series(DATE '2024-01-01', DATE '2024-02-04', INTERVAL 1 DAY) t(g),
+       (VALUES ('Portal'), ('Whatsapp')) s(source), labels l),
+portal AS (SELECT date, COUNT(DISTINCT did) AS n FROM e WHERE producer = 'org.demo.portal' GROUP BY date),
+opens AS (
+  SELECT date, env AS source, COUNT(DISTINCT did) AS n FROM e
+  WHERE bot AND etype = 'START' AND step = 'step1' AND env IN ('Portal', 'Whatsapp') GROUP BY 1, 2),
+st AS (
+  SELECT e.date, e.env AS source, s.branch, s.etype AS step, COUNT(DISTINCT e.did) AS n
+  FROM e JOIN steps s ON e.etype = s.etype AND e.step = s.step_id
+  WHERE e.bot AND e.subtype = 'intent_detected' AND e.env IN ('Portal', 'Whatsapp') GROUP BY 1, 2, 3, 4)
+SELECT grid.date, grid.source, grid.branch, grid.step,
+  CAST(COALESCE(CASE WHEN grid.step = 'devices' THEN CASE WHEN grid.source = 'Portal' THEN portal.n ELSE opens.n END
+                     WHEN grid.step = 'opens' THEN opens.n
+                     ELSE st.n END, 0) AS BIGINT) AS device_count
+FROM grid
+LEFT JOIN portal ON portal.date = grid.date
+LEFT JOIN opens ON opens.date = grid.date AND opens.source = grid.source
+LEFT JOIN st ON st.date = grid.date AND st.source = grid.source AND st.branch = grid.branch AND st.step = grid.step
+ORDER BY 1, 2, 3, 4
+"""

@@ -459,3 +459,34 @@ LEFT JOIN ps ON ps.id = t.id AND ps.period = periods.period
 LEFT JOIN es ON es.id = t.id AND es.period = periods.period
 ORDER BY 1, 2
 """
+
+WEEKLY_CONSUMPTION_REPORT_SQL = f"""
+WITH items AS (
+  SELECT c.*, o.slug FROM catalogue c JOIN organisation o ON c.channel = o.id
+  WHERE c.status = 'Live' AND o.slug IS NOT NULL),
+weeks AS (SELECT CAST(w AS INTEGER) AS week FROM range(0, 7) t(w)),
+r AS (
+  SELECT *, CASE WHEN total_time_spent IS NULL OR isnan(total_time_spent) THEN 0 ELSE total_time_spent END AS t,
+    CAST((DATE '2024-02-05' - CAST(make_timestamp(epoch_us(__time)) AS DATE) - 1) // 7 AS INTEGER) AS week
+  FROM summary_rollup
+  WHERE {PLAY_ROWS_SQL} AND epoch_us(__time) >= 1702857600000000 AND epoch_us(__time) < 1707091200000000),
+p AS (
+  SELECT object_id, week,
+    SUM(CASE WHEN dimensions_pdata_id = 'org.demo.app' THEN total_count ELSE 0 END) AS app_plays,
+    SUM(CASE WHEN dimensions_pdata_id = 'org.demo.portal' THEN total_count ELSE 0 END) AS portal_plays,
+    SUM(total_count) AS total_plays,
+    SUM(CASE WHEN dimensions_pdata_id = 'org.demo.app' THEN t ELSE 0 END) AS app_time,
+    SUM(CASE WHEN dimensions_pdata_id = 'org.demo.portal' THEN t ELSE 0 END) AS portal_time,
+    SUM(t) AS total_time
+  FROM r GROUP BY 1, 2)
+SELECT weeks.week, CAST(DATE '2024-02-05' - 7 * weeks.week - 1 AS DATE) AS last_date_of_week,
+  COALESCE(slug, 'Unknown') AS slug, COALESCE(identifier, 'Unknown') AS identifier, COALESCE(name, 'Unknown') AS name,
+  COALESCE(board, 'Unknown') AS board, COALESCE(medium, 'Unknown') AS medium,
+  COALESCE(gradeLevel, 'Unknown') AS gradeLevel, COALESCE(subject, 'Unknown') AS subject,
+  CAST(COALESCE(app_plays, 0) AS BIGINT) AS app_plays, CAST(COALESCE(portal_plays, 0) AS BIGINT) AS portal_plays,
+  CAST(COALESCE(total_plays, 0) AS BIGINT) AS total_plays,
+  CASE WHEN COALESCE(app_plays, 0) > 0 THEN round_even(app_time / (app_plays * 60), 2) ELSE 0 END AS avg_app_minutes,
+  CASE WHEN COALESCE(portal_plays, 0) > 0 THEN round_even(portal_time / (portal_plays * 60), 2) ELSE 0 END AS avg_portal_minutes,
+  CASE WHEN COALESCE(total_plays, 0) > 0 THEN round_even(total_time / (total_plays * 60), 2) ELSE 0 END AS avg_total_minutes
+FROM items CROSS JOIN weeks LEFT JOIN p ON p.object_id = items.identifier AND p.week = weeks.week
+"""

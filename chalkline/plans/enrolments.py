@@ -303,3 +303,55 @@ SELECT
     AS missingCompletionDateCount
 FROM p
 """
+
+RECONCILE_PROGRESS_SQL = f"""
+WITH lv AS ({COURSE_LEAF_NODES_SQL}),
+e AS (
+  SELECT DISTINCT ON (userid, courseid, batchid) userid, courseid, batchid, contentstatus
+  FROM user_enrolments WHERE completedon IS NULL),
+j AS (
+  SELECT e.*, lv.leaf_nodes, lv.leaf_nodes_count,
+    CASE WHEN contentstatus IS NULL THEN NULL
+         ELSE map_from_entries(list_filter(map_entries(contentstatus), lambda x: list_contains(lv.leaf_nodes, x.key)))
+    END AS pruned
+  FROM e JOIN lv ON lv.course_id = e.courseid)
+SELECT userid, courseid, batchid, pruned AS contentstatus,
+  COALESCE(cardinality(contentstatus) > cardinality(pruned), false) AS status_map_changed,
+  COALESCE(cardinality(pruned) > 0 AND len(list_filter(map_values(pruned), lambda v: v = 2)) = leaf_nodes_count, false)
+    AS completed
+FROM j
+"""
+
+CONSUMPTION_TIME_SQL = """COALESCE(make_timestamp(epoch_us(last_completed_time)),
+           make_timestamp(epoch_us(try_strptime(lastcompletedtime, '%Y-%m-%d %H:%M:%S:%g%z'))))"""
+
+BACKFILL_COMPLETIONS_SQL = f"""
+WITH p AS ({RECONCILE_PROGRESS_SQL}),
+c AS (
+  SELECT userid, courseid, batchid, MAX({CONSUMPTION_TIME_SQL}) AS latest
+  FROM content_consumption WHERE status = 2 GROUP BY 1, 2, 3),
+b AS (
+  SELECT DISTINCT ON (batchid) batchid,
+    COALESCE(make_timestamp(epoch_us(end_date)), CAST(try_strptime(enddate, '%Y-%m-%d') AS TIMESTAMP)) AS end_at
+  FROM course_batch)
+SELECT p.userid, p.courseid, p.batchid, 2 AS status,
+  date_trunc('second', CASE WHEN b.end_at IS NOT NULL THEN least(b.end_at, c.latest) ELSE c.latest END) AS completedon
+FROM p JOIN c USING (userid, courseid, batchid) JOIN b USING (batchid)
+WHERE p.completed AND c.latest IS NOT NULL
+"""
+
+BACKFILL_ENROL_DATES_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT ON (userid, courseid, batchid) userid, courseid, batchid, active FROM user_enrolments
+  WHERE COALESCE(make_timestamp(epoch_us(enrolled_date)),
+                 make_timestamp(epoch_us(try_strptime(enrolleddate, '%Y-%m-%d %H:%M:%S:%g%z')))) IS NULL),
+f AS (SELECT userid, courseid, batchid, MIN({CONSUMPTION_TIME_SQL}) AS first FROM content_consumption GROUP BY 1, 2, 3),
+b AS (
+  SELECT DISTINCT ON (batchid) batchid,
+    COALESCE(make_timestamp(epoch_us(start_date)), CAST(try_strptime(startdate, '%Y-%m-%d') AS TIMESTAMP)) AS start_at
+  FROM course_batch)
+SELECT m.userid, m.courseid, m.batchid,
+  date_trunc('second', CASE WHEN b.batchid IS NOT NULL THEN greatest(b.start_at, f.first) END) AS enrolled_date,
+  COALESCE(m.active, true) AS active
+FROM m LEFT JOIN f USING (userid, courseid, batchid) LEFT JOIN b USING (batchid)
+"""

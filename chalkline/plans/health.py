@@ -428,3 +428,16 @@ SELECT days.day,
   CAST(COALESCE(summary_in, 0) AS BIGINT) AS summary_in, CAST(COALESCE(summary_out, 0) AS BIGINT) AS summary_out
 FROM days LEFT JOIN c USING (day) LEFT JOIN ie USING (day) ORDER BY 1
 """
+
+FAILURE_SAMPLES_SQL = f"""
+SELECT COALESCE(json_extract_string(value, '$.context.pdata.pid'), 'Null') AS pid,
+  COALESCE(json_extract_string(value, '$.eid'), 'Null') AS eid,
+  COALESCE(json_extract_string(value, '$.context.pdata.ver'), 'Null') AS ver,
+  COALESCE(json_extract_string(value, '$.metadata.validation_error'), 'Null') AS validation_error,
+  COUNT(*) AS failures, arg_min(value, struct_pack(f := file_name, l := line_no)) AS sample
+FROM backup_lines
+WHERE folder = 'failed' AND {JSON_OBJECT_SQL}
+  AND json_extract_string(value, '$.metadata.src') = 'PipelinePreprocessor'
+GROUP BY json_extract_string(value, '$.context.pdata.pid'), json_extract_string(value, '$.eid'),
+  json_extract_string(value, '$.context.pdata.ver'), json_extract_string(value, '$.metadata.validation_error')
+"""

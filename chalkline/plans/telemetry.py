@@ -243,3 +243,15 @@ SELECT DATE '2024-02-04' AS day,
   COUNT(DISTINCT mid) FILTER (WHERE eid = 'AUDIT' AND list_contains(edata.props, 'dialcodes')) AS codes_linked
 FROM e
 """
+
+FLAT_EVENTS_SQL = """
+SELECT mid, eid, ets, make_timestamp(ets * 1000) AS __time, actor.id AS actor_id, actor.type AS actor_type,
+  context.channel AS context_channel, context.env AS context_env, context.sid AS context_sid, context.did AS context_did,
+  context.pdata.id AS context_pdata_id, context.pdata.pid AS context_pdata_pid, context.pdata.ver AS context_pdata_ver,
+  COALESCE(list_transform(context.cdata, lambda x: x.id), []) AS context_cdata_id,
+  COALESCE(list_transform(context.cdata, lambda x: x.type), []) AS context_cdata_type,
+  object.id AS object_id, object.type AS object_type, object."rollup".l1 AS object_rollup_l1,
+  edata.type AS edata_type, edata.subtype AS edata_subtype, edata.id AS edata_id, edata.pageid AS edata_pageid,
+  edata.mode AS edata_mode
+FROM telemetry
+"""

@@ -179,3 +179,14 @@ def replay_failed_stream(spark: SparkSession, root: str, work_dir: str | None =
     repaired, _ = run_replay_failed_stream(spark, src, _work_dir(spark, "replay", work_dir))
     return repaired.orderBy("file_name", "line_no")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the tables) stating the final
+# state of the streams after the whole table has been read.
+
+ENROLMENT_SERIES_STREAM_SQL = """
+SELECT make_timestamp(b * 1000000) AS bucket_start, COUNT(DISTINCT mid) AS enrolments
+FROM (SELECT mid, (ets // 1000 + 19800) - (ets // 1000 + 19800) % 3600 AS b FROM telemetry WHERE edata.type = 'enrol')
+GROUP BY b ORDER BY 1
+"""

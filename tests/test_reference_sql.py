@@ -16,6 +16,7 @@ from chalkline.plans import locations as lc
 from chalkline.plans import series as se
 from chalkline.plans import telemetry as tm
 from chalkline.plans import textbooks as tb
+from chalkline.streaming import jobs as st
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -140,3 +141,23 @@ TREE_CASES = [
 @pytest.mark.parametrize("job,sql", TREE_CASES, ids=[j.__name__ for j, _ in TREE_CASES])
 def test_tree_reports_match_reference_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+MORE_SQL_CASES = [
+    (cb.bot_branch_funnel, cb.BOT_BRANCH_FUNNEL_SQL),
+    (c.weekly_consumption_report, c.WEEKLY_CONSUMPTION_REPORT_SQL),
+    (en.reconcile_progress, en.RECONCILE_PROGRESS_SQL),
+    (en.backfill_completions, en.BACKFILL_COMPLETIONS_SQL),
+    (en.backfill_enrol_dates, en.BACKFILL_ENROL_DATES_SQL),
+    (tm.flat_events, tm.FLAT_EVENTS_SQL),
+    (hl.failure_samples, hl.FAILURE_SAMPLES_SQL),
+    (tb.qr_detail_report, tb.QR_DETAIL_REPORT_SQL),
+    (tb.qr_exception_report, tb.QR_EXCEPTION_REPORT_SQL),
+    (tb.creation_metrics, tb.CREATION_METRICS_SQL),
+    (st.enrolment_series_stream, st.ENROLMENT_SERIES_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_SQL_CASES, ids=[j.__name__ for j, _ in MORE_SQL_CASES])
+def test_more_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck_sf001, sql)
