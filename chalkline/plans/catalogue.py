@@ -180,3 +180,25 @@ SELECT slug, COALESCE(board, 'Missing Metadata') AS board, COALESCE(medium, 'Mis
     AS pendingInCurrentStatus
 FROM ({TENANT_RESOURCES_SQL}) WHERE status IN ('Review', 'Unlisted', 'Draft')
 """
+
+CATALOGUE_CLEAN_SQL = """
+WITH c AS (
+  SELECT *,
+    list_filter(list_transform(string_split(medium, ','), lambda x: trim(x)), lambda x: x <> '') AS m,
+    list_filter(list_transform(string_split(gradeLevel, ','), lambda x: trim(x)), lambda x: x <> '') AS g,
+    list_filter(list_transform(string_split(subject, ','), lambda x: trim(x)), lambda x: x <> '') AS s,
+    make_timestamp(epoch_us(try_strptime(createdOn, '%Y-%m-%dT%H:%M:%S.%g%z'))) AS created_at
+  FROM catalogue)
+SELECT identifier,
+  regexp_replace(identifier, '\\.img$', '') AS base_id,
+  COALESCE(ends_with(identifier, '.img'), false) AS draft_copy,
+  lower(trim(board)) AS board_key,
+  COALESCE(list_filter(m, lambda x, i: list_position(m, x) = i), []) AS mediums,
+  COALESCE(list_filter(g, lambda x, i: list_position(g, x) = i), []) AS grades,
+  COALESCE(list_filter(s, lambda x, i: list_position(s, x) = i), []) AS subjects,
+  created_at,
+  make_timestamp(epoch_us(try_strptime(lastSubmittedOn, '%Y-%m-%dT%H:%M:%S.%g%z'))) AS submitted_at,
+  make_timestamp(epoch_us(try_strptime(lastPublishedOn, '%Y-%m-%dT%H:%M:%S.%g%z'))) AS published_at,
+  CAST(created_at AS DATE) AS created_date
+FROM c
+"""

@@ -272,7 +272,9 @@ SELECT identifier AS course_id,
 FROM h WHERE json_extract_string(j, '$.contentType') = 'Course'
 """
 
-ENROLMENT_AUDIT_SQL = f"""
+def _audit_sql(enrolments: str) -> str:
+    """The five audit counts over an enrolment relation (a table or CTE name)."""
+    return f"""
 WITH b AS (
   SELECT batchid,
     COALESCE(make_timestamp(epoch_us(start_date)), CAST(try_strptime(startdate, '%Y-%m-%d') AS TIMESTAMP)) AS start_at,
@@ -283,7 +285,7 @@ e AS (
   SELECT courseid, batchid, contentstatus, make_timestamp(epoch_us(completedon)) AS completedon,
     COALESCE(make_timestamp(epoch_us(enrolled_date)),
              make_timestamp(epoch_us(try_strptime(enrolleddate, '%Y-%m-%d %H:%M:%S:%g%z')))) AS enrol_time
-  FROM user_enrolments),
+  FROM {enrolments}),
 j AS (
   SELECT e.*, b.start_at, b.end_at, lv.leaf_nodes, lv.leaf_nodes_count
   FROM e JOIN b USING (batchid) LEFT JOIN lv ON lv.course_id = e.courseid),
@@ -304,6 +306,9 @@ SELECT
 FROM p
 """
 
+
+ENROLMENT_AUDIT_SQL = _audit_sql("user_enrolments")
+
 RECONCILE_PROGRESS_SQL = f"""
 WITH lv AS ({COURSE_LEAF_NODES_SQL}),
 e AS (
@@ -355,3 +360,41 @@ SELECT m.userid, m.courseid, m.batchid,
   COALESCE(m.active, true) AS active
 FROM m LEFT JOIN f USING (userid, courseid, batchid) LEFT JOIN b USING (batchid)
 """
+
+MISSING_CERTIFICATE_KEYS_SQL = """
+  SELECT e.userid, e.courseid, e.batchid FROM {enrolments} e JOIN course_batch b ON b.batchid = e.batchid
+  WHERE e.completedon IS NOT NULL AND COALESCE(contains(lower(CAST(to_json(b.cert_templates) AS VARCHAR)), '.svg'), false)
+    AND (e.certificates IS NULL OR len(e.certificates) = 0)
+    AND (e.issued_certificates IS NULL OR len(e.issued_certificates) = 0)
+"""
+
+ENROLMENT_RECONCILIATION_SQL = f"""
+WITH prog AS ({RECONCILE_PROGRESS_SQL}),
+comp AS ({BACKFILL_COMPLETIONS_SQL}),
+dates AS ({BACKFILL_ENROL_DATES_SQL}),
+after_completion AS (
+  SELECT e.* REPLACE (
+      CASE WHEN p.status_map_changed THEN p.contentstatus ELSE e.contentstatus END AS contentstatus,
+      CASE WHEN c.userid IS NOT NULL THEN c.status ELSE e.status END AS status,
+      CASE WHEN c.userid IS NOT NULL THEN c.completedon ELSE e.completedon END AS completedon)
+  FROM user_enrolments e
+  LEFT JOIN prog p ON p.userid = e.userid AND p.courseid = e.courseid AND p.batchid = e.batchid
+  LEFT JOIN comp c ON c.userid = e.userid AND c.courseid = e.courseid AND c.batchid = e.batchid),
+patched AS (
+  SELECT a.* REPLACE (
+      CASE WHEN d.userid IS NOT NULL THEN d.enrolled_date ELSE a.enrolled_date END AS enrolled_date,
+      CASE WHEN d.userid IS NOT NULL THEN d.active ELSE a.active END AS active)
+  FROM after_completion a
+  LEFT JOIN dates d ON d.userid = a.userid AND d.courseid = a.courseid AND d.batchid = a.batchid),
+before_audit AS ({_audit_sql("user_enrolments")}),
+after_audit AS ({_audit_sql("patched")}),
+requests AS ({MISSING_CERTIFICATE_KEYS_SQL.format(enrolments="after_completion")})
+SELECT 'before_' || metric AS metric, CAST(value AS BIGINT) AS value
+FROM (UNPIVOT before_audit ON COLUMNS(*) INTO NAME metric VALUE value)
+UNION ALL SELECT 'status_maps_updated', (SELECT COUNT(*) FROM prog WHERE status_map_changed)
+UNION ALL SELECT 'completions_backfilled', (SELECT COUNT(*) FROM comp)
+UNION ALL SELECT 'certificate_requests', (SELECT COUNT(*) FROM requests)
+UNION ALL SELECT 'enrol_dates_backfilled', (SELECT COUNT(*) FROM dates)
+UNION ALL
+SELECT 'after_' || metric, CAST(value AS BIGINT) FROM (UNPIVOT after_audit ON COLUMNS(*) INTO NAME metric VALUE value)
+"""

@@ -155,6 +155,9 @@ MORE_SQL_CASES = [
     (tb.qr_exception_report, tb.QR_EXCEPTION_REPORT_SQL),
     (tb.creation_metrics, tb.CREATION_METRICS_SQL),
     (st.enrolment_series_stream, st.ENROLMENT_SERIES_STREAM_SQL),
+    (en.enrolment_reconciliation, en.ENROLMENT_RECONCILIATION_SQL),
+    (st.request_rate_stream, se.REQUEST_RATE_SERIES_SQL),
+    (ct.catalogue_clean, ct.CATALOGUE_CLEAN_SQL),
 ]
 
 
