@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.config import SKETCH_LG_K
+from chalkline.operators.joins import join_null_safe
 
 
 def group_metrics(df: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataFrame:
@@ -53,9 +54,10 @@ def conditional_counts(
     Plan: the predicates become 0/1 flag columns in one projection; (1) per
     (keys, entity, message) the flags are OR-ed, which removes re-delivered
     copies of a message (hash-partitioned by message id, so even a hot entity
-    spreads evenly); (2) per (keys, entity) flags are OR-ed for distinct
-    metrics and summed for totals, with map-side partial aggregation absorbing
-    hot entities; (3) per keys the entity rows are summed. Spark's own
+    spreads evenly); (2) distinct metrics are OR-ed per (keys, entity) with
+    map-side partial aggregation absorbing hot entities, and total metrics
+    are OR-ed per (keys, message); (3) per keys the rows are summed and the
+    two small per-key results joined. Spark's own
     multi-distinct expansion (one row copy per distinct aggregate) never
     happens. The catalogue is handed to Spark as SQL text, so a plan of dozens
     of metrics is built with a handful of calls.
@@ -67,22 +69,38 @@ def conditional_counts(
     base = events.where(f"{_q(entity)} IS NOT NULL").selectExpr(*[_q(c) for c in ids], *flags)
     base = base.where(" OR ".join(f"{_q(n)} = 1" for n in names))
     k = ", ".join(_q(c) for c in keys)
-    if message is not None and any(not m.distinct for m in metrics):
+    distinct = [m.name for m in metrics if m.distinct or message is None]
+    totals = [m.name for m in metrics if not m.distinct and message is not None]
+    if totals:
         cols = ", ".join(_q(c) for c in ids)
         base = spark.sql(
             f"SELECT {cols}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in names)} FROM {{base}} GROUP BY {cols}",
             base=base,
         )
-    per_entity_aggs = ", ".join(
-        f"{'max' if m.distinct else 'sum'}({_q(m.name)}) AS {_q(m.name)}" for m in metrics
-    )
-    per_entity = spark.sql(
-        f"SELECT {k}, {_q(entity)}, {per_entity_aggs} FROM {{base}} GROUP BY {k}, {_q(entity)}", base=base
-    )
-    return spark.sql(
-        f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in names)} FROM {{t}} GROUP BY {k}",
-        t=per_entity,
-    )
+    parts = []
+    if distinct:
+        per_entity = spark.sql(
+            f"SELECT {k}, {_q(entity)}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in distinct)} "
+            f"FROM {{base}} GROUP BY {k}, {_q(entity)}",
+            base=base,
+        )
+        parts.append(spark.sql(
+            f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in distinct)} FROM {{t}} GROUP BY {k}",
+            t=per_entity,
+        ))
+    if totals:
+        # a message counts once per key even when its copies name different entities
+        per_message = spark.sql(
+            f"SELECT {k}, {_q(message)}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in totals)} "
+            f"FROM {{base}} WHERE {' OR '.join(f'{_q(n)} = 1' for n in totals)} GROUP BY {k}, {_q(message)}",
+            base=base,
+        )
+        parts.append(spark.sql(
+            f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in totals)} FROM {{t}} GROUP BY {k}",
+            t=per_message,
+        ))
+    out = parts[0] if len(parts) == 1 else join_null_safe(parts[0], parts[1], keys, "full")
+    return out.select(*keys, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 
 def long_metrics(wide: DataFrame, keys: list[str], names: list[str], name_col: str = "metric", value_col: str = "value") -> DataFrame:
