@@ -110,9 +110,9 @@ def event_series_2h(spark: SparkSession, root: str, start=config.DEFAULT_START,
         "mid", "ets", F.col("context.pdata.id").alias("producer"), F.col("context.did").alias("did")
     ).filter(F.col("producer").isin(list(config.PRODUCERS)))
     e = local_bucket_counts(t, width, start, end, offset)
-    per_msg = e.groupBy("bucket", "producer", "mid").agg(F.max("did").alias("did"))
-    per_dev = per_msg.groupBy("bucket", "producer", "did").agg(F.count("*").alias("n"))
-    counts = per_dev.groupBy("bucket", "producer").agg(F.sum("n").alias("events"), F.count("did").alias("devices"))
+    events = distinct_count(e, ["bucket", "producer"], "mid", "events")
+    devices = distinct_count(e, ["bucket", "producer"], "did", "devices")
+    counts = events.join(devices, on=["bucket", "producer"], how="full")
     grid = bucket_grid(spark, width, start, end, offset).select(
         "bucket", F.explode(F.array(*[F.lit(p) for p in config.PRODUCERS])).alias("producer")
     )

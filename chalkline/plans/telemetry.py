@@ -221,9 +221,10 @@ FROM telemetry GROUP BY 1
 """
 
 DEDUPE_EVENTS_SQL = """
-SELECT mid, MIN(syncts) AS syncts, arg_min(eid, syncts) AS eid, arg_min(ets, syncts) AS ets,
-  arg_min(context.did, syncts) AS did
-FROM telemetry GROUP BY mid
+WITH k AS (
+  SELECT mid, MIN(syncts) AS syncts, arg_min(struct_pack(eid := eid, ets := ets, did := context.did), syncts) AS r
+  FROM telemetry GROUP BY mid)
+SELECT mid, syncts, r.eid AS eid, r.ets AS ets, r.did AS did FROM k
 """
 
 PLATFORM_LOAD_REPORT_SQL = """
