@@ -79,3 +79,30 @@ def build_json(**fields) -> Column:
 def extract_json(text, schema: str) -> Column:
     """Parse fields of a JSON text column with a declared schema."""
     return F.from_json(_col(text), schema)
+
+
+def collect_merged(df, keys: list[str], maps: list[str] = (), lists: list[str] = (), order: str | None = None):
+    """Per group, fold maps into one map (a later row wins on equal keys) and lists into one list.
+
+    Rows are ordered by ``order`` inside each group before folding, so "later"
+    is defined; the fold runs over ``collect_list`` of one group, which holds
+    one entity's rows (e.g. one learner's activity), never a whole table.
+    """
+    row = F.struct(*([F.col(order).alias("__order")] if order else []), *[F.col(c) for c in [*maps, *lists]])
+    rows = F.collect_list(row)
+    if order:
+        rows = F.array_sort(rows, lambda a, b: F.when(a["__order"] < b["__order"], -1)
+                            .when(a["__order"] > b["__order"], 1).otherwise(0))
+    g = df.groupBy(*keys).agg(rows.alias("__rows"))
+    def entries_of(field: str):
+        return lambda r: F.coalesce(F.map_entries(r[field]), F.array())
+
+    def items_of(field: str):
+        return lambda r: F.coalesce(r[field], F.array())
+
+    out = [F.col(k) for k in keys]
+    for m in maps:
+        out.append(merge_entries(F.flatten(F.transform("__rows", entries_of(m)))).alias(m))
+    for lst in lists:
+        out.append(F.flatten(F.transform("__rows", items_of(lst))).alias(lst))
+    return g.select(*out)

@@ -17,6 +17,7 @@ from chalkline.operators.aggregates import Metric, conditional_counts, date_grid
 from chalkline.operators.filters import ets_between_sql
 from chalkline.plans.telemetry import Pred, cond, flat_telemetry, sql_literal
 from chalkline.sources.sinks import append_history
+from chalkline.sources.tables import read_csv_reports
 
 def APP():
     return cond(context_pdata_id=config.APP, context_pdata_pid=config.APP_PID)
@@ -293,6 +294,14 @@ def engagement_consolidated(spark: SparkSession, root: str, start=config.DEFAULT
     return consolidate_metrics(rows, CONSOLIDATED_ORDER).orderBy("date")
 
 
+def consolidate_metric_files(spark: SparkSession, glob: str, names: list[str] = CONSOLIDATED_ORDER) -> DataFrame:
+    """One row per date from per-metric CSV files (``date,count`` each, the file stem naming the metric)."""
+    rows = read_csv_reports(spark, glob, "date date, count long").selectExpr(
+        "date", "report AS metric", "count AS value"
+    )
+    return consolidate_metrics(rows, names).orderBy("date")
+
+
 def consolidate_metrics(metric_rows: DataFrame, names: list[str]) -> DataFrame:
     """Per-metric (date, metric, value) rows as one row per date with one column per name, in order; gaps 0.
 

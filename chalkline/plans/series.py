@@ -25,33 +25,49 @@ from chalkline.plans.telemetry import load_telemetry
 ROLLUP_KEYS = ["hour", "eid", "producer", "env", "edata_type", "edata_pageid", "object_type"]
 
 
-def hourly_rollup(telemetry: DataFrame, lg_k: int = config.SKETCH_LG_K) -> DataFrame:
-    """Hourly rollup: event counts, time spent and a mergeable device sketch per dimension group.
+def rollup(telemetry: DataFrame, period_seconds: int = 3600, dims: list[str] | None = None,
+           lg_k: int = config.SKETCH_LG_K) -> DataFrame:
+    """Time-bucketed rollup: event counts, time spent and a mergeable device sketch per dimension group.
 
+    ``dims`` maps to flat event fields (default: eid, producer, env,
+    edata_type, edata_pageid, object_type); nulls form their own groups.
     Copies of a message count once: stage one reduces rows per (group,
     message) on a message-id hash (even spread), stage two aggregates per
     group with partial aggregation, sketching the devices.
     """
+    fields = {
+        "eid": F.col("eid"),
+        "producer": F.col("context.pdata.id"),
+        "env": F.col("context.env"),
+        "edata_type": F.col("edata.type"),
+        "edata_pageid": F.col("edata.pageid"),
+        "object_type": F.col("object.type"),
+        "channel": F.col("context.channel"),
+        "pid": F.col("context.pdata.pid"),
+        "edata_mode": F.col("edata.mode"),
+    }
+    dims = list(dims) if dims is not None else ROLLUP_KEYS[1:]
     e = telemetry.select(
-        F.timestamp_seconds(F.floor(F.col("ets") / 3_600_000) * 3600).alias("hour"),
-        "eid",
-        F.col("context.pdata.id").alias("producer"),
-        F.col("context.env").alias("env"),
-        F.col("edata.type").alias("edata_type"),
-        F.col("edata.pageid").alias("edata_pageid"),
-        F.col("object.type").alias("object_type"),
+        F.timestamp_seconds(F.floor(F.col("ets") / (period_seconds * 1000)) * period_seconds).alias("hour"),
+        *[fields[d].alias(d) for d in dims],
         "mid",
         F.col("context.did").alias("did"),
         F.coalesce(F.col("edata.duration"), F.lit(0.0)).alias("duration"),
     )
-    per_msg = e.groupBy(*ROLLUP_KEYS, "mid").agg(F.max("did").alias("did"), F.max("duration").alias("duration"))
-    return per_msg.groupBy(*ROLLUP_KEYS).agg(
+    keys = ["hour", *dims]
+    per_msg = e.groupBy(*keys, "mid").agg(F.max("did").alias("did"), F.max("duration").alias("duration"))
+    return per_msg.groupBy(*keys).agg(
         F.count("*").alias("total_count"),
         F.sum("duration").alias("total_time_spent"),
         sketch(F.col("did"), lg_k).alias("device_sketch"),
     ).withColumn("devices_estimate", F.hll_sketch_estimate("device_sketch").cast("double"))
 
 
+def hourly_rollup(telemetry: DataFrame, lg_k: int = config.SKETCH_LG_K) -> DataFrame:
+    """The hourly rollup over the default dimensions."""
+    return rollup(telemetry, 3600, None, lg_k)
+
+
 def build_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rollup of telemetry with event counts, time spent and a mergeable distinct-device sketch."""
     return hourly_rollup(load_telemetry(spark, root))

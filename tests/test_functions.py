@@ -116,3 +116,13 @@ def test_delete_keys_keeps_other_rows_and_removed_copy(spark):
     kept, removed = delete_keys(target, keys, ["k"])
     assert [r.k for r in kept.collect()] == ["b"]
     assert [r.k for r in removed.collect()] == ["a"]
+
+
+def test_collect_merged_folds_in_order(spark):
+    df = spark.createDataFrame(
+        [("u", 2, {"a": 2.0, "b": 1.0}, ["x"]), ("u", 1, {"a": 1.0}, ["w"]), ("v", 1, None, None)],
+        "k string, t int, m map<string,double>, l array<string>",
+    )
+    rows = {r.k: r for r in maps.collect_merged(df, ["k"], ["m"], ["l"], order="t").collect()}
+    assert rows["u"].m == {"a": 2.0, "b": 1.0} and rows["u"].l == ["w", "x"]
+    assert rows["v"].l == []

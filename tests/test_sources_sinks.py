@@ -94,3 +94,27 @@ def test_publish_to_files_on_a_dry_run(spark):
     sinks.publish_events(df, path=os.path.join(d, "out"))
     lines = spark.read.text(os.path.join(d, "out")).collect()
     assert [json.loads(r.value) for r in lines] == [{"k": "a", "n": 1}]
+
+
+def test_consolidate_metric_files_fills_gaps_in_order(spark):
+    from chalkline.plans.engagement import consolidate_metric_files
+
+    d = _folder()
+    for name, rows in (("DAU", [("2024-01-01", 5), ("2024-01-02", 6)]), ("New_Users", [("2024-01-02", 1)])):
+        with open(os.path.join(d, f"{name}.csv"), "w") as f:
+            f.write("date,count\n" + "".join(f"{a},{b}\n" for a, b in rows))
+    wide = consolidate_metric_files(spark, os.path.join(d, "*.csv"), ["DAU", "New_Users", "Launched"])
+    assert wide.columns == ["date", "DAU", "New_Users", "Launched"]
+    assert [tuple(r)[1:] for r in wide.collect()] == [(5, 0, 0), (6, 1, 0)]
+
+
+def test_daily_rollup_with_chosen_dimensions(spark, sf0001):
+    from chalkline.plans.series import rollup
+
+    t = spark.read.parquet(os.path.join(sf0001, "telemetry.parquet"))
+    r = rollup(t, 86400, ["producer"])
+    assert r.columns[:2] == ["hour", "producer"]
+    total = r.agg(F.sum("total_count")).first()[0]
+    # a message counts once per (day, producer); copies in one group never add
+    per_group = t.select(F.floor(F.col("ets") / 86_400_000).alias("d"), F.col("context.pdata.id").alias("p"), "mid")
+    assert total == per_group.distinct().count()
