@@ -19,15 +19,16 @@ from chalkline.plans.telemetry import Pred, cond, flat_telemetry, sql_literal
 from chalkline.sources.sinks import append_history
 from chalkline.sources.tables import read_csv_reports
 
-def APP():
+
+def app():
     return cond(context_pdata_id=config.APP, context_pdata_pid=config.APP_PID)
 
 
-def APP_ID():
+def app_id():
     return cond(context_pdata_id=config.APP)
 
 
-def PORTAL():
+def portal():
     return cond(context_pdata_id=config.PORTAL)
 
 
@@ -53,69 +54,69 @@ def _t(name, pred):
     return Metric(name, pred, distinct=False)
 
 
-def NEW_USERS():
-    return APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="onboarding-language-setting", context_env="onboarding")
+def new_users():
+    return app() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="onboarding-language-setting", context_env="onboarding")
 
 
-def SAW_USER_TYPE():
-    return APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="user-type-selection", context_env="onboarding")
+def saw_user_type():
+    return app() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="user-type-selection", context_env="onboarding")
 
 
-def SAW_ONBOARDING():
-    return APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="profile-settings", context_env="onboarding")
+def saw_onboarding():
+    return app() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="profile-settings", context_env="onboarding")
 
 
-def ONBOARDING_FINISHED():
-    return APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="profile-attribute-population")
+def onboarding_finished():
+    return app() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="profile-attribute-population")
 
 
-def LANDED_ON_LIBRARY():
-    return APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid=("library", "resources"), context_env="home")
+def landed_on_library():
+    return app() & cond(eid="IMPRESSION", edata_type="view", edata_pageid=("library", "resources"), context_env="home")
 
 
-def TAPPED_TEXTBOOK():
-    return APP() & cond(eid="INTERACT", context_env="home", edata_pageid="library", edata_type="TOUCH",
+def tapped_textbook():
+    return app() & cond(eid="INTERACT", context_env="home", edata_pageid="library", edata_type="TOUCH",
                                  edata_subtype="content-clicked", object_type=TEXTBOOK_TYPES)
 
 
-def TAPPED_CONTENT():
-    return APP() & cond(eid="INTERACT", context_env="home", edata_pageid="collection-detail", edata_type="TOUCH",
+def tapped_content():
+    return app() & cond(eid="INTERACT", context_env="home", edata_pageid="collection-detail", edata_type="TOUCH",
                                 edata_subtype="content-clicked", object_type=CONTENT_TYPES)
 
 
-def TAPPED_QR():
-    return APP() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype="tab-clicked", edata_pageid="qr-code-scanner")
+def tapped_qr():
+    return app() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype="tab-clicked", edata_pageid="qr-code-scanner")
 
 
-def SEARCH_CLICKED():
-    return APP_ID() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype=("search-button-clicked", "search-buttonclicked"))
+def search_clicked():
+    return app_id() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype=("search-button-clicked", "search-buttonclicked"))
 
 
-def OVERALL_PLAY():
-    return APP_ID() & cond(eid="START", edata_type="content", context_env=("contentplayer", "ContentPlayer"))
+def overall_play():
+    return app_id() & cond(eid="START", edata_type="content", context_env=("contentplayer", "ContentPlayer"))
 
 
-def ONBOARDING_METRICS():
+def onboarding_metrics():
     """Daily app metrics in report order: onboarding, then taps, scans and plays below."""
     return [
-        _u("DAU", APP()),
-        _u("Launched", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_pageid="splash", context_env="home")),
-        _u("New_Users", NEW_USERS()),
-        _u("Saw_User_Type", SAW_USER_TYPE()),
-        _u("Saw_Permission_Screen", APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="permission")),
-        _u("Saw_Onboarding", SAW_ONBOARDING()),
-        _u("Onboarding_Finished", ONBOARDING_FINISHED()),
-        _u("Finished_Manual_Onboarding", ONBOARDING_FINISHED() & cond(edata_pageid="profile-settings", context_env="onboarding")),
-        _u("Saw_Location_Ask", APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="district-mapping")),
-        _u("Submitted_Location_Ask", APP() & cond(eid="INTERACT", edata_type="location-changed", edata_pageid="district-mapping",
+        _u("DAU", app()),
+        _u("Launched", app() & cond(eid="INTERACT", edata_type="OTHER", edata_pageid="splash", context_env="home")),
+        _u("New_Users", new_users()),
+        _u("Saw_User_Type", saw_user_type()),
+        _u("Saw_Permission_Screen", app() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="permission")),
+        _u("Saw_Onboarding", saw_onboarding()),
+        _u("Onboarding_Finished", onboarding_finished()),
+        _u("Finished_Manual_Onboarding", onboarding_finished() & cond(edata_pageid="profile-settings", context_env="onboarding")),
+        _u("Saw_Location_Ask", app() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="district-mapping")),
+        _u("Submitted_Location_Ask", app() & cond(eid="INTERACT", edata_type="location-changed", edata_pageid="district-mapping",
                                                edata_id="submit-clicked")),
-        _u("Landed_On_Library", LANDED_ON_LIBRARY()),
+        _u("Landed_On_Library", landed_on_library()),
     ]
 
 
-def SESSION_METRICS():
+def session_metrics():
     """Session metrics count the session id, not the device."""
-    return [_u("Unique_Device_Session", APP()), _t("Total_Device_Session", APP())]
+    return [_u("Unique_Device_Session", app()), _t("Total_Device_Session", app())]
 
 
 ONBOARDING_ORDER = [
@@ -125,77 +126,77 @@ ONBOARDING_ORDER = [
 ]
 
 
-def TAP_METRICS():
+def tap_metrics():
     return [
-        _u("Unique_Tapped_On_Textbook", TAPPED_TEXTBOOK()),
-        _t("Total_Tapped_On_Textbook", TAPPED_TEXTBOOK()),
-        _u("Unique_Tapped_Content", TAPPED_CONTENT()),
-        _t("Total_Tapped_Content", TAPPED_CONTENT()),
-        _u("Unique_Tapped_Qr", TAPPED_QR()),
-        _t("Total_Tapped_Qr", TAPPED_QR()),
-        _u("search_button_clicked_unique_did", SEARCH_CLICKED()),
-        _t("search_button_clicked_total_did", SEARCH_CLICKED()),
+        _u("Unique_Tapped_On_Textbook", tapped_textbook()),
+        _t("Total_Tapped_On_Textbook", tapped_textbook()),
+        _u("Unique_Tapped_Content", tapped_content()),
+        _t("Total_Tapped_Content", tapped_content()),
+        _u("Unique_Tapped_Qr", tapped_qr()),
+        _t("Total_Tapped_Qr", tapped_qr()),
+        _u("search_button_clicked_unique_did", search_clicked()),
+        _t("search_button_clicked_total_did", search_clicked()),
     ]
 
 
-def SCAN_METRICS():
+def scan_metrics():
     return [
-        _u("Saw_Result", APP() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="dial-code-scan-result")),
-        _u("Scan_UTM_Info", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="utm-info", edata_pageid="qr-code-scanner")),
-        _u("Scan_Initiate", APP() & cond(eid="IMPRESSION", edata_type="view", edata_subtype="qr-code-scan-initiate")),
-        _u("Scan_Success", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-scan-success")),
-        _u("Scan_Cancelled", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-scan-cancelled")),
-        _u("Scan_Comming_Soon", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-comingsoon")),
-        _u("Scan_Invalid", APP() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-invalid")),
+        _u("Saw_Result", app() & cond(eid="IMPRESSION", edata_type="view", edata_pageid="dial-code-scan-result")),
+        _u("Scan_UTM_Info", app() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="utm-info", edata_pageid="qr-code-scanner")),
+        _u("Scan_Initiate", app() & cond(eid="IMPRESSION", edata_type="view", edata_subtype="qr-code-scan-initiate")),
+        _u("Scan_Success", app() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-scan-success")),
+        _u("Scan_Cancelled", app() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-scan-cancelled")),
+        _u("Scan_Comming_Soon", app() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-comingsoon")),
+        _u("Scan_Invalid", app() & cond(eid="INTERACT", edata_type="OTHER", edata_subtype="qr-code-invalid")),
     ]
 
 
-def PLAY_METRICS():
+def play_metrics():
     return [
-        _u("Tapped_On_Play", APP_ID() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype=("play-online", "play-from-device"))),
-        _u("Unique_Overall_Play", OVERALL_PLAY()),
-        _t("Total_Overall_Play", OVERALL_PLAY()),
-        _u("Content_Play_End", APP_ID() & cond(eid="END", edata_pageid="player-Endpage")
+        _u("Tapped_On_Play", app_id() & cond(eid="INTERACT", edata_type="TOUCH", edata_subtype=("play-online", "play-from-device"))),
+        _u("Unique_Overall_Play", overall_play()),
+        _t("Total_Overall_Play", overall_play()),
+        _u("Content_Play_End", app_id() & cond(eid="END", edata_pageid="player-Endpage")
            & Pred("coalesce(array_contains(context_cdata_type, 'PlayerLaunch'), false)")),
-        _u("Content_Play_Cancel", APP_ID() & cond(eid="INTERRUPT", edata_type="OTHER", context_env="contentplayer")
+        _u("Content_Play_Cancel", app_id() & cond(eid="INTERRUPT", edata_type="OTHER", context_env="contentplayer")
            & Pred("edata_pageid IS NOT NULL")),
-        _u("Download_Initiate", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Initiate")),
-        _u("Download_Cancelled", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Cancel")),
-        _u("Download_Success", APP() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Success")),
+        _u("Download_Initiate", app() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Initiate")),
+        _u("Download_Cancelled", app() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Cancel")),
+        _u("Download_Success", app() & cond(eid="INTERACT", edata_type="OTHER", context_env="sdk", edata_subtype="ContentDownload-Success")),
     ]
 
 
-def TAP_NEW():
-    return APP() & cond(eid="INTERACT", context_env=("home", "search"), edata_type=("TOUCH", "select-content")) & Pred(
+def tap_new():
+    return app() & cond(eid="INTERACT", context_env=("home", "search"), edata_type=("TOUCH", "select-content")) & Pred(
         "edata_subtype = 'content-clicked' OR edata_subtype IS NULL"
     )
 
 
-def CONTENT_TAP_METRICS():
+def revised_tap_metric_defs():
     return [
-        _u("Unique_Tapped_On_Textbook_New", TAP_NEW() & cond(edata_pageid=("library", "category-results"), object_type=TEXTBOOK_TYPES)),
-        _t("Total_Tapped_On_Textbook_New", TAP_NEW() & cond(edata_pageid=("library", "category-results"), object_type=TEXTBOOK_TYPES)),
-        _u("Unique_Tapped_Content_New", TAP_NEW() & cond(edata_pageid=("collection-detail", "category-results"), object_type=CONTENT_TYPES)),
-        _t("Total_Tapped_Content_New", TAP_NEW() & cond(edata_pageid=("collection-detail", "category-results"), object_type=CONTENT_TYPES)),
+        _u("Unique_Tapped_On_Textbook_New", tap_new() & cond(edata_pageid=("library", "category-results"), object_type=TEXTBOOK_TYPES)),
+        _t("Total_Tapped_On_Textbook_New", tap_new() & cond(edata_pageid=("library", "category-results"), object_type=TEXTBOOK_TYPES)),
+        _u("Unique_Tapped_Content_New", tap_new() & cond(edata_pageid=("collection-detail", "category-results"), object_type=CONTENT_TYPES)),
+        _t("Total_Tapped_Content_New", tap_new() & cond(edata_pageid=("collection-detail", "category-results"), object_type=CONTENT_TYPES)),
     ]
 
 
-def PORTAL_PLAY():
-    return PORTAL() & cond(eid="START", edata_type="content", edata_mode="play")
+def portal_play():
+    return portal() & cond(eid="START", edata_type="content", edata_mode="play")
 
 
-def PORTAL_METRICS():
+def portal_metrics():
     mobile = Pred("arrays_overlap(context_cdata_id, array('Mobile', 'mobile', 'tab', 'Tab'))")
     desktop = Pred("arrays_overlap(context_cdata_id, array('Desktop', 'pc', 'Pc', 'PC'))")
     device = Pred("arrays_overlap(context_cdata_type, array('Device', 'DeviceType'))")
     return [
-        _u("Unique_Devices_Portal", PORTAL()),
-        _u("Unique_Device_Scan_Web", PORTAL() & cond(eid="IMPRESSION", edata_pageid="get-dial")),
-        _u("Unique_Device_Play_Via_Scan", PORTAL_PLAY() & Pred("coalesce(array_contains(context_cdata_type, 'DialCode'), false)")),
-        _u("Unique_Device_Play_Content", PORTAL_PLAY()),
-        _t("Total_Device_Play_Content", PORTAL_PLAY()),
-        _u("Unique_Mobile_Device", PORTAL() & mobile & device),
-        _u("Unique_Desktop_Device", PORTAL() & desktop & device),
+        _u("Unique_Devices_Portal", portal()),
+        _u("Unique_Device_Scan_Web", portal() & cond(eid="IMPRESSION", edata_pageid="get-dial")),
+        _u("Unique_Device_Play_Via_Scan", portal_play() & Pred("coalesce(array_contains(context_cdata_type, 'DialCode'), false)")),
+        _u("Unique_Device_Play_Content", portal_play()),
+        _t("Total_Device_Play_Content", portal_play()),
+        _u("Unique_Mobile_Device", portal() & mobile & device),
+        _u("Unique_Desktop_Device", portal() & desktop & device),
     ]
 
 
@@ -217,30 +218,30 @@ def _finish(df: DataFrame) -> DataFrame:
     return df.orderBy("date", "metric_order").drop("metric_order")
 
 
-def onboarding_metrics(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
-    by_device = daily_metric_rows(events, spark, ONBOARDING_METRICS(), start, end, order=ONBOARDING_ORDER)
-    by_session = daily_metric_rows(events, spark, SESSION_METRICS(), start, end, entity="context_sid", order=ONBOARDING_ORDER)
+def onboarding_rows(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
+    by_device = daily_metric_rows(events, spark, onboarding_metrics(), start, end, order=ONBOARDING_ORDER)
+    by_session = daily_metric_rows(events, spark, session_metrics(), start, end, entity="context_sid", order=ONBOARDING_ORDER)
     return by_device.unionByName(by_session)
 
 
 def engagement_onboarding_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily app-activity and onboarding counts: one row per UTC date and metric."""
-    return _finish(onboarding_metrics(spark, flat_telemetry(spark, root), start, end))
+    return _finish(onboarding_rows(spark, flat_telemetry(spark, root), start, end))
 
 
 def engagement_tap_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily app tap metrics for textbooks, content, the QR tab and the search button."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, TAP_METRICS(), start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, tap_metrics(), start, end))
 
 
 def engagement_scan_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily counts of app devices at each QR-scan outcome."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, SCAN_METRICS(), start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, scan_metrics(), start, end))
 
 
 def engagement_play_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily app play, play-end, cancel and download counts."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, PLAY_METRICS(), start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, play_metrics(), start, end))
 
 
 TAP_ORDER = [
@@ -262,9 +263,9 @@ DAILY_ORDER = ONBOARDING_ORDER + TAP_ORDER + SCAN_ORDER + PLAY_ORDER
 
 def daily_report(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
     """All 36 daily app metrics, one scan of the device metrics and one of the session metrics."""
-    device_metrics = ONBOARDING_METRICS() + TAP_METRICS() + SCAN_METRICS() + PLAY_METRICS()
+    device_metrics = onboarding_metrics() + tap_metrics() + scan_metrics() + play_metrics()
     by_device = daily_metric_rows(events, spark, device_metrics, start, end, order=DAILY_ORDER)
-    by_session = daily_metric_rows(events, spark, SESSION_METRICS(), start, end, entity="context_sid", order=DAILY_ORDER)
+    by_session = daily_metric_rows(events, spark, session_metrics(), start, end, entity="context_sid", order=DAILY_ORDER)
     return by_device.unionByName(by_session)
 
 
@@ -314,39 +315,39 @@ def consolidate_metrics(metric_rows: DataFrame, names: list[str]) -> DataFrame:
 
 def content_tap_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Revised daily tap metrics that also count the search pages and a missing subtype."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, CONTENT_TAP_METRICS(), start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, revised_tap_metric_defs(), start, end))
 
 
 def portal_funnel(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Daily portal funnel: devices by kind, QR landing, plays via QR, and plays."""
-    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, PORTAL_METRICS(), start, end))
+    return _finish(daily_metric_rows(flat_telemetry(spark, root), spark, portal_metrics(), start, end))
 
 
-def ELIGIBLE():
-    return APP_ID() & cond(eid=("INTERACT", "START", "END", "IMPRESSION"))
+def funnel_eligible():
+    return app_id() & cond(eid=("INTERACT", "START", "END", "IMPRESSION"))
 
 
 FUNNEL_STEP_NAMES = ["New_Users", "Saw_User_Type", "Saw_Onboarding", "Onboarding_Complete", "Landed_On_Library",
                      "Tapped_QR_Icon", "Tapped_Textbook", "Overall_Play_new"]
 
 
-def FUNNEL_STEPS():
+def funnel_steps():
     return {
-        "New_Users": NEW_USERS(),
-        "Saw_User_Type": SAW_USER_TYPE(),
-        "Saw_Onboarding": SAW_ONBOARDING(),
-        "Onboarding_Complete": ONBOARDING_FINISHED(),
-        "Landed_On_Library": LANDED_ON_LIBRARY(),
-        "Tapped_QR_Icon": TAPPED_QR(),
-        "Tapped_Textbook": TAPPED_TEXTBOOK() & cond(object_type="Digital Textbook"),
-        "Overall_Play_new": OVERALL_PLAY(),
+        "New_Users": new_users(),
+        "Saw_User_Type": saw_user_type(),
+        "Saw_Onboarding": saw_onboarding(),
+        "Onboarding_Complete": onboarding_finished(),
+        "Landed_On_Library": landed_on_library(),
+        "Tapped_QR_Icon": tapped_qr(),
+        "Tapped_Textbook": tapped_textbook() & cond(object_type="Digital Textbook"),
+        "Overall_Play_new": overall_play(),
     }
 
 
 def first_time_user_funnel_rows(spark: SparkSession, events: DataFrame, start, end, version: str) -> DataFrame:
-    eligible = ELIGIBLE() & Pred(f"context_pdata_ver = {sql_literal(version)} AND context_did IS NOT NULL")
+    eligible = funnel_eligible() & Pred(f"context_pdata_ver = {sql_literal(version)} AND context_did IS NOT NULL")
     e = events.where(ets_between_sql(start, end)).where(str(eligible))
-    steps = FUNNEL_STEPS()
+    steps = funnel_steps()
     per_device = spark.sql(
         "SELECT date, context_did, "
         + ", ".join(f"max(CASE WHEN {p} THEN 1 ELSE 0 END) AS {n}" for n, p in steps.items())
