@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.config import SKETCH_LG_K
-from chalkline.operators.joins import join_null_safe
 
 
 def group_metrics(df: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataFrame:
@@ -51,13 +50,14 @@ def conditional_counts(
     rows; total metrics count matching rows with a non-null entity, where rows
     sharing a ``message`` id count once.
 
-    Plan: the predicates become 0/1 flag columns in one projection; (1) per
-    (keys, entity, message) the flags are OR-ed, which removes re-delivered
-    copies of a message (hash-partitioned by message id, so even a hot entity
-    spreads evenly); (2) distinct metrics are OR-ed per (keys, entity) with
-    map-side partial aggregation absorbing hot entities, and total metrics
-    are OR-ed per (keys, message); (3) per keys the rows are summed and the
-    two small per-key results joined. Spark's own
+    Plan, one scan and one chain of aggregates: the predicates become 0/1
+    flag columns in one projection; (1) per (keys, message) the copies of a
+    message are reduced on a message-id hash (even spread, however hot a
+    device), OR-ing the total flags and listing the devices the copies name;
+    (2) the list is exploded, the totals kept on its first device only; (3)
+    per (keys, entity) distinct flags are OR-ed and totals summed, with
+    map-side partial aggregation absorbing hot entities; (4) per keys the
+    rows are summed. Without total metrics, steps 1-2 are skipped. Spark's own
     multi-distinct expansion (one row copy per distinct aggregate) never
     happens. The catalogue is handed to Spark as SQL text, so a plan of dozens
     of metrics is built with a handful of calls.
@@ -72,35 +72,34 @@ def conditional_counts(
     distinct = [m.name for m in metrics if m.distinct or message is None]
     totals = [m.name for m in metrics if not m.distinct and message is not None]
     if totals:
-        cols = ", ".join(_q(c) for c in ids)
-        base = spark.sql(
-            f"SELECT {cols}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in names)} FROM {{base}} GROUP BY {cols}",
-            base=base,
-        )
-    parts = []
-    if distinct:
-        per_entity = spark.sql(
-            f"SELECT {k}, {_q(entity)}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in distinct)} "
-            f"FROM {{base}} GROUP BY {k}, {_q(entity)}",
-            base=base,
-        )
-        parts.append(spark.sql(
-            f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in distinct)} FROM {{t}} GROUP BY {k}",
-            t=per_entity,
-        ))
-    if totals:
-        # a message counts once per key even when its copies name different entities
+        # one row per (keys, message): totals OR-ed over its copies, and the
+        # devices its copies name, each with their own flags
+        fields = ", ".join([f"'e', {_q(entity)}", *(f"'{n}', {_q(n)}" for n in distinct)])
         per_message = spark.sql(
-            f"SELECT {k}, {_q(message)}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in totals)} "
-            f"FROM {{base}} WHERE {' OR '.join(f'{_q(n)} = 1' for n in totals)} GROUP BY {k}, {_q(message)}",
+            f"SELECT {k}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in totals)}, "
+            f"collect_list(named_struct({fields})) AS ents "
+            f"FROM {{base}} GROUP BY {k}, {_q(message)}",
             base=base,
         )
-        parts.append(spark.sql(
-            f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in totals)} FROM {{t}} GROUP BY {k}",
+        # each message adds its totals once (on its first device) and its
+        # distinct flags to every device it names
+        base = spark.sql(
+            f"SELECT {k}, x.e AS {_q(entity)}, "
+            + ", ".join([*(f"x.{_q(n)} AS {_q(n)}" for n in distinct),
+                         *(f"CASE WHEN pos = 0 THEN {_q(n)} ELSE 0 END AS {_q(n)}" for n in totals)])
+            + " FROM {t} LATERAL VIEW posexplode(ents) p AS pos, x",
             t=per_message,
-        ))
-    out = parts[0] if len(parts) == 1 else join_null_safe(parts[0], parts[1], keys, "full")
-    return out.select(*keys, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+        )
+    per_entity_aggs = ", ".join(
+        f"{'max' if n in distinct else 'sum'}({_q(n)}) AS {_q(n)}" for n in names
+    )
+    per_entity = spark.sql(
+        f"SELECT {k}, {_q(entity)}, {per_entity_aggs} FROM {{base}} GROUP BY {k}, {_q(entity)}", base=base
+    )
+    return spark.sql(
+        f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in names)} FROM {{t}} GROUP BY {k}",
+        t=per_entity,
+    )
 
 
 def long_metrics(wide: DataFrame, keys: list[str], names: list[str], name_col: str = "metric", value_col: str = "value") -> DataFrame:
