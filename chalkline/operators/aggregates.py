@@ -102,6 +102,39 @@ def conditional_counts(
     )
 
 
+def message_and_entity_counts(df: DataFrame, keys: list[str], message: str = "mid", entity: str = "did") -> DataFrame:
+    """Per keys: distinct messages, distinct messages naming an entity, and distinct non-null entities.
+
+    One chain over one scan: per (keys, message) the copies are reduced on a
+    message-id hash and the entities they name are listed; the list is
+    exploded with the message counts kept on its first element; per (keys,
+    entity) and then per keys the rows are summed, partial aggregation
+    absorbing hot entities. A null key is a group of its own.
+    """
+    spark = df.sparkSession
+    k = ", ".join(_q(c) for c in keys)
+    per_message = spark.sql(
+        f"SELECT {k}, max({_q(entity)} IS NOT NULL) AS has_entity, collect_set({_q(entity)}) AS ents "
+        f"FROM {{df}} GROUP BY {k}, {_q(message)}",
+        df=df,
+    )
+    spread = spark.sql(
+        f"SELECT {k}, x AS entity, CASE WHEN coalesce(pos, 0) = 0 THEN 1 ELSE 0 END AS msg, "
+        f"CASE WHEN coalesce(pos, 0) = 0 AND has_entity THEN 1 ELSE 0 END AS msg_entity "
+        f"FROM {{t}} LATERAL VIEW OUTER posexplode(ents) p AS pos, x",
+        t=per_message,
+    )
+    per_entity = spark.sql(
+        f"SELECT {k}, entity, sum(msg) AS msg, sum(msg_entity) AS msg_entity FROM {{t}} GROUP BY {k}, entity",
+        t=spread,
+    )
+    return spark.sql(
+        f"SELECT {k}, CAST(sum(msg) AS BIGINT) AS messages, CAST(sum(msg_entity) AS BIGINT) AS messages_with_entity, "
+        f"CAST(count(entity) AS BIGINT) AS entities FROM {{t}} GROUP BY {k}",
+        t=per_entity,
+    )
+
+
 def long_metrics(wide: DataFrame, keys: list[str], names: list[str], name_col: str = "metric", value_col: str = "value") -> DataFrame:
     """Wide metric columns to (keys, metric, value) rows."""
     return wide.unpivot(keys, names, name_col, value_col)

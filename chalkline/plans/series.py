@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.functions.dates import ntz_from_epoch_seconds, utc_date_of_ts
-from chalkline.operators.aggregates import distinct_count, merge_sketches, sketch
+from chalkline.operators.aggregates import distinct_count, merge_sketches, message_and_entity_counts, sketch
 from chalkline.operators.timeseries import bucket_grid as local_bucket_grid
 from chalkline.operators.timeseries import with_local_bucket
 from chalkline.operators.windows import keep_best
@@ -126,9 +126,9 @@ def event_series_2h(spark: SparkSession, root: str, start=config.DEFAULT_START,
         "mid", "ets", F.col("context.pdata.id").alias("producer"), F.col("context.did").alias("did")
     ).filter(F.col("producer").isin(list(config.PRODUCERS)))
     e = local_bucket_counts(t, width, start, end, offset)
-    events = distinct_count(e, ["bucket", "producer"], "mid", "events")
-    devices = distinct_count(e, ["bucket", "producer"], "did", "devices")
-    counts = events.join(devices, on=["bucket", "producer"], how="full")
+    counts = message_and_entity_counts(e, ["bucket", "producer"], "mid", "did").select(
+        "bucket", "producer", F.col("messages").alias("events"), F.col("entities").alias("devices")
+    )
     grid = bucket_grid(spark, width, start, end, offset).select(
         "bucket", F.explode(F.array(*[F.lit(p) for p in config.PRODUCERS])).alias("producer")
     )

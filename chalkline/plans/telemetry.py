@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.functions.dates import epoch_ms_of_date
-from chalkline.operators.aggregates import distinct_count, entity_flags
+from chalkline.operators.aggregates import entity_flags, message_and_entity_counts
 from chalkline.operators.filters import flatten_events
-from chalkline.operators.joins import join_null_safe
 from chalkline.sources.tables import read_table
 
 QR_OBJECT_TYPES = ("DialCode", "dialcode", "qr", "Qr")
@@ -114,21 +113,17 @@ def device_flags(spark: SparkSession, root: str) -> DataFrame:
 def distinct_devices_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Per channel (null is a group): exact distinct devices, events with a device, and all events.
 
-    Copies of a message count once: messages are reduced per (channel,
-    message) on a message-id hash; devices are counted in two stages, so a
-    hot device never sends all its rows to one task.
+    Copies of a message count once: one chain of aggregates over one scan
+    (``message_and_entity_counts``), so a hot device never sends all its
+    rows to one task.
     """
     t = load_telemetry(spark, root).select(
         F.col("context.channel").alias("channel"), F.col("context.did").alias("did"), "mid"
     )
-    per_msg = t.groupBy("channel", "mid").agg(F.max(F.col("did").isNotNull()).alias("has_device"))
-    events = per_msg.groupBy("channel").agg(
-        F.count_if("has_device").alias("device_events"), F.count("*").alias("events")
-    )
-    devices = distinct_count(t, ["channel"], "did", "devices")
-    return join_null_safe(events, devices, ["channel"], "left").select(
-        "channel", F.coalesce("devices", F.lit(0)).cast("long").alias("devices"),
-        F.col("device_events").cast("long").alias("device_events"), F.col("events").cast("long").alias("events"),
+    counts = message_and_entity_counts(t, ["channel"], "mid", "did")
+    return counts.select(
+        "channel", F.col("entities").alias("devices"), F.col("messages_with_entity").alias("device_events"),
+        F.col("messages").alias("events"),
     )
 
 
