@@ -22,6 +22,7 @@ from chalkline import config
 from chalkline.functions.dates import truncate_to_second, utc_date_of_ts
 from chalkline.functions.maps import flag_completed, flag_svg_template, prune_status_map, status_map_changed
 from chalkline.plans.courses import normalise_batch_dates
+from chalkline.session import checkpoint_dir
 from chalkline.sources.sinks import publish_events, upsert
 from chalkline.sources.tables import read_table
 
@@ -208,10 +209,14 @@ def reconcile(enrolments: DataFrame, batches: DataFrame, leaves: DataFrame, cons
     Returns (metric rows, patched enrolment table, certificate requests).
     Certificate requests see the completions backfilled by this run.
     """
-    prog = progress(enrolments, leaves)
+    checkpoint_dir(enrolments.sparkSession)
+    # the progress rows and the patches feed several branches (counts, upserts,
+    # audits); checkpointing them to the shared folder computes each once and
+    # cuts the lineage the after-audit would otherwise replay
+    prog = progress(enrolments, leaves).checkpoint(eager=True)
     progress_patch = prog.filter("status_map_changed").select(*KEY, "contentstatus")
-    completions = completion_patch(prog, consumption, batches)
-    dates = enrol_date_patch(enrolments, consumption, batches)
+    completions = completion_patch(prog, consumption, batches).checkpoint(eager=True)
+    dates = enrol_date_patch(enrolments, consumption, batches).checkpoint(eager=True)
     after_completion = upsert(upsert(enrolments, progress_patch, KEY), completions, KEY)
     requests = certificate_requests(after_completion, batches, as_of)
     patched = upsert(after_completion, dates, KEY)
@@ -233,7 +238,9 @@ def reconcile(enrolments: DataFrame, batches: DataFrame, leaves: DataFrame, cons
 def enrolment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The reconciliation job's counts: audit before, repairs applied, audit after."""
     e, b, lv, c = _tables(spark, root)
-    metrics, _, _ = reconcile(e, b, lv, c)
+    checkpoint_dir(spark)
+    # the course leaves are parsed from JSON once and reused by every audit
+    metrics, _, _ = reconcile(e, b, lv.checkpoint(eager=True), c)
     return metrics
 
 
