@@ -196,25 +196,26 @@ def training_dashboard(spark: SparkSession, root: str, start=config.DEFAULT_STAR
         F.col("edata.pageid").alias("pageid"), F.col("edata.mode").alias("mode"), F.col("object.rollup.l1").alias("course"),
     )
     e = local_bucket_counts(t, width, start, end, offset)
-    otp = e.filter((F.col("pageid") == "otp")).select(
-        "bucket", F.concat(F.lit("OTP_"), F.coalesce("element", F.lit("unknown"))).alias("metric"), "mid"
-    )
-    plays = e.filter((F.col("eid") == "START") & (F.col("etype") == "content") & (F.col("mode") == "play")
-                     & (F.coalesce(F.length("course"), F.lit(0)) > 0)).select("bucket", F.lit("Course_Play").alias("metric"), "mid")
-    regs = e.filter((F.col("eid") == "IMPRESSION") & (F.col("pageid") == "splash") & (F.col("env") == "onboarding")).select(
-        "bucket", F.lit("Registration_Count").alias("metric"), "mid"
-    )
-    counts = distinct_count(otp.unionByName(plays).unionByName(regs), ["bucket", "metric"], "mid", "value")
-    users = distinct_count(
-        e.withColumn("metric", F.concat(F.lit("Users_"), F.coalesce("actor_type", F.lit("Not_Available_Signin_Type")))),
-        ["bucket", "metric"], "actor_id", "value",
-    )
+    # each event may feed several metrics: label it once per metric it meets,
+    # with the value that metric counts (message id, or actor for users)
+    labelled = e.selectExpr("bucket", """inline(filter(array(
+        named_struct('metric', CASE WHEN pageid = 'otp' THEN concat('OTP_', coalesce(element, 'unknown')) END, 'v', mid),
+        named_struct('metric', CASE WHEN eid = 'START' AND etype = 'content' AND mode = 'play'
+                                    AND coalesce(length(course), 0) > 0 THEN 'Course_Play' END, 'v', mid),
+        named_struct('metric', CASE WHEN eid = 'IMPRESSION' AND pageid = 'splash' AND env = 'onboarding'
+                                    THEN 'Registration_Count' END, 'v', mid),
+        named_struct('metric', CASE WHEN actor_id IS NOT NULL
+                                    THEN concat('Users_', coalesce(actor_type, 'Not_Available_Signin_Type')) END,
+                     'v', actor_id)
+      ), x -> x.metric IS NOT NULL))""")
+    counts = distinct_count(labelled, ["bucket", "metric"], "v", "value")
     grid = bucket_grid(spark, width, start, end, offset).select(
         "bucket", F.explode(F.array(F.lit("Course_Play"), F.lit("Registration_Count"))).alias("metric")
     )
-    fixed = grid.join(counts, on=["bucket", "metric"], how="left").fillna(0, subset=["value"])
-    other = counts.filter(~F.col("metric").isin("Course_Play", "Registration_Count")).unionByName(users)
-    return fixed.unionByName(other).select(
+    # zero rows for the fixed metrics of every bucket, merged with the counts by max
+    zeros = grid.withColumn("value", F.lit(0).cast("long"))
+    filled = counts.unionByName(zeros).groupBy("bucket", "metric").agg(F.max("value").alias("value"))
+    return filled.select(
         ntz_from_epoch_seconds("bucket").alias("bucket_start"), "metric", F.col("value").cast("long").alias("value")
     ).orderBy("bucket_start", "metric")
 
