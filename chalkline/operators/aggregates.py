@@ -26,11 +26,14 @@ def count_unique(df: DataFrame, keys: list[str], col: str) -> DataFrame:
 @dataclass(frozen=True)
 class Metric:
     """A named count: rows meeting ``predicate`` (Spark SQL text), counted as
-    distinct entities (``distinct=True``) or as distinct messages (``distinct=False``)."""
+    distinct entities (``distinct=True``) or as distinct messages
+    (``distinct=False``, rows with a non-null entity only). ``entity`` names
+    the counted column when it is not the catalogue's default."""
 
     name: str
     predicate: str
     distinct: bool = True
+    entity: str | None = None
 
 
 def _q(name: str) -> str:
@@ -46,55 +49,74 @@ def conditional_counts(
 ) -> DataFrame:
     """Many named counts in one scan: one output column per metric.
 
-    Distinct metrics count distinct non-null ``entity`` values among matching
+    Distinct metrics count distinct non-null entity values among matching
     rows; total metrics count matching rows with a non-null entity, where rows
-    sharing a ``message`` id count once.
+    sharing a ``message`` id count once. Metrics may count different entity
+    columns (devices, sessions...).
 
     Plan, one scan and one chain of aggregates: the predicates become 0/1
     flag columns in one projection; (1) per (keys, message) the copies of a
     message are reduced on a message-id hash (even spread, however hot a
-    device), OR-ing the total flags and listing the devices the copies name;
-    (2) the list is exploded, the totals kept on its first device only; (3)
-    per (keys, entity) distinct flags are OR-ed and totals summed, with
-    map-side partial aggregation absorbing hot entities; (4) per keys the
-    rows are summed. Without total metrics, steps 1-2 are skipped. Spark's own
-    multi-distinct expansion (one row copy per distinct aggregate) never
-    happens. The catalogue is handed to Spark as SQL text, so a plan of dozens
-    of metrics is built with a handful of calls.
+    device), OR-ing the total flags and listing the entities the copies name;
+    (2) the list is exploded, once per entity column, with each total kept
+    on the message's first element only; (3) per (keys, entity column,
+    entity) distinct flags are OR-ed and totals summed, with map-side partial
+    aggregation absorbing hot entities; (4) per keys the rows are summed.
+    Spark's own multi-distinct expansion (one row copy per distinct
+    aggregate) never happens. The catalogue is handed to Spark as SQL text, so
+    a plan of dozens of metrics is built with a handful of calls.
     """
     spark = events.sparkSession
     names = [m.name for m in metrics]
-    flags = [f"CAST(coalesce({m.predicate}, false) AS INT) AS {_q(m.name)}" for m in metrics]
-    ids = [*keys, entity] + ([message] if message else [])
-    base = events.where(f"{_q(entity)} IS NOT NULL").selectExpr(*[_q(c) for c in ids], *flags)
-    base = base.where(" OR ".join(f"{_q(n)} = 1" for n in names))
+    ent_of = {m.name: (m.entity or entity) for m in metrics}
+    entities = list(dict.fromkeys(ent_of[n] for n in names))
+    flags = [f"CAST(coalesce({m.predicate}, false) AND {_q(ent_of[m.name])} IS NOT NULL AS INT) AS {_q(m.name)}"
+             for m in metrics]
+    cols = [*keys, *entities] + ([message] if message else [])
+    base = events.selectExpr(*[_q(c) for c in cols], *flags).where(" OR ".join(f"{_q(n)} = 1" for n in names))
     k = ", ".join(_q(c) for c in keys)
-    distinct = [m.name for m in metrics if m.distinct or message is None]
     totals = [m.name for m in metrics if not m.distinct and message is not None]
-    if totals:
+    distinct = [n for n in names if n not in totals]
+    if message is not None:
         # one row per (keys, message): totals OR-ed over its copies, and the
-        # devices its copies name, each with their own flags
-        fields = ", ".join([f"'e', {_q(entity)}", *(f"'{n}', {_q(n)}" for n in distinct)])
+        # entities its copies name, each with their own distinct flags
+        fields = ", ".join([*(f"'e{i}', {_q(e)}" for i, e in enumerate(entities)),
+                            *(f"'{n}', {_q(n)}" for n in distinct)])
         per_message = spark.sql(
-            f"SELECT {k}, {', '.join(f'max({_q(n)}) AS {_q(n)}' for n in totals)}, "
-            f"collect_list(named_struct({fields})) AS ents "
-            f"FROM {{base}} GROUP BY {k}, {_q(message)}",
+            f"SELECT {k}, {''.join(f'max({_q(n)}) AS {_q(n)}, ' for n in totals)}"
+            f"collect_list(named_struct({fields})) AS ents FROM {{base}} GROUP BY {k}, {_q(message)}",
             base=base,
         )
-        # each message adds its totals once (on its first device) and its
-        # distinct flags to every device it names
-        base = spark.sql(
-            f"SELECT {k}, x.e AS {_q(entity)}, "
-            + ", ".join([*(f"x.{_q(n)} AS {_q(n)}" for n in distinct),
-                         *(f"CASE WHEN pos = 0 THEN {_q(n)} ELSE 0 END AS {_q(n)}" for n in totals)])
-            + " FROM {t} LATERAL VIEW posexplode(ents) p AS pos, x",
+        spread = spark.sql(
+            f"SELECT {k}, pos, x.*{''.join(f', {_q(n)}' for n in totals)} "
+            f"FROM {{t}} LATERAL VIEW posexplode(ents) p AS pos, x",
             t=per_message,
         )
-    per_entity_aggs = ", ".join(
-        f"{'max' if n in distinct else 'sum'}({_q(n)}) AS {_q(n)}" for n in names
-    )
+        first = "pos = 0"
+    else:
+        spread = base.selectExpr(*[_q(c) for c in keys], *[f"{_q(e)} AS e{i}" for i, e in enumerate(entities)],
+                                 *[_q(n) for n in names])
+        first = "true"
+    # one row per element and entity column; a metric is non-zero only in the
+    # rows of its own entity column, a total only on the message's first element
+    structs = []
+    for i, e in enumerate(entities):
+        parts = [f"'kind', {i}", f"'e', e{i}"]
+        for n in names:
+            if ent_of[n] != e:
+                value = "0"
+            elif n in totals:
+                value = f"CASE WHEN {first} THEN {_q(n)} ELSE 0 END"
+            else:
+                value = _q(n)
+            parts.append(f"'{n}', {value}")
+        structs.append(f"named_struct({', '.join(parts)})")
+    by_kind = spread.selectExpr(*[_q(c) for c in keys], f"inline(array({', '.join(structs)}))")
     per_entity = spark.sql(
-        f"SELECT {k}, {_q(entity)}, {per_entity_aggs} FROM {{base}} GROUP BY {k}, {_q(entity)}", base=base
+        f"SELECT {k}, kind, e, "
+        + ", ".join(f"{'sum' if n in totals else 'max'}({_q(n)}) AS {_q(n)}" for n in names)
+        + f" FROM {{t}} GROUP BY {k}, kind, e",
+        t=by_kind,
     )
     return spark.sql(
         f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in names)} FROM {{t}} GROUP BY {k}",

@@ -116,7 +116,8 @@ def onboarding_metrics():
 
 def session_metrics():
     """Session metrics count the session id, not the device."""
-    return [_u("Unique_Device_Session", app()), _t("Total_Device_Session", app())]
+    return [Metric("Unique_Device_Session", app(), True, "context_sid"),
+            Metric("Total_Device_Session", app(), False, "context_sid")]
 
 
 ONBOARDING_ORDER = [
@@ -219,9 +220,7 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def onboarding_rows(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
-    by_device = daily_metric_rows(events, spark, onboarding_metrics(), start, end, order=ONBOARDING_ORDER)
-    by_session = daily_metric_rows(events, spark, session_metrics(), start, end, entity="context_sid", order=ONBOARDING_ORDER)
-    return by_device.unionByName(by_session)
+    return daily_metric_rows(events, spark, onboarding_metrics() + session_metrics(), start, end, order=ONBOARDING_ORDER)
 
 
 def engagement_onboarding_metrics(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
@@ -262,11 +261,9 @@ DAILY_ORDER = ONBOARDING_ORDER + TAP_ORDER + SCAN_ORDER + PLAY_ORDER
 
 
 def daily_report(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
-    """All 36 daily app metrics, one scan of the device metrics and one of the session metrics."""
-    device_metrics = onboarding_metrics() + tap_metrics() + scan_metrics() + play_metrics()
-    by_device = daily_metric_rows(events, spark, device_metrics, start, end, order=DAILY_ORDER)
-    by_session = daily_metric_rows(events, spark, session_metrics(), start, end, entity="context_sid", order=DAILY_ORDER)
-    return by_device.unionByName(by_session)
+    """All 36 daily app metrics from one scan: device metrics and session metrics in one aggregate chain."""
+    metrics = onboarding_metrics() + session_metrics() + tap_metrics() + scan_metrics() + play_metrics()
+    return daily_metric_rows(events, spark, metrics, start, end, order=DAILY_ORDER)
 
 
 def engagement_daily_report(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:

@@ -126,3 +126,41 @@ def test_collect_merged_folds_in_order(spark):
     rows = {r.k: r for r in maps.collect_merged(df, ["k"], ["m"], ["l"], order="t").collect()}
     assert rows["u"].m == {"a": 2.0, "b": 1.0} and rows["u"].l == ["w", "x"]
     assert rows["v"].l == []
+
+
+def test_conditional_counts_two_entities_random_rows(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        mid = f"m{rng.randrange(150)}"  # repeated ids stand for re-delivered copies, which may differ
+        rows.append((rng.choice([0, 1]), mid, rng.choice(["d1", "d2", "d3", None]), rng.choice(["s1", "s2", None]),
+                     rng.choice(["a", "b"])))
+    df = spark.createDataFrame(rows, "day int, mid string, did string, sid string, kind string")
+    metrics = [Metric("ua", "kind = 'a'"), Metric("ta", "kind = 'a'", distinct=False),
+               Metric("us", "kind = 'b'", entity="sid"), Metric("ts", "kind = 'b'", distinct=False, entity="sid")]
+    got = {r.day: r.asDict() for r in conditional_counts(df, ["day"], metrics).collect()}
+    for day in (0, 1):
+        sel = [r for r in rows if r[0] == day]
+        want = {
+            "ua": len({r[2] for r in sel if r[4] == "a" and r[2] is not None}),
+            "ta": len({r[1] for r in sel if r[4] == "a" and r[2] is not None}),
+            "us": len({r[3] for r in sel if r[4] == "b" and r[3] is not None}),
+            "ts": len({r[1] for r in sel if r[4] == "b" and r[3] is not None}),
+        }
+        assert {k: got.get(day, {}).get(k, 0) for k in want} == want
+
+
+def test_daily_report_is_the_four_metric_groups(spark, sf001):
+    from chalkline.plans import engagement as eg
+
+    report = {(r.date, r.metric): r.value for r in eg.engagement_daily_report(spark, sf001).collect()}
+    parts = {}
+    for job in (eg.engagement_onboarding_metrics, eg.engagement_tap_metrics, eg.engagement_scan_metrics,
+                eg.engagement_play_metrics):
+        parts.update({(r.date, r.metric): r.value for r in job(spark, sf001).collect()})
+    assert report == parts and len({m for _, m in report}) == 36
+    wide = eg.engagement_consolidated(spark, sf001).collect()
+    assert len(wide[0]) == 36
+    assert all(row[m] == report[(row.date, m)] for row in wide for m in eg.CONSOLIDATED_ORDER)
