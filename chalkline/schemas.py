@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -84,43 +83,6 @@ TELEMETRY_EVENT = StructType(
     ]
 )
 
-# A backed-up pipeline line: only the fields the audits and repairs read.
-# Fields are kept as text so that a value of an unexpected JSON type does not
-# void the whole line; callers cast where they need numbers.
-BACKUP_EVENT = StructType(
-    [
-        StructField("mid", StringType()),
-        StructField("eid", StringType()),
-        StructField("ets", StringType()),
-        StructField("params", StructType([StructField("msgid", StringType())])),
-        StructField("events", ArrayType(StructType([StructField("mid", StringType()), StructField("eid", StringType())]))),
-        StructField(
-            "context",
-            StructType(
-                [
-                    StructField("did", StringType()),
-                    StructField("channel", StringType()),
-                    StructField(
-                        "pdata",
-                        StructType(
-                            [
-                                StructField("id", StringType()),
-                                StructField("pid", StringType()),
-                                StructField("ver", StringType()),
-                            ]
-                        ),
-                    ),
-                ]
-            ),
-        ),
-        StructField(
-            "metadata",
-            StructType([StructField("src", StringType()), StructField("validation_error", StringType())]),
-        ),
-        StructField("flags", StringType()),
-    ]
-)
-
 # One node of a content tree. ``children`` is kept as raw JSON text per
 # child so that trees of any depth can be unfolded one level at a time.
 TREE_NODE = StructType(
@@ -143,8 +105,3 @@ TREE_NODE = StructType(
         StructField("children", ArrayType(StringType())),
     ]
 )
-
-# Sample of a request-rate metric.
-RATE_SAMPLE = StructType([StructField("time", LongType()), StructField("tps", StringType())])
-
-BOOL = BooleanType()
