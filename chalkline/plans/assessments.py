@@ -267,7 +267,7 @@ def best_score_rows(aggregator: DataFrame, batch_ids=None, metrics_type: str = "
         F.max("total_score").alias("best_score"),
         F.max_by("total_max_score", F.struct("total_score", "total_max_score")).alias("total_max_score"),
         F.count("attempt_id").alias("attempts_count"),
-        F.collect_list(detail).alias("agg_details"),
+        F.array_sort(F.collect_list(detail)).alias("agg_details"),
     )
     return g.select("user_id", "course_id", F.concat(F.lit("cb:"), "batch_id").alias("context_id"), "content_id",
                     "best_score", "total_max_score", "attempts_count", "agg_details")

@@ -76,21 +76,23 @@ def flat_events(spark: SparkSession, root: str) -> DataFrame:
     return flatten_events(load_telemetry(spark, root))
 
 
-def first_arrivals(events: DataFrame, key: str = "mid", order: str = "syncts") -> DataFrame:
-    """One row per ``key``: a row with the smallest ``order`` value.
+def first_arrivals(events: DataFrame, key: str = "mid", order: str = "syncts", ties: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: a row with the smallest ``order`` value (then the smallest ``ties``,
+    so reruns keep the same copy).
 
     A hash aggregate on the key with ``min_by`` over a struct of the other
     columns - one shuffle, no sort, no window.
     """
     others = [c for c in events.columns if c != key]
-    picked = events.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("__row"))
+    rank = F.struct(F.col(order), *[F.col(c) for c in (ties or [])]) if ties else F.col(order)
+    picked = events.groupBy(key).agg(F.min_by(F.struct(*others), rank).alias("__row"))
     return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
 
 
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     """Keep one telemetry row per message id: the first to arrive (smallest ``syncts``)."""
     t = load_telemetry(spark, root).select("mid", "syncts", "eid", "ets", F.col("context.did").alias("did"))
-    return first_arrivals(t)
+    return first_arrivals(t, ties=["eid", "ets", "did"])
 
 
 def device_flag_predicates() -> dict[str, Pred]:
