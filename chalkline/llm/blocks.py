@@ -176,3 +176,28 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         total += words.hashes[k: n + k]
     at = np.flatnonzero(words.doc[:n] == words.doc[size - 1:])
     return mix(total[at]), at
+
+
+class Lookup:
+    """Positions of hashes in a sorted array, through a table of their low bits."""
+
+    def __init__(self, known: np.ndarray):
+        self.known = known
+        self._mask = np.uint64((1 << (len(known).bit_length() + 2)) - 1)
+        slots = known & self._mask
+        self._table = np.zeros(int(self._mask) + 1, np.int32)
+        self._table[slots] = np.arange(len(known))
+        self._shared = np.bincount(slots.astype(np.int64), minlength=int(self._mask) + 1) > 1
+
+    def find(self, x: np.ndarray) -> np.ndarray:
+        """The position of each value, or -1."""
+        if not len(self.known):
+            return np.full(len(x), -1)
+        slots = x & self._mask
+        at = self._table[slots].astype(np.int64)
+        right = self.known[at] == x
+        if len(rest := np.flatnonzero(~right & self._shared[slots])):
+            at[rest] = np.minimum(np.searchsorted(self.known, x[rest]), len(self.known) - 1)
+            right[rest] = self.known[at[rest]] == x[rest]
+        at[~right] = -1
+        return at
