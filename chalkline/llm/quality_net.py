@@ -24,8 +24,8 @@ CELL = 256
 #: Bytes that a filter sees, bytes between its places, numbers per byte, filters and hidden units.
 WIDTH, STRIDE, DEPTH, FILTERS, HIDDEN = 8, 4, 6, 24, 12
 #: Documents of each label learned from at most, the longest of them in characters, and the chunks taken from each.
-SAMPLE_ROWS, SAMPLE_CHARS, SAMPLE_CHUNKS = 1200, 40_000, 4
-STEPS, BATCH, RATE = 700, 64, 0.01
+SAMPLE_ROWS, SAMPLE_CHARS, SAMPLE_CHUNKS = 2500, 40_000, 3
+STEPS, BATCH, RATE = 2200, 64, 0.01
 
 
 def cells(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +118,8 @@ class QualityNet:
 
 
 def train(texts: list[str], labels: list[int], chunks_each: int = SAMPLE_CHUNKS) -> QualityNet:
-    """A network fitted to chunks from evenly spread places of each text."""
-    found, marks = [np.zeros((0, 2 * CELL), np.uint8)], []
+    """A network fitted to chunks from evenly spread places of each text and to one shortened chunk of each."""
+    found, marks, rng = [np.zeros((0, 2 * CELL), np.uint8)], [], np.random.default_rng(3)
     for part in slices(pa.array(texts, pa.string())):
         rows, doc = cells(part)
         for i in range(len(part)):
@@ -127,8 +127,11 @@ def train(texts: list[str], labels: list[int], chunks_each: int = SAMPLE_CHUNKS)
             if len(own) == 1:
                 own = np.concatenate([own, np.zeros_like(own)])
             at = np.linspace(0, len(own) - 2, min(chunks_each, len(own) - 1)).astype(int)
-            found.append(np.concatenate([own[at], own[at + 1]], axis=1))
-            marks += [labels[part.first + i]] * len(at)
+            chunks = np.concatenate([own[at], own[at + 1]], axis=1)
+            short = chunks[:1].copy()  # short texts are rare in a sample, so each text also gives a beginning of any length
+            short[0, int(np.exp(rng.uniform(2.5, 6.2))):] = 0
+            found += [chunks, short]
+            marks += [labels[part.first + i]] * (len(at) + 1)
     return QualityNet().fit(np.concatenate(found), np.array(marks, np.float32))
 
 
