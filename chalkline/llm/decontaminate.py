@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.blocks import ALPHANUMERIC, Words, distinct, hash_words, member, slices, windows
@@ -118,6 +118,22 @@ def _joined(spans: list[tuple[int, int]]) -> list[dict]:
     return [{"start": a, "end": b} for a, b in out]
 
 
+def _passages(rows: DataFrame, benchmark: DataFrame, window: int, block: int) -> DataFrame:
+    """Adds `n_words, items, stretches` to `rows(row, text)`; the struct `row` is carried along."""
+    suffixes = written(
+        benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_item_suffixes(window), "item_id long, size int, lead long, suffix binary")
+        .groupBy("size", "suffix").agg(F.first("lead").alias("lead"), F.sort_array(F.collect_set("item_id")).alias("items")), "suffixes")
+    blocks = max(1, -(-suffixes.count() // block))
+    state = rows.withColumns({"n_words": F.lit(0).cast("long"), "items": F.array().cast("array<long>"),
+                              "stretches": F.array().cast("array<struct<start: long, end: long>>")})
+    for k in range(blocks):
+        part = suffixes.filter(F.pmod(F.xxhash64("suffix"), F.lit(blocks)) == k).collect()
+        state = state.mapInArrow(_search(part, window), state.schema)
+        if k + 1 < blocks:
+            state = written(state, "passages")
+    return state
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block: int = BLOCK_SUFFIXES) -> DataFrame:
     """One row per document: `doc_id, n_words, items, stretches`.
 
@@ -128,19 +144,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
     nothing and are kept as rows; so are repeated rows. A benchmark item without id
     marks the words but is not named.
     """
-    suffixes = written(
-        benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_item_suffixes(window), "item_id long, size int, lead long, suffix binary")
-        .groupBy("size", "suffix").agg(F.first("lead").alias("lead"), F.sort_array(F.collect_set("item_id")).alias("items")), "suffixes")
-    blocks = max(1, -(-suffixes.count() // block))
-    schema = "doc_id long, text string, n_words long, items array<long>, stretches array<struct<start: long, end: long>>"
-    state = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<long>").alias("items"), F.array().cast("array<struct<start: long, end: long>>").alias("stretches"))
-    for k in range(blocks):
-        part = suffixes.filter(F.pmod(F.xxhash64("suffix"), F.lit(blocks)) == k).collect()
-        state = state.mapInArrow(_search(part, window), schema)
-        if k + 1 < blocks:
-            state = written(state, "passages")
-    return state.drop("text")
+    return _passages(docs.select(F.struct("doc_id").alias("row"), F.col("text").cast("string")), benchmark, window, block) \
+        .select("row.doc_id", "n_words", "items", "stretches")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without those that are contaminated, with all their columns."""
+    return _passages(docs.select(F.struct("*").alias("row"), F.col("text").cast("string")), benchmark, WINDOW, BLOCK_SUFFIXES) \
+        .filter(F.lit(20) * _hit_words() < F.greatest("n_words", F.lit(1))).select("row.*")
+
+
+def _hit_words() -> Column:
+    return F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -150,7 +165,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     return find_passages(docs, benchmark).select(
         "doc_id", "n_words",
-        F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_hit"),
+        _hit_words().alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", F.array_sort(F.transform("items", lambda i: i.cast("string")))), 256).alias("items_sha256"),
         F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: F.greatest(n, s["end"] - s["start"])).alias("longest_match"),

@@ -234,6 +234,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rows: in
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near-duplicates: the one with the smallest doc_id of each group, with all its columns.
+
+    Of rows that repeat a doc_id one stays. Rows without doc_id all stay.
+    """
+    found = written(near_duplicates(docs, width, percent).filter("doc_id is not null").groupBy("doc_id")
+                    .agg(F.min("component_id").alias("first"), F.count("*").alias("n")), "groups")
+    ids = found.select(F.col("doc_id").alias("__id"), "first", "n")
+    same_id = docs["doc_id"].cast("long") == F.col("__id")
+    kept = docs.join(ids.filter("__id <> first or n > 1").select("__id"), same_id, "left_anti")
+    repeated = ids.filter("__id = first and n > 1").select("__id")
+    return kept if repeated.isEmpty() else kept.unionByName(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"]))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the documents table, on shingles of two words."""
     return near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]), width=2)

@@ -73,7 +73,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _codes(text: str) -> np.ndarray:
-    """Characters as small numbers: 0 beyond the text, ASCII as it is but all letters of a case alike from g on, 1 for others."""
+    """Characters as small numbers: ASCII as it is, 1 for all others; 0 is left for places beyond the text."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     return np.where(codes < 128, codes, 1).astype(np.uint8)
 
@@ -297,6 +297,38 @@ def spans_of(tagger: Tagger, texts: Texts) -> list[tuple[list, list]]:
     return out
 
 
+def _learned(docs: DataFrame, sample_rows: int) -> Tagger:
+    around = docs.select(F.substring("text", 1, 2000).alias("t")).limit(sample_rows).collect()
+    return Tagger().fit(*labelled_windows(sorted(r.t for r in around if r.t)))
+
+
+def mask_personal_data(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The documents with all their columns, and each span of personal data in `text` replaced by its kind, as in [EMAIL]."""
+    tagger, place = _learned(docs, sample_rows), docs.columns.index("text")
+
+    def masked(text: str, spans: list[tuple[int, int, int]]) -> str:
+        parts, at = [], 0
+        for start, kind, end in sorted(spans):
+            if start >= at:
+                parts += [text[at:start], f"[{KINDS[kind].upper()}]"]
+            at = max(at, end)
+        return "".join([*parts, text[at:]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                part = batch.slice(texts.first, len(texts))
+                changed = {i: masked(part["text"][i].as_py(), every) for i, (_, every) in enumerate(spans_of(tagger, texts)) if every}
+                if changed:
+                    column = part["text"].to_pylist()
+                    for i, text in changed.items():
+                        column[i] = text
+                    part = part.set_column(place, part.schema.field(place), pa.array(column, part.schema.field(place).type))
+                yield part
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def find_personal_data(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per document: `doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans`.
 
@@ -306,8 +338,7 @@ def find_personal_data(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataF
     training windows take their surroundings from `sample_rows` texts. Null and empty
     texts have no spans. Repeated rows and null ids return a row each.
     """
-    around = [r.t for r in docs.select(F.substring("text", 1, 2000).alias("t")).limit(sample_rows).collect() if r.t]
-    tagger = Tagger().fit(*labelled_windows(around))
+    tagger = _learned(docs, sample_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -135,6 +135,23 @@ def train(texts: list[str], labels: list[int], chunks_each: int = SAMPLE_CHUNKS)
     return QualityNet().fit(np.concatenate(found), np.array(marks, np.float32))
 
 
+def _learned(docs: DataFrame, labels: DataFrame, rows: int) -> QualityNet:
+    sample = sorted(labelled_sample(docs, labels, "quality", 4, rows, SAMPLE_CHARS).select("doc_id", "label", "text").collect())
+    return train([r.text for r in sample], [r.label for r in sample])
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The documents with a quality score of `threshold` or more, with all their columns."""
+    net = _learned(docs, labels, rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [net.scores(texts) for texts in slices(batch["text"])]
+            yield batch.filter(pa.array(np.concatenate(scores) >= threshold)) if scores else batch
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per document: `doc_id, held_out, score, predicted`.
 
@@ -143,8 +160,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, ro
     them held out; every whole text is scored. A null text is scored as an empty one.
     Repeated rows and null ids return a row each.
     """
-    sample = sorted(labelled_sample(docs, labels, "quality", 4, rows, SAMPLE_CHARS).select("doc_id", "label", "text").collect())
-    net = train([r.text for r in sample], [r.label for r in sample])
+    net = _learned(docs, labels, rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
