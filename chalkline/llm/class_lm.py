@@ -108,9 +108,6 @@ def exchange(pairs: np.ndarray, classes: int, fixed: int, sweeps: int = 8) -> np
     def h(x):
         return x * np.log(np.maximum(x, 1))
 
-    def cost(t, c):  # what the row, the column and the margins of class c add
-        return h(t[c]).sum() + h(t[:, c]).sum() - h(t[c, c]) - h(t[c].sum()) - h(t[:, c].sum())
-
     for _ in range(sweeps):
         moved = 0
         for w in range(1, fixed):
@@ -127,7 +124,8 @@ def exchange(pairs: np.ndarray, classes: int, fixed: int, sweeps: int = 8) -> np
             gain = (h(rows + right) - h(rows)).sum(1) + (h(columns + left) - h(columns)).sum(1)
             corner = table[c, c]
             gain += h(corner + right[c] + left[c] + loop) + h(corner) - h(corner + right[c]) - h(corner + left[c])
-            out, into = rows.sum(1), columns.sum(1)
+            # what comes before and after the word stays in the margins wherever the word goes
+            out, into = rows.sum(1) + left[c], columns.sum(1) + right[c]
             gain -= h(out + right.sum() + loop) - h(out) + h(into + left.sum() + loop) - h(into)
             new = int(c[np.argmax(gain)])
             table[new] += right

@@ -93,6 +93,18 @@ class Encoder:
         return ids, total[np.searchsorted(borders, texts.offsets)]
 
 
+_ENCODERS: dict[int, Encoder] = {}
+
+
+def _encoder(ranks: bytes) -> Encoder:
+    """This worker's encoder, kept from task to task with the parts it has seen."""
+    key = zlib.crc32(ranks)
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = Encoder(ranks)
+    return _ENCODERS[key]
+
+
 def _first_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     ranked = keys[order]
@@ -108,7 +120,7 @@ def cut_documents(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, en
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks)
+        encoder = _encoder(ranks)
         for batch in batches:
             for texts in slices(batch["text"]):
                 ids, borders = encoder.encode(texts)
