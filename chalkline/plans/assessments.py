@@ -19,7 +19,7 @@ from chalkline import config
 from chalkline.functions.maps import append_new_by_id, merge_entries
 from chalkline.functions.text import pick_tagged
 from chalkline.plans.telemetry import first_arrivals, load_telemetry
-from chalkline.sources.sinks import delete_keys, publish_events
+from chalkline.sources.sinks import delete_keys, publish_events, upsert
 from chalkline.sources.tables import read_table
 
 ATTEMPT_KEY = ["course_id", "batch_id", "content_id", "attempt_id", "user_id"]
@@ -344,6 +344,40 @@ def migrate_scores(spark: SparkSession, root: str, batch_ids=None, force_merge:
     return merge_scores(acts, best, force_merge)
 
 
+def user_activity_merge(spark: SparkSession, root: str, batch_ids=None, metrics_type: str = "attempt_metrics",
+                        run_time: dt.datetime | None = None) -> DataFrame:
+    """Stored activities with the best scores of their contents merged in; activities without a score are left out.
+
+    Stored attempt details and update times stay; attempts that no detail names are added, and new
+    score entries get ``run_time``. A second run on the merged table changes nothing.
+    """
+    stored = read_table(spark, root, "user_activity_agg")
+    best = best_score_rows(read_table(spark, root, "assessment_aggregator"), batch_ids, metrics_type)
+    scores = {"score:": "best_score", "max_score:": "total_max_score", "attempts_count:": "attempts_count"}
+    entries = F.array(*(F.struct(F.concat(F.lit(prefix), "content_id").alias("key"), F.col(c).cast("double").alias("value"))
+                        for prefix, c in scores.items()))
+    per_activity = best.groupBy(F.col("course_id").alias("activity_id"), "user_id", "context_id").agg(
+        F.filter(F.flatten(F.collect_list(entries)), lambda e: e["value"].isNotNull()).alias("new_entries"),
+        F.flatten(F.collect_list("agg_details")).alias("new_details"))
+    times = F.coalesce("agg_last_updated", F.create_map().cast("map<string,timestamp>"))
+    counts = F.coalesce(F.map_entries(F.transform_values("agg", lambda k, v: v.cast("double"))), F.array())
+    kept = F.filter(F.concat(counts, F.coalesce(F.map_entries("aggregates"), F.array())), lambda e: e["value"].isNotNull())
+    added = F.filter(F.transform("new_entries", lambda e: e["key"]), lambda k: ~F.array_contains(F.map_keys(times), k))
+    now = F.lit(run_time or dt.datetime(2024, 2, 5, tzinfo=dt.timezone.utc))
+    return stored.join(per_activity, ["activity_id", "user_id", "context_id"]).select(
+        *ACTIVITY_KEY,
+        merge_entries(F.concat(kept, "new_entries")).alias("aggregates"),
+        F.map_concat(times, F.map_from_arrays(added, F.transform(added, lambda k: now))).alias("agg_last_updated"),
+        append_new_by_id("agg_details", "new_details").alias("agg_details"))
+
+
+def run_activity_merge(spark: SparkSession, root: str, out_path: str, batch_ids=None) -> DataFrame:
+    """Write the activity table with the merged rows upserted as a new copy, and return it."""
+    upsert(read_table(spark, root, "user_activity_agg"), user_activity_merge(spark, root, batch_ids), ACTIVITY_KEY).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named as the tables) stating what the
 # correction jobs above return; the tests compare each job with its SQL.

@@ -34,7 +34,7 @@ def normalise_batch_dates(batches: DataFrame) -> DataFrame:
         {
             "start_at": start_at,
             "end_at": end_at,
-            "end_grace": end_at + F.expr("INTERVAL 1 DAY"),
+            "end_grace": F.timestamp_micros(F.unix_micros(end_at) + 86_400_000_000),  # 24 hours in any session zone
             "start_epoch": F.unix_seconds(start_at),
             "status_text": decode_batch_status("status"),
         }

@@ -244,6 +244,15 @@ def enrolment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return metrics
 
 
+def enrolment_reconciliation_patched_table(spark: SparkSession, root: str) -> DataFrame:
+    """The whole enrolment table with progress, completion and enrolment-date repairs applied."""
+    e, b, lv, c = _tables(spark, root)
+    checkpoint_dir(spark)
+    prog = progress(e, lv).checkpoint(eager=True)
+    repaired = upsert(upsert(e, prog.filter("status_map_changed").select(*KEY, "contentstatus"), KEY), completion_patch(prog, c, b), KEY)
+    return upsert(repaired, enrol_date_patch(e, c, b), KEY)
+
+
 def run_enrolment_reconciliation(spark: SparkSession, root: str, out_path: str, dry_run: bool = True,
                                  publish_options: dict | None = None) -> DataFrame:
     """Run the reconciliation and write its results.

@@ -202,6 +202,25 @@ def select_unflagged_batches(spark: SparkSession, root: str) -> DataFrame:
     return unflagged_batches(backup_lines(spark, root, ["extractor_failed"]))
 
 
+def _publish(rows: DataFrame, out_path: str, publish_options: dict | None) -> DataFrame:
+    """Send the lines to Kafka, or write them to files when no topic is given; returns the lines."""
+    if publish_options:
+        publish_events(rows, F.col("value"), fmt="kafka", options=publish_options)
+    else:
+        publish_events(rows, F.col("value"), fmt="text", path=out_path)
+    return rows
+
+
+def run_timestamp_backfill(spark: SparkSession, root: str, out_path: str, publish_options: dict | None = None) -> DataFrame:
+    """Publish the repaired platform events, or write them to files (a dry run)."""
+    return _publish(backfill_timestamps(spark, root), out_path, publish_options)
+
+
+def run_batch_replay(spark: SparkSession, root: str, out_path: str, publish_options: dict | None = None) -> DataFrame:
+    """Publish the unflagged failed batches again, or write them to files (a dry run)."""
+    return _publish(select_unflagged_batches(spark, root), out_path, publish_options)
+
+
 # -------------------------------------------------------------- ingest ----
 
 RAW_EVENT_SCHEMA = ("mid string, eid string, ets bigint, "

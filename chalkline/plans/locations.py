@@ -63,6 +63,13 @@ def apply_clear_bad_locations(devices: DataFrame, master: DataFrame) -> DataFram
     return upsert(devices, clearing_patch(find_mismatched(devices, master)), ["device_id"])
 
 
+def run_location_clearing(spark: SparkSession, root: str, out_path: str) -> DataFrame:
+    """Write the device table with the bad locations cleared as a new copy, and return it."""
+    cleared = apply_clear_bad_locations(read_table(spark, root, "device_profile"), location_master(spark, root))
+    cleared.write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def unknown_locations(devices: DataFrame, master: DataFrame) -> DataFrame:
     """Devices with a non-blank declared state where the state, or else the district, is unknown (checked separately)."""
     states = master.select(F.lower("state").alias("ks")).distinct().withColumn("state_known", F.lit(True))

@@ -36,14 +36,17 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    ``spark.checkpoint.dir`` is read from the session's configuration. Only
-    when it is unset (a local session) is a fresh folder made and registered.
+    ``spark.checkpoint.dir`` is read from the session's configuration. Only a
+    local session that has none gets a fresh folder; executors of a cluster
+    could not see it, so there an unset folder is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and (not sc.master.startswith("local") or sc.master.startswith("local-cluster")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = configured or tempfile.mkdtemp(prefix="chalkline-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

@@ -47,7 +47,8 @@ def write_report(
     if renames:
         out = out.withColumnsRenamed(renames)
     parts = [labels.get(c, c) for c in (partition_by or [])]
-    writer = (out.repartition(*parts) if parts else out).write.mode("overwrite")
+    # rebalancing gathers a partition's rows and lets adaptive execution split a large one
+    writer = (out.hint("rebalance", *map(F.col, parts)) if parts else out).write.mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts)
     if fmt == "csv":

@@ -6,12 +6,12 @@
 * ``request_rate_stream`` - the seven-day request-rate series, rewritten
   each micro-batch from the running per-bucket counts.
 * ``replay_failed_stream`` - validator failures repaired as backup files
-  arrive, repaired and rejected lines written to separate outputs.
+  arrive; repaired lines are published, rejected ones kept apart.
 
-Every stream keeps a checkpoint, and every micro-batch writes its output
-under its own batch id with overwrite of that partition only, so a batch
-replayed after a failure or restart replaces itself instead of adding rows:
-the outputs are exactly-once. The final tables are read back as DataFrames.
+Every stream keeps a checkpoint, and every micro-batch writes under its own
+batch id. The series are whole tables, each built from the newest version
+below its own, so a batch replayed after a failure or restart makes the same
+version again: the outputs are exactly-once.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline import config
@@ -27,6 +27,7 @@ from chalkline.functions.dates import ntz_from_epoch_seconds
 from chalkline.plans.health import duration_repairs
 from chalkline.plans.series import rolling_series
 from chalkline.session import scratch_path
+from chalkline.sources.sinks import publish_events, upsert
 from chalkline.sources.tables import table_path
 
 
@@ -63,9 +64,22 @@ def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or scratch_path(spark, os.path.join("streams", f"{name}-{uuid.uuid4().hex}"))
 
 
-def _latest_per_key(updates: DataFrame, key: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    return updates.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n", "batch_id")
+def _version_path(table: str, batch_id: int) -> str:
+    return os.path.join(table, f"v{batch_id:012d}")
+
+
+def _newest_version(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
+    """The newest completely written version of a table, or the newest one from before batch ``below``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(table)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith("v")), reverse=True)
+    for name in names:
+        if (below is None or int(name[1:]) < below) and fs.exists(hadoop.Path(f"{table}/{name}/_SUCCESS")):
+            return spark.read.parquet(os.path.join(table, name))
+    return None
 
 
 # ------------------------------------------------------ enrolment series ----
@@ -91,14 +105,14 @@ def run_enrolment_series_stream(spark: SparkSession, source: DataFrame, work_dir
     rows = counts.select(
         ntz_from_epoch_seconds("bucket").alias("bucket_start"), F.col("enrolments").cast("long").alias("enrolments")
     )
-    out = os.path.join(work_dir, "updates")
-    _run(rows.writeStream.outputMode("update"), os.path.join(work_dir, "checkpoint"), _batch_writer(out))
-    return enrolment_stream_table(spark, out)
+    table = os.path.join(work_dir, "hours")
 
+    def write(df: DataFrame, batch_id: int) -> None:
+        before = _newest_version(spark, table, below=batch_id)
+        (df if before is None else upsert(before, df, ["bucket_start"])).write.mode("overwrite").parquet(_version_path(table, batch_id))
 
-def enrolment_stream_table(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The output table: per hour, the latest upserted count."""
-    return _latest_per_key(spark.read.parquet(updates_path), "bucket_start").orderBy("bucket_start")
+    _run(rows.writeStream.outputMode("update"), os.path.join(work_dir, "checkpoint"), write)
+    return _newest_version(spark, table).orderBy("bucket_start")
 
 
 def enrolment_series_stream(spark: SparkSession, root: str, lateness_days: int = 40, work_dir: str | None = None,
@@ -127,25 +141,11 @@ def run_request_rate_stream(spark: SparkSession, source: DataFrame, work_dir: st
     series_root = os.path.join(work_dir, "series")
 
     def rewrite(df: DataFrame, batch_id: int) -> None:
-        history = _read_latest_series(spark, series_root)
-        merged = rolling_series(df, as_of, days, history)
-        merged.write.mode("overwrite").parquet(os.path.join(series_root, f"v{batch_id:012d}"))
+        merged = rolling_series(df, as_of, days, _newest_version(spark, series_root, below=batch_id))
+        merged.write.mode("overwrite").parquet(_version_path(series_root, batch_id))
 
     _run(samples.writeStream.outputMode("update"), os.path.join(work_dir, "checkpoint"), rewrite)
-    return _read_latest_series(spark, series_root).orderBy("time_local")
-
-
-def _read_latest_series(spark: SparkSession, series_root: str) -> DataFrame | None:
-    """The newest complete series snapshot (one folder per batch; a rerun batch overwrites its own folder)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(series_root)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    versions = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path) if s.getPath().getName().startswith("v"))
-    done = [v for v in versions if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{series_root}/{v}/_SUCCESS"))]
-    if not done:
-        return None
-    return spark.read.parquet(os.path.join(series_root, done[-1]))
+    return _newest_version(spark, series_root).orderBy("time_local")
 
 
 def request_rate_stream(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, days: int = 7,
@@ -159,15 +159,25 @@ def request_rate_stream(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_
 
 # ------------------------------------------------------- failed replay ----
 
-def run_replay_failed_stream(spark: SparkSession, source: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Run (or resume) the replay stream; returns (repaired lines, rejected lines) written so far."""
-    rows = duration_repairs(source)
-    out = os.path.join(work_dir, "lines")
-    _run(rows.writeStream, os.path.join(work_dir, "checkpoint"), _batch_writer(out))
-    written = spark.read.parquet(out)
-    repaired = written.filter(F.col("status") == "repaired").select("file_name", "line_no", "value")
-    rejected = written.filter(F.col("status") == "rejected").select("file_name", "line_no", "value")
-    return repaired, rejected
+def run_replay_failed_stream(spark: SparkSession, source: DataFrame, work_dir: str,
+                             publish_options: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run (or resume) the replay stream; returns (repaired lines, rejected lines) written so far.
+
+    Repaired and rejected lines go to outputs of their own. With
+    ``publish_options`` the repaired events are also sent to that Kafka topic.
+    """
+    outputs = {status: os.path.join(work_dir, status) for status in ("repaired", "rejected")}
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        for status, out in outputs.items():
+            lines = df.filter(F.col("status") == status).select("file_name", "line_no", "value")
+            _batch_writer(out)(lines, batch_id)
+        if publish_options:
+            publish_events(df.filter("status = 'repaired'"), F.col("value"), fmt="kafka", options=publish_options)
+
+    _run(duration_repairs(source).writeStream, os.path.join(work_dir, "checkpoint"), write)
+    schema = "file_name string, line_no int, value string, batch_id long"
+    return tuple(spark.read.schema(schema).parquet(out).drop("batch_id") for out in outputs.values())
 
 
 def replay_failed_stream(spark: SparkSession, root: str, work_dir: str | None = None,
