@@ -221,6 +221,59 @@ def run_batch_replay(spark: SparkSession, root: str, out_path: str, publish_opti
     return _publish(select_unflagged_batches(spark, root), out_path, publish_options)
 
 
+REPLAY_FOLDERS = ["failed", "lp", "extractor_failed"]
+
+
+def replay_lines(lines: DataFrame) -> DataFrame:
+    """`(folder, file_name, line_no, outcome, value)` of the lines to publish again and of those rejected.
+
+    Published lines have the repaired event as their value, rejected ones their own text.
+    A line is rejected when it isn't valid JSON or its duration can't be repaired.
+    """
+    def tagged(rows: DataFrame, folder: str, outcome: Column) -> DataFrame:
+        return rows.select(F.lit(folder).alias("folder"), "file_name", "line_no", outcome.alias("outcome"), "value")
+
+    broken = lines.filter(F.col("folder").isin(REPLAY_FOLDERS) & F.try_parse_json("value").isNull())
+    return (
+        tagged(duration_repairs(lines), "failed", F.when(F.col("status") == "repaired", "published").otherwise("rejected"))
+        .unionByName(tagged(timestamp_backfill(lines), "lp", F.lit("published")))
+        .unionByName(tagged(unflagged_batches(lines), "extractor_failed", F.lit("published")))
+        .unionByName(broken.select("folder", "file_name", "line_no", F.lit("rejected").alias("outcome"), "value"))
+    )
+
+
+def replay_counts(lines: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Lines per folder and outcome; those neither published nor rejected are skipped."""
+    both = lines.filter(F.col("folder").isin(REPLAY_FOLDERS)).select("folder", F.lit("all").alias("outcome")) \
+        .unionByName(replayed.select("folder", "outcome"))
+    counts = both.groupBy("folder").agg(*(F.count_if(F.col("outcome") == o).alias(o) for o in ("all", "published", "rejected")))
+    folders = lines.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, REPLAY_FOLDERS))).alias("folder"))
+    full = folders.join(counts, "folder", "left").fillna(0)
+    skipped = F.col("all") - F.col("published") - F.col("rejected")
+    outcomes = [("published", F.col("published")), ("rejected", F.col("rejected")), ("skipped", skipped)]
+    return full.select("folder", F.inline(F.array(*(F.struct(F.lit(o).alias("outcome"), n.alias("lines")) for o, n in outcomes)))) \
+        .orderBy("folder", "outcome")
+
+
+def event_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    """What a replay run does with each line of the failed folders: lines per folder and outcome."""
+    lines = backup_lines(spark, root, REPLAY_FOLDERS)
+    return replay_counts(lines, replay_lines(lines))
+
+
+def run_event_replay(spark: SparkSession, root: str, out_path: str, publish_options: dict | None = None) -> DataFrame:
+    """Publish every repaired event and unflagged batch, quarantine the rejected lines and return the counts.
+
+    Without `publish_options` the messages are written to one folder of files per source folder (a dry run).
+    """
+    lines = backup_lines(spark, root, REPLAY_FOLDERS)
+    replayed = replay_lines(lines)
+    for folder in REPLAY_FOLDERS:
+        _publish(replayed.filter((F.col("folder") == folder) & (F.col("outcome") == "published")), f"{out_path}/published/{folder}", publish_options)
+    replayed.filter(F.col("outcome") == "rejected").drop("outcome").write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    return replay_counts(lines, replayed)
+
+
 # -------------------------------------------------------------- ingest ----
 
 RAW_EVENT_SCHEMA = ("mid string, eid string, ets bigint, "

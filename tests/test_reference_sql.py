@@ -16,6 +16,7 @@ from chalkline.plans import locations as lc
 from chalkline.plans import series as se
 from chalkline.plans import telemetry as tm
 from chalkline.plans import textbooks as tb
+from chalkline.plans import usage as us
 from chalkline.streaming import jobs as st
 from tests.compare import assert_same_rows
 
@@ -164,3 +165,17 @@ MORE_SQL_CASES = [
 @pytest.mark.parametrize("job,sql", MORE_SQL_CASES, ids=[j.__name__ for j, _ in MORE_SQL_CASES])
 def test_more_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+USAGE_CASES = [
+    (us.textbook_usage_report, us.TEXTBOOK_USAGE_REPORT_SQL),
+    (us.district_qr_scans, us.DISTRICT_QR_SCANS_SQL),
+    (us.device_usage_summary, us.DEVICE_USAGE_SUMMARY_SQL),
+    (us.device_retention, us.DEVICE_RETENTION_SQL),
+    (us.course_dropoff_report, us.COURSE_DROPOFF_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", USAGE_CASES, ids=[j.__name__ for j, _ in USAGE_CASES])
+def test_usage_reports_match_reference_sql(spark, sf001, duck_sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck_sf001, sql)

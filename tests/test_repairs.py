@@ -136,3 +136,19 @@ def test_raw_ingest_quarantines_invalid_lines(spark):
     assert [(r.mid, r.did, r.event_time) for r in ev] == [("m1", "d", dt.datetime(2024, 1, 1))]
     assert sorted(r.line_no for r in quarantine.collect()) == [2, 3, 4]
     assert events.filter(F.col("file_day") != F.lit(dt.date(2024, 1, 5))).count() == 0
+
+
+def test_event_replay_publishes_repairs_and_quarantines_the_rest(spark, tmp_path):
+    """Lines made up for the test, one of each outcome and folder, with a repeated one."""
+    validator = '{"metadata": {"src": "TelemetryValidator"}, "edata": {"duration": "%s"}}'
+    rows = [("failed", validator % "5"), ("failed", validator % "5"), ("failed", validator % "soon"), ("failed", "{broken"), ("failed", "{}"),
+            ("lp", '{"ets": 0}'), ("lp", '{"ets": 0, "@timestamp": "x"}'), ("lp", "["), ("raw", "{broken")]
+    lines = [("2024-01-01.json", folder, n, value) for n, (folder, value) in enumerate(rows)]
+    spark.createDataFrame(lines, "file_name string, folder string, line_no int, value string").write.parquet(f"{tmp_path}/in/backup_lines.parquet")
+    counts = health.run_event_replay(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    assert {(r.folder, r.outcome): r.lines for r in counts} == {
+        ("failed", "published"): 2, ("failed", "rejected"): 2, ("failed", "skipped"): 1,
+        ("lp", "published"): 1, ("lp", "rejected"): 1, ("lp", "skipped"): 1,
+        ("extractor_failed", "published"): 0, ("extractor_failed", "rejected"): 0, ("extractor_failed", "skipped"): 0}
+    assert [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/out/published/lp").collect()] == [{"@timestamp": "1970-01-01T00:00:00.000Z", "ets": 0}]
+    assert sorted(r.line_no for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()) == [2, 3, 7]
