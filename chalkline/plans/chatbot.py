@@ -57,6 +57,8 @@ def _bot_events(spark: SparkSession, root: str, start, end) -> DataFrame:
     lo = epoch_ms_of_date(start)
     hi = epoch_ms_of_date(end) + 86_400_000
     t = load_telemetry(spark, root).filter((F.col("syncts") >= lo) & (F.col("syncts") < hi))
+    # no funnel counts anything but chatbot events and portal devices
+    t = t.filter((F.col("context.pdata.pid") == config.BOT_PID) | (F.col("context.pdata.id") == config.PORTAL))
     return t.select(
         utc_date_of_ms("syncts").alias("date"),
         "mid",
