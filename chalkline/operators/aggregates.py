@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.config import SKETCH_LG_K
+from chalkline.operators.windows import first_arrivals
 
 
 def group_metrics(df: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataFrame:
@@ -40,121 +41,50 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def conditional_counts(
-    events: DataFrame,
-    keys: list[str],
-    metrics: list[Metric],
-    entity: str = "did",
-    message: str | None = "mid",
-) -> DataFrame:
+def conditional_counts(events: DataFrame, keys: list[str], metrics: list[Metric], entity: str = "did") -> DataFrame:
     """Many named counts in one scan: one output column per metric.
 
     Distinct metrics count distinct non-null entity values among matching
-    rows; total metrics count matching rows with a non-null entity, where rows
-    sharing a ``message`` id count once. Metrics may count different entity
-    columns (devices, sessions...).
-
-    Plan, one scan and one chain of aggregates: the predicates become 0/1
-    flag columns in one projection; (1) per (keys, message) the copies of a
-    message are reduced on a message-id hash (even spread, however hot a
-    device), OR-ing the total flags and listing the entities the copies name;
-    (2) the list is exploded, once per entity column, with each total kept
-    on the message's first element only; (3) per (keys, entity column,
-    entity) distinct flags are OR-ed and totals summed, with map-side partial
-    aggregation absorbing hot entities; (4) per keys the rows are summed.
-    Spark's own multi-distinct expansion (one row copy per distinct
-    aggregate) never happens. The catalogue is handed to Spark as SQL text, so
-    a plan of dozens of metrics is built with a handful of calls.
+    messages; total metrics count matching messages with a non-null entity.
+    Metrics may count different entity columns (devices, sessions...).
+    ``events`` has ``mid`` and ``syncts``: of the copies of a message that
+    match anything, the first to arrive counts.
+
+    The tests become bits of one number per entity column before the first
+    shuffle (at most 63 metrics), so a message travels as a few short values.
+    Masks are then combined per (keys, entity), with map-side partial
+    aggregation absorbing hot entities, and counted per keys. The catalogue is
+    handed to Spark as SQL text, so a plan of dozens of metrics is built with
+    a handful of calls.
     """
-    spark = events.sparkSession
-    names = [m.name for m in metrics]
-    ent_of = {m.name: (m.entity or entity) for m in metrics}
-    entities = list(dict.fromkeys(ent_of[n] for n in names))
-    flags = [f"CAST(coalesce({m.predicate}, false) AND {_q(ent_of[m.name])} IS NOT NULL AS INT) AS {_q(m.name)}"
-             for m in metrics]
-    cols = [*keys, *entities] + ([message] if message else [])
-    base = events.selectExpr(*[_q(c) for c in cols], *flags).where(" OR ".join(f"{_q(n)} = 1" for n in names))
-    k = ", ".join(_q(c) for c in keys)
-    totals = [m.name for m in metrics if not m.distinct and message is not None]
-    distinct = [n for n in names if n not in totals]
-    if message is not None:
-        # one row per (keys, message): totals OR-ed over its copies, and the
-        # entities its copies name, each with their own distinct flags
-        fields = ", ".join([*(f"'e{i}', {_q(e)}" for i, e in enumerate(entities)),
-                            *(f"'{n}', {_q(n)}" for n in distinct)])
-        per_message = spark.sql(
-            f"SELECT {k}, {''.join(f'max({_q(n)}) AS {_q(n)}, ' for n in totals)}"
-            f"collect_list(named_struct({fields})) AS ents FROM {{base}} GROUP BY {k}, {_q(message)}",
-            base=base,
-        )
-        spread = spark.sql(
-            f"SELECT {k}, pos, x.*{''.join(f', {_q(n)}' for n in totals)} "
-            f"FROM {{t}} LATERAL VIEW posexplode(ents) p AS pos, x",
-            t=per_message,
-        )
-        first = "pos = 0"
-    else:
-        spread = base.selectExpr(*[_q(c) for c in keys], *[f"{_q(e)} AS e{i}" for i, e in enumerate(entities)],
-                                 *[_q(n) for n in names])
-        first = "true"
-    # one row per element and entity column; a metric is non-zero only in the
-    # rows of its own entity column, a total only on the message's first element
-    structs = []
+    entities = list(dict.fromkeys(m.entity or entity for m in metrics))
+    bits = {m.name: f"{1 << k}L" for k, m in enumerate(metrics)}
+    masks = []
     for i, e in enumerate(entities):
-        parts = [f"'kind', {i}", f"'e', e{i}"]
-        for n in names:
-            if ent_of[n] != e:
-                value = "0"
-            elif n in totals:
-                value = f"CASE WHEN {first} THEN {_q(n)} ELSE 0 END"
-            else:
-                value = _q(n)
-            parts.append(f"'{n}', {value}")
-        structs.append(f"named_struct({', '.join(parts)})")
-    by_kind = spread.selectExpr(*[_q(c) for c in keys], f"inline(array({', '.join(structs)}))")
-    per_entity = spark.sql(
-        f"SELECT {k}, kind, e, "
-        + ", ".join(f"{'sum' if n in totals else 'max'}({_q(n)}) AS {_q(n)}" for n in names)
-        + f" FROM {{t}} GROUP BY {k}, kind, e",
-        t=by_kind,
-    )
-    return spark.sql(
-        f"SELECT {k}, {', '.join(f'CAST(sum({_q(n)}) AS BIGINT) AS {_q(n)}' for n in names)} FROM {{t}} GROUP BY {k}",
-        t=per_entity,
-    )
-
-
-def message_and_entity_counts(df: DataFrame, keys: list[str], message: str = "mid", entity: str = "did") -> DataFrame:
-    """Per keys: distinct messages, distinct messages naming an entity, and distinct non-null entities.
-
-    One chain over one scan: per (keys, message) the copies are reduced on a
-    message-id hash and the entities they name are listed; the list is
-    exploded with the message counts kept on its first element; per (keys,
-    entity) and then per keys the rows are summed, partial aggregation
-    absorbing hot entities. A null key is a group of its own.
+        own = [f"IF({m.predicate}, {bits[m.name]}, 0L)" for m in metrics if (m.entity or entity) == e]
+        masks.append(f"IF({_q(e)} IS NULL, 0L, {' + '.join(own)}) AS mask{i}")
+    columns = [_q(c) for c in [*keys, *entities]]
+    matching = events.selectExpr(*columns, "mid", "syncts", *masks).where(" OR ".join(f"mask{i} <> 0" for i in range(len(entities))))
+    parts = ", ".join(f"named_struct('kind', {i}, 'entity', {_q(e)}, 'mask', mask{i})" for i, e in enumerate(entities))
+    rows = first_arrivals(matching).selectExpr(*map(_q, keys), f"inline(array({parts}))").where("mask <> 0")
+    totals = [m.name for m in metrics if not m.distinct]
+    per_entity = rows.groupBy(*keys, "kind", "entity").agg(
+        F.expr("bit_or(mask) AS mask"), *[F.expr(f"count_if(mask & {bits[n]} <> 0) AS {_q(n)}") for n in totals])
+    return per_entity.groupBy(*keys).agg(*[
+        F.expr(f"sum({_q(n)}) AS {_q(n)}" if n in totals else f"count_if(mask & {bit} <> 0) AS {_q(n)}") for n, bit in bits.items()])
+
+
+def message_and_entity_counts(messages: DataFrame, keys: list[str], entity: str = "did") -> DataFrame:
+    """Per keys: messages, messages naming an entity, and distinct non-null entities.
+
+    ``messages`` holds each message once. Rows are counted per (keys, entity)
+    first, so partial aggregation absorbs hot entities. A null key is a group
+    of its own.
     """
-    spark = df.sparkSession
-    k = ", ".join(_q(c) for c in keys)
-    per_message = spark.sql(
-        f"SELECT {k}, max({_q(entity)} IS NOT NULL) AS has_entity, collect_set({_q(entity)}) AS ents "
-        f"FROM {{df}} GROUP BY {k}, {_q(message)}",
-        df=df,
-    )
-    spread = spark.sql(
-        f"SELECT {k}, x AS entity, CASE WHEN coalesce(pos, 0) = 0 THEN 1 ELSE 0 END AS msg, "
-        f"CASE WHEN coalesce(pos, 0) = 0 AND has_entity THEN 1 ELSE 0 END AS msg_entity "
-        f"FROM {{t}} LATERAL VIEW OUTER posexplode(ents) p AS pos, x",
-        t=per_message,
-    )
-    per_entity = spark.sql(
-        f"SELECT {k}, entity, sum(msg) AS msg, sum(msg_entity) AS msg_entity FROM {{t}} GROUP BY {k}, entity",
-        t=spread,
-    )
-    return spark.sql(
-        f"SELECT {k}, CAST(sum(msg) AS BIGINT) AS messages, CAST(sum(msg_entity) AS BIGINT) AS messages_with_entity, "
-        f"CAST(count(entity) AS BIGINT) AS entities FROM {{t}} GROUP BY {k}",
-        t=per_entity,
-    )
+    per_entity = messages.groupBy(*keys, entity).agg(F.count("*").alias("n"))
+    named = F.when(F.col(entity).isNotNull(), F.col("n")).otherwise(0)
+    return per_entity.groupBy(*keys).agg(
+        F.sum("n").alias("messages"), F.sum(named).alias("messages_with_entity"), F.count(entity).alias("entities"))
 
 
 def long_metrics(wide: DataFrame, keys: list[str], names: list[str], name_col: str = "metric", value_col: str = "value") -> DataFrame:

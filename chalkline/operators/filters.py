@@ -34,18 +34,19 @@ FLAT_FIELDS = [
 ]
 
 
-def flatten_events(events: DataFrame) -> DataFrame:
+def flatten_events(events: DataFrame, *more: str) -> DataFrame:
     """Project nested event fields to flat ``_``-joined names.
 
     ``context.cdata`` becomes two aligned arrays of ids and types (empty when
     the list is null), and ``__time`` is ``ets`` as a timestamp. Only the
-    selected nested fields are read from Parquet.
+    selected nested fields are read from Parquet. ``more`` are further columns
+    as SQL text.
     """
     cols = [f"{src} AS {dst}" for src, dst in FLAT_FIELDS]
     cols.insert(3, "timestamp_millis(ets) AS __time")
     cols.insert(13, "coalesce(transform(context.cdata, e -> e.id), array()) AS context_cdata_id")
     cols.insert(14, "coalesce(transform(context.cdata, e -> e.type), array()) AS context_cdata_type")
-    return events.selectExpr(*cols)
+    return events.selectExpr(*cols, *more)
 
 
 def eq(col: str | Column, value) -> Column:

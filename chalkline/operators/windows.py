@@ -17,6 +17,17 @@ def keep_best(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
+def first_arrivals(events: DataFrame, key: str = "mid", order: str = "syncts") -> DataFrame:
+    """One row per ``key``: the first to arrive; ties go by the other columns, so reruns keep the same copy.
+
+    Copies of a message can differ in day, device or channel. Reports pass the
+    rows they read through this step before they group them, so that a
+    message counts once in the whole result.
+    """
+    ties = [c for c, kind in events.dtypes if c not in (key, order) and "map<" not in kind]
+    return keep_best(events, [key], [F.col(c) for c in (order, *ties)])
+
+
 def sample_per_group(df: DataFrame, keys: list[str], order: list[str], value: str, out: str = "sample") -> DataFrame:
     """One example ``value`` per group (null is a group value): the row with the smallest ``order``.
 

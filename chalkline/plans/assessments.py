@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from chalkline import config
 from chalkline.functions.maps import append_new_by_id, merge_entries
 from chalkline.functions.text import pick_tagged
-from chalkline.plans.telemetry import first_arrivals, load_telemetry
+from chalkline.operators.windows import first_arrivals
+from chalkline.plans.telemetry import load_telemetry
 from chalkline.sources.sinks import delete_keys, publish_events, upsert
 from chalkline.sources.tables import read_table
 

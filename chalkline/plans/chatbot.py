@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chalkline import config
 from chalkline.functions.dates import epoch_ms_of_date, utc_date_of_ms
 from chalkline.operators.aggregates import date_grid
+from chalkline.operators.windows import first_arrivals
 from chalkline.plans.telemetry import load_telemetry
 
 SOURCES = ("Portal", "Whatsapp")
@@ -59,9 +60,10 @@ def _bot_events(spark: SparkSession, root: str, start, end) -> DataFrame:
     t = load_telemetry(spark, root).filter((F.col("syncts") >= lo) & (F.col("syncts") < hi))
     # no funnel counts anything but chatbot events and portal devices
     t = t.filter((F.col("context.pdata.pid") == config.BOT_PID) | (F.col("context.pdata.id") == config.PORTAL))
-    return t.select(
+    return first_arrivals(t.select(
         utc_date_of_ms("syncts").alias("date"),
         "mid",
+        "syncts",
         "eid",
         F.col("context.did").alias("did"),
         F.col("context.env").alias("env"),
@@ -70,7 +72,7 @@ def _bot_events(spark: SparkSession, root: str, start, end) -> DataFrame:
         F.col("edata.type").alias("etype"),
         F.col("edata.id").alias("eid_step"),
         F.col("edata.subtype").alias("subtype"),
-    )
+    ))
 
 
 def _is_bot() -> Column:
@@ -169,8 +171,7 @@ def bot_event_totals(spark: SparkSession, root: str, start=config.DEFAULT_START,
         "portal_all": F.col("env") == "Portal",
         "portal_opens": opens,
     }
-    per_msg = e.groupBy("date", "mid").agg(*[_flag(c).alias(n) for n, c in flags.items()])
-    sums = per_msg.groupBy("date").agg(*[F.sum(n).cast("long").alias(n) for n in flags])
+    sums = e.groupBy("date").agg(*[F.count_if(c).alias(n) for n, c in flags.items()])
     grid = date_grid(spark, config.as_date(start), config.as_date(end))
     daily = grid.join(sums, on="date", how="left").fillna(0)
     rows = F.array(

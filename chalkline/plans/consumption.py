@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chalkline import config
 from chalkline.functions.dates import utc_date_of_ms, utc_date_of_ts, utc_midnight
 from chalkline.operators.aggregates import top_n
-from chalkline.operators.windows import top_k
+from chalkline.operators.windows import first_arrivals, top_k
 from chalkline.sources.sinks import write_report
 from chalkline.sources.tables import read_table
 
@@ -263,11 +263,10 @@ def academic_year_totals(spark: SparkSession, root: str) -> DataFrame:
     scan = (F.col("eid") == "SEARCH") & F.coalesce(F.map_contains_key(F.col("edata.filters"), "dialcodes"), F.lit(False))
     download = (F.col("eid") == "SHARE") & (F.col("edata.type") == "CONTENT") & (F.col("edata.dir") == "In")
     ev = tel.filter(scan | download).select(
-        "mid", F.col("context.channel").alias("id"), _period_of(utc_date_of_ms("ets")).alias("period"),
+        "mid", "syncts", F.col("context.channel").alias("id"), _period_of(utc_date_of_ms("ets")).alias("period"),
         scan.alias("is_scan"), download.alias("is_download"),
     )
-    per_msg = ev.groupBy("id", "period", "mid").agg(F.max("is_scan").alias("s"), F.max("is_download").alias("d"))
-    ev_sums = per_msg.groupBy("id", "period").agg(F.count_if("s").alias("qr_scans"), F.count_if("d").alias("downloads"))
+    ev_sums = first_arrivals(ev).groupBy("id", "period").agg(F.count_if("is_scan").alias("qr_scans"), F.count_if("is_download").alias("downloads"))
     grid = t.select("id", "slug", F.explode(F.array(*[F.lit(p[0]) for p in PERIODS])).alias("period"))
     return (
         grid.join(play_sums, on=["id", "period"], how="left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chalkline import config
 from chalkline.operators.aggregates import Metric, conditional_counts, date_grid, metric_grid
 from chalkline.operators.filters import ets_between_sql
+from chalkline.operators.windows import first_arrivals
 from chalkline.plans.telemetry import Pred, cond, flat_telemetry, sql_literal
 from chalkline.sources.sinks import append_history
 from chalkline.sources.tables import read_csv_reports
@@ -205,7 +206,7 @@ def daily_metric_rows(events: DataFrame, spark: SparkSession, metrics: list[Metr
                       entity: str = "context_did", order: list[str] | None = None) -> DataFrame:
     """(date, metric, value) for every date in range and metric, 0 where nothing matched."""
     e = events.where(ets_between_sql(start, end))
-    wide = conditional_counts(e, ["date"], metrics, entity=entity, message="mid")
+    wide = conditional_counts(e, ["date"], metrics, entity=entity)
     names = [m.name for m in metrics]
     positions = [order.index(n) for n in names] if order else list(range(len(names)))
     long = wide.unpivot(["date"], names, "metric", "value")
@@ -343,19 +344,10 @@ def funnel_steps():
 
 def first_time_user_funnel_rows(spark: SparkSession, events: DataFrame, start, end, version: str) -> DataFrame:
     eligible = funnel_eligible() & Pred(f"context_pdata_ver = {sql_literal(version)} AND context_did IS NOT NULL")
-    e = events.where(ets_between_sql(start, end)).where(str(eligible))
-    steps = funnel_steps()
-    per_device = spark.sql(
-        "SELECT date, context_did, "
-        + ", ".join(f"max(CASE WHEN {p} THEN 1 ELSE 0 END) AS {n}" for n, p in steps.items())
-        + " FROM {e} GROUP BY date, context_did",
-        e=e,
-    )
-    daily = spark.sql(
-        "SELECT date, " + ", ".join(f"CAST(sum({n}) AS BIGINT) AS {n}" for n in FUNNEL_STEP_NAMES)
-        + " FROM {d} WHERE New_Users = 1 GROUP BY date",
-        d=per_device,
-    )
+    e = events.where(ets_between_sql(start, end)).where(str(eligible)).selectExpr(
+        "mid", "syncts", "date", "context_did", *[f"coalesce({p}, false) AS {n}" for n, p in funnel_steps().items()])
+    per_device = first_arrivals(e).groupBy("date", "context_did").agg(*[F.max(n).alias(n) for n in FUNNEL_STEP_NAMES])
+    daily = per_device.filter("New_Users").groupBy("date").agg(*[F.count_if(n).alias(n) for n in FUNNEL_STEP_NAMES])
     grid = date_grid(spark, config.as_date(start), config.as_date(end))
     return grid.join(daily, on="date", how="left").fillna(0, subset=FUNNEL_STEP_NAMES).orderBy("date")
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.functions.dates import epoch_ms_of_date
-from chalkline.operators.aggregates import distinct_count
 from chalkline.operators.joins import not_in_master, restrict_to
+from chalkline.operators.windows import first_arrivals
 from chalkline.sources.sinks import upsert
 from chalkline.sources.tables import read_table
 
@@ -151,8 +151,8 @@ def district_play_report(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
     """Per declared (state, district) of the device table: content plays of its devices (copies of a message count once)."""
     plays = telemetry.filter(
         (F.col("eid") == "START") & (F.col("edata.type") == "content") & (F.col("edata.mode") == "play")
-    ).select(F.col("context.did").alias("device_id"), "mid")
-    per_device = distinct_count(plays, ["device_id"], "mid", "plays")
+    ).select(F.col("context.did").alias("device_id"), "mid", "syncts")
+    per_device = first_arrivals(plays).groupBy("device_id").agg(F.count("*").alias("plays"))
     d = devices.filter(F.col("user_declared_state").isNotNull() & F.col("user_declared_district").isNotNull()).select(
         "device_id", F.col("user_declared_state").alias("state"), F.col("user_declared_district").alias("district")
     )

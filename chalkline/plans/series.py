@@ -19,7 +19,7 @@ from chalkline.functions.dates import ntz_from_epoch_seconds, utc_date_of_ts
 from chalkline.operators.aggregates import distinct_count, merge_sketches, message_and_entity_counts, sketch
 from chalkline.operators.timeseries import bucket_grid as local_bucket_grid
 from chalkline.operators.timeseries import with_local_bucket
-from chalkline.operators.windows import keep_best
+from chalkline.operators.windows import first_arrivals, keep_best
 from chalkline.plans.telemetry import load_telemetry
 
 ROLLUP_KEYS = ["hour", "eid", "producer", "env", "edata_type", "edata_pageid", "object_type"]
@@ -31,9 +31,7 @@ def rollup(telemetry: DataFrame, period_seconds: int = 3600, dims: list[str] | N
 
     ``dims`` maps to flat event fields (default: eid, producer, env,
     edata_type, edata_pageid, object_type); nulls form their own groups.
-    Copies of a message count once: stage one reduces rows per (group,
-    message) on a message-id hash (even spread), stage two aggregates per
-    group with partial aggregation, sketching the devices.
+    A message counts once, in the group of its first copy to arrive.
     """
     fields = {
         "eid": F.col("eid"),
@@ -51,12 +49,12 @@ def rollup(telemetry: DataFrame, period_seconds: int = 3600, dims: list[str] | N
         F.timestamp_seconds(F.floor(F.col("ets") / (period_seconds * 1000)) * period_seconds).alias("hour"),
         *[fields[d].alias(d) for d in dims],
         "mid",
+        "syncts",
         F.col("context.did").alias("did"),
         F.coalesce(F.col("edata.duration"), F.lit(0.0)).alias("duration"),
     )
     keys = ["hour", *dims]
-    per_msg = e.groupBy(*keys, "mid").agg(F.max("did").alias("did"), F.max("duration").alias("duration"))
-    return per_msg.groupBy(*keys).agg(
+    return first_arrivals(e).groupBy(*keys).agg(
         F.count("*").alias("total_count"),
         F.sum("duration").alias("total_time_spent"),
         sketch(F.col("did"), lg_k).alias("device_sketch"),
@@ -106,9 +104,9 @@ def enrolment_series(spark: SparkSession, root: str, period: str = "hour", start
                      end=config.DEFAULT_END, offset: int = config.LOCAL_OFFSET_SECONDS) -> DataFrame:
     """Enrolment events per local hour or day, every bucket of the range present (0 when empty)."""
     width = 3600 if period == "hour" else 86400
-    t = load_telemetry(spark, root).filter(F.col("edata.type") == "enrol").select("mid", "ets")
+    t = load_telemetry(spark, root).filter(F.col("edata.type") == "enrol").select("mid", "syncts", "ets")
     e = local_bucket_counts(t, width, start, end, offset)
-    counts = distinct_count(e, ["bucket"], "mid", "enrolments")
+    counts = first_arrivals(e).groupBy("bucket").agg(F.count("*").alias("enrolments"))
     grid = bucket_grid(spark, width, start, end, offset)
     return (
         grid.join(counts, on="bucket", how="left")
@@ -123,10 +121,10 @@ def event_series_2h(spark: SparkSession, root: str, start=config.DEFAULT_START,
     """Events and devices per producer in two-hour local buckets aligned to local midnight, gaps filled."""
     width = 7200
     t = load_telemetry(spark, root).select(
-        "mid", "ets", F.col("context.pdata.id").alias("producer"), F.col("context.did").alias("did")
+        "mid", "syncts", "ets", F.col("context.pdata.id").alias("producer"), F.col("context.did").alias("did")
     ).filter(F.col("producer").isin(list(config.PRODUCERS)))
     e = local_bucket_counts(t, width, start, end, offset)
-    counts = message_and_entity_counts(e, ["bucket", "producer"], "mid", "did").select(
+    counts = message_and_entity_counts(first_arrivals(e), ["bucket", "producer"]).select(
         "bucket", "producer", F.col("messages").alias("events"), F.col("entities").alias("devices")
     )
     grid = bucket_grid(spark, width, start, end, offset).select(
@@ -191,11 +189,11 @@ def training_dashboard(spark: SparkSession, root: str, start=config.DEFAULT_STAR
     """
     width = 7200
     t = load_telemetry(spark, root).select(
-        "mid", "eid", "ets", F.col("actor.id").alias("actor_id"), F.col("actor.type").alias("actor_type"),
+        "mid", "syncts", "eid", "ets", F.col("actor.id").alias("actor_id"), F.col("actor.type").alias("actor_type"),
         F.col("context.env").alias("env"), F.col("edata.type").alias("etype"), F.col("edata.id").alias("element"),
         F.col("edata.pageid").alias("pageid"), F.col("edata.mode").alias("mode"), F.col("object.rollup.l1").alias("course"),
     )
-    e = local_bucket_counts(t, width, start, end, offset)
+    e = first_arrivals(local_bucket_counts(t, width, start, end, offset))
     # each event may feed several metrics: label it once per metric it meets,
     # with the value that metric counts (message id, or actor for users)
     labelled = e.selectExpr("bucket", """inline(filter(array(

@@ -10,6 +10,7 @@ from chalkline import config
 from chalkline.functions.dates import epoch_ms_of_date
 from chalkline.operators.aggregates import entity_flags, message_and_entity_counts
 from chalkline.operators.filters import flatten_events
+from chalkline.operators.windows import first_arrivals
 from chalkline.sources.tables import read_table
 
 QR_OBJECT_TYPES = ("DialCode", "dialcode", "qr", "Qr")
@@ -20,8 +21,8 @@ def load_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    """Telemetry with flat column names and a UTC ``date`` of ``ets``."""
-    flat = flatten_events(load_telemetry(spark, root))
+    """Telemetry with flat column names, its arrival time ``syncts`` and a UTC ``date`` of ``ets``."""
+    flat = flatten_events(load_telemetry(spark, root), "syncts")
     return flat.selectExpr("*", "date_from_unix_date(CAST(floor(ets / 86400000) AS INT)) AS date")
 
 
@@ -76,23 +77,10 @@ def flat_events(spark: SparkSession, root: str) -> DataFrame:
     return flatten_events(load_telemetry(spark, root))
 
 
-def first_arrivals(events: DataFrame, key: str = "mid", order: str = "syncts", ties: list[str] | None = None) -> DataFrame:
-    """One row per ``key``: a row with the smallest ``order`` value (then the smallest ``ties``,
-    so reruns keep the same copy).
-
-    A hash aggregate on the key with ``min_by`` over a struct of the other
-    columns - one shuffle, no sort, no window.
-    """
-    others = [c for c in events.columns if c != key]
-    rank = F.struct(F.col(order), *[F.col(c) for c in (ties or [])]) if ties else F.col(order)
-    picked = events.groupBy(key).agg(F.min_by(F.struct(*others), rank).alias("__row"))
-    return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
-
-
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     """Keep one telemetry row per message id: the first to arrive (smallest ``syncts``)."""
     t = load_telemetry(spark, root).select("mid", "syncts", "eid", "ets", F.col("context.did").alias("did"))
-    return first_arrivals(t, ties=["eid", "ets", "did"])
+    return first_arrivals(t)
 
 
 def device_flag_predicates() -> dict[str, Pred]:
@@ -115,14 +103,12 @@ def device_flags(spark: SparkSession, root: str) -> DataFrame:
 def distinct_devices_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Per channel (null is a group): exact distinct devices, events with a device, and all events.
 
-    Copies of a message count once: one chain of aggregates over one scan
-    (``message_and_entity_counts``), so a hot device never sends all its
-    rows to one task.
+    A message counts once, in the channel of its first copy to arrive.
     """
     t = load_telemetry(spark, root).select(
-        F.col("context.channel").alias("channel"), F.col("context.did").alias("did"), "mid"
+        F.col("context.channel").alias("channel"), F.col("context.did").alias("did"), "mid", "syncts"
     )
-    counts = message_and_entity_counts(t, ["channel"], "mid", "did")
+    counts = message_and_entity_counts(first_arrivals(t), ["channel"])
     return counts.select(
         "channel", F.col("entities").alias("devices"), F.col("messages_with_entity").alias("device_events"),
         F.col("messages").alias("events"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chalkline import config
 from chalkline.functions.dates import epoch_ms_of_date
 from chalkline.operators.aggregates import distinct_count, message_and_entity_counts
+from chalkline.operators.windows import first_arrivals
 from chalkline.plans.enrolments import course_leaves
 from chalkline.plans.locations import master_pairs
 from chalkline.plans.telemetry import QR_OBJECT_TYPES, load_telemetry
@@ -33,8 +34,8 @@ def is_play() -> Column:
 def textbook_usage(events: DataFrame, catalogue: DataFrame, organisation: DataFrame) -> DataFrame:
     """Plays and devices per textbook; textbooks with a null in a label are left out."""
     linked = catalogue.filter(F.col("tb_id").isNotNull()).select(F.col("identifier").alias("content"), F.col("tb_id").alias("identifier")).distinct()
-    plays = events.filter(is_play()).select("mid", F.col("context.did").alias("did"), F.col("object.id").alias("content")).join(linked, "content")
-    counts = message_and_entity_counts(plays, ["identifier"])
+    plays = first_arrivals(events.filter(is_play()).select("mid", "syncts", F.col("context.did").alias("did"), F.col("object.id").alias("content")))
+    counts = message_and_entity_counts(plays.join(linked, "content"), ["identifier"])
     tenants = organisation.select(F.col("id").alias("channel"), "slug").dropDuplicates(["channel"])
     books = catalogue.filter(F.col("contentType") == "TextBook").dropDuplicates(["identifier"]).join(tenants, "channel")
     return books.select(*BOOK_COLUMNS).dropna().join(counts, "identifier").select(

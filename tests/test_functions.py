@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from chalkline.functions import dates, maps, text
 from chalkline.operators.aggregates import Metric, conditional_counts, distinct_count
-from chalkline.plans.telemetry import first_arrivals
+from chalkline.operators.windows import first_arrivals
 from chalkline.sources.sinks import delete_keys, upsert
 
 
@@ -75,7 +75,7 @@ def test_conditional_counts_against_brute_force(spark):
         ("d1", "m1", "a", 1), ("d1", "m1", "a", 1),  # a re-delivered copy
         ("d1", "m2", "a", 1), ("d1", "m3", "b", 0), (None, "m4", "a", 1), ("d2", "m5", "a", 1), ("d2", "m6", "b", 1),
     ]
-    df = spark.createDataFrame(rows, "did string, mid string, kind string, day int")
+    df = spark.createDataFrame([(*r, at) for at, r in enumerate(rows)], "did string, mid string, kind string, day int, syncts int")
     metrics = [Metric("uniq_a", "kind = 'a'"), Metric("total_a", "kind = 'a'", distinct=False),
                Metric("uniq_b", "kind = 'b'")]
     got = {r.day: r.asDict() for r in conditional_counts(df, ["day"], metrics).collect()}
@@ -137,12 +137,16 @@ def test_conditional_counts_two_entities_random_rows(spark):
         mid = f"m{rng.randrange(150)}"  # repeated ids stand for re-delivered copies, which may differ
         rows.append((rng.choice([0, 1]), mid, rng.choice(["d1", "d2", "d3", None]), rng.choice(["s1", "s2", None]),
                      rng.choice(["a", "b"])))
-    df = spark.createDataFrame(rows, "day int, mid string, did string, sid string, kind string")
+    df = spark.createDataFrame([(*r, at) for at, r in enumerate(rows)], "day int, mid string, did string, sid string, kind string, syncts int")
     metrics = [Metric("ua", "kind = 'a'"), Metric("ta", "kind = 'a'", distinct=False),
                Metric("us", "kind = 'b'", entity="sid"), Metric("ts", "kind = 'b'", distinct=False, entity="sid")]
     got = {r.day: r.asDict() for r in conditional_counts(df, ["day"], metrics).collect()}
+    first = {}  # of the copies that match a metric, the first to arrive counts, in its own day only
+    for r in rows:
+        if r[2 if r[4] == "a" else 3] is not None:
+            first.setdefault(r[1], r)
     for day in (0, 1):
-        sel = [r for r in rows if r[0] == day]
+        sel = [r for r in first.values() if r[0] == day]
         want = {
             "ua": len({r[2] for r in sel if r[4] == "a" and r[2] is not None}),
             "ta": len({r[1] for r in sel if r[4] == "a" and r[2] is not None}),
