@@ -219,6 +219,17 @@ def test_licences(spark):
     assert [r.licences for r in licences.find_licences(docs).orderBy("doc_id").collect()] == [["Apache-2.0"], ["MIT"], [], [], []]
 
 
+def test_licence_texts_headers_and_notices_inside_lines(spark):
+    full = dict(licences.TEMPLATES[len(licences.NOTICES):])
+    header = licences.GNU_HEADER.format("program", "General Public License", "2").replace(" the terms", "\n# the terms")
+    made_up = ["Copyright 2020 Foo. Released under the MIT License. See LICENSE for details", f"some code\n# {header}\nmore code",
+               "MIT License\n\nCopyright (c) 2020 Foo\n\n" + full["MIT"], "words before " * 50 + " ".join(full["BSD-2-Clause"].split()) + " words after" * 50,
+               *(full[k] for k in sorted(full))]
+    rows = licences.find_licences(build(spark, made_up)).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == [["MIT"], ["GPL-2.0"], ["MIT"], ["BSD-2-Clause"], *([k] for k in sorted(full))]
+    assert [r.notices[0].line for r in rows[:4]] == [1, 2, 5, 1]
+
+
 def test_rules_verdict_does_not_depend_on_their_order(texts):
     for part in slices(pa.array(texts, pa.string())):
         want = quality_rules.cascade(part, quality_rules.RULES)
