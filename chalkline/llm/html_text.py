@@ -3,14 +3,17 @@
 Every piece of text on a page belongs to a path of tags from the root. Per path
 the length of the text and its punctuation are added up and divided by the number
 of tags; the ratios are smoothed over neighbouring paths and multiplied. Paths
-well below the best one are left out, and what they share - the innermost
-article, section or other container - holds the main text.
+well below the best one are left out. Every article, section or other container
+that holds one of the remaining paths belongs to the main text, with its headings
+and short lines. Names such as "sidebar" only count against short pieces of text,
+and against elements outside of the articles that a page marks as such.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +27,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z", re.S | re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Elements that never hold the article, and names that mark such elements.
+#: Elements that seldom hold the article, and names that mark such elements.
 OUTSIDE = set("head nav header footer aside form button select dialog menu iframe object".split())
 OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|sidebar"
@@ -32,25 +35,30 @@ OUTSIDE_NAMES = re.compile(
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
 CONTAINERS = set("article main section div td body html".split())
+#: Elements whose names say something about all that is in them.
+GROUPS = set("section div td ul ol dl table p span".split())
 #: An open element of the first kind ends when one of the second kind begins.
 CLOSED_BY = {"p": set("p h1 h2 h3 h4 h5 h6 ul ol dl table div article section main nav header footer aside form blockquote pre hr figure".split()),
              "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?]")
 #: Share of the best path's score that another path needs to count as content.
 THRESHOLD = 0.1
+#: What is left of the score of a doubtful path, and the characters a piece from which on names don't count against
+#: a path, if it also has half of those of the path with the longest pieces.
+DOUBT, PROSE = 0.05, 80
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Path and text of each block outside of menus, adverts and the like, in page order."""
-    stack: list[tuple[str, bool, int]] = []  # tag, outside of the article, number among the page's elements
+    """Path and text of each block in page order; steps that look like menus, adverts and the like begin with a minus."""
+    stack: list[tuple[str, str]] = []  # tag and step of the path
     out: list[tuple[tuple[str, ...], list[str]]] = []
     at, fresh, number = 0, True, 0
 
     def text(part: str) -> None:
         nonlocal fresh
-        if part and not (stack and stack[-1][1]) and (not fresh or not part.isspace()):
+        if part and (not fresh or not part.isspace()):
             if fresh:
-                out.append((tuple(f"{tag}:{n}" if tag in CONTAINERS else tag for tag, _, n in stack), []))
+                out.append((tuple(step for _, step in stack), []))
                 fresh = False
             out[-1][1].append(part)
 
@@ -80,13 +88,28 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                     break
             number += 1
             names = " ".join(filter(None, (x for n in NAMED.findall(m[4]) for x in n))) if "=" in m[4] else ""
-            outside = bool(stack and stack[-1][1]) or tag in OUTSIDE or bool(names and tag not in ("body", "html", "article", "main") and OUTSIDE_NAMES.search(names))
-            stack.append((tag, outside, number))
+            doubtful = tag in OUTSIDE and not (tag == "header" and any(t in ("article", "main") for t, _ in stack)) \
+                or bool(names and tag in GROUPS and OUTSIDE_NAMES.search(names))
+            stack.append((tag, f"-{tag}:{number}" if doubtful else f"{tag}:{number}" if tag in CONTAINERS else tag))
     text(page[at:])
     found = ((path, " ".join(html.unescape("".join(parts)).split())) for path, parts in out)
     return [(path, words) for path, words in found if words]
 
 
+def _tag(step: str) -> str:
+    return step.lstrip("-").split(":")[0]
+
+
+def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
+    """Path of the innermost article, or else of the innermost container."""
+    tags = [_tag(step) for step in path]
+    for kinds in (("article", "main"), CONTAINERS):
+        for k in range(len(tags), 0, -1):
+            if tags[k - 1] in kinds:
+                return path[:k]
+    return ()
+
+
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The blocks of the main text, joined by line breaks."""
     found = blocks(page or "")
@@ -99,15 +122,22 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     ratios = (totals[:, :2] + (0, 1)) / totals[:, 2:]
     smooth = (np.vstack([ratios[:1], ratios[:-1]]) + 2 * ratios + np.vstack([ratios[1:], ratios[-1:]])) / 4
     score = smooth[:, 0] * smooth[:, 1] * totals[:, 2] ** 0.5
-    kept = [path for path, k in paths.items() if score[k] >= threshold * score.max()]
-    best = max(paths, key=lambda p: score[paths[p]])
-    # the container of the best path; if another content path lies outside of it in the same parent, the parent
-    holders = [k for k, step in enumerate(best) if step.split(":")[0] in CONTAINERS]
-    inner = next((k for k in reversed(holders) if best[k].startswith(("article", "main"))), holders[-1] if holders else -1)
-    while inner > 0 and not best[inner].startswith(("article", "main", "body")) \
-            and any(p[: inner + 1] != best[: inner + 1] and p[:inner] == best[:inner] for p in kept):
-        inner = max([k for k in holders if k < inner], default=-1)
-    return "\n".join(words for path, words in found if path[: inner + 1] == best[: inner + 1])
+    # an element whose own elements have half of the page's text holds the article, whatever its name
+    inside = Counter()
+    for path, words in found:
+        inside.update({step: len(words) for step in path[:-1] if step[0] == "-"})
+    half = totals[:, 0].sum() / 2
+    doubts = {path: [step for step in path if step[0] == "-" and inside[step] < half] for path in paths}
+    prose = max(PROSE, ratios[:, 0].max() / 2)
+    articles = {path for path in paths if any(_tag(step) in ("article", "main") for step in path)}
+    for k, (path, steps) in enumerate(doubts.items()):
+        if steps and articles and path not in articles:
+            score[k] = 0  # the page itself says where its articles are
+        elif steps and (ratios[k, 0] < prose or any(_tag(step) in OUTSIDE for step in steps)):
+            score[k] *= DOUBT
+    kept = {path for path, k in paths.items() if score[k] >= threshold * score.max()}
+    holders, cleared = {_holder(path) for path in kept}, {step for path in kept for step in path}
+    return "\n".join(words for path, words in found if path in kept or _holder(path) in holders and cleared.issuperset(doubts[path]))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

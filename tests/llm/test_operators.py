@@ -214,6 +214,16 @@ def test_page_text():
     assert html_text.main_text("just text, no tags.") == "just text, no tags."
 
 
+def test_names_do_not_hide_the_article():
+    long = "A sentence of the text, which is made up, goes on for a while. " * 5
+    one = long.strip()
+    menu = "<nav><a href='/'>Home</a></nav><div class='ad'>Buy this, now.</div>"
+    assert html_text.main_text(f"<body>{menu}<div class='has-sidebar'><article><p>{long}</article></div>") == one
+    page = f"<body>{menu}<article><p>{long}<h2 id='social-policy'>Policy</h2><p>{long}<section id='related-work'><h2>Work</h2><p>{long}</section></article>"
+    assert html_text.main_text(page) == "\n".join([one, "Policy", one, "Work", one])
+    assert html_text.main_text(f"<body>{menu}<article><h1>One</h1><p>{long}</article><article><h1>Two</h1><p>{long}</article>") == f"One\n{one}\nTwo\n{one}"
+
+
 def test_licences(spark):
     docs = build(spark, ["some words\nLICENSED under the apache license version 2.0\nmore", "Released under the MIT License.", "no licence here, none at all", None, ""])
     assert [r.licences for r in licences.find_licences(docs).orderBy("doc_id").collect()] == [["Apache-2.0"], ["MIT"], [], [], []]
