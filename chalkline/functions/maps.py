@@ -38,20 +38,33 @@ def flag_svg_template(col) -> Column:
     return F.coalesce(F.lower(F.to_json(_col(col))).contains(".svg"), F.lit(False))
 
 
+def _bound(value, use) -> Column:
+    """``use(value)`` with the value computed once, however often the lambdas in ``use`` refer to it."""
+    return F.transform(F.array(_col(value)), use)[0]
+
+
+def _first_of_key(ranked, keep_null: bool = False) -> Column:
+    """From an array of structs sorted by ``key``, those that differ from the one before them."""
+    def chosen(rows):
+        def is_first(row, i):
+            other = (i == 0) | ~row["key"].eqNullSafe(F.get(rows, i - 1)["key"])
+            return row["key"].isNull() | other if keep_null else other
+        return F.filter(rows, is_first)
+    return _bound(ranked, chosen)
+
+
 def merge_entries(entries) -> Column:
     """Fold an array of (key, value) structs into a map where a later entry wins on equal keys.
 
-    ``map_concat`` and ``map_from_entries`` reject repeated keys, so the fold
-    removes an existing key before adding the newer entry.
+    ``map_from_entries`` rejects repeated keys, so entries that a later one
+    replaces are dropped first. Sorting brings equal keys together, so the time
+    grows with the number of entries and hardly faster.
     """
-    e = _col(entries)
-    first = F.try_element_at(e, F.lit(1))
-    empty = F.map_filter(F.map_from_entries(F.array(first)), lambda k, v: F.lit(False))
-    return F.aggregate(
-        e,
-        empty,
-        lambda acc, x: F.map_concat(F.map_filter(acc, lambda k, v: k != x["key"]), F.map_from_entries(F.array(x))),
-    )
+    def folded(e):
+        newest_first = F.array_sort(F.transform(e, lambda x, i: F.struct(x["key"].alias("key"), (-i).alias("at"))))
+        places = F.array_sort(F.transform(_first_of_key(newest_first), lambda x: -x["at"]))
+        return F.map_from_entries(F.transform(places, lambda at: F.get(e, at)))
+    return _bound(entries, folded)
 
 
 def merge_maps(*maps) -> Column:
@@ -61,13 +74,23 @@ def merge_maps(*maps) -> Column:
 
 
 def append_new_by_id(old, new, id_field: str = "attempt_id") -> Column:
-    """Append the JSON items of ``new`` whose ``id_field`` is not in any item of ``old``."""
-    o = F.coalesce(_col(old), F.array().cast("array<string>"))
-    n = F.coalesce(_col(new), F.array().cast("array<string>"))
+    """Append the JSON items of ``new`` whose ``id_field`` is in no item of ``old`` and in no earlier one of ``new``.
+
+    Items without the field are always appended.
+    """
     path = f"$.{id_field}"
-    old_ids = F.transform(o, lambda x: F.get_json_object(x, path))
-    fresh = F.filter(n, lambda x: ~F.coalesce(F.array_contains(old_ids, F.get_json_object(x, path)), F.lit(False)))
-    return F.concat(o, fresh)
+
+    def ranked(items, source: int):
+        return F.transform(items, lambda x, i: F.struct(F.get_json_object(x, path).alias("key"), F.lit(source).alias("source"), i.alias("at")))
+
+    def appended(lists):
+        both = F.array_sort(F.concat(ranked(lists["old"], 0), ranked(lists["new"], 1)))
+        fresh = F.filter(_first_of_key(both, keep_null=True), lambda x: x["source"] == 1)
+        places = F.array_sort(F.transform(fresh, lambda x: x["at"]))
+        return F.concat(lists["old"], F.transform(places, lambda at: F.get(lists["new"], at)))
+
+    none = F.array().cast("array<string>")
+    return _bound(F.struct(F.coalesce(_col(old), none).alias("old"), F.coalesce(_col(new), none).alias("new")), appended)
 
 
 def build_json(**fields) -> Column:

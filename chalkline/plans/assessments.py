@@ -323,17 +323,16 @@ def merge_scores(activities: DataFrame, best: DataFrame, force_merge: bool = Tru
     j = activities.join(per_activity, on=["activity_id", "user_id", "context_id"], how="inner")
     agg_entries = F.coalesce(F.map_entries(F.transform_values("agg", lambda k, v: v.cast("double"))), F.array())
     old_entries = F.coalesce(F.map_entries("aggregates"), F.array())
-    aggregates = merge_entries(F.concat(agg_entries, old_entries, F.col("new_entries")))
-    stamps = F.map_from_arrays(F.map_keys(aggregates), F.array_repeat(F.lit(run_time), F.size(F.map_keys(aggregates))))
+    j = j.withColumn("aggregates", merge_entries(F.concat(agg_entries, old_entries, F.col("new_entries"))))
     last_updated = F.map_zip_with(
-        stamps, F.coalesce(F.col("agg_last_updated"), F.create_map().cast("map<string,timestamp>")),
-        lambda k, new, old: F.coalesce(old, new),
+        "aggregates", F.coalesce(F.col("agg_last_updated"), F.create_map().cast("map<string,timestamp>")),
+        lambda k, new, old: F.coalesce(old, F.lit(run_time)),
     )
     details = F.col("new_details") if force_merge else append_new_by_id("agg_details", "new_details")
     return j.select(
         "activity_type", "user_id", "context_id", "activity_id",
-        aggregates.alias("aggregates"),
-        F.map_filter(last_updated, lambda k, v: F.array_contains(F.map_keys(aggregates), k)).alias("agg_last_updated"),
+        "aggregates",
+        last_updated.alias("agg_last_updated"),
         details.alias("agg_details"),
     )
 
@@ -363,7 +362,7 @@ def user_activity_merge(spark: SparkSession, root: str, batch_ids=None, metrics_
     times = F.coalesce("agg_last_updated", F.create_map().cast("map<string,timestamp>"))
     counts = F.coalesce(F.map_entries(F.transform_values("agg", lambda k, v: v.cast("double"))), F.array())
     kept = F.filter(F.concat(counts, F.coalesce(F.map_entries("aggregates"), F.array())), lambda e: e["value"].isNotNull())
-    added = F.filter(F.transform("new_entries", lambda e: e["key"]), lambda k: ~F.array_contains(F.map_keys(times), k))
+    added = F.array_except(F.transform("new_entries", lambda e: e["key"]), F.map_keys(times))
     now = F.lit(run_time or dt.datetime(2024, 2, 5, tzinfo=dt.timezone.utc))
     return stored.join(per_activity, ["activity_id", "user_id", "context_id"]).select(
         *ACTIVITY_KEY,

@@ -1,8 +1,8 @@
 """Course enrolment audit and reconciliation.
 
 Each repair returns a patch frame keyed by (userid, courseid, batchid);
-``sources.sinks.upsert`` applies patches inside the plan, so a dry run
-reports the true after-state and writes the patched table to a copy.
+``sources.sinks.patch_rows`` applies them in one join inside the plan, so a dry
+run reports the true after-state and writes the patched table to a copy.
 
 Joins between enrolments (large) and batches or course trees (one row per
 batch or course) are left to adaptive execution: the small side is
@@ -23,8 +23,9 @@ from chalkline.functions.dates import truncate_to_second, utc_date_of_ts
 from chalkline.functions.maps import flag_completed, flag_svg_template, prune_status_map, status_map_changed
 from chalkline.plans.courses import normalise_batch_dates
 from chalkline.session import checkpoint_dir
-from chalkline.sources.sinks import publish_events, upsert
+from chalkline.sources.sinks import append_history, merge_partitions, patch_rows, publish_events
 from chalkline.sources.tables import read_table
+from chalkline.sources.versions import is_complete
 
 KEY = ["userid", "courseid", "batchid"]
 TEXT_TIME = "yyyy-MM-dd HH:mm:ss:SSSZ"
@@ -202,30 +203,32 @@ def _metric_rows(prefix: str, one_row: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(enrolments: DataFrame, batches: DataFrame, leaves: DataFrame, consumption: DataFrame,
+def repair_patches(enrolments: DataFrame, batches: DataFrame, leaves: DataFrame, consumption: DataFrame) -> list[DataFrame]:
+    """The patches for progress, completion and enrolment date, in this order.
+
+    They feed several branches (counts, the patched table, audits), so they are
+    computed once and checkpointed to the shared folder.
+    """
+    checkpoint_dir(enrolments.sparkSession)
+    rows = progress(enrolments, leaves).checkpoint(eager=True)
+    return [
+        rows.filter("status_map_changed").select(*KEY, "contentstatus"),
+        completion_patch(rows, consumption, batches).checkpoint(eager=True),
+        enrol_date_patch(enrolments, consumption, batches).checkpoint(eager=True),
+    ]
+
+
+def reconcile(enrolments: DataFrame, batches: DataFrame, leaves: DataFrame, patches: list[DataFrame],
               as_of=config.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Audit, repair in order (progress, completion, enrolment date) and audit again.
+    """Audit, apply the patches of ``repair_patches`` and audit again.
 
     Returns (metric rows, patched enrolment table, certificate requests).
     Certificate requests see the completions backfilled by this run.
     """
-    checkpoint_dir(enrolments.sparkSession)
-    # the progress rows and the patches feed several branches (counts, upserts,
-    # audits); checkpointing them to the shared folder computes each once and
-    # cuts the lineage the after-audit would otherwise replay
-    prog = progress(enrolments, leaves).checkpoint(eager=True)
-    progress_patch = prog.filter("status_map_changed").select(*KEY, "contentstatus")
-    completions = completion_patch(prog, consumption, batches).checkpoint(eager=True)
-    dates = enrol_date_patch(enrolments, consumption, batches).checkpoint(eager=True)
-    after_completion = upsert(upsert(enrolments, progress_patch, KEY), completions, KEY)
-    requests = certificate_requests(after_completion, batches, as_of)
-    patched = upsert(after_completion, dates, KEY)
-    counts = [
-        ("status_maps_updated", progress_patch),
-        ("completions_backfilled", completions),
-        ("certificate_requests", requests),
-        ("enrol_dates_backfilled", dates),
-    ]
+    patched = patch_rows(enrolments, patches, KEY)
+    # enrolment dates don't matter to certificates, so the requests can be read off the finished table
+    requests = certificate_requests(patched, batches, as_of)
+    counts = zip(["status_maps_updated", "completions_backfilled", "enrol_dates_backfilled", "certificate_requests"], [*patches, requests], strict=True)
     count_rows = [df.agg(F.lit(name).alias("metric"), F.count("*").alias("value")) for name, df in counts]
     metrics = reduce(
         DataFrame.unionByName,
@@ -240,30 +243,36 @@ def enrolment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     e, b, lv, c = _tables(spark, root)
     checkpoint_dir(spark)
     # the course leaves are parsed from JSON once and reused by every audit
-    metrics, _, _ = reconcile(e, b, lv.checkpoint(eager=True), c)
-    return metrics
+    lv = lv.checkpoint(eager=True)
+    return reconcile(e, b, lv, repair_patches(e, b, lv, c))[0]
 
 
 def enrolment_reconciliation_patched_table(spark: SparkSession, root: str) -> DataFrame:
     """The whole enrolment table with progress, completion and enrolment-date repairs applied."""
     e, b, lv, c = _tables(spark, root)
-    checkpoint_dir(spark)
-    prog = progress(e, lv).checkpoint(eager=True)
-    repaired = upsert(upsert(e, prog.filter("status_map_changed").select(*KEY, "contentstatus"), KEY), completion_patch(prog, c, b), KEY)
-    return upsert(repaired, enrol_date_patch(e, c, b), KEY)
+    return patch_rows(e, repair_patches(e, b, lv, c), KEY)
 
 
 def run_enrolment_reconciliation(spark: SparkSession, root: str, out_path: str, dry_run: bool = True,
                                  publish_options: dict | None = None) -> DataFrame:
-    """Run the reconciliation and write its results.
+    """Run the reconciliation, write its results and return its counts.
 
-    The patched enrolment table is written as a new snapshot under
-    ``out_path`` (a copy on a dry run, the table to swap in otherwise);
-    certificate requests are published, or written to files on a dry run.
+    A dry run writes the whole patched enrolment table under ``out_path``.
+    Otherwise the table kept there, stored by batch, gets the repaired rows, and
+    only the files of their batches are written anew; the first run creates it.
+    Certificate requests are published, or written to files on a dry run.
     """
     e, b, lv, c = _tables(spark, root)
-    metrics, patched, requests = reconcile(e, b, lv, c)
-    patched.write.mode("overwrite").parquet(f"{out_path}/user_enrolments")
+    patches = repair_patches(e, b, lv, c)
+    metrics, patched, requests = reconcile(e, b, lv, patches)
+    table = f"{out_path}/user_enrolments"
+    if dry_run:
+        patched.write.mode("overwrite").parquet(table)
+    elif is_complete(spark, table):
+        repaired = reduce(DataFrame.union, [p.select(*KEY) for p in patches])
+        merge_partitions(spark, table, patched.join(repaired, KEY, "left_semi"), KEY, "batchid")
+    else:
+        append_history(patched, table, "batchid")
     if dry_run or not publish_options:
         publish_events(requests, F.col("message"), fmt="text", path=f"{out_path}/certificate_requests")
     else:

@@ -21,6 +21,7 @@ from chalkline.operators.timeseries import bucket_grid as local_bucket_grid
 from chalkline.operators.timeseries import with_local_bucket
 from chalkline.operators.windows import first_arrivals, keep_best
 from chalkline.plans.telemetry import load_telemetry
+from chalkline.sources.versions import newest_version, write_version
 
 ROLLUP_KEYS = ["hour", "eid", "producer", "env", "edata_type", "edata_pageid", "object_type"]
 
@@ -176,6 +177,15 @@ def request_rate_series(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_
     return rolling_series(rate_samples(t, offset), as_of, days)
 
 
+def run_request_rate_series(spark: SparkSession, root: str, history: str, as_of=config.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Merge the window's request rates into the series kept at ``history`` and return the series.
+
+    A newly counted bucket replaces the kept one of the same time, buckets that are
+    no longer in telemetry stay, and days before the window are dropped.
+    """
+    return write_version(rolling_series(request_rate_series(spark, root, as_of, days), as_of, days, newest_version(spark, history)), history)
+
+
 def training_dashboard(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END,
                        offset: int = config.LOCAL_OFFSET_SECONDS) -> DataFrame:
     """Two-hour local dashboard: OTP page views per element id, course plays,

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
+
+from chalkline.session import checkpoint_dir
 
 STATUS_LABELS = {0: "Upcoming", 1: "Ongoing", 2: "Expired"}
 
@@ -109,6 +111,52 @@ def upsert(target: DataFrame, patch: DataFrame, keys: list[str]) -> DataFrame:
     return joined.select(*out_cols)
 
 
+def patch_rows(target: DataFrame, patches: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Apply several patches by key in one join.
+
+    The patches are folded into one row per key first, so the target is joined
+    once, whatever their number. They work as ``upsert`` does, in order: only a
+    patch's columns change, a later patch wins, and an explicit null clears the
+    stored value. Rows whose key the target lacks are not inserted.
+    """
+    def tagged(number: int, patch: DataFrame) -> DataFrame:
+        return patch.select(*keys, F.struct(*[c for c in patch.columns if c not in keys]).alias(f"__patch_{number}"))
+
+    folded = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [tagged(n, p) for n, p in enumerate(patches)])
+    folded = folded.groupBy(*keys).agg(*[F.first(f"__patch_{n}", ignorenulls=True).alias(f"__patch_{n}") for n in range(len(patches))])
+
+    def patched(column: str) -> Column:
+        value = F.col(column)
+        for n, patch in enumerate(patches):
+            if column in patch.columns:
+                value = F.when(F.col(f"__patch_{n}").isNotNull(), F.col(f"__patch_{n}")[column]).otherwise(value)
+        return value.alias(column)
+
+    return target.join(folded, keys, "left").select(*[F.col(c) if c in keys else patched(c) for c in target.columns])
+
+
+def merge_partitions(spark: SparkSession, path: str, patch: DataFrame, keys: list[str], partition: str) -> list:
+    """Apply a patch to a stored table, rewriting only the partitions that hold patched keys.
+
+    The table at ``path`` is stored by ``partition``, which is one of its keys.
+    Only the partitions named in the patch are read, patched as in ``upsert``
+    and replaced; the files of all others stay as they are. The merged rows are
+    checkpointed before the first file is replaced, so a failed merge can be
+    repeated. Returns the rewritten partitions.
+    """
+    checkpoint_dir(spark)
+    patch = patch.checkpoint(eager=True)
+    touched = [r[0] for r in patch.select(partition).distinct().collect()]
+    if not touched:
+        return []
+    # the type of a partition column can't be seen in folder names: ids with leading zeros would become numbers
+    schema = StructType([patch.schema[f.name] if f.name == partition else f for f in spark.read.parquet(path).schema])
+    stored = spark.read.schema(schema).parquet(path).filter(F.col(partition).isin(touched))
+    merged = upsert(stored, patch, keys).checkpoint(eager=True)
+    append_history(merged, path, partition)
+    return touched
+
+
 def delete_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Remove rows by key; returns (kept rows, removed keys present in the target)."""
     k = keys_df.select(*keys).distinct()
@@ -118,14 +166,15 @@ def delete_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple
 
 
 def publish_events(df: DataFrame, value: Column | None = None, fmt: str = "text", options: dict | None = None,
-                   path: str | None = None) -> None:
+                   path: str | None = None, key: Column | None = None) -> None:
     """Emit one JSON message per row.
 
-    ``fmt='kafka'`` publishes to a topic given in ``options``; any other
-    format writes the messages to files at ``path`` (a dry run).
+    ``fmt='kafka'`` publishes to a topic given in ``options``, under ``key`` if
+    there is one; any other format writes the messages to files at ``path`` (a
+    dry run).
     """
-    msg = df.select((value if value is not None else F.to_json(F.struct(*df.columns))).alias("value"))
+    msg = (value if value is not None else F.to_json(F.struct(*df.columns))).alias("value")
     if fmt == "kafka":
-        msg.write.format("kafka").options(**(options or {})).save()
+        df.select(msg, *([] if key is None else [key.alias("key")])).write.format("kafka").options(**(options or {})).save()
     else:
-        msg.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+        df.select(msg).write.mode("overwrite").format(fmt).options(**(options or {})).save(path)

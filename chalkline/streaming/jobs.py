@@ -29,6 +29,7 @@ from chalkline.plans.series import rolling_series
 from chalkline.session import scratch_path
 from chalkline.sources.sinks import publish_events, upsert
 from chalkline.sources.tables import table_path
+from chalkline.sources.versions import is_complete, newest_version, write_version
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -64,24 +65,6 @@ def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or scratch_path(spark, os.path.join("streams", f"{name}-{uuid.uuid4().hex}"))
 
 
-def _version_path(table: str, batch_id: int) -> str:
-    return os.path.join(table, f"v{batch_id:012d}")
-
-
-def _newest_version(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    """The newest completely written version of a table, or the newest one from before batch ``below``."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(table)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith("v")), reverse=True)
-    for name in names:
-        if (below is None or int(name[1:]) < below) and fs.exists(hadoop.Path(f"{table}/{name}/_SUCCESS")):
-            return spark.read.parquet(os.path.join(table, name))
-    return None
-
-
 # ------------------------------------------------------ enrolment series ----
 
 def run_enrolment_series_stream(spark: SparkSession, source: DataFrame, work_dir: str,
@@ -108,11 +91,11 @@ def run_enrolment_series_stream(spark: SparkSession, source: DataFrame, work_dir
     table = os.path.join(work_dir, "hours")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        before = _newest_version(spark, table, below=batch_id)
-        (df if before is None else upsert(before, df, ["bucket_start"])).write.mode("overwrite").parquet(_version_path(table, batch_id))
+        before = newest_version(spark, table, below=batch_id)
+        write_version(df if before is None else upsert(before, df, ["bucket_start"]), table, batch_id)
 
     _run(rows.writeStream.outputMode("update"), os.path.join(work_dir, "checkpoint"), write)
-    return _newest_version(spark, table).orderBy("bucket_start")
+    return newest_version(spark, table).orderBy("bucket_start")
 
 
 def enrolment_series_stream(spark: SparkSession, root: str, lateness_days: int = 40, work_dir: str | None = None,
@@ -141,11 +124,10 @@ def run_request_rate_stream(spark: SparkSession, source: DataFrame, work_dir: st
     series_root = os.path.join(work_dir, "series")
 
     def rewrite(df: DataFrame, batch_id: int) -> None:
-        merged = rolling_series(df, as_of, days, _newest_version(spark, series_root, below=batch_id))
-        merged.write.mode("overwrite").parquet(_version_path(series_root, batch_id))
+        write_version(rolling_series(df, as_of, days, newest_version(spark, series_root, below=batch_id)), series_root, batch_id)
 
     _run(samples.writeStream.outputMode("update"), os.path.join(work_dir, "checkpoint"), rewrite)
-    return _newest_version(spark, series_root).orderBy("time_local")
+    return newest_version(spark, series_root).orderBy("time_local")
 
 
 def request_rate_stream(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, days: int = 7,
@@ -164,16 +146,23 @@ def run_replay_failed_stream(spark: SparkSession, source: DataFrame, work_dir: s
     """Run (or resume) the replay stream; returns (repaired lines, rejected lines) written so far.
 
     Repaired and rejected lines go to outputs of their own. With
-    ``publish_options`` the repaired events are also sent to that Kafka topic.
+    ``publish_options`` the repaired events are also sent to that Kafka topic,
+    each under its file and line as the message key. A ledger of the batches sent
+    is kept beside the outputs, so a batch that is repeated after a restart isn't
+    sent again. Only when the stream was stopped between sending a batch and noting
+    it can messages repeat; they repeat with the same keys.
     """
     outputs = {status: os.path.join(work_dir, status) for status in ("repaired", "rejected")}
+    key = F.concat_ws(":", "file_name", "line_no")
 
     def write(df: DataFrame, batch_id: int) -> None:
         for status, out in outputs.items():
             lines = df.filter(F.col("status") == status).select("file_name", "line_no", "value")
             _batch_writer(out)(lines, batch_id)
-        if publish_options:
-            publish_events(df.filter("status = 'repaired'"), F.col("value"), fmt="kafka", options=publish_options)
+        noted = os.path.join(work_dir, "published", str(batch_id))
+        if publish_options and not is_complete(spark, noted):
+            publish_events(df.filter("status = 'repaired'"), F.col("value"), fmt="kafka", options=publish_options, key=key)
+            spark.range(1).select(F.current_timestamp().alias("published_at")).write.mode("overwrite").parquet(noted)
 
     _run(duration_repairs(source).writeStream, os.path.join(work_dir, "checkpoint"), write)
     schema = "file_name string, line_no int, value string, batch_id long"

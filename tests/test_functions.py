@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +71,29 @@ def test_merge_maps_later_wins_and_append_by_id(spark):
     assert row.d == ['{"attempt_id":"a1"}', '{"attempt_id":"a2"}']
 
 
+def test_merging_many_entries_takes_time_in_proportion(spark):
+    """20,000 entries of one row, each replaced once, merge in seconds and in the order of the kept entries."""
+    n = 20_000
+    row = spark.range(1).select(
+        F.expr(f"transform(sequence(0, {2 * n - 1}), i -> struct(concat('k', i % {n}) AS key, i AS value))").alias("entries"),
+        F.expr(f"transform(sequence(0, {n - 1}), i -> concat('{{\"attempt_id\":\"', i, '\"}}'))").alias("old"),
+        F.expr(f"transform(sequence({n // 2}, {n + 9}), i -> concat('{{\"attempt_id\":\"', i, '\"}}'))").alias("new"))
+    started = time.time()
+    merged, details = row.select(maps.merge_entries("entries"), maps.append_new_by_id("old", "new")).first()
+    assert time.time() - started < 30
+    assert merged == {f"k{i}": n + i for i in range(n)}
+    assert details == [f'{{"attempt_id":"{i}"}}' for i in range(n + 10)]
+
+
+def test_merging_odd_entries(spark):
+    items = ['{"attempt_id":"a"}', '{"x":1}', "broken"]
+    df = spark.createDataFrame([(None, {}, None, items), ({"x": None}, {"x": 1.0}, items, items[::-1]), ({"x": 1.0}, {"x": None}, [], [])],
+                               "m1 map<string,double>, m2 map<string,double>, old array<string>, new array<string>")
+    rows = df.select(maps.merge_maps("m1", "m2").alias("m"), maps.append_new_by_id("old", "new").alias("d")).collect()
+    assert [r.m for r in rows] == [{}, {"x": 1.0}, {"x": None}]
+    assert [r.d for r in rows] == [items, items + ["broken", '{"x":1}'], []]
+
+
 def test_conditional_counts_against_brute_force(spark):
     rows = [
         ("d1", "m1", "a", 1), ("d1", "m1", "a", 1),  # a re-delivered copy
