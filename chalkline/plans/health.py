@@ -1,20 +1,22 @@
 """Pipeline health and event repair over backed-up pipeline lines.
 
-Lines are kept as text and parsed once per job, either with a declared
-schema (``from_json``) or as ``VARIANT`` where a repair must keep every
-unknown field of the event. Repairs edit the event as a
-``map<string, variant>`` and serialise it back, so fields the job does not
-know about survive unchanged.
+Lines are kept as text and parsed once per job, by one strict test that all
+jobs share (``parsed``). Events are ``VARIANT`` values. Repairs edit them as a
+``map<string, variant>`` and serialise them back, so fields that the job does
+not know about survive unchanged.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.functions.dates import iso_utc_text_of_ms, utc_date_of_ts
 from chalkline.operators.windows import top_k
+from chalkline.session import checkpoint_dir
 from chalkline.sources.sinks import append_history, publish_events
 from chalkline.sources.tables import read_table
 
@@ -35,9 +37,25 @@ def file_day(col: str = "file_name") -> Column:
     return F.try_to_date(F.substring(F.col(col), 1, 10), "yyyy-MM-dd")
 
 
-def is_json_object(col: str = "value") -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(F.col(col)).isNotNull()
+def parsed(lines: DataFrame) -> DataFrame:
+    """The lines with ``readable``, whether the whole line is one valid JSON value, and that value as ``event``.
+
+    Spark's parser stops after the first value and overlooks what follows. The line
+    is therefore read as a list that ends with the line's length: only if nothing
+    follows the value, the length comes second. Of repeated keys the last one counts.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(","), F.length("value").cast("string"), F.lit("]")))
+    # later filters can't be pushed below a generator, where they would parse the line again
+    rows = lines.select("*", F.inline(F.array(F.struct(listed.alias("__listed")))))
+    alone = (F.try_variant_get("__listed", "$[1]", "int") == F.length("value")) & F.try_variant_get("__listed", "$[2]", "variant").isNull()
+    rows = rows.withColumn("readable", F.coalesce(alone, F.lit(False)))
+    return rows.withColumn("event", F.when(F.col("readable"), F.try_variant_get("__listed", "$[0]", "variant"))).drop("__listed")
+
+
+def text_at(path: str) -> Column:
+    """The event's field at ``path`` as text, null when absent."""
+    return F.try_variant_get("event", path, "string")
 
 
 def variant_type(v: Column, path: str) -> Column:
@@ -53,14 +71,13 @@ def is_number_type(t: Column) -> Column:
 
 def preprocessor_failures(lines: DataFrame) -> DataFrame:
     """Failed lines from the preprocessor with their group keys as text."""
-    f = lines.filter((F.col("folder") == "failed") & is_json_object())
-    f = f.filter(F.get_json_object("value", "$.metadata.src") == "PipelinePreprocessor")
-    return f.select(
+    failed = parsed(lines.filter(F.col("folder") == "failed")).filter(text_at("$.metadata.src") == "PipelinePreprocessor")
+    return failed.select(
         "file_name", "line_no", "value",
-        F.get_json_object("value", "$.context.pdata.pid").alias("pid"),
-        F.get_json_object("value", "$.eid").alias("eid"),
-        F.get_json_object("value", "$.context.pdata.ver").alias("ver"),
-        F.get_json_object("value", "$.metadata.validation_error").alias("validation_error"),
+        text_at("$.context.pdata.pid").alias("pid"),
+        text_at("$.eid").alias("eid"),
+        text_at("$.context.pdata.ver").alias("ver"),
+        text_at("$.metadata.validation_error").alias("validation_error"),
     )
 
 
@@ -107,6 +124,64 @@ def top_failure_groups(spark: SparkSession, root: str, k: int = 20) -> DataFrame
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+REPLAY_FOLDERS = ["failed", "lp", "extractor_failed"]
+
+
+def has_text_duration() -> Column:
+    """Whether the event failed in the validator and carries its duration as text."""
+    return (text_at("$.metadata.src") == "TelemetryValidator") & (variant_type(F.col("event"), "$.edata.duration") == "STRING")
+
+
+def _entries(path: str) -> Column:
+    return F.try_variant_get("event", path, "map<string,variant>")
+
+
+def _with_entry(entries: Column, key: str, value: Column) -> Column:
+    return F.map_concat(F.map_filter(entries, lambda k, v: k != key), F.create_map(F.lit(key), value))
+
+
+def _with_number_duration() -> Column:
+    """The event as text, with its duration as a number, no metadata and a flag that names the correction."""
+    edata = _with_entry(_entries("$.edata"), "duration", text_at("$.edata.duration").cast("double").cast("variant"))
+    flags = _with_entry(F.coalesce(_entries("$.flags"), F.create_map().cast("map<string,variant>")), "duration_corrected", F.lit(True).cast("variant"))
+    event = _with_entry(_entries("$"), "edata", F.to_variant_object(edata))
+    event = _with_entry(event, "metadata", F.parse_json(F.lit("null")))
+    return F.to_json(_with_entry(event, "flags", F.to_variant_object(flags)))
+
+
+def replay_lines(lines: DataFrame) -> DataFrame:
+    """Every line of the failed folders with one outcome: `folder, file_name, line_no, outcome, value`.
+
+    * ``published``: sent again. Validator failures get their text duration as a
+      number, platform events a missing ``@timestamp`` from ``ets``, and ingest
+      batches without flags go out as they are.
+    * ``rejected``: a validator failure whose duration isn't a number.
+    * ``unreadable``: not valid JSON, cut off or followed by other text.
+    * ``skipped``: needs no replay.
+
+    ``value`` is the message of a published line and else the line itself.
+    """
+    rows = parsed(lines.filter(F.col("folder").isin(REPLAY_FOLDERS)))
+    folder, keys = F.col("folder"), F.map_keys(_entries("$"))
+    is_number = F.coalesce(text_at("$.edata.duration").rlike(DECIMAL_TEXT), F.lit(False))
+    unstamped = is_number_type(variant_type(F.col("event"), "$.ets")) & ~F.array_contains(keys, "@timestamp")
+    outcome = (
+        F.when(~F.col("readable"), "unreadable")
+        .when((folder == "failed") & has_text_duration(), F.when(is_number, "published").otherwise("rejected"))
+        .when((folder == "lp") & unstamped, "published")
+        .when((folder == "extractor_failed") & keys.isNotNull() & text_at("$.flags").isNull(), "published")
+        .otherwise("skipped")
+    )
+    stamp = iso_utc_text_of_ms(F.try_variant_get("event", "$.ets", "bigint")).cast("variant")
+    published = F.col("outcome") == "published"
+    message = (
+        F.when(published & (folder == "failed"), _with_number_duration())
+        .when(published & (folder == "lp"), F.to_json(_with_entry(_entries("$"), "@timestamp", stamp)))
+        .otherwise(F.col("value"))
+    )
+    return rows.select("*", F.inline(F.array(F.struct(outcome.alias("outcome"))))).select("folder", "file_name", "line_no", "outcome", message.alias("value"))
+
+
 def duration_repairs(lines: DataFrame) -> DataFrame:
     """Validator failures whose ``edata.duration`` is a JSON string, repaired or rejected.
 
@@ -114,31 +189,9 @@ def duration_repairs(lines: DataFrame) -> DataFrame:
     ``flags.duration_corrected`` true (other flags kept). Any other string
     rejects the line unchanged instead of failing the job.
     """
-    f = lines.filter((F.col("folder") == "failed") & is_json_object())
-    v = F.try_parse_json("value")
-    f = f.select("file_name", "line_no", "value", v.alias("v"))
-    f = f.filter(F.try_variant_get("v", "$.metadata.src", "string") == "TelemetryValidator")
-    f = f.filter(variant_type(F.col("v"), "$.edata.duration") == "STRING")
-    text = F.try_variant_get("v", "$.edata.duration", "string")
-    top = F.try_variant_get("v", "$", "map<string,variant>")
-    edata = F.try_variant_get("v", "$.edata", "map<string,variant>")
-    flags = F.coalesce(F.try_variant_get("v", "$.flags", "map<string,variant>"), F.create_map().cast("map<string,variant>"))
-    new_edata = F.map_concat(F.map_filter(edata, lambda k, x: k != "duration"),
-                             F.create_map(F.lit("duration"), text.cast("double").cast("variant")))
-    new_flags = F.map_concat(F.map_filter(flags, lambda k, x: k != "duration_corrected"),
-                             F.create_map(F.lit("duration_corrected"), F.lit(True).cast("variant")))
-    repaired = F.map_concat(
-        F.map_filter(top, lambda k, x: ~k.isin("edata", "metadata", "flags")),
-        F.create_map(F.lit("edata"), F.to_variant_object(new_edata)),
-        F.create_map(F.lit("metadata"), F.parse_json(F.lit("null"))),
-        F.create_map(F.lit("flags"), F.to_variant_object(new_flags)),
-    )
-    ok = F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
-    return f.select(
-        "file_name", "line_no",
-        F.when(ok, "repaired").otherwise("rejected").alias("status"),
-        F.when(ok, F.to_json(repaired)).otherwise(F.col("value")).alias("value"),
-    )
+    status = F.when(F.col("outcome") == "published", "repaired").otherwise("rejected")
+    return replay_lines(lines.filter(F.col("folder") == "failed")).filter(F.col("outcome").isin("published", "rejected")) \
+        .select("file_name", "line_no", status.alias("status"), "value")
 
 
 def repair_durations(spark: SparkSession, root: str) -> DataFrame:
@@ -148,16 +201,12 @@ def repair_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def duration_stage_counts(lines: DataFrame) -> DataFrame:
     """Lines remaining after each filter stage of the duration repair (one row)."""
-    failed = lines.filter(F.col("folder") == "failed")
-    parsed = is_json_object()
-    v = F.try_parse_json("value")
-    validator = F.try_variant_get(v, "$.metadata.src", "string") == "TelemetryValidator"
-    text_duration = variant_type(v, "$.edata.duration") == "STRING"
-    return failed.agg(
+    is_object = _entries("$").isNotNull()
+    return parsed(lines.filter(F.col("folder") == "failed")).agg(
         F.count("*").alias("failed_lines"),
-        F.count_if(parsed).alias("parsed"),
-        F.count_if(parsed & validator).alias("validator_failures"),
-        F.count_if(parsed & validator & text_duration).alias("text_durations"),
+        F.count_if(is_object).alias("parsed"),
+        F.count_if(is_object & (text_at("$.metadata.src") == "TelemetryValidator")).alias("validator_failures"),
+        F.count_if(is_object & has_text_duration()).alias("text_durations"),
     )
 
 
@@ -175,16 +224,14 @@ def run_repair_durations(spark: SparkSession, root: str, out_path: str, dry_run:
     return duration_stage_counts(lines)
 
 
+def published_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """The messages that a replay sends for the lines of one folder."""
+    return replay_lines(lines.filter(F.col("folder") == folder)).filter(F.col("outcome") == "published").select("file_name", "line_no", "value")
+
+
 def timestamp_backfill(lines: DataFrame) -> DataFrame:
     """Platform events with a numeric ``ets`` and no ``@timestamp``: add it from ``ets`` (UTC ISO text)."""
-    f = lines.filter((F.col("folder") == "lp") & is_json_object())
-    v = F.try_parse_json("value")
-    f = f.select("file_name", "line_no", v.alias("v"), F.json_object_keys("value").alias("keys"))
-    f = f.filter(is_number_type(variant_type(F.col("v"), "$.ets")) & ~F.array_contains("keys", "@timestamp"))
-    ets = F.try_variant_get("v", "$.ets", "bigint")
-    top = F.try_variant_get("v", "$", "map<string,variant>")
-    out = F.map_concat(top, F.create_map(F.lit("@timestamp"), iso_utc_text_of_ms(ets).cast("variant")))
-    return f.select("file_name", "line_no", F.to_json(out).alias("value"))
+    return published_lines(lines, "lp")
 
 
 def backfill_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -193,8 +240,8 @@ def backfill_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unflagged_batches(lines: DataFrame) -> DataFrame:
-    f = lines.filter((F.col("folder") == "extractor_failed") & is_json_object())
-    return f.filter(F.get_json_object("value", "$.flags").isNull()).select("file_name", "line_no", "value")
+    """Failed ingest batches whose ``flags`` are absent or null, as they were stored."""
+    return published_lines(lines, "extractor_failed")
 
 
 def select_unflagged_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -221,44 +268,18 @@ def run_batch_replay(spark: SparkSession, root: str, out_path: str, publish_opti
     return _publish(select_unflagged_batches(spark, root), out_path, publish_options)
 
 
-REPLAY_FOLDERS = ["failed", "lp", "extractor_failed"]
-
-
-def replay_lines(lines: DataFrame) -> DataFrame:
-    """`(folder, file_name, line_no, outcome, value)` of the lines to publish again and of those rejected.
-
-    Published lines have the repaired event as their value, rejected ones their own text.
-    A line is rejected when it isn't valid JSON or its duration can't be repaired.
-    """
-    def tagged(rows: DataFrame, folder: str, outcome: Column) -> DataFrame:
-        return rows.select(F.lit(folder).alias("folder"), "file_name", "line_no", outcome.alias("outcome"), "value")
-
-    broken = lines.filter(F.col("folder").isin(REPLAY_FOLDERS) & F.try_parse_json("value").isNull())
-    return (
-        tagged(duration_repairs(lines), "failed", F.when(F.col("status") == "repaired", "published").otherwise("rejected"))
-        .unionByName(tagged(timestamp_backfill(lines), "lp", F.lit("published")))
-        .unionByName(tagged(unflagged_batches(lines), "extractor_failed", F.lit("published")))
-        .unionByName(broken.select("folder", "file_name", "line_no", F.lit("rejected").alias("outcome"), "value"))
-    )
-
-
-def replay_counts(lines: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Lines per folder and outcome; those neither published nor rejected are skipped."""
-    both = lines.filter(F.col("folder").isin(REPLAY_FOLDERS)).select("folder", F.lit("all").alias("outcome")) \
-        .unionByName(replayed.select("folder", "outcome"))
-    counts = both.groupBy("folder").agg(*(F.count_if(F.col("outcome") == o).alias(o) for o in ("all", "published", "rejected")))
-    folders = lines.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, REPLAY_FOLDERS))).alias("folder"))
-    full = folders.join(counts, "folder", "left").fillna(0)
-    skipped = F.col("all") - F.col("published") - F.col("rejected")
-    outcomes = [("published", F.col("published")), ("rejected", F.col("rejected")), ("skipped", skipped)]
-    return full.select("folder", F.inline(F.array(*(F.struct(F.lit(o).alias("outcome"), n.alias("lines")) for o, n in outcomes)))) \
-        .orderBy("folder", "outcome")
+def replay_counts(replayed: DataFrame) -> DataFrame:
+    """Lines per folder and outcome, 0 where there are none; unreadable lines count as rejected."""
+    outcome = F.when(F.col("outcome") == "unreadable", "rejected").otherwise(F.col("outcome"))
+    counts = replayed.groupBy("folder", outcome.alias("outcome")).agg(F.count("*").alias("lines"))
+    every = replayed.sparkSession.createDataFrame([(f, o) for f in REPLAY_FOLDERS for o in ("published", "rejected", "skipped")],
+                                                  "folder string, outcome string")
+    return every.join(counts, ["folder", "outcome"], "left").fillna(0, "lines").orderBy("folder", "outcome")
 
 
 def event_replay_job(spark: SparkSession, root: str) -> DataFrame:
     """What a replay run does with each line of the failed folders: lines per folder and outcome."""
-    lines = backup_lines(spark, root, REPLAY_FOLDERS)
-    return replay_counts(lines, replay_lines(lines))
+    return replay_counts(replay_lines(backup_lines(spark, root, REPLAY_FOLDERS)))
 
 
 def run_event_replay(spark: SparkSession, root: str, out_path: str, publish_options: dict | None = None) -> DataFrame:
@@ -266,49 +287,53 @@ def run_event_replay(spark: SparkSession, root: str, out_path: str, publish_opti
 
     Without `publish_options` the messages are written to one folder of files per source folder (a dry run).
     """
-    lines = backup_lines(spark, root, REPLAY_FOLDERS)
-    replayed = replay_lines(lines)
+    checkpoint_dir(spark)
+    replayed = replay_lines(backup_lines(spark, root, REPLAY_FOLDERS)).checkpoint(eager=True)
     for folder in REPLAY_FOLDERS:
         _publish(replayed.filter((F.col("folder") == folder) & (F.col("outcome") == "published")), f"{out_path}/published/{folder}", publish_options)
-    replayed.filter(F.col("outcome") == "rejected").drop("outcome").write.mode("overwrite").parquet(f"{out_path}/quarantine")
-    return replay_counts(lines, replayed)
+    replayed.filter(F.col("outcome").isin("rejected", "unreadable")).drop("outcome").write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    return replay_counts(replayed)
 
 
 # -------------------------------------------------------------- ingest ----
 
-RAW_EVENT_SCHEMA = ("mid string, eid string, ets bigint, "
-                    "context struct<did: string, channel: string, pdata: struct<id: string, pid: string>>")
+#: The declared event fields: column, place in the event, type.
+RAW_EVENT_FIELDS = [
+    ("mid", "$.mid", "string"),
+    ("eid", "$.eid", "string"),
+    ("ets", "$.ets", "bigint"),
+    ("did", "$.context.did", "string"),
+    ("pdata_id", "$.context.pdata.id", "string"),
+    ("pid", "$.context.pdata.pid", "string"),
+    ("channel", "$.context.channel", "string"),
+]
+
+
+def in_file_days(start, end) -> Column:
+    """Whether a line's file was written in a range of days, both included.
+
+    The range on the name itself reaches the scan; the day is tested too because
+    other names can sort between two dates.
+    """
+    first, last = config.as_date(start), config.as_date(end)
+    name = F.col("file_name")
+    return (name >= first.isoformat()) & (name < (last + dt.timedelta(days=1)).isoformat()) & file_day().between(F.lit(first), F.lit(last))
 
 
 def ingest_raw(lines: DataFrame, folder: str, start, end) -> tuple[DataFrame, DataFrame]:
-    """(valid events, quarantined lines) of a folder and a file-day range, with a declared schema.
+    """(valid events, quarantined lines) of a folder and a file-day range, with the declared fields.
 
     Valid: a JSON object with non-null string ``mid`` and ``eid`` and a
     numeric ``ets``. The day range prunes on the file name before parsing.
     """
-    lo, hi = config.as_date(start), config.as_date(end)
-    f = lines.filter(F.col("folder") == folder).withColumn("file_day", file_day())
-    f = f.filter((F.col("file_day") >= F.lit(lo)) & (F.col("file_day") <= F.lit(hi)))
-    v = F.try_parse_json("value")
-    valid = (
-        is_json_object()
-        & (variant_type(v, "$.mid") == "STRING")
-        & (variant_type(v, "$.eid") == "STRING")
-        & F.coalesce(is_number_type(variant_type(v, "$.ets")), F.lit(False))
-    )
-    f = f.withColumn("__valid", F.coalesce(valid, F.lit(False)))
-    good = f.filter("__valid").withColumn("e", F.from_json("value", RAW_EVENT_SCHEMA))
-    events = good.select(
-        "file_day", "file_name", "line_no", "e.mid", "e.eid",
-        F.coalesce(F.col("e.ets"), F.try_variant_get(v, "$.ets", "bigint")).alias("ets"),
-        F.timestamp_millis(F.coalesce(F.col("e.ets"), F.try_variant_get(v, "$.ets", "bigint"))).alias("event_time"),
-        F.col("e.context.did").alias("did"),
-        F.col("e.context.pdata.id").alias("pdata_id"),
-        F.col("e.context.pdata.pid").alias("pid"),
-        F.col("e.context.channel").alias("channel"),
-    )
-    quarantine = f.filter(~F.col("__valid")).select("file_name", "line_no", "value")
-    return events, quarantine
+    rows = parsed(lines.filter((F.col("folder") == folder) & in_file_days(start, end)))
+    valid = F.coalesce((variant_type(F.col("event"), "$.mid") == "STRING") & (variant_type(F.col("event"), "$.eid") == "STRING")
+                       & is_number_type(variant_type(F.col("event"), "$.ets")), F.lit(False))
+    fields = {name: F.try_variant_get("event", path, kind).alias(name) for name, path, kind in RAW_EVENT_FIELDS}
+    events = rows.filter(valid).select(
+        file_day().alias("file_day"), "file_name", "line_no", fields["mid"], fields["eid"], fields["ets"],
+        F.timestamp_millis(fields["ets"]).alias("event_time"), *[fields[c] for c in ("did", "pdata_id", "pid", "channel")])
+    return events, rows.filter(~valid).select("file_name", "line_no", "value")
 
 
 def raw_event_ingest(spark: SparkSession, root: str, folder: str = "raw", start=config.DEFAULT_START,
@@ -339,9 +364,8 @@ def stage_counts(lines: DataFrame) -> DataFrame:
     """Daily input and output counts of the four pipeline stages."""
     base = lines.filter(F.col("folder").isin(STAGE_FOLDERS)).withColumn("day", file_day())
     days = base.filter(F.col("day").isNotNull()).select("day").distinct()
-    single = base.filter(F.col("folder") != "ingest").filter(is_json_object()).select(
-        "day", "folder", F.get_json_object("value", "$.mid").alias("mid"), F.get_json_object("value", "$.eid").alias("eid")
-    ).filter(F.col("mid").isNotNull())
+    single = parsed(base.filter(F.col("folder") != "ingest")).select(
+        "day", "folder", text_at("$.mid").alias("mid"), text_at("$.eid").alias("eid")).filter(F.col("mid").isNotNull())
     folder = F.col("folder")
     metrics = {
         "extractor_out": (folder == "raw") & _excluding("LOG", "SEARCH", "METRICS"),
@@ -354,13 +378,15 @@ def stage_counts(lines: DataFrame) -> DataFrame:
     }
     per_mid = single.groupBy("day", "mid").agg(*[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in metrics.items()])
     distinct_counts = per_mid.groupBy("day").agg(*[F.sum(n).alias(n) for n in metrics])
-    batches = base.filter((F.col("folder") == "ingest") & is_json_object()).select(
-        "day", F.from_json("value", "params struct<msgid: string>, events array<struct<mid: string, eid: string>>").alias("b")
-    ).filter(F.col("b.params.msgid").isNotNull())
-    once = batches.select("day", F.col("b.params.msgid").alias("msgid"), F.col("b.events").alias("events")).dropDuplicates(["day", "msgid"])
-    ingested = once.select("day", F.explode("events").alias("e")).filter(
-        F.col("e.mid").isNotNull() & F.col("e.eid").isNotNull() & (F.col("e.eid") != "LOG")
-    ).groupBy("day").agg(F.count("*").alias("extractor_in"))
+    batches = parsed(base.filter(F.col("folder") == "ingest")).select(
+        "day", text_at("$.params.msgid").alias("msgid"), F.try_variant_get("event", "$.events", "array<variant>").alias("events"))
+
+    def counts(e: Column) -> Column:
+        eid = F.try_variant_get(e, "$.eid", "string")
+        return F.try_variant_get(e, "$.mid", "string").isNotNull() & eid.isNotNull() & (eid != "LOG")
+
+    once = batches.filter(F.col("msgid").isNotNull()).select("day", "msgid", F.size(F.filter("events", counts)).alias("n")).dropDuplicates(["day", "msgid"])
+    ingested = once.groupBy("day").agg(F.sum(F.greatest("n", F.lit(0))).alias("extractor_in"))
     out = days.join(ingested, on="day", how="left").join(distinct_counts, on="day", how="left")
     order = ["extractor_in", "extractor_out", "preprocessor_in", "preprocessor_out", "denorm_in", "denorm_out",
              "summary_in", "summary_out"]
@@ -381,9 +407,7 @@ def store_counts(lines: DataFrame, telemetry: DataFrame, rollup: DataFrame) -> D
     """Daily distinct denormalised / summary mids against stored telemetry rows / rollup totals."""
     base = lines.filter(F.col("folder").isin("denorm", "summary_denorm")).withColumn("day", file_day())
     days = base.filter(F.col("day").isNotNull()).select("day").distinct()
-    mids = base.filter(is_json_object()).select(
-        "day", "folder", F.get_json_object("value", "$.mid").alias("mid")
-    ).filter(F.col("mid").isNotNull()).distinct()
+    mids = parsed(base).select("day", "folder", text_at("$.mid").alias("mid")).filter(F.col("mid").isNotNull()).distinct()
     per_day = mids.groupBy("day").agg(
         F.count_if(F.col("folder") == "denorm").alias("denorm_mids"),
         F.count_if(F.col("folder") == "summary_denorm").alias("summary_mids"),

@@ -152,3 +152,34 @@ def test_event_replay_publishes_repairs_and_quarantines_the_rest(spark, tmp_path
         ("extractor_failed", "published"): 0, ("extractor_failed", "rejected"): 0, ("extractor_failed", "skipped"): 0}
     assert [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/out/published/lp").collect()] == [{"@timestamp": "1970-01-01T00:00:00.000Z", "ets": 0}]
     assert sorted(r.line_no for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()) == [2, 3, 7]
+
+
+def test_every_line_has_one_outcome(spark):
+    """Lines made up for the test: repeated keys, text after the event, cut-off and other odd lines."""
+    lines = {
+        '{"flags": {"a": 1}, "flags": null}': "published",  # the last of repeated keys counts
+        '{"flags": null, "flags": {"a": 1}}': "skipped",
+        '{"a": {"b": 1, "b": 2}}': "published",
+        ' {"a": 1} ': "published",
+        '{"a": 1} x': "unreadable",
+        '{"a": 1} {"a": 2}': "unreadable",
+        '{"a": 1}, 11': "unreadable",
+        '{"a": 1}] }': "unreadable",
+        '{"a": 1': "unreadable",
+        "{'a': 1}": "unreadable",
+        "": "unreadable",
+        "[1]": "skipped",
+        "null": "skipped",
+        '"text"': "skipped",
+    }
+    rows = health.replay_lines(_lines(spark, "extractor_failed", list(lines))).collect()
+    assert {r.value: r.outcome for r in rows} == lines and len(rows) == len(lines)
+    counts = {r.outcome: r.lines for r in health.replay_counts(health.replay_lines(_lines(spark, "extractor_failed", list(lines)))).collect()
+              if r.folder == "extractor_failed"}
+    assert counts == {"published": 3, "rejected": 7, "skipped": 4}
+
+
+def test_repaired_event_keeps_the_last_of_repeated_keys(spark):
+    text = '{"metadata": {"src": "x"}, "metadata": {"src": "TelemetryValidator"}, "edata": {"duration": 1, "duration": "2"}, "n": 1, "n": 3}'
+    row = health.duration_repairs(_lines(spark, "failed", [text])).first()
+    assert json.loads(row.value) == {"metadata": None, "edata": {"duration": 2}, "n": 3, "flags": {"duration_corrected": True}}
