@@ -112,6 +112,17 @@ def metric_grid(spark, start, end, names: list[str], positions: list[int] | None
     return date_grid(spark, start, end, date_col).selectExpr(_q(date_col), f"inline(array({pairs}))")
 
 
+def distinct_counts(df: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """Exact distinct non-null values of several text columns per group, in two hash aggregates.
+
+    ``columns`` gives the column behind each count. Every value is a row of its own that
+    names its count, so copies of a row that differ in one column are counted right in all.
+    """
+    values = F.inline(F.array(*[F.struct(F.lit(out).alias("__count"), F.col(c).alias("__value")) for out, c in columns.items()]))
+    return df.select(*keys, values).distinct().groupBy(*keys).agg(
+        *[F.count_if((F.col("__count") == out) & F.col("__value").isNotNull()).alias(out) for out in columns])
+
+
 def distinct_count(df: DataFrame, keys: list, col: str, out: str) -> DataFrame:
     """Exact ``count(distinct col)`` per group in two hash aggregates.
 

@@ -25,8 +25,14 @@ def enrich(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def align_metrics(frames: list[DataFrame], keys: list[str], fill=None) -> DataFrame:
-    """Full outer join of many metric tables on ``keys``, optionally filling gaps."""
-    out = reduce(lambda a, b: a.join(b, on=keys, how="full"), frames)
+    """Metric tables side by side on ``keys``, with a row for every key that any of them has.
+
+    Each table has one row per key and columns of its own. They are folded by one
+    union and one aggregate, so keys meet in a single shuffle however many tables
+    there are. ``fill`` replaces the gaps.
+    """
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    out = together.groupBy(*keys).agg(*[F.first(c, ignorenulls=True).alias(c) for c in together.columns if c not in keys])
     return out.fillna(fill) if fill is not None else out
 
 

@@ -11,7 +11,8 @@ from chalkline.functions.dates import epoch_ms_of_date
 from chalkline.operators.aggregates import entity_flags, message_and_entity_counts
 from chalkline.operators.filters import flatten_events
 from chalkline.operators.windows import first_arrivals
-from chalkline.sources.tables import read_table
+from chalkline.schemas import TELEMETRY_EVENT
+from chalkline.sources.tables import read_declared, read_table
 
 QR_OBJECT_TYPES = ("DialCode", "dialcode", "qr", "Qr")
 
@@ -21,8 +22,11 @@ def load_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    """Telemetry with flat column names, its arrival time ``syncts`` and a UTC ``date`` of ``ets``."""
-    flat = flatten_events(load_telemetry(spark, root), "syncts")
+    """Telemetry with flat column names, its arrival time ``syncts`` and a UTC ``date`` of ``ets``.
+
+    The table must have the declared event fields; a missing or changed one is named in the error.
+    """
+    flat = flatten_events(read_declared(spark, root, "telemetry", TELEMETRY_EVENT), "syncts")
     return flat.selectExpr("*", "date_from_unix_date(CAST(floor(ets / 86400000) AS INT)) AS date")
 
 

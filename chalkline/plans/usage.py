@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.functions.dates import epoch_ms_of_date
-from chalkline.operators.aggregates import distinct_count, message_and_entity_counts
-from chalkline.operators.windows import first_arrivals
+from chalkline.operators.aggregates import distinct_count, distinct_counts
+from chalkline.operators.joins import align_metrics
+from chalkline.plans.consumption import daily_plays_by_type
 from chalkline.plans.enrolments import course_leaves
 from chalkline.plans.locations import master_pairs
+from chalkline.plans.series import daily_login_devices, enrolment_series
 from chalkline.plans.telemetry import QR_OBJECT_TYPES, load_telemetry
 from chalkline.sources.tables import read_table
 
@@ -34,12 +36,13 @@ def is_play() -> Column:
 def textbook_usage(events: DataFrame, catalogue: DataFrame, organisation: DataFrame) -> DataFrame:
     """Plays and devices per textbook; textbooks with a null in a label are left out."""
     linked = catalogue.filter(F.col("tb_id").isNotNull()).select(F.col("identifier").alias("content"), F.col("tb_id").alias("identifier")).distinct()
-    plays = first_arrivals(events.filter(is_play()).select("mid", "syncts", F.col("context.did").alias("did"), F.col("object.id").alias("content")))
-    counts = message_and_entity_counts(plays.join(linked, "content"), ["identifier"])
+    plays = events.filter(is_play()).select("mid", F.col("context.did").alias("did"), F.col("object.id").alias("content"))
+    # copies of a message can name contents of different books, and count in each
+    counts = distinct_counts(plays.join(linked, "content"), ["identifier"], {"plays": "mid", "devices": "did"})
     tenants = organisation.select(F.col("id").alias("channel"), "slug").dropDuplicates(["channel"])
     books = catalogue.filter(F.col("contentType") == "TextBook").dropDuplicates(["identifier"]).join(tenants, "channel")
     return books.select(*BOOK_COLUMNS).dropna().join(counts, "identifier").select(
-        *BOOK_COLUMNS, F.col("messages").alias("plays"), F.col("entities").alias("devices"))
+        *BOOK_COLUMNS, "plays", "devices")
 
 
 def textbook_usage_report(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +50,12 @@ def textbook_usage_report(spark: SparkSession, root: str) -> DataFrame:
     return textbook_usage(load_telemetry(spark, root), read_table(spark, root, "catalogue"), read_table(spark, root, "organisation"))
 
 
+def daily_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolments, log-in devices and plays of each day side by side, with a row for every day that any of them has."""
+    enrolments = enrolment_series(spark, root, "day").select(F.col("bucket_start").cast("date").alias("day"), "enrolments")
+    return align_metrics([enrolments, daily_login_devices(spark, root), daily_plays_by_type(spark, root)], ["day"], fill=0).orderBy("day")
+
+
 def scans_by_district(events: DataFrame, devices: DataFrame, locations: DataFrame, state: str | None = None) -> DataFrame:
     """QR scans per known (state, district), by where the device was detected; `state` keeps one state."""
     places = devices.select(F.col("device_id").alias("did"), F.col("state_custom").alias("state"), F.col("district_custom").alias("district")) \

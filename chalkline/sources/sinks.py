@@ -59,20 +59,23 @@ def write_report(
         writer.format(fmt).save(path)
 
 
-def write_single_file(df: DataFrame, path: str, fmt: str = "csv", order_by: list[str] | None = None) -> None:
-    """Write a small result as one file (CSV with header, or JSON lines), sorted."""
-    out = df.repartition(1)
+def write_single_file(df: DataFrame, path: str, fmt: str = "csv", order_by: list[str] | None = None, per: list[str] | None = None) -> None:
+    """Write a small result as one file (CSV with header, or JSON lines), sorted.
+
+    With ``per``, every value of these columns gets a folder with one file of its own.
+    """
+    out = df.repartition(*per) if per else df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite").partitionBy(*per or [])
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
         writer.format(fmt).save(path)
 
 
-def append_history(df: DataFrame, path: str, date_col: str = "date") -> None:
-    """Add a run's rows to a history partitioned by ``date_col``.
+def append_history(df: DataFrame, path: str, date_col: str | list[str] = "date") -> None:
+    """Add a run's rows to a history partitioned by ``date_col``, one column or several.
 
     Dynamic partition overwrite replaces only the dates present in ``df``, so
     a rerun for a date replaces that date and leaves the others alone.

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from chalkline.config import as_date
 
@@ -45,26 +45,69 @@ def read_table(
     return df
 
 
-def read_events(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
-    """Plain or gzipped JSON lines by glob, with a declared schema (inferred only when none is given)."""
+def schema_differences(stored: StructType, declared: StructType, prefix: str = "") -> list[str]:
+    """The declared fields that a stored schema lacks or has with another type, nested ones by their path."""
+    out = []
+    for field in declared:
+        name = prefix + field.name
+        if field.name not in stored.names:
+            out.append(f"{name} is missing")
+        elif isinstance(field.dataType, StructType) and isinstance(stored[field.name].dataType, StructType):
+            out += schema_differences(stored[field.name].dataType, field.dataType, f"{name}.")
+        elif stored[field.name].dataType.simpleString() != field.dataType.simpleString():
+            out.append(f"{name} is {stored[field.name].dataType.simpleString()} instead of {field.dataType.simpleString()}")
+    return out
+
+
+def read_declared(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Scan of a stored table that must have the declared fields; others may be there too.
+
+    A changed table fails here, with the names of the fields, rather than in a
+    report that counts nothing.
+    """
+    df = read_table(spark, root, name)
+    if differences := schema_differences(df.schema, schema):
+        raise ValueError(f"table {name}: {'; '.join(differences)}")
+    return df
+
+
+def read_events(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, broken: str | None = None) -> DataFrame:
+    """Plain or gzipped JSON lines by glob, with a declared schema (inferred only when none is given).
+
+    Lines that don't parse are rows of nulls; ``broken`` names a column that gets their text.
+    """
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
+        reader = reader.schema(fields.add(broken, StringType()) if broken else fields)
+    if broken:
+        reader = reader.option("columnNameOfCorruptRecord", broken)
     return reader.json(path)
 
 
-def day_globs(prefix: str, start, end) -> list[str]:
-    """Globs ``<prefix>/<yyyy-MM-dd>-*`` for every day from start to end, both included."""
+def day_glob(prefix: str, start, end) -> str:
+    """A glob for everything whose name is ``prefix`` and a day from start to end, both included."""
     start, end = as_date(start), as_date(end)
-    days = (end - start).days + 1
-    return [os.path.join(prefix, f"{(start + dt.timedelta(days=i)).isoformat()}-*") for i in range(max(days, 0))]
+    days = [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
+    return f"{prefix}{{{','.join(days)}}}*"
 
 
-def read_dated(spark: SparkSession, prefix: str, start, end, schema: StructType | None = None) -> DataFrame:
-    """Event files of a day range in one read, with the file day taken from the file name."""
-    df = read_events(spark, day_globs(prefix, start, end), schema)
-    name = F.col("_metadata.file_name")
-    return df.withColumn("file_day", F.try_to_date(F.substring(name, 1, 10), "yyyy-MM-dd"))
+def read_dated(spark: SparkSession, prefix: str, start, end, schema: StructType | str, broken: str | None = None) -> DataFrame:
+    """Event files of a day range in one read, with the day taken from the name of the file or its folder.
+
+    Only files and folders named ``prefix`` and one of the days are opened. Days
+    without files are left out; a range without any gives no rows.
+    """
+    glob = day_glob(prefix, start, end)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        df = read_events(spark, glob, schema, broken)
+    else:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
+        df = spark.createDataFrame([], fields.add(broken, StringType()) if broken else fields).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
+    names = [F.regexp_extract("_metadata.file_path", pattern, 1) for pattern in (r"([^/]*)$", r"([^/=]*)/[^/]*$")]
+    day = F.coalesce(*[F.try_to_date(F.substring(n, 1, 10), "yyyy-MM-dd") for n in names])
+    return df.select(*[c for c in df.columns if c != "_metadata"], day.alias("file_day"))
 
 
 def read_raw_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -83,10 +126,20 @@ def read_csv_reports(spark: SparkSession, glob: str, schema: StructType | None =
     return df.withColumn("report", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1))
 
 
-def read_response_rows(spark: SparkSession, path: str, rows_path: str, schema: StructType) -> DataFrame:
-    """Rows of saved API responses: multi-line JSON documents whose ``rows_path``
-    (a dotted path to an array) is exploded into one row per element."""
-    doc = spark.read.option("multiLine", True).json(path)
-    return doc.select(F.explode_outer(F.col(rows_path)).alias("row")).select(
-        F.from_json(F.to_json("row"), schema).alias("r")
-    ).select("r.*")
+def read_response_rows(spark: SparkSession, path: str, rows_path: str, schema: str) -> tuple[DataFrame, int | None]:
+    """(rows, announced total) of saved API responses, JSON documents that may span lines.
+
+    ``rows_path`` is the dotted path of the array that holds a page of rows; the
+    ``count`` beside it announces how many rows there are in all documents. The total
+    is None when there is no document.
+    """
+    *outer, rows = rows_path.split(".")
+    fields = f"count: long, {rows}: array<struct<{schema}>>"
+    for name in reversed(outer[1:]):
+        fields = f"{name}: struct<{fields}>"
+    page = ".".join(outer)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema), None
+    documents = spark.read.schema(f"{outer[0]} struct<{fields}>").option("multiLine", True).json(path)
+    return documents.select(F.inline(f"{page}.{rows}")), documents.agg(F.max(f"{page}.count")).first()[0]

@@ -9,9 +9,12 @@ from chalkline.plans import assessments as asm
 from chalkline.plans import catalogue as ct
 from chalkline.plans import chatbot as cb
 from chalkline.plans import courses as cs
+from chalkline.plans import backups as bk
 from chalkline.plans import engagement as eg
 from chalkline.plans import enrolments as en
 from chalkline.plans import health as hl
+from chalkline.plans import history as hy
+from chalkline.plans import learners as ln
 from chalkline.plans import locations as lc
 from chalkline.plans import series as se
 from chalkline.plans import telemetry as tm
@@ -173,6 +176,9 @@ USAGE_CASES = [
     (us.device_usage_summary, us.DEVICE_USAGE_SUMMARY_SQL),
     (us.device_retention, us.DEVICE_RETENTION_SQL),
     (us.course_dropoff_report, us.COURSE_DROPOFF_REPORT_SQL),
+    (bk.backup_republish, bk.BACKUP_REPUBLISH_SQL),
+    (hy.daily_usage_history, hy.DAILY_USAGE_HISTORY_SQL),
+    (ln.learner_progress_export, ln.LEARNER_PROGRESS_EXPORT_SQL),
 ]
 
 

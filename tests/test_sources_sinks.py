@@ -38,7 +38,7 @@ def test_read_dated_takes_whole_days_and_file_day(spark):
     for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
         with open(os.path.join(d, f"{day}-000-0.json"), "w") as f:
             f.write(json.dumps({"mid": day, "eid": "X", "ets": 1}) + "\n")
-    df = tables.read_dated(spark, d, "2024-01-02", "2024-01-03", TELEMETRY_EVENT)
+    df = tables.read_dated(spark, f"{d}/", "2024-01-02", "2024-01-09", TELEMETRY_EVENT)
     rows = sorted((r.mid, str(r.file_day)) for r in df.select("mid", "file_day").collect())
     assert rows == [("2024-01-02", "2024-01-02"), ("2024-01-03", "2024-01-03")]
 
@@ -57,8 +57,8 @@ def test_raw_lines_csv_reports_and_response_rows(spark):
     assert sorted((r.report, r["count"]) for r in rep.collect()) == [("DAU", "5"), ("Launched", "2")]
     with open(os.path.join(d, "resp.json"), "w") as f:
         json.dump({"result": {"response": {"content": [{"id": "t1", "slug": "one"}, {"id": "t2", "slug": None}]}}}, f, indent=2)
-    rows = tables.read_response_rows(spark, os.path.join(d, "resp.json"), "result.response.content", "id string, slug string")
-    assert sorted((r.id, r.slug) for r in rows.collect()) == [("t1", "one"), ("t2", None)]
+    rows, total = tables.read_response_rows(spark, os.path.join(d, "resp.json"), "result.response.content", "id string, slug string")
+    assert sorted((r.id, r.slug) for r in rows.collect()) == [("t1", "one"), ("t2", None)] and total is None
 
 
 def test_write_report_labels_fills_and_partitions(spark):
