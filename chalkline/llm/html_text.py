@@ -6,7 +6,9 @@ of tags; the ratios are smoothed over neighbouring paths and multiplied. Paths
 well below the best one are left out. Every article, section or other container
 that holds one of the remaining paths belongs to the main text, with its headings
 and short lines. Names such as "sidebar" only count against short pieces of text,
-and against elements outside of the articles that a page marks as such.
+and against elements outside of the articles that a page marks as such. Reader
+comments, adverts and notices read like articles: what is named as one of these is
+left out at any length, as long as the page has other prose.
 """
 
 from __future__ import annotations
@@ -25,13 +27,18 @@ from chalkline.sources.tables import read_table
 #: Comments, scripts and other raw elements, tags, and a tag that the page's end cuts off.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z", re.S | re.I)
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[a-zA-Z!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z", re.S | re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that seldom hold the article, and names that mark such elements.
 OUTSIDE = set("head nav header footer aside form button select dialog menu iframe object".split())
 OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|sidebar"
     r"|menu|nav\w*|breadcrumbs?|footer|header|comments?|disqus|repl(?:y|ies)|related|recommend\w*|login|search)(?:$|[\s_-])", re.I)
+#: Whole class names and ids of reader comments, adverts and notices, and the elements that such names count for.
+UNWANTED = re.compile(
+    r"(?!(?:has|no|with|without|is|show|hide)[-_])(?:[\w-]*[-_])?(?:comments?|disqus|repl(?:y|ies)|ads?|advert\w*|sponsor(?:ed)?|cookies?|consent|gdpr|newsletter)(?:[-_][\w-]*)?"
+    r"|notices?|(?:site|privacy|legal|top)[-_]notice", re.I)
+UNWANTED_IN = set("article section div ul ol li dl table p span".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
 CONTAINERS = set("article main section div td body html".split())
@@ -49,7 +56,7 @@ DOUBT, PROSE = 0.05, 80
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Path and text of each block in page order; steps that look like menus, adverts and the like begin with a minus."""
+    """Path and text of each block in page order; steps that look like menus and the like begin with a minus, comments, adverts and notices with an exclamation mark."""
     stack: list[tuple[str, str]] = []  # tag and step of the path
     out: list[tuple[tuple[str, ...], list[str]]] = []
     at, fresh, number = 0, True, 0
@@ -90,14 +97,18 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             names = " ".join(filter(None, (x for n in NAMED.findall(m[4]) for x in n))) if "=" in m[4] else ""
             doubtful = tag in OUTSIDE and not (tag == "header" and any(t in ("article", "main") for t, _ in stack)) \
                 or bool(names and tag in GROUPS and OUTSIDE_NAMES.search(names))
-            stack.append((tag, f"-{tag}:{number}" if doubtful else f"{tag}:{number}" if tag in CONTAINERS else tag))
+            if names and tag in UNWANTED_IN and any(map(UNWANTED.fullmatch, names.split())):
+                step = f"!{tag}:{number}"
+            else:
+                step = f"-{tag}:{number}" if doubtful else f"{tag}:{number}" if tag in CONTAINERS else tag
+            stack.append((tag, step))
     text(page[at:])
     found = ((path, " ".join(html.unescape("".join(parts)).split())) for path, parts in out)
     return [(path, words) for path, words in found if words]
 
 
 def _tag(step: str) -> str:
-    return step.lstrip("-").split(":")[0]
+    return step.lstrip("-!").split(":")[0]
 
 
 def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
@@ -127,12 +138,16 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     for path, words in found:
         inside.update({step: len(words) for step in path[:-1] if step[0] == "-"})
     half = totals[:, 0].sum() / 2
-    doubts = {path: [step for step in path if step[0] == "-" and inside[step] < half] for path in paths}
+    unwanted = {path for path in paths if any(step[0] == "!" for step in path)}
+    wanted = [path for path, k in paths.items() if path not in unwanted and (ratios[k, 0] >= PROSE or any(_tag(step) in ("article", "main") for step in path))]
+    if not wanted:
+        unwanted = set()
+    doubts = {path: [step for step in path if step[0] == "-" and inside[step] < half or step[0] == "!" and unwanted] for path in paths}
     prose = max(PROSE, ratios[:, 0].max() / 2)
-    articles = {path for path in paths if any(_tag(step) in ("article", "main") for step in path)}
+    articles = {path for path in paths if path not in unwanted and any(_tag(step) in ("article", "main") for step in path)}
     for k, (path, steps) in enumerate(doubts.items()):
-        if steps and articles and path not in articles:
-            score[k] = 0  # the page itself says where its articles are
+        if path in unwanted or steps and articles and path not in articles:
+            score[k] = 0  # the page itself says what these are, or where its articles are
         elif steps and (ratios[k, 0] < prose or any(_tag(step) in OUTSIDE for step in steps)):
             score[k] *= DOUBT
     kept = {path for path, k in paths.items() if score[k] >= threshold * score.max()}

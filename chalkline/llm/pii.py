@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.blocks import Texts, byte_class, per_document, slices
+from chalkline.llm.samples import excerpt
 from chalkline.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -34,6 +35,7 @@ TRIGGER = byte_class(b"0123456789@")
 WINDOW, STEP = 48, 24
 #: Numbers per character, and units of the LSTM in either direction.
 DEPTH, UNITS = 10, 16
+SAMPLE_CHARS = 2000
 SAMPLE_ROWS, TRAIN_WINDOWS, TRAIN_STEPS, BATCH, RATE = 300, 3000, 260, 64, 0.02
 
 
@@ -298,7 +300,9 @@ def spans_of(tagger: Tagger, texts: Texts) -> list[tuple[list, list]]:
 
 
 def _learned(docs: DataFrame, sample_rows: int) -> Tagger:
-    around = docs.select(F.substring("text", 1, 2000).alias("t")).limit(sample_rows).collect()
+    # the texts with the smallest hashes of their ids, so the rows' order doesn't matter
+    chosen = docs.select("doc_id").filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    around = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(excerpt("text", SAMPLE_CHARS).alias("t")).collect()
     return Tagger().fit(*labelled_windows(sorted(r.t for r in around if r.t)))
 
 

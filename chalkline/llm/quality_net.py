@@ -23,7 +23,7 @@ from chalkline.sources.tables import read_table
 CELL = 256
 #: Bytes that a filter sees, bytes between its places, numbers per byte, filters and hidden units.
 WIDTH, STRIDE, DEPTH, FILTERS, HIDDEN = 8, 4, 6, 24, 12
-#: Documents of each label learned from at most, the longest of them in characters, and the chunks taken from each.
+#: Documents of each label learned from at most, the characters taken from a longer one, and the chunks taken from each.
 SAMPLE_ROWS, SAMPLE_CHARS, SAMPLE_CHUNKS = 2500, 40_000, 3
 STEPS, BATCH, RATE = 2200, 64, 0.01
 

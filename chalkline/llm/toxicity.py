@@ -21,7 +21,7 @@ from chalkline.llm.blocks import ALPHANUMERIC, Lookup, Texts, hash_words, mix, s
 from chalkline.llm.samples import held_out, labelled_sample
 from chalkline.sources.tables import read_table
 
-#: Documents of each label that are learned from at most, and the longest of them in characters.
+#: Documents of each label that are learned from at most, and the characters taken from a longer one.
 SAMPLE_ROWS, SAMPLE_CHARS = 2500, 40_000
 #: Bytes in the longest n-gram, and the discount of its counts.
 ORDER, DISCOUNT = 6, 0.75

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chalkline.llm import class_lm, decontaminate, html_text, licences, near_dedup, packing, pii, quality_net, quality_rules, toxicity
+from chalkline.llm import class_lm, decontaminate, html_text, licences, near_dedup, packing, pii, quality_net, quality_rules, samples, toxicity
 from chalkline.llm.blocks import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -224,6 +224,33 @@ def test_names_do_not_hide_the_article():
     assert html_text.main_text(f"<body>{menu}<article><h1>One</h1><p>{long}</article><article><h1>Two</h1><p>{long}</article>") == f"One\n{one}\nTwo\n{one}"
 
 
+def test_comments_adverts_and_notices_of_any_length_are_left_out():
+    """Pages made up for the test."""
+    long = "A sentence of the text, which is made up, goes on for a while. " * 5
+    other = "Readers say a lot, and they say it well; so do adverts, and notices about cookies do too. " * 12
+    text = f"<h1>Title</h1><p>{long}</p><p>Short.</p>"
+    want = f"Title\n{long.strip()}\nShort."
+    for start, end in (("<section id='comments'><h2>Comments</h2>", "</section>"), ("<div class='cookie-notice'>", "</div>"), ("<div class='notice'>", "</div>"),
+                       ("<div class=advert>", "</div>"), ("<ol class='comment-list'><li>", "</li></ol>"), ("<article class='comment-body'>", "</article>"), ("<div class='ad'>", "</div>")):
+        for n in (1, 4):
+            more = f"{start}<p>{other[: 120 if n == 1 else None]}</p>{end}" * n
+            assert html_text.main_text(f"<body><article>{text}{more}</article>") == want, start
+            assert html_text.main_text(f"<body><article>{text}</article>{more}") == want, start
+            assert html_text.main_text(f"<body><div class='post'>{text}</div>{more}") == want, start
+    assert html_text.main_text(f"<body class='ad-free'><div class='has-comments'>{text}</div></body>") == want
+    assert html_text.main_text(f"<div class='notice'>{text}</div>") == want
+    assert html_text.main_text(f"<article><p>{long}<a href=\"foo>more</a></p></article>") == f"{long.strip()} more"
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    text = "".join(chr(97 + k % 26) * 100 for k in range(1000))
+    docs, labels = build(spark, [text, "short", None, ""]), spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, quality int")
+    rows = {r.doc_id: r for r in samples.labelled_sample(docs, labels, "quality", 97, 10, 5000).collect()}
+    assert rows[1].text == "short" and rows[3].text == "" and 2 not in rows
+    pieces = rows[0].text.split(" ")
+    assert len(pieces) == 10 and all(len(p) == 500 and p in text for p in pieces) and text.startswith(pieces[0]) and text.endswith(pieces[-1])
+
+
 def test_licences(spark):
     docs = build(spark, ["some words\nLICENSED under the apache license version 2.0\nmore", "Released under the MIT License.", "no licence here, none at all", None, ""])
     assert [r.licences for r in licences.find_licences(docs).orderBy("doc_id").collect()] == [["Apache-2.0"], ["MIT"], [], [], []]
