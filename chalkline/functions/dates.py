@@ -53,30 +53,12 @@ def ntz_from_epoch_seconds(seconds) -> Column:
     )
 
 
-def local_seconds_of_ms(ms, offset_seconds: int) -> Column:
-    """Local wall-clock epoch seconds of an epoch-ms instant at a fixed UTC offset."""
-    return F.floor(_col(ms) / 1000) + F.lit(offset_seconds)
-
-
 def bucket_start_seconds(seconds, width_seconds: int) -> Column:
     """Start of the fixed-width bucket holding ``seconds`` (aligned to the epoch, so to midnight)."""
     s = _col(seconds)
     return s - F.pmod(s, F.lit(width_seconds))
 
 
-def seconds_of_ntz(ts) -> Column:
-    """Epoch seconds of a wall-clock timestamp read at UTC (inverse of ``ntz_from_epoch_seconds``)."""
-    t = _col(ts)
-    days = F.datediff(F.to_date(t), F.lit(dt.date(1970, 1, 1)))
-    secs = F.hour(t) * 3600 + F.minute(t) * 60 + F.floor(F.second(t))
-    return days.cast("long") * 86400 + secs
-
-
-def parse_text_time(text, pattern: str) -> Column:
-    """Parse text to a timestamp with an explicit pattern; unparsable text gives null."""
-    return F.try_to_timestamp(_col(text), F.lit(pattern))
-
-
 def truncate_to_second(ts) -> Column:
     """Drop sub-second digits of a timestamp."""
     return F.timestamp_seconds(F.unix_seconds(_col(ts)))

@@ -93,17 +93,6 @@ def append_new_by_id(old, new, id_field: str = "attempt_id") -> Column:
     return _bound(F.struct(F.coalesce(_col(old), none).alias("old"), F.coalesce(_col(new), none).alias("new")), appended)
 
 
-def build_json(**fields) -> Column:
-    """Serialise columns to one JSON object (nested structs allowed)."""
-    return F.to_json(F.struct(*[(_col(v) if not isinstance(v, (int, float, bool)) else F.lit(v)).alias(k)
-                                for k, v in fields.items()]))
-
-
-def extract_json(text, schema: str) -> Column:
-    """Parse fields of a JSON text column with a declared schema."""
-    return F.from_json(_col(text), schema)
-
-
 def collect_merged(df, keys: list[str], maps: list[str] = (), lists: list[str] = (), order: str | None = None):
     """Per group, fold maps into one map (a later row wins on equal keys) and lists into one list.
 

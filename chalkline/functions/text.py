@@ -60,9 +60,3 @@ def pick_tagged(array_col, tag: str, id_field: str = "id", type_field: str = "ty
     """Id of the first element whose type equals ``tag`` ignoring case; else ''."""
     hits = F.filter(_col(array_col), lambda e: F.lower(e[type_field]) == tag.lower())
     return F.coalesce(F.try_element_at(hits, F.lit(1))[id_field], F.lit(""))
-
-
-def derive_key(*cols, prefix: str = "", hashed: bool = False) -> Column:
-    """Key text: ``prefix`` + concatenated columns, or the MD5 of the concatenation."""
-    body = F.concat(*[_col(c) for c in cols])
-    return F.md5(body) if hashed else F.concat(F.lit(prefix), body)

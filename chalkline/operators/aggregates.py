@@ -12,18 +12,6 @@ from chalkline.config import SKETCH_LG_K
 from chalkline.operators.windows import first_arrivals
 
 
-def group_metrics(df: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataFrame:
-    """Grouped aggregates given as ``{output name: aggregate column}``."""
-    return df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
-
-
-def count_unique(df: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Exact distinct count of ``col`` beside its non-null total, per group."""
-    return df.groupBy(*keys).agg(
-        F.count_distinct(col).alias("unique"), F.count(col).alias("total")
-    )
-
-
 @dataclass(frozen=True)
 class Metric:
     """A named count: rows meeting ``predicate`` (Spark SQL text), counted as
@@ -87,16 +75,6 @@ def message_and_entity_counts(messages: DataFrame, keys: list[str], entity: str
         F.sum("n").alias("messages"), F.sum(named).alias("messages_with_entity"), F.count(entity).alias("entities"))
 
 
-def long_metrics(wide: DataFrame, keys: list[str], names: list[str], name_col: str = "metric", value_col: str = "value") -> DataFrame:
-    """Wide metric columns to (keys, metric, value) rows."""
-    return wide.unpivot(keys, names, name_col, value_col)
-
-
-def fill_grid(values: DataFrame, grid: DataFrame, keys: list[str], fill: dict) -> DataFrame:
-    """Right-join computed rows onto a complete key grid, filling gaps (e.g. zeros)."""
-    return grid.join(values, on=keys, how="left").fillna(fill)
-
-
 def date_grid(spark, start, end, name: str = "date") -> DataFrame:
     """One row per date from start to end, both included (generated, never collected)."""
     s, e = str(start)[:10], str(end)[:10]
@@ -148,11 +126,6 @@ def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int, rank
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
-def group_by_limit(df: DataFrame, dims: list, aggs: list[Column], order: list[Column], limit: int) -> DataFrame:
-    """Aggregate over dimensions, order and keep ``limit`` rows (a global top-k)."""
-    return df.groupBy(*dims).agg(*aggs).orderBy(*order).limit(limit)
-
-
 def merge_sketches(rollup: DataFrame, keys: list, sketch_col: str, out: str = "estimate") -> DataFrame:
     """Approximate distinct count per group by merging stored HLL sketches."""
     return rollup.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg(sketch_col, True)).cast("double").alias(out))
@@ -163,29 +136,6 @@ def sketch(col, lg_k: int = SKETCH_LG_K) -> Column:
     return F.hll_sketch_agg(col, lg_k)
 
 
-def pivot_metrics(df: DataFrame, keys: list[str], name: str, values: list, aggs: list[Column], fill=0) -> DataFrame:
-    """Long to wide with an explicit value list (a value that never occurs still gets its column), zero filled."""
-    wide = df.groupBy(*keys).pivot(name, values).agg(*aggs)
-    return wide.fillna(fill) if fill is not None else wide
-
-
-def unpivot_metrics(df: DataFrame, keys: list[str], columns: list[str], name: str = "name", value: str = "value") -> DataFrame:
-    """Wide to long, dropping null values."""
-    return df.unpivot(keys, columns, name, value).filter(F.col(value).isNotNull())
-
-
-def explode_group(df: DataFrame, list_col: str, keys: list[str], aggs: list[Column], sep: str = ",", out: str = "value",
-                  unknown: str | None = "Unknown") -> DataFrame:
-    """Split a delimited list and credit the whole row to each element, then aggregate.
-
-    Null, empty or blank elements become ``unknown``.
-    """
-    elem = F.explode_outer(F.split(F.col(list_col), sep, -1)).alias("__elem")
-    exploded = df.select("*", elem)
-    label = F.when(F.col("__elem").isNull() | (F.trim(F.col("__elem")) == ""), F.lit(unknown)).otherwise(F.col("__elem"))
-    return exploded.withColumn(out, label).groupBy(*keys, out).agg(*aggs)
-
-
 def entity_flags(events: DataFrame, entity: str, flags: dict[str, Column]) -> DataFrame:
     """One row per entity with a 0/1 flag for each "did this ever happen" predicate.
 

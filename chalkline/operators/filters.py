@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,43 +48,6 @@ def flatten_events(events: DataFrame, *more: str) -> DataFrame:
     return events.selectExpr(*cols, *more)
 
 
-def eq(col: str | Column, value) -> Column:
-    """Exact, case-sensitive equality; a null field never matches."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c == F.lit(value)
-
-
-def one_of(col: str | Column, values) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isin(list(values))
-
-
-def not_equal_keep_null(col: str | Column, value) -> Column:
-    """``col != value`` where a null field is kept (not dropped as SQL would)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return ~c.eqNullSafe(F.lit(value))
-
-
-def all_of(*conds: Column) -> Column:
-    return reduce(lambda a, b: a & b, conds)
-
-
-def any_of(*conds: Column) -> Column:
-    return reduce(lambda a, b: a | b, conds)
-
-
-def filter_events(events: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows meeting a predicate; null results drop the row."""
-    return events.filter(predicate)
-
-
-def ets_between(start, end, ts: str = "ets") -> Column:
-    """``start <= UTC date of ets <= end`` as a range on the raw epoch-ms column (pushed to the scan)."""
-    lo = epoch_ms_of_date(start)
-    hi = epoch_ms_of_date(end) + 86_400_000
-    return (F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi))
-
-
 def ets_between_sql(start, end, ts: str = "ets") -> str:
     """``ets_between`` as SQL text."""
     lo = epoch_ms_of_date(start)
@@ -93,36 +55,6 @@ def ets_between_sql(start, end, ts: str = "ets") -> str:
     return f"`{ts}` >= {lo} AND `{ts}` < {hi}"
 
 
-def in_interval(df: DataFrame, ts: str, start, end) -> DataFrame:
-    """Keep ``start <= ts < end``; bounds are literals so the range reaches the scan."""
-    return df.filter((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
-
-
-def filter_multi_value(df: DataFrame, col: str, values) -> DataFrame:
-    """Keep rows where any element of a list column, or any key of a map column, is in ``values``."""
-    dtype = dict(df.dtypes)[col]
-    vals = F.array(*[F.lit(v) for v in values])
-    if dtype.startswith("map"):
-        return df.filter(F.arrays_overlap(F.map_keys(F.col(col)), vals))
-    return df.filter(F.arrays_overlap(F.col(col), vals))
-
-
-def any_element(array_col: Column, field: str, values) -> Column:
-    """True when some element's ``field`` is in ``values`` (false for a null or empty list)."""
-    vals = list(values)
-    return F.coalesce(F.exists(array_col, lambda e: e[field].isin(vals)), F.lit(False))
-
-
-def missing_field_rows(df: DataFrame, col: str, keep: list[str]) -> DataFrame:
-    """Rows whose ``col`` is null, projected to ``keep``."""
-    return df.filter(F.col(col).isNull()).select(*keep)
-
-
-def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
-    """Fill nulls per column (text or numbers)."""
-    return df.fillna(defaults)
-
-
 def classify(rules: list[tuple[Column, str]], default=None) -> Column:
     """Label by the first matching rule, else ``default``."""
     expr = None
@@ -135,10 +67,3 @@ def decode_batch_status(status: str | Column) -> Column:
     """Batch status 0 / 1 / 2 as Upcoming / Ongoing / Expired; anything else null."""
     s = F.col(status) if isinstance(status, str) else status
     return classify([(s == 0, "Upcoming"), (s == 1, "Ongoing"), (s == 2, "Expired")])
-
-
-def prefer_column(new: str | Column, legacy: str | Column, fmt: str) -> Column:
-    """The timestamp column, or else its older text twin parsed with ``fmt``."""
-    n = F.col(new) if isinstance(new, str) else new
-    lg = F.col(legacy) if isinstance(legacy, str) else legacy
-    return F.coalesce(n, F.try_to_timestamp(lg, F.lit(fmt)))

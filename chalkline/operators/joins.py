@@ -14,16 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_reports(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on a composite key (rows with a null key part drop out)."""
-    return left.join(right, on=keys, how="inner")
-
-
-def enrich(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join that keeps every fact row; ``lookup`` should hold one row per key."""
-    return facts.join(lookup, on=keys, how="left")
-
-
 def align_metrics(frames: list[DataFrame], keys: list[str], fill=None) -> DataFrame:
     """Metric tables side by side on ``keys``, with a row for every key that any of them has.
 
@@ -61,18 +51,3 @@ def not_in_master(df: DataFrame, master: DataFrame, pairs: list[tuple[str, str]]
     cond = reduce(lambda a, b: a & b,
                   [F.lower(df[dc]).eqNullSafe(m[f"__m{i}"]) for i, (dc, _) in enumerate(pairs)])
     return df.join(m, cond, "left_anti")
-
-
-def lookup_by_key(keys_df: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of a large keyed table for a set of keys (distinct keys first, then one inner join)."""
-    return table.join(keys_df.select(*keys).distinct(), on=keys, how="inner")
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` where a null key matches a null key (grouping results keep null groups)."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys])
-    out = left.join(r, cond, how)
-    if how in ("full", "outer", "full_outer", "right", "right_outer"):
-        out = out.withColumns({k: F.coalesce(F.col(k), F.col(f"__r_{k}")) for k in keys})
-    return out.drop(*[f"__r_{k}" for k in keys])

@@ -37,23 +37,3 @@ def bucket_grid(spark: SparkSession, width: int, start, end) -> DataFrame:
     """Every bucket start of the local range, generated (no data read)."""
     lo, hi = local_range_seconds(start, end)
     return spark.range(1).selectExpr(f"explode(sequence({lo}L, {hi - width}L, {width}L)) AS bucket")
-
-
-def timeseries(spark: SparkSession, events: DataFrame, ts_ms: str, width: int, start, end, offset: int,
-               sums: dict[str, str], keys: list[str] | None = None, key_values: dict[str, list] | None = None) -> DataFrame:
-    """Sums per local bucket (of 1 hour, 2 hours, a day... given in seconds), every bucket of the
-    range present with 0 when empty; ``key_values`` lists the key values each bucket must show."""
-    keys = keys or []
-    e = with_local_bucket(events, ts_ms, width, start, end, offset)
-    agg = e.groupBy("bucket", *keys).agg(*[F.sum(F.col(src)).alias(name) for name, src in sums.items()])
-    grid = bucket_grid(spark, width, start, end)
-    for k in keys:
-        values = (key_values or {}).get(k)
-        if values is None:
-            raise ValueError(f"key_values must list the values of {k}")
-        grid = grid.withColumn(k, F.explode(F.array(*[F.lit(v) for v in values])))
-    out = grid.join(agg, on=["bucket", *keys], how="left")
-    return out.select(
-        ntz_from_epoch_seconds("bucket").alias("bucket_start"), *keys,
-        *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in sums],
-    )

@@ -28,15 +28,6 @@ def first_arrivals(events: DataFrame, key: str = "mid", order: str = "syncts") -
     return keep_best(events, [key], [F.col(c) for c in (order, *ties)])
 
 
-def sample_per_group(df: DataFrame, keys: list[str], order: list[str], value: str, out: str = "sample") -> DataFrame:
-    """One example ``value`` per group (null is a group value): the row with the smallest ``order``.
-
-    ``min_by`` over a struct aggregates partially on the map side, so a large
-    group never reaches one task whole.
-    """
-    return df.groupBy(*keys).agg(F.min_by(F.col(value), F.struct(*order)).alias(out))
-
-
 def assign_terms(chapters: DataFrame, book: str, position: str, index: str) -> DataFrame:
     """Terms of a book's chapters, by position and by the previous chapter's stored index.
 
@@ -56,18 +47,6 @@ def assign_terms(chapters: DataFrame, book: str, position: str, index: str) -> D
     })
 
 
-def sort_report(df: DataFrame, keys: list[tuple[str, bool]], nulls_first: bool = True) -> DataFrame:
-    """Sort on several keys in mixed directions (``(column, ascending)``) with explicit null placement."""
-    cols = []
-    for c, asc in keys:
-        col = F.col(c)
-        if asc:
-            cols.append(col.asc_nulls_first() if nulls_first else col.asc_nulls_last())
-        else:
-            cols.append(col.desc_nulls_first() if nulls_first else col.desc_nulls_last())
-    return df.orderBy(*cols)
-
-
 def sort_by_grade(df: DataFrame, grade_col: str, then: list[str] | None = None) -> DataFrame:
     """Sort by the number in the first grade, so Class 2 precedes Class 10; grades without a number first."""
     return df.orderBy(first_grade_number(grade_col).asc_nulls_first(), *(then or []))
@@ -85,12 +64,3 @@ def union_tagged(frames: dict[str, DataFrame], tag_col: str) -> DataFrame:
     """Append frames by column name, keeping duplicates, each tagged with its name."""
     tagged = [df.withColumn(tag_col, F.lit(tag)) for tag, df in frames.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-
-
-def dedupe(df: DataFrame, keys: list[str] | None = None, order: list[Column] | None = None) -> DataFrame:
-    """Drop duplicates: whole rows, or one row per key (the first by ``order`` when given)."""
-    if keys is None:
-        return df.distinct()
-    if order is None:
-        return df.dropDuplicates(keys)
-    return keep_best(df, keys, order)
