@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import align_metrics
-from chalkline.plans import backups, engagement, history, learners, master_data, usage
+from chalkline.plans import backups, engagement, history, learners, master_data, scans, usage
 from chalkline.schemas import TELEMETRY_EVENT
 from chalkline.sources.tables import schema_differences
 
@@ -127,6 +127,16 @@ def test_play_whose_copies_name_different_books_counts_in_each(spark):
     assert sorted((r.identifier, r.plays, r.devices) for r in rows) == [("b1", 1, 2), ("b2", 1, 1)]
 
 
+def test_plays_belong_to_the_latest_scan_within_the_time(spark):
+    """Scans and plays made up for the test, in minutes; two codes are scanned at once."""
+    rows = [("d1", "A", 10), ("d1", None, 39), ("d1", None, 40), ("d1", "B", 41), ("d1", "C", 41), ("d1", None, 41), ("d1", None, 72), ("d2", "A", 5), ("d2", None, 4)]
+    made = [json.dumps({"mid": str(k), "ets": at * 60_000, "context": {"did": did}, "eid": "SEARCH" if code else "START",
+                        "object": {"id": code or "c", "type": "qr"}, "edata": {"type": "content", "mode": "play"}}) for k, (did, code, at) in enumerate(rows * 2)]
+    events = spark.createDataFrame([(e,) for e in made], "line string").select(F.from_json("line", TELEMETRY_EVENT).alias("e")).select("e.*")
+    got = sorted(map(tuple, scans.scan_conversion(events).collect()))
+    assert got == [("A", 2, 2, 1, 0.5, 1740.0), ("B", 1, 1, 1, 1.0, 0.0), ("C", 1, 1, 1, 1.0, 0.0)]
+
+
 def test_series_with_different_gaps_align(spark):
     one, two, three = (spark.createDataFrame(rows, f"day int, {name} int") for name, rows in
                        (("a", [(1, 1), (2, 2)]), ("b", [(2, 20), (4, None)]), ("c", [(1, 100), (3, 300)])))

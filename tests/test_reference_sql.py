@@ -14,8 +14,10 @@ from chalkline.plans import engagement as eg
 from chalkline.plans import enrolments as en
 from chalkline.plans import health as hl
 from chalkline.plans import history as hy
+from chalkline.plans import items as it
 from chalkline.plans import learners as ln
 from chalkline.plans import locations as lc
+from chalkline.plans import scans as sc
 from chalkline.plans import series as se
 from chalkline.plans import telemetry as tm
 from chalkline.plans import textbooks as tb
@@ -179,6 +181,8 @@ USAGE_CASES = [
     (bk.backup_republish, bk.BACKUP_REPUBLISH_SQL),
     (hy.daily_usage_history, hy.DAILY_USAGE_HISTORY_SQL),
     (ln.learner_progress_export, ln.LEARNER_PROGRESS_EXPORT_SQL),
+    (it.question_item_analysis, it.QUESTION_ITEM_ANALYSIS_SQL),
+    (sc.qr_scan_conversion, sc.QR_SCAN_CONVERSION_SQL),
 ]
 
 
