@@ -1,6 +1,5 @@
 """Time series over telemetry: the hourly rollup with device sketches, merged
-device estimates, local-time enrolment and event series, request rates and
-the two-hour training dashboard.
+device estimates, local-time enrolment and event series, and request rates.
 
 Local time is UTC+05:30 (a fixed offset). Buckets are computed on epoch
 seconds shifted by the offset, so two-hour buckets align to local midnight,
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chalkline import config
 from chalkline.functions.dates import ntz_from_epoch_seconds, utc_date_of_ts
-from chalkline.operators.aggregates import distinct_count, merge_sketches, message_and_entity_counts, sketch
+from chalkline.operators.aggregates import merge_sketches, message_and_entity_counts, sketch
 from chalkline.operators.timeseries import bucket_grid as local_bucket_grid
 from chalkline.operators.timeseries import with_local_bucket
 from chalkline.operators.windows import first_arrivals, keep_best
@@ -186,49 +185,6 @@ def run_request_rate_series(spark: SparkSession, root: str, history: str, as_of=
     return write_version(rolling_series(request_rate_series(spark, root, as_of, days), as_of, days, newest_version(spark, history)), history)
 
 
-def training_dashboard(spark: SparkSession, root: str, start=config.DEFAULT_START, end=config.DEFAULT_END,
-                       offset: int = config.LOCAL_OFFSET_SECONDS) -> DataFrame:
-    """Two-hour local dashboard: OTP page views per element id, course plays,
-    registrations and unique users per actor type, as (bucket_start, metric, value).
-
-    Course plays are content plays inside a course (a non-empty
-    ``object.rollup.l1``); registrations are onboarding splash page loads;
-    users are distinct ``actor.id`` per actor type (null type shown as
-    ``Not_Available_Signin_Type``). Buckets with no events are filled with 0
-    for the fixed metrics.
-    """
-    width = 7200
-    t = load_telemetry(spark, root).select(
-        "mid", "syncts", "eid", "ets", F.col("actor.id").alias("actor_id"), F.col("actor.type").alias("actor_type"),
-        F.col("context.env").alias("env"), F.col("edata.type").alias("etype"), F.col("edata.id").alias("element"),
-        F.col("edata.pageid").alias("pageid"), F.col("edata.mode").alias("mode"), F.col("object.rollup.l1").alias("course"),
-    )
-    e = first_arrivals(local_bucket_counts(t, width, start, end, offset))
-    # each event may feed several metrics: label it once per metric it meets,
-    # with the value that metric counts (message id, or actor for users)
-    labelled = e.selectExpr("bucket", """inline(filter(array(
-        named_struct('metric', CASE WHEN pageid = 'otp' THEN concat('OTP_', coalesce(element, 'unknown')) END, 'v', mid),
-        named_struct('metric', CASE WHEN eid = 'START' AND etype = 'content' AND mode = 'play'
-                                    AND coalesce(length(course), 0) > 0 THEN 'Course_Play' END, 'v', mid),
-        named_struct('metric', CASE WHEN eid = 'IMPRESSION' AND pageid = 'splash' AND env = 'onboarding'
-                                    THEN 'Registration_Count' END, 'v', mid),
-        named_struct('metric', CASE WHEN actor_id IS NOT NULL
-                                    THEN concat('Users_', coalesce(actor_type, 'Not_Available_Signin_Type')) END,
-                     'v', actor_id)
-      ), x -> x.metric IS NOT NULL))""")
-    counts = distinct_count(labelled, ["bucket", "metric"], "v", "value")
-    grid = bucket_grid(spark, width, start, end, offset).select(
-        "bucket", F.explode(F.array(F.lit("Course_Play"), F.lit("Registration_Count"))).alias("metric")
-    )
-    # zero rows for the fixed metrics of every bucket, merged with the counts by max
-    zeros = grid.withColumn("value", F.lit(0).cast("long"))
-    filled = counts.unionByName(zeros).groupBy("bucket", "metric").agg(F.max("value").alias("value"))
-    return filled.select(
-        ntz_from_epoch_seconds("bucket").alias("bucket_start"), "metric", F.col("value").cast("long").alias("value")
-    ).orderBy("bucket_start", "metric")
-
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named as the tables) stating what the
 # series above return; the tests compare each series with its SQL.

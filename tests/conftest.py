@@ -13,6 +13,7 @@ os.environ.setdefault("TZ", "UTC")
 TABLES = [
     "telemetry", "summary_rollup", "backup_lines", "catalogue", "content_hierarchy", "organisation", "locations",
     "device_profile", "course_batch", "user_enrolments", "content_consumption", "assessment_aggregator",
+    "training_rollup",
 ]
 
 

@@ -8,18 +8,18 @@ import re
 import pytest
 
 from chalkline.plans import (
-    assessments, catalogue, chatbot, consumption, courses, engagement, enrolments, health, locations, series,
-    telemetry, textbooks,
+    assessments, catalogue, chatbot, consumption, courses, engagement, enrolments, facts, health, locations, series,
+    telemetry, textbooks, training,
 )
 
 JOBS = [
     engagement.engagement_daily_report, engagement.first_time_user_funnel, engagement.portal_funnel,
     chatbot.bot_branch_funnel, telemetry.platform_load_report, telemetry.distinct_devices_by_channel,
-    series.build_rollup, series.event_series_2h, series.training_dashboard, consumption.content_consumption_report,
+    series.build_rollup, series.event_series_2h, training.training_dashboard, consumption.content_consumption_report,
     consumption.course_plays_by_tenant, consumption.trailing_plays_dashboard, catalogue.content_progress_report,
     courses.course_batch_report, enrolments.enrolment_audit, assessments.rebuild_assessment_attempts,
     assessments.migrate_scores, locations.mismatched_devices, health.stage_audit, health.repair_durations,
-    textbooks.textbook_coverage_report,
+    textbooks.textbook_coverage_report, facts.usage_summary_facts,
 ]
 
 

@@ -12,6 +12,7 @@ from chalkline.plans import courses as cs
 from chalkline.plans import backups as bk
 from chalkline.plans import engagement as eg
 from chalkline.plans import enrolments as en
+from chalkline.plans import facts as fc
 from chalkline.plans import health as hl
 from chalkline.plans import history as hy
 from chalkline.plans import items as it
@@ -21,6 +22,7 @@ from chalkline.plans import scans as sc
 from chalkline.plans import series as se
 from chalkline.plans import telemetry as tm
 from chalkline.plans import textbooks as tb
+from chalkline.plans import training as tr
 from chalkline.plans import usage as us
 from chalkline.streaming import jobs as st
 from tests.compare import assert_same_rows
@@ -183,6 +185,8 @@ USAGE_CASES = [
     (ln.learner_progress_export, ln.LEARNER_PROGRESS_EXPORT_SQL),
     (it.question_item_analysis, it.QUESTION_ITEM_ANALYSIS_SQL),
     (sc.qr_scan_conversion, sc.QR_SCAN_CONVERSION_SQL),
+    (fc.usage_summary_facts, fc.USAGE_SUMMARY_FACTS_SQL),
+    (tr.training_dashboard, tr.TRAINING_DASHBOARD_SQL),
 ]
 
 
