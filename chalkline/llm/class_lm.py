@@ -1,12 +1,17 @@
 """Log-probabilities of documents under a class-based bigram model.
 
-Frequent words are put into classes by exchange clustering: each word moves to
-the class that raises the likelihood of the corpus most, until few words move.
-Rarer words are classed by how often they occur. A word's probability is that
-of its class after the class before, times that of the word within its class.
+Words are put into classes by exchange clustering: each word moves to the class that
+raises the likelihood of the corpus most. The most frequent words are exchanged one by
+one, from their bigram counts. They give the first classes. Then every other word that
+occurs LEAST_COUNT times joins in: Spark counts the classes on both sides of each word,
+and all words move to their best class at once, in a few rounds. The number of classes
+grows with the number of words. A word's probability is that of its class after the
+class before, times that of the word within its class. Rarer words and unknown ones
+share a class, in which an unknown word counts as one that was seen no time.
 
 Word counts cover all documents learned from. The most frequent words, at most
-BROADCAST_WORDS, are sent to the tasks; all others are joined by a shuffle.
+BROADCAST_WORDS, are sent to the tasks; all others are joined by a shuffle and take the
+class of the rare words.
 """
 
 from __future__ import annotations
@@ -24,35 +29,41 @@ from chalkline.llm.samples import held_out
 from chalkline.llm.tables import written
 from chalkline.sources.tables import read_table
 
-#: Words whose counts the tasks hold, words that are clustered, and their classes.
-BROADCAST_WORDS, CLUSTERED_WORDS, CLASSES = 300_000, 800, 48
+#: Words whose counts and classes the tasks hold, and words that are exchanged one by one.
+BROADCAST_WORDS, SEEDS = 1 << 20, 800
+#: Words that occur less often share a class; rounds in which all others move.
+LEAST_COUNT, ROUNDS = 5, 2
+#: Bounds of the number of classes, which is half the root of the number of clustered words.
+FEWEST_CLASSES, MOST_CLASSES = 24, 128
 #: Counts held back in a task before they are handed on.
 HELD_COUNTS = 1 << 21
-#: Words below the clustered ones are classed by the power of two of their count.
+#: Until they have a class, words are told apart by the power of two of their count.
 POWERS = 48
 #: Pseudo-counts that a class transition takes from the classes' overall shares.
 PRIOR = 20.0
 
 
-def _count_words():
+def _count(keys_of, name: str):
+    """A step that counts the int64 keys which `keys_of()` finds in texts; a key may come out of a task several times."""
+
     def merged(parts):
-        hashes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.argsort(hashes, kind="stable")
-        new = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
-        return hashes[order][new], np.add.reduceat(counts[order], new)
+        keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.argsort(keys, kind="stable")
+        new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+        return keys[order][new], np.add.reduceat(counts[order], new)
 
-    def rows(hashes, counts):
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["word", "n"])
+    def rows(keys, counts):
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=[name, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held, known = [], 0, 0
+        find, parts, held, known = keys_of(), [], 0, 0
         for batch in batches:
             for texts in slices(batch["text"]):
-                hashes = np.sort(hash_words(texts).hashes)
-                if not len(hashes):
+                keys = np.sort(find(texts))
+                if not len(keys):
                     continue
-                new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-                parts.append((hashes[new], np.diff(np.append(new, len(hashes)))))
+                new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+                parts.append((keys[new], np.diff(np.append(new, len(keys)))))
                 held += len(new)
                 if held > known + HELD_COUNTS:
                     parts = [merged(parts)]
@@ -66,6 +77,10 @@ def _count_words():
     return run
 
 
+def _words():
+    return lambda texts: hash_words(texts).hashes.view(np.int64)
+
+
 def _symbols(words: Words, n_docs: int, lookup: Lookup, symbol: np.ndarray, unknown: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all tokens with an end (symbol 0) after each document, and the place of each document's end."""
     counts = words.counts(n_docs)
@@ -91,6 +106,90 @@ def _count_pairs(known: np.ndarray, symbol: np.ndarray, n_symbols: int):
     return run
 
 
+def _neighbours(known: np.ndarray, symbol: np.ndarray, n_symbols: int, clustered: np.ndarray):
+    """Keys of every clustered word with the symbol before it, and with the one after it (`n_symbols` higher)."""
+
+    def start():
+        lookup = Lookup(known)
+
+        def find(texts):
+            words = hash_words(texts)
+            now, _ = _symbols(words, len(texts), lookup, symbol, n_symbols - 1)
+            place, at = np.arange(len(words.doc)) + words.doc, lookup.find(words.hashes)
+            mine = np.flatnonzero(at >= 0)
+            mine = mine[clustered[at[mine]]]
+            key, place = at[mine] * (2 * n_symbols), place[mine]
+            before = np.where(place > 0, now[place - 1], 0)
+            return np.concatenate([key + before, key + n_symbols + now[place + 1]])
+
+        return find
+
+    return start
+
+
+def _best_class(classes: int, step: np.ndarray, size: np.ndarray):
+    """The class that makes a word's neighbours likeliest, for rows of `word, around: [(symbol, n)]`."""
+    n_symbols, c = len(step), np.arange(1, 1 + classes)
+    gain = np.concatenate([step[:, c], step[c].T])  # the class after a symbol, and a symbol after the class
+    within = np.log10(np.maximum(size[c], 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 1000):
+                part = batch.slice(k, 1000)
+                around, borders = part["around"].flatten(), np.diff(part["around"].offsets.to_numpy())
+                row = np.repeat(np.arange(len(part)), borders)
+                seen = np.bincount(row * 2 * n_symbols + around.field("symbol").to_numpy(), around.field("n").to_numpy(),
+                                   len(part) * 2 * n_symbols).reshape(len(part), -1)
+                score = seen @ gain - seen[:, :n_symbols].sum(1, keepdims=True) * within
+                yield pa.RecordBatch.from_arrays([part["word"], pa.array(c[np.argmax(score, 1)])], names=["word", "class"])
+
+    return run
+
+
+def _steps(moves: np.ndarray) -> np.ndarray:
+    """Smoothed log10 probabilities of a symbol (column) after another (row)."""
+    share = (moves.sum(0) + 1) / (moves.sum() + len(moves))
+    return np.log10((moves + PRIOR * share) / (moves.sum(1, keepdims=True) + PRIOR))
+
+
+def _pair_table(learned: DataFrame, known: np.ndarray, symbol: np.ndarray, n_symbols: int) -> np.ndarray:
+    """How often each symbol follows another in all texts."""
+    found = learned.mapInArrow(_count_pairs(known, symbol, n_symbols), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(n_symbols * n_symbols)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs.reshape(n_symbols, n_symbols)
+
+
+def cluster(learned: DataFrame, known: np.ndarray, counts: np.ndarray, seeds: int = SEEDS, classes: int | None = None,
+            least: int = LEAST_COUNT, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of the `known` words, and how often each class follows another.
+
+    Class 0 is the end of a text, the last one holds all words that occur less than `least` times.
+    """
+    clustered = counts >= least
+    if classes is None:
+        classes = int(np.clip(np.sqrt(clustered.sum()) / 2, FEWEST_CLASSES, MOST_CLASSES))
+    top = np.lexsort((known, -counts))[:min(seeds, int(clustered.sum()))]
+    fixed = 1 + len(top)
+    symbol = fixed + np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), POWERS - 1)
+    symbol[top] = 1 + np.arange(len(top))
+    symbol[~clustered] = fixed + POWERS
+    pairs = _pair_table(learned, known, symbol, fixed + POWERS + 1)
+    own = exchange(pairs, classes, fixed)
+    member = np.eye(int(own.max()) + 1)[own]
+    symbol, moves = own[symbol], member.T @ pairs @ member
+    for _ in range(rounds):
+        n, size = len(moves), np.bincount(symbol, counts, len(moves))
+        around = learned.mapInArrow(_count(_neighbours(known, symbol, n, clustered), "key"), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")) \
+            .groupBy(F.expr(f"key div {2 * n}").alias("word")).agg(F.collect_list(F.struct(F.expr(f"key % {2 * n}").alias("symbol"), "n")).alias("around"))
+        best = around.mapInArrow(_best_class(classes, _steps(moves), size), "word long, class long").toArrow()
+        symbol = np.full(len(known), classes + 1)
+        symbol[best["word"].to_numpy()] = best["class"].to_numpy()
+        moves = _pair_table(learned, known, symbol, classes + 2)
+    return symbol, moves
+
+
 def exchange(pairs: np.ndarray, classes: int, fixed: int, sweeps: int = 8) -> np.ndarray:
     """Classes of words by the exchange algorithm, from their bigram counts.
 
@@ -172,7 +271,8 @@ def _score(known, counts, symbol, n_classes, step, emission, log_tail, end_score
     return run
 
 
-def score_documents(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS, clustered: int = CLUSTERED_WORDS, classes: int = CLASSES) -> DataFrame:
+def score_documents(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS, seeds: int = SEEDS,
+                    classes: int | None = None) -> DataFrame:
     """One row per document: `doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`.
 
     `docs` has `doc_id` and `text`; other columns are ignored. One fold of seven is
@@ -183,7 +283,7 @@ def score_documents(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS, clu
     """
     docs = docs.select("doc_id", held_out("doc_id", 7).alias("held_out"), F.col("text").cast("string").alias("text"))
     learned = docs.filter(~F.col("held_out")).select("text")
-    vocabulary = written(learned.mapInArrow(_count_words(), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    vocabulary = written(learned.mapInArrow(_count(_words, "word"), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     n_docs = learned.count()
     words, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # the lowest count whose words are few enough to be sent, from counts in steps of 1/16 power of two
@@ -199,27 +299,13 @@ def score_documents(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS, clu
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
 
-    # symbols: 0 the end, then the clustered words, then one for each power of two of the count, and the words not sent
-    top = np.lexsort((hashes, -counts))[:clustered]
-    fixed = 1 + len(top)
-    symbol = fixed + np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), POWERS - 1)
-    symbol[top] = 1 + np.arange(len(top))
-    n_symbols = fixed + POWERS + 1
-    found = learned.mapInArrow(_count_pairs(hashes, symbol, n_symbols), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(n_symbols * n_symbols)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    own = exchange(pairs.reshape(n_symbols, n_symbols), classes, fixed)
-
-    n_classes = int(own.max()) + 1
-    member = np.eye(n_classes)[own]
-    moves = member.T @ pairs.reshape(n_symbols, n_symbols) @ member
-    share = (moves.sum(0) + 1) / (moves.sum() + n_classes)
-    step = np.log10((moves + PRIOR * share) / (moves.sum(1, keepdims=True) + PRIOR))
-    symbol = own[symbol]
+    symbol, moves = cluster(learned, hashes, counts, seeds, classes)
+    step, n_classes = _steps(moves), len(moves)
+    # rare words and those not sent share the last class, with one count more each and one for all unknown words
+    rare = symbol == n_classes - 1
+    log_tail = -float(np.log10(int(words) - counts[~rare].sum() + kinds - (~rare).sum() + 1))
     size = np.bincount(symbol, counts, n_classes)
-    emission = np.log10(counts / size[symbol]) if len(counts) else np.zeros(0)
-    rare_words, rare_kinds = int(words) - int(counts.sum()), kinds - len(counts)
-    log_tail = -np.log10(rare_words + rare_kinds + 1)
+    emission = np.where(rare, np.log10(counts + 1.0) + log_tail, np.log10(counts / np.maximum(size[symbol], 1)))
     total, distinct_tokens = int(words) + n_docs, kinds + (n_docs > 0)
 
     parts = written(docs.mapInArrow(

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from chalkline.llm import class_lm, decontaminate, html_text, licences, near_dedup, packing, pii, quality_net, quality_rules, samples, toxicity
+from chalkline.llm import blocks, class_lm, decontaminate, html_text, licences, near_dedup, packing, pii, quality_net, quality_rules, samples, toxicity
 from chalkline.llm.blocks import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -183,14 +184,12 @@ def test_quality_and_toxicity_on_held_out_documents(spark):
 
 def test_class_model(spark, texts):
     import math
-    from collections import Counter
-
     tokens = {i: WORD.findall((t or "").lower()) for i, t in enumerate(texts)}
     held = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
     counts = Counter(w for i, ws in tokens.items() if i not in held for w in [*ws, None])
     n, v = sum(counts.values()), len(counts)
     for words in (class_lm.BROADCAST_WORDS, 20):  # also with most counts joined by a shuffle
-        rows = {r.doc_id: r for r in class_lm.score_documents(build(spark, texts), broadcast_words=words, clustered=10, classes=3).collect()}
+        rows = {r.doc_id: r for r in class_lm.score_documents(build(spark, texts), broadcast_words=words, seeds=10, classes=3).collect()}
         for i, ws in tokens.items():
             base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in [*ws, None])
             r = rows[i]
@@ -205,6 +204,25 @@ def test_exchange_finds_alternating_classes():
     assert len(set(own[1:5])) == 1 and len(set(own[5:9])) == 1 and own[1] != own[5]
 
 
+def test_words_beyond_the_seeds_join_their_class(spark):
+    """Two kinds of words take turns in texts made up for the test; only four of the forty are exchanged one by one."""
+    rng = random.Random(1)
+    def word(kind):
+        return f"{kind}{int(20 * rng.random() ** 1.5)}"
+    texts = [" ".join(word("ab"[k % 2]) for k in range(60)) for _ in range(80)] + ["rare", None, ""]
+    counts = Counter(w for t in texts for w in (t or "").split())
+    docs = build(spark, texts)
+    names = sorted(counts)
+    hashes = np.array([blocks.hash_words(next(slices(pa.array([w])))).hashes[0] for w in names])
+    order = np.argsort(hashes)
+    symbol, moves = class_lm.cluster(docs.select("text"), hashes[order], np.array([counts[w] for w in names])[order], seeds=4, classes=2)
+    classes = {names[k]: c for k, c in zip(order, symbol, strict=True)}
+    assert classes["rare"] == 3 and {classes[w] for w in names if w[0] == "a"} != {classes[w] for w in names if w[0] == "b"}
+    assert len(set(classes.values())) == 3 and moves.sum() == sum(counts.values()) + len(texts)
+    scored = class_lm.score_documents(docs, seeds=4, classes=2).filter("held_out and n_tokens > 2").groupBy().sum("score", "base_score").first()
+    assert scored[0] > scored[1] + 0.25 * 59 * 5  # knowing the kind of the next word is worth about 0.3 a word
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy this, now.</div>
     <article><h1>A  title</h1><p>First &amp; best,<b> bold</b> text.<p>Second,\n of two. <div class="comments"><p>Nice, very nice, indeed!</p></div>
