@@ -36,6 +36,26 @@ def test_totals_count_an_id_once(spark):
     assert len(got) == spark.createDataFrame([tuple(k) for k in got], "p int, c string, a string, t string").distinct().count()
 
 
+def _rows_made(plan) -> int:
+    """The most rows that a step of an executed plan made by repeating its input."""
+    children = plan.children()
+    made = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Generate" else 0
+    return max([made, *(_rows_made(children.apply(i)) for i in range(children.size()))])
+
+
+def test_ids_are_not_repeated_for_every_total(spark):
+    events = [_event(f"m{n}", 0, "c1", "x", "INTERACT", did=f"d{n}") for n in range(300)]
+    rows = spark.createDataFrame([(json.dumps(e),) for e in events], "line string").select(F.from_json("line", TELEMETRY_EVENT).alias("e")).select("e.*")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = facts.usage_facts(rows, spark.createDataFrame([("x",)], "identifier string"))
+        assert {(r.m_total_devices_count, r.m_total_interactions, r.m_total_sessions) for r in got.collect()} == {(300, 300, 1)}
+        assert _rows_made(got._jdf.queryExecution().executedPlan()) <= len(facts.COUNTED) * len(events)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_dashboard_buckets(spark):
     def hour(day, at, user, signin, **more):
         row = {"__time": dt.datetime(2024, 1, day, at, tzinfo=dt.timezone.utc), "user_id": user, "user_signin_type": signin, "total_count": 2}
